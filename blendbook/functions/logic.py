@@ -1,8 +1,8 @@
-"""Predicates that Spark has no function for."""
+"""Predicates and case distinctions that Spark has no function for."""
 
 import math
 import operator
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column
@@ -22,6 +22,11 @@ def is_true(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+def mapped(key: Column, mapping: Mapping) -> Column:
+    """The mapping's value for the key, or null."""
+    return F.coalesce(*(F.when(key == known, value) for known, value in mapping.items()))
+
+
 def is_finite(column: str) -> Column:
     """Neither infinite nor NaN, which Spark orders above infinity. Null for null."""
     return (F.col(column) > -math.inf) & (F.col(column) < math.inf)

@@ -23,6 +23,7 @@ TOP_UP = "top-up"
 PRIZE = "prize"
 CLOUD_COST = "cloud-cost"
 
+BOOKED = "booked"
 NEVER_BOOKED = datetime(2000, 1, 1)
 
 
@@ -176,7 +177,7 @@ def top_ups(payment_files: DataFrame, ledger: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("updated", "object_name"))["object_name"].alias("to_book"))
         .join(rows_with_keys(ledger, payments, LEDGER.key), list(LEDGER.key), "left_anti")
     )
-    status = F.when(~valid, "invalid").when(F.col("object_name") == F.col("to_book"), "booked")
+    status = F.when(~valid, "invalid").when(F.col("object_name") == F.col("to_book"), BOOKED)
     return lookup(payments, first_deliveries, LEDGER.key).select(
         "object_name",
         *(F.when(valid, F.col(name)).alias(name) for name in details),

@@ -13,16 +13,24 @@ BROADCAST_BYTES = 64 << 20
 TILE_ROWS = 256
 
 
+def _types(rows: DataFrame, columns: Sequence[str]) -> list[str]:
+    return [kind for _, kind in rows.select(*columns).dtypes]
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join `rows`, which may be skewed on `keys`, to a table with few rows per key. Nulls match.
+    """Join `rows`, which may be skewed on `keys`, to a table with few rows per key. Null matches null.
 
     Adaptive execution splits a hot partition over many tasks, but only if both sides come straight from
     a shuffle. A side that was just aggregated by the same keys keeps its partitioning, which silently
-    turns the splitting off. Joining on the keys packed in a struct makes both sides shuffle.
+    turns the splitting off. Adding a hash of the keys to the condition makes both sides shuffle, and lets
+    them sort on a number instead of on text.
     """
-    values = [column for column in table.columns if column not in keys]
-    packed = table.select(F.struct(*keys).alias("_key"), *values)
-    return rows.join(packed, F.struct(*keys) == F.col("_key"), how).drop("_key")
+    if _types(rows, keys) != _types(table, keys):
+        raise TypeError(f"The keys {list(keys)} differ in type, so equal values would hash differently.")
+    twins = {key: f"_key_{key}" for key in keys}
+    same_hash = F.xxhash64(*twins) == F.xxhash64(*twins.values())
+    same_keys = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
+    return rows.join(table.withColumnsRenamed(twins), [same_hash, *same_keys], how).drop(*twins.values())
 
 
 def tiled_join(left: DataFrame, right: DataFrame, key: str, size: str) -> DataFrame:

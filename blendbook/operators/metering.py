@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blendbook.functions import tariff
-from blendbook.functions.logic import is_finite, none_null
+from blendbook.functions.logic import is_finite, mapped, none_null
 from blendbook.functions.times import seconds_between, timestamp
 from blendbook.operators.joins import lookup, union_all
 from blendbook.operators.resources import RESOURCE_TASKS, paired_tasks
@@ -42,10 +42,6 @@ TEMPORARY_PREFIX = "anon"
 TEMPORARY_LENGTH = 44
 
 
-def _mapped(key: Column, mapping: Mapping) -> Column:
-    return F.try_element_at(F.map_from_arrays(F.lit(list(mapping)), F.lit(list(mapping.values()))), key)
-
-
 def _run_columns() -> list[Column]:
     return [F.col("dag_id"), F.col("run_id").alias("workflow_id"), F.col("user_id")]
 
@@ -69,7 +65,7 @@ def resource_usage(tasks: DataFrame, prices: DataFrame, now: datetime) -> DataFr
     )
     return lifetimes.select(
         *_run_columns(),
-        _mapped(F.col("create_task"), BILLED_RESOURCES).alias("task_id"),
+        mapped(F.col("create_task"), BILLED_RESOURCES).alias("task_id"),
         F.when(known, F.col("resource_id")).otherwise(BASE_MACHINE).alias("resource_id"),
         F.when(known, F.col("created.zone")).otherwise(NO_ZONE).alias("zone"),
         F.when(known, uptime).otherwise(0).alias("uptime_seconds"),
@@ -80,7 +76,7 @@ def transfer_usage(tasks: DataFrame) -> DataFrame:
     """The volume of each copy task, from the end of its log. Unless `parsed`, nothing is billed."""
     ending = F.replace(F.substring_index("transfer_log", "/", -1), F.lit("\n"))
     number = F.regexp_extract(ending, TRANSFER_SIZE, 1).try_cast("double")
-    volume = number / _mapped(F.regexp_extract(ending, TRANSFER_SIZE, 2), UNITS_PER_GB)
+    volume = number / mapped(F.regexp_extract(ending, TRANSFER_SIZE, 2), UNITS_PER_GB)
     seconds = F.when(is_finite("duration"), F.round("duration").try_cast("bigint")).otherwise(0)
     return tasks.where(F.col("task_id").isin(*TRANSFER_TASKS)).select(
         *_run_columns(),
@@ -108,7 +104,7 @@ def query_job_usage(tasks: DataFrame, job_history: DataFrame) -> DataFrame:
     volume = F.when(task.isin(*EXECUTION_TASKS), F.col("total_bytes_billed")).otherwise(F.col("num_bytes"))
     return lookup(started, jobs, ["job_id"], "inner").select(
         *_run_columns(),
-        F.coalesce(_mapped(task, EXTRACTION_TASKS), task).alias("task_id"),
+        F.coalesce(mapped(task, EXTRACTION_TASKS), task).alias("task_id"),
         "job_id",
         _resource(tariff.QUERY),
         F.col("location").alias("zone"),

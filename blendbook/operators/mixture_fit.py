@@ -63,7 +63,7 @@ def simplex_step(weights: np.ndarray, ratios: np.ndarray, curvature: np.ndarray)
         if urge.max() <= 1e-13:
             break
         free[urge.argmax()] = True
-    point = point.clip(0)
+    point[point < 1e-9 * weights] = 0
     return point / point.sum() - weights
 
 

@@ -1,6 +1,5 @@
 """From shares of a round's pool to payouts, audits and leaderboards."""
 
-from datetime import datetime
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,47 +7,49 @@ from pyspark.sql import functions as F
 
 from blendbook.functions.money import money, prize
 from blendbook.functions.parsing import parse_date
-from blendbook.functions.times import timestamp
-from blendbook.operators.charges import PRIZE, ledger_rows
+from blendbook.operators.charges import BOOKED, PRIZE
+from blendbook.operators.guards import KEY_CLASH
 from blendbook.operators.joins import lookup, union_all
 from blendbook.operators.ordered import with_place
-from blendbook.sources.schemas import POOLS, SHARES
+from blendbook.sources.schemas import LEDGER, POOLS, SHARES
 
 # A prize's workflow id is this prefix and the date of its round.
 PRIZE_PREFIX = "prize-"
 
 
-def _workflow_id() -> Column:
-    return F.concat(F.lit(PRIZE_PREFIX), F.col("ref_date").cast("string")).alias("workflow_id")
+def with_prizes(shares: DataFrame, pools: DataFrame, default_pool: Decimal) -> DataFrame:
+    """Add each share's `pool`, recorded or default, the `amount` it is worth and its ledger `workflow_id`."""
+    pool = F.coalesce("amount", F.lit(default_pool))
+    return shares.join(pools, list(POOLS.key), "left").withColumns(
+        {
+            "pool": pool,
+            "amount": prize(F.col("prize_percentage"), pool),
+            "workflow_id": F.concat(F.lit(PRIZE_PREFIX), F.col("ref_date").cast("string")),
+        }
+    )
 
 
-def with_prizes(shares: DataFrame, pools: DataFrame, default_pool: Decimal) -> DataFrame:
-    """Add each share's `pool`, recorded or default, and the `amount` it is worth."""
-    pooled = shares.join(pools.withColumnRenamed("amount", "pool"), list(POOLS.key), "left")
-    pool = F.coalesce("pool", F.lit(default_pool))
-    return pooled.withColumns({"amount": prize(F.col("prize_percentage"), pool), "pool": pool})
+def unpaid_rounds(prizes: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The prizes of the dates for which the ledger has no prize row at all."""
+    paid = ledger.where(F.col("workflow_id").startswith(PRIZE_PREFIX)).select("workflow_id").distinct()
+    return lookup(prizes, paid, ["workflow_id"], "left_anti")
 
 
 def payouts(prizes: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The prizes of the rounds that the ledger doesn't know yet.
+    """Each prize with its `status`.
 
-    The ledger holds one prize per user and date. If a user has two, the first challenge's is 'booked' and
-    the other is a 'key_clash'.
+    The ledger holds one prize per user and date. If it has none yet, that of the first challenge is
+    'booked'. Any other is a 'key_clash'.
     """
-    paid_rounds = ledger.where(F.col("workflow_id").startswith(PRIZE_PREFIX)).select("workflow_id").distinct()
-    unpaid = lookup(prizes.select(*SHARES.key, _workflow_id(), "amount"), paid_rounds, ["workflow_id"], "left_anti")
-    first_challenge = F.min("problem_id").over(Window.partitionBy("ref_date", "user_id"))
-    return unpaid.withColumn("status", F.when(F.col("problem_id") == first_challenge, "booked").otherwise("key_clash"))
-
-
-def prize_ledger_rows(prizes: DataFrame, paid_at: datetime) -> DataFrame:
-    entries = prizes.select("user_id", _workflow_id(), timestamp(paid_at).alias("transaction_timestamp"), "amount")
-    return ledger_rows(entries, PRIZE)
+    paid = ledger.where(F.col("workflow_id").startswith(PRIZE_PREFIX)).select(*LEDGER.key, F.lit(True).alias("paid"))
+    first_challenge = F.min("problem_id").over(Window.partitionBy(*LEDGER.key))
+    status = F.when(F.col("paid").isNull() & (F.col("problem_id") == first_challenge), BOOKED).otherwise(KEY_CLASH)
+    return prizes.join(paid, list(LEDGER.key), "left").select(*SHARES.key, "workflow_id", "amount", status.alias("status"))
 
 
 def pool_audit(prizes: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per round date: the pools, the prizes due and paid, and the users who got too little or too much."""
-    dues = prizes.select(_workflow_id(), "user_id", F.col("amount").alias("due"))
+    dues = prizes.select("workflow_id", "user_id", F.col("amount").alias("due"))
     payments = ledger.where(F.col("transaction_type") == PRIZE).select(
         "workflow_id", "user_id", F.col("amount").alias("paid")
     )
@@ -65,9 +66,9 @@ def pool_audit(prizes: DataFrame, ledger: DataFrame) -> DataFrame:
         )
     )
     pools = (
-        prizes.select(*POOLS.key, "pool")
+        prizes.select(*POOLS.key, "workflow_id", "pool")
         .distinct()
-        .groupBy("ref_date", _workflow_id())
+        .groupBy("ref_date", "workflow_id")
         .agg(money(F.sum("pool")).alias("pool_total"))
     )
     return pools.join(totals, "workflow_id").drop("workflow_id")

@@ -9,7 +9,7 @@ from typing import Any, Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blendbook.functions.logic import all_of, is_true
+from blendbook.functions.logic import all_of, is_true, mapped
 from blendbook.operators.participants import ENTRY_KEY
 from blendbook.sources import csv_text
 
@@ -72,19 +72,28 @@ def _passes(kind: str, check: Check, expectation: Any) -> Column:
     return F.count_if((F.col("kind") == kind) & ~is_true(F.col("header").isNotNull() & fine)) == 0
 
 
-def assess(
-    objects: DataFrame,
-    rules: Rules,
-    extra_checks: Mapping[str, Check] | None = None,
-    counts_as_file: Column | None = None,
-) -> DataFrame:
+def artifact_lines(objects: DataFrame) -> DataFrame:
+    """The lines of everything in the users' artifact folders, each with its file's `kind` and `header`.
+
+    Only objects with exactly one dot in their name count as files. The others keep a row without a kind.
+    """
+    segments = F.split("object_name", "/")
+    kind = mapped(segments[0], {folder: kind for kind, folder in ARTIFACT_FOLDERS.items()})
+    is_file = F.size(F.split("object_name", r"\.")) == 2
+    files = objects.where(F.col("object_name").rlike(f"^({'|'.join(ARTIFACT_FOLDERS.values())})/[^/]+/")).select(
+        F.col("bucket").alias("challenge"),
+        segments[1].alias("user_id"),
+        F.when(is_file, kind).alias("kind"),
+        F.when(is_file, F.col("content")).alias("content"),
+    )
+    return csv_text.data_lines(files.withColumn("header", csv_text.header()))
+
+
+def assess(lines: DataFrame, rules: Rules, extra_checks: Mapping[str, Check] | None = None) -> DataFrame:
     """Per challenge and user: the file counts, and in `failed` the sorted names of the failed checks.
 
-    By default only objects with exactly one dot in their name count as files. All rules are evaluated in
-    one aggregation, and content is looked at only for the kinds that have a rule about it.
+    Takes rows like those of `artifact_lines`, and evaluates all rules in one aggregation over them.
     """
-    if counts_as_file is None:
-        counts_as_file = F.size(F.split("object_name", r"\.")) == 2
     checks = {**CHECKS, **(extra_checks or {})}
     expectations = {
         (kind, name): expectation
@@ -94,26 +103,11 @@ def assess(
     unknown = ({name for _, name in expectations} - set(checks)) | (set(rules) - {"common", *ARTIFACT_FOLDERS})
     if unknown:
         raise ValueError(f"Unknown names in the quality rules: {sorted(unknown)}.")
-
-    segments = F.split("object_name", "/")
-    kinds = F.map_from_arrays(F.lit(list(ARTIFACT_FOLDERS.values())), F.lit(list(ARTIFACT_FOLDERS)))
-    kinds_to_read = [kind for kind, name in expectations if checks[name].subject != "count"]
-    files = (
-        objects.where(F.col("object_name").rlike(f"^({'|'.join(ARTIFACT_FOLDERS.values())})/[^/]+/"))
-        .withColumn("kind", F.when(counts_as_file, kinds[segments[0]]))
-        .select(
-            F.col("bucket").alias("challenge"),
-            segments[1].alias("user_id"),
-            "kind",
-            F.when(F.col("kind").isin(kinds_to_read), F.col("content")).alias("content"),
-        )
-        .withColumn("header", csv_text.header())
-    )
     failures = [
         F.when(~_passes(kind, checks[name], expectations[kind, name]), f"{kind}.{name}")
         for kind, name in sorted(expectations)
     ]
-    return csv_text.data_lines(files).groupBy(*ENTRY_KEY).agg(
+    return lines.groupBy(*ENTRY_KEY).agg(
         _file_count("process").alias("n_models"),
         _file_count("transform").alias("n_files"),
         F.array_compact(F.array(*failures).cast("array<string>")).alias("failed"),

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blendbook.functions.logic import is_true, none_null
+from blendbook.functions.logic import is_true, mapped, none_null
 from blendbook.functions.times import seconds_between, timestamp
 from blendbook.operators.ordered import running_totals
 from blendbook.operators.runs import RUN_KEY
@@ -108,11 +108,11 @@ def finished_lifetimes(tasks: DataFrame) -> DataFrame:
     """
     task = F.col("task_id")
     creates = task.isin(*RESOURCE_TASKS)
-    creator = F.map_from_arrays(F.lit(list(RESOURCE_TASKS.values())), F.lit(list(RESOURCE_TASKS)))
+    creator = mapped(task, {delete: create for create, delete in RESOURCE_TASKS.items()})
     return (
         _tasks_of(tasks, RESOURCE_TASKS)
         .where((F.col("state") == "success") & none_null("end_date"))
-        .groupBy("dag_id", "run_id", F.when(creates, task).otherwise(creator[task]).alias("create_task"))
+        .groupBy("dag_id", "run_id", F.coalesce(creator, task).alias("create_task"))
         .agg(
             F.max(F.when(creates, F.struct("end_date", "user_id", "xcom.zone"))).alias("created"),
             F.max(F.when(~creates, F.col("end_date"))).alias("deleted_at"),

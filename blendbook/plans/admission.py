@@ -1,33 +1,56 @@
-"""Guarded appends: good rows go to their table, and bad ones to a quarantine table beside it."""
+"""Guarded appends: good rows go to their table, and bad ones to a quarantine table beside it.
+
+The table itself is always written last. If a job stops before that, a rerun meets the same rows again.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blendbook.operators.charges import BOOKED, ledger_rows
 from blendbook.operators.guards import ACCEPTED, INCOMPLETE, KEY_CLASH, screen
 from blendbook.operators.joins import lookup
-from blendbook.sources.schemas import Table
+from blendbook.session import concurrently
+from blendbook.sources.schemas import LEDGER, Table
 from blendbook.sources.warehouse import Warehouse
 
 
-def quarantine(warehouse: Warehouse, name: str, rejected: DataFrame) -> None:
-    """Keep rejected rows for inspection, leaving out those that an earlier run already put there."""
-    if warehouse.was_written(name):
-        rejected = lookup(rejected, warehouse.table(name), rejected.columns, "left_anti")
-    warehouse.append(name, rejected)
+def _not_in(warehouse: Warehouse, name: str, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return lookup(rows, warehouse.table(name), columns, "left_anti") if warehouse.was_written(name) else rows
+
+
+def _append_new(warehouse: Warehouse, name: str, rows: DataFrame, identity: Sequence[str] = ()) -> None:
+    warehouse.append(name, _not_in(warehouse, name, rows, identity or rows.columns))
+
+
+def accepted(screened: DataFrame) -> DataFrame:
+    return screened.where(F.col("verdict") == ACCEPTED).drop("verdict")
 
 
 def admit(warehouse: Warehouse, table: Table, candidates: DataFrame) -> DataFrame:
     """Append the candidates that keep the table's rules, and return all of them with their verdict.
 
-    Rows that break a rule go to `<table>_quarantine`. That is written first: if the job stops in
-    between, the table is unchanged and a rerun meets the same candidates again.
+    Rows that break a rule go to `<table>_quarantine`, once.
     """
     screened = screen(candidates, warehouse.table(table), table)
     rejected = screened.where(F.col("verdict").isin(INCOMPLETE, KEY_CLASH))
-    quarantine(warehouse, f"{table.name}_quarantine", rejected.select(*table.columns, "verdict"))
+    _append_new(warehouse, f"{table.name}_quarantine", rejected.select(*table.columns, "verdict"))
     warehouse.append(table, accepted(screened))
     return screened
 
 
-def accepted(screened: DataFrame) -> DataFrame:
-    return screened.where(F.col("verdict") == ACCEPTED).drop("verdict")
+def book(warehouse: Warehouse, name: str, entries: DataFrame, identity: Sequence[str], workflow_type: str) -> None:
+    """Append the entries whose status is 'booked' to the ledger, and the others to `<name>_quarantine`.
+
+    The ledger's key doesn't tell which entry a row came from, so `<name>_booked` keeps their `identity`.
+    That is how a rerun tells the entries it has booked itself from those that clash with another.
+    """
+    is_booked = F.col("status") == BOOKED
+    rejected = _not_in(warehouse, f"{name}_booked", entries.where(~is_booked), identity)
+    concurrently(
+        warehouse.spark,
+        lambda: _append_new(warehouse, f"{name}_quarantine", rejected, identity),
+        lambda: _append_new(warehouse, f"{name}_booked", entries.where(is_booked).select(*identity)),
+    )
+    warehouse.append(LEDGER, ledger_rows(entries.where(is_booked), workflow_type))

@@ -10,14 +10,13 @@ from blendbook.functions.money import money
 from blendbook.functions.times import timestamp
 from blendbook.operators import balances, charges, costing, runs
 from blendbook.operators.guards import ACCEPTED, INCOMPLETE, KEY_CLASH
-from blendbook.plans.admission import accepted, admit, quarantine
+from blendbook.plans.admission import accepted, admit, book
 from blendbook.session import literal_table, materialize
 from blendbook.sources.objects import PLATFORM_BUCKET, under
 from blendbook.sources.schemas import LEDGER, OBJECTS, PRICES, SANDBOX_USAGE, TASKS, USAGE, USERS
 from blendbook.sources.warehouse import Warehouse
 
 BALANCES = "user_balances"
-PAYMENT_QUARANTINE = "payments_quarantine"
 
 
 def _priced_usage(warehouse: Warehouse) -> DataFrame:
@@ -62,7 +61,7 @@ def ledger_update(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """
     screened = _book_new_usage(Warehouse(spark, data_dir, output_dir))
     verdict = F.col("verdict")
-    status = F.when(verdict == ACCEPTED, "booked").when(verdict == INCOMPLETE, INCOMPLETE).otherwise(KEY_CLASH)
+    status = F.when(verdict == ACCEPTED, charges.BOOKED).when(verdict == INCOMPLETE, INCOMPLETE).otherwise(KEY_CLASH)
     return screened.select(
         *LEDGER.key, "workflow_type", "currency", "transaction_timestamp", "amount", status.alias("status")
     )
@@ -102,9 +101,7 @@ def topup_booking(spark: SparkSession, data_dir: str, output_dir: str | None = N
     warehouse = Warehouse(spark, data_dir, output_dir)
     payment_files = under(warehouse.table(OBJECTS), "topups/", PLATFORM_BUCKET)
     payments = materialize(charges.top_ups(payment_files, warehouse.table(LEDGER)))
-    is_new = F.col("status") == "booked"
-    quarantine(warehouse, PAYMENT_QUARANTINE, payments.where(~is_new))
-    warehouse.append(LEDGER, charges.ledger_rows(payments.where(is_new), charges.TOP_UP))
+    book(warehouse, "payments", payments, ["object_name"], charges.TOP_UP)
     return payments
 
 

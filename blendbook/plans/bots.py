@@ -29,7 +29,7 @@ def _train(warehouse: Warehouse, bot: str, model: Model) -> str:
     """Train a bot on the training layer, and return the folder where its model is published."""
     with warehouse.publish(PANEL_CHALLENGE, "artifacts", bot) as model_dir:
         model.train(layer_rows(warehouse.table(PANEL), "training"), model_dir)
-    return model_dir
+    return warehouse.published(PANEL_CHALLENGE, "artifacts", bot)
 
 
 def _publish_holdout(warehouse: Warehouse, bot: str, predictions: DataFrame) -> None:

@@ -120,10 +120,11 @@ def sample_data_export(
     if unknown := set(tables) - set(offered):
         raise ValueError(f"Unknown tables {sorted(unknown)}; choose from {list(offered)}.")
     chosen = {name: offered[name] for name in tables or offered}
-    with warehouse.publish(settings.PANEL_CHALLENGE, "sample_data") as folder:
+    path = (settings.PANEL_CHALLENGE, "sample_data")
+    with warehouse.publish(*path) as folder:
         sizes = export_tables(spark, chosen, folder, sharded)
         warehouse.files.create_json(f"{folder}/bytes.json", sizes)
-    loaded = load_tables(spark, folder, {name: rows.schema for name, rows in chosen.items()})
+    loaded = load_tables(spark, warehouse.published(*path), {name: rows.schema for name, rows in chosen.items()})
     return datasets.by_table({name: datasets.column_profile(rows) for name, rows in loaded.items()})
 
 

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from blendbook import settings
 from blendbook.functions.logic import none_null
 from blendbook.functions.money import prize
+from blendbook.functions.times import timestamp
 from blendbook.operators import prizes
 from blendbook.operators.blending import ROUND_KEY
+from blendbook.operators.charges import PRIZE
 from blendbook.operators.mixture import MixtureProblem
 from blendbook.operators.mixture_fit import fit_mixture
-from blendbook.plans.admission import admit, quarantine
+from blendbook.plans.admission import book
 from blendbook.plans.ensembles import fit_and_publish
 from blendbook.plans.selections import live_predictions, targets_of
 from blendbook.session import concurrently, literal_table, materialize
@@ -22,13 +24,18 @@ from blendbook.sources.schemas import LEDGER, POOLS, SHARES, USERS, Table
 from blendbook.sources.warehouse import Warehouse
 
 LEADERBOARD = "leaderboard"
-PRIZE_CLASHES = "prize_clashes"
 
 
 def _recorded_prizes(warehouse: Warehouse, default_pool: Decimal) -> DataFrame:
     return prizes.with_prizes(warehouse.table(SHARES), warehouse.table(POOLS), default_pool)
 
 
+def _pay(warehouse: Warehouse, due: DataFrame, now: datetime) -> DataFrame:
+    payouts = materialize(prizes.payouts(due, warehouse.table(LEDGER)))
+    book(warehouse, "prizes", payouts.withColumn("transaction_timestamp", timestamp(now)), SHARES.key, PRIZE)
+    return payouts
+
+
 def _refresh_leaderboard(warehouse: Warehouse) -> DataFrame:
     board = prizes.leaderboard(warehouse.table(USERS), warehouse.table(LEDGER), warehouse.table(SHARES))
     return warehouse.replace(LEADERBOARD, board)
@@ -68,7 +75,7 @@ def prize_round(
         lambda: record_once(POOLS, literal_table(spark, [(round_date, challenge, Decimal(pool))], POOLS.ddl)),
         lambda: record_once(SHARES, shares),
     )
-    admit(warehouse, LEDGER, prizes.prize_ledger_rows(_recorded_prizes(warehouse, pool).where(this_round), now))
+    _pay(warehouse, _recorded_prizes(warehouse, pool).where(this_round), now)
     _refresh_leaderboard(warehouse)
     return weights.join(warehouse.table(USERS), "user_id", "left").select(
         "user_id", "username", "weight", prize(F.col("weight"), F.lit(pool)).alias("prize"), "fit_loss"
@@ -102,14 +109,10 @@ def prize_payout(
     """Pay the recorded shares of all rounds that the ledger doesn't know yet, in one write.
 
     A round's pool comes from the table `prize_pool`, or else is `default_pool`. A user's second prize of
-    one date doesn't fit the ledger's key and is reported in `prize_clashes`.
+    one date doesn't fit the ledger's key and is reported in `prizes_quarantine`.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    payouts = materialize(prizes.payouts(_recorded_prizes(warehouse, default_pool), warehouse.table(LEDGER)))
-    is_booked = F.col("status") == "booked"
-    quarantine(warehouse, PRIZE_CLASHES, payouts.where(~is_booked))
-    warehouse.append(LEDGER, prizes.prize_ledger_rows(payouts.where(is_booked), now))
-    return payouts
+    return _pay(warehouse, prizes.unpaid_rounds(_recorded_prizes(warehouse, default_pool), warehouse.table(LEDGER)), now)
 
 
 def prize_pool_audit(

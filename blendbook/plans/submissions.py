@@ -12,16 +12,24 @@ from blendbook.models.features import labelled, layer_rows, layer_to_score
 from blendbook.models.gradient import LogisticModel
 from blendbook.models.plugins import MOMENTUM_MODEL
 from blendbook.operators import quality, scoring
+from blendbook.operators.joins import union_all
 from blendbook.plans.datasets import LAYER_TABLES, user_dataset
 from blendbook.plans.selections import targets_of
 from blendbook.plans.uploads import official_metrics, publish_verdicts
 from blendbook.session import concurrently, literal_table, materialize
 from blendbook.sources.objects import list_folder
 from blendbook.sources.schemas import PANEL
-from blendbook.sources.shards import PREDICTION_HEADER, export_tables, load_tables, read_predictions, write_predictions
+from blendbook.sources.shards import (
+    PREDICTION_HEADER,
+    export_tables,
+    load_tables,
+    read_fields,
+    read_predictions,
+    write_predictions,
+)
 from blendbook.sources.warehouse import Warehouse
 
-# Unlike an upload, predictions that the platform writes come in many files, and "NA" is a ticker in them.
+# In predictions that the platform writes itself, only an empty field is missing: "NA" is a ticker there.
 OUTPUT_RULES = {
     "common": {"artifact_count": ">=1"},
     "transform": {"number_of_columns": 3, "column_names": PREDICTION_HEADER, "column_not_empty": (0, 1, 2)},
@@ -33,13 +41,14 @@ def _handed_over(warehouse: Warehouse, path: tuple, layers: dict[str, DataFrame]
     tables = {LAYER_TABLES[layer]: rows for layer, rows in layers.items()}
     with warehouse.publish(*path) as folder:
         export_tables(warehouse.spark, tables, folder)
-    return list(load_tables(warehouse.spark, folder, {name: rows.schema for name, rows in tables.items()}).values())
+    schemas = {name: rows.schema for name, rows in tables.items()}
+    return list(load_tables(warehouse.spark, warehouse.published(*path), schemas).values())
 
 
 def _train(warehouse: Warehouse, challenge: str, user_id: str, model: Model, training: DataFrame) -> str:
     with warehouse.publish(challenge, "artifacts", user_id) as model_dir:
         model.train(training, model_dir)
-    return model_dir
+    return warehouse.published(challenge, "artifacts", user_id)
 
 
 def _evaluate(warehouse: Warehouse, challenge: str, user_id: str) -> tuple[int, int, float | None]:
@@ -55,13 +64,12 @@ def _evaluate(warehouse: Warehouse, challenge: str, user_id: str) -> tuple[int,
 
 def _certify(warehouse: Warehouse, challenge: str, user_id: str) -> bool:
     """Check the files that the run left, and publish a certificate or an issue report."""
-
-    def listing(name: str, fetch: bool) -> DataFrame:
-        folder = warehouse.published(challenge, name, user_id)
-        return list_folder(warehouse.spark, folder, challenge, f"{name}/{user_id}/", fetch)
-
-    files = listing("artifacts", fetch=False).unionByName(listing("evaluation", fetch=True))
-    assessed = materialize(quality.assess(files, OUTPUT_RULES, counts_as_file=F.lit(True)))
+    spark = warehouse.spark
+    models = list_folder(spark, warehouse.published(challenge, "artifacts", user_id), challenge)
+    predictions = read_fields(spark, warehouse.published(challenge, "evaluation", user_id))
+    lines = union_all([models.select(F.lit("process").alias("kind")), predictions.withColumn("kind", F.lit("transform"))])
+    owned = lines.withColumns({"challenge": F.lit(challenge), "user_id": F.lit(user_id)})
+    assessed = materialize(quality.assess(owned, OUTPUT_RULES))
     with warehouse.publish(challenge, "quality", user_id) as folder:
         publish_verdicts(assessed, folder)
     return not quality.certificates(assessed).isEmpty()

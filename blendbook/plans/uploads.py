@@ -115,7 +115,7 @@ def artifact_quality_assurance(
     `rules` may name the built-in checks and any of `extra_checks`.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    assessed = materialize(quality.assess(warehouse.table(OBJECTS), rules, extra_checks))
+    assessed = materialize(quality.assess(quality.artifact_lines(warehouse.table(OBJECTS)), rules, extra_checks))
     with warehouse.publish("quality") as folder:
         publish_verdicts(assessed, folder)
     issues = F.array_join("failed", ",").alias("issues")

@@ -40,16 +40,13 @@ class Files:
             stream.close()
 
     def create(self, location: str, content: bytes) -> None:
-        """Write a new file that appears whole or not at all."""
-        folder, name = location.rsplit("/", 1)
-        draft = f"{folder}/.{name}.draft"
-        system, path = self._open(draft)
+        """Write a file that doesn't exist yet."""
+        system, path = self._open(location)
         stream = system.create(path, False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        self.rename(draft, location)
 
     def read_json(self, location: str) -> dict:
         return json.loads(self.read(location))
@@ -58,7 +55,7 @@ class Files:
         self.create(location, json.dumps(document, default=str).encode())
 
     def rename(self, source: str, target: str) -> None:
-        """Give a file a name that is still free."""
+        """Give a file or folder a name that is still free."""
         system, path = self._open(target)
         if system.exists(path):
             raise FileExistsError(target)

@@ -34,18 +34,14 @@ def parent_folder() -> Column:
     return F.try_element_at(F.split("object_name", "/"), F.lit(-2))
 
 
-def list_folder(spark: SparkSession, folder: str, bucket: str, prefix: str = "", fetch: bool = True) -> DataFrame:
-    """List real files in the layout of the objects table, naming each `prefix` plus its path in `folder`.
-
-    Without `fetch` the files are not opened and their content is null.
-    """
+def list_folder(spark: SparkSession, folder: str, bucket: str) -> DataFrame:
+    """List real files in the layout of the objects table. They are opened only if `content` is used."""
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     root = re.sub(r"^\w+:(//[^/]*)?", "", folder).rstrip("/") + "/"
-    inner_path = F.substr("path", F.instr("path", root) + len(root))
     return found.select(
-        F.concat(F.lit(prefix), inner_path).alias("object_name"),
+        F.substr("path", F.instr("path", root) + len(root)).alias("object_name"),
         F.lit(bucket).alias("bucket"),
         F.col("length").alias("size_bytes"),
         F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("updated"),
-        (F.col("content") if fetch else F.lit(None)).cast("string").alias("content"),
+        F.col("content").cast("string"),
     )

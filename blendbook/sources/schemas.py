@@ -2,6 +2,9 @@
 
 from dataclasses import dataclass
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # The feature panel has one column per family and horizon, in this order.
 FEATURE_FAMILIES = (
     "ret_open", "ret_high", "ret_low", "ret_close",
@@ -29,6 +32,10 @@ class Table:
     def required(self) -> list[str]:
         return [column for column in self.columns if column not in self.optional]
 
+    def typed_columns(self) -> list[Column]:
+        """The table's columns in order, each cast to its type."""
+        return [F.expr(f"CAST({column} AS {kind}) AS {column}") for column, kind in self.columns.items()]
+
 
 USERS = Table(
     "user_registry",

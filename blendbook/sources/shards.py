@@ -78,3 +78,14 @@ def write_predictions(predictions: DataFrame, folder: str, by: Sequence[str] = (
 def read_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Read prediction files with their schema. A line that doesn't fit it is an error."""
     return spark.read.options(**READ_OPTIONS).csv(folder, PREDICTION_SCHEMA)
+
+
+def read_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder of CSV files as one untyped file: per line the `header`, the `fields` and a rising `line_no`.
+
+    The header has a row of its own, without the other two. Files whose headers differ are an error.
+    """
+    text = spark.read.options(**READ_OPTIONS).csv(folder, enforceSchema=False)
+    lines = text.select(F.array("*").alias("fields"), (F.monotonically_increasing_id() + 2).alias("line_no"))
+    with_header = lines.unionByName(spark.range(1).drop("id"), allowMissingColumns=True)
+    return with_header.withColumn("header", F.lit(text.columns))

@@ -8,39 +8,42 @@ from typing import NamedTuple
 
 from blendbook.sources.files import Files
 
-MARKER = "_commit.json"
-VERSION_NAME = re.compile(r"v(\d{9})-\w+")
+NOTES_FILE = "_notes.json"
+VERSION_NAME = re.compile(r"v(?P<number>\d{9})-\w+-(?P<kind>\w+)")
 
 
 class Version(NamedTuple):
     folder: str
-    notes: dict
+    number: int
+    kind: str
 
 
 class VersionedFolder:
-    """A folder with one subfolder per write.
+    """A folder with one subfolder per write, named by its number and its kind.
 
-    A write counts once its marker file exists, and the marker is written last. A job that stops half
-    way therefore leaves nothing that a reader would pick up.
+    A write is made in a draft folder and takes effect with one rename. A job that stops half way
+    therefore leaves nothing that a reader would pick up.
     """
 
     def __init__(self, files: Files, root: str):
         self._files = files
         self._root = root
 
-    def _names(self) -> list[str]:
-        return [name for name in self._files.names(self._root) if VERSION_NAME.fullmatch(name)]
+    def versions(self) -> list[Version]:
+        """The finished writes, oldest first."""
+        matches = filter(None, map(VERSION_NAME.fullmatch, self._files.names(self._root)))
+        return [Version(f"{self._root}/{match[0]}", int(match["number"]), match["kind"]) for match in matches]
 
-    def newest_first(self) -> Iterator[Version]:
-        for name in reversed(self._names()):
-            folder = f"{self._root}/{name}"
-            if self._files.exists(f"{folder}/{MARKER}"):
-                yield Version(folder, self._files.read_json(f"{folder}/{MARKER}"))
+    def pattern(self, kind: str) -> str:
+        """A path pattern for all present and future versions of one kind."""
+        return f"{self._root}/v*-{kind}"
 
     @contextmanager
-    def new_version(self, **notes) -> Iterator[str]:
-        """Yield an unused folder, and commit it with `notes` if the block ends without an error."""
-        last = max((int(VERSION_NAME.fullmatch(name)[1]) for name in self._names()), default=0)
-        folder = f"{self._root}/v{last + 1:09d}-{uuid.uuid4().hex[:8]}"
-        yield folder
-        self._files.create_json(f"{folder}/{MARKER}", notes)
+    def new_version(self, kind: str, **notes) -> Iterator[str]:
+        """Yield a draft folder, which becomes the newest version if the block ends without an error."""
+        tag = uuid.uuid4().hex[:12]
+        draft = f"{self._root}/draft-{tag}"
+        yield draft
+        self._files.create_json(f"{draft}/{NOTES_FILE}", notes)
+        number = max((version.number for version in self.versions()), default=0) + 1
+        self._files.rename(draft, f"{self._root}/v{number:09d}-{tag}-{kind}")

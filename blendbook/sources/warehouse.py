@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from contextlib import AbstractContextManager
 from functools import cached_property
 from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +16,18 @@ from blendbook.functions.logic import all_of
 from blendbook.session import literal_table, shared_folder
 from blendbook.sources.files import Files
 from blendbook.sources.schemas import INPUT_TABLES, Table
-from blendbook.sources.versions import Version, VersionedFolder
+from blendbook.sources.versions import NOTES_FILE, Version, VersionedFolder
 
 PLAIN_NAME = re.compile(r"[A-Za-z0-9][\w.-]*")
 
 
+class Batch(NamedTuple):
+    """A micro-batch of a stream. A table takes each one once, however often it is replayed."""
+
+    stream: str
+    number: int
+
+
 def _name(table: Table | str) -> str:
     return table.name if isinstance(table, Table) else table
 
@@ -43,37 +51,31 @@ class Warehouse:
 
     def table(self, table: Table | str) -> DataFrame:
         """The table as it is now. Later writes don't change the returned DataFrame."""
-        name = _name(table)
-        rows, changes = None, []
-        for version in self._history(name).newest_first():
-            if version.notes["mode"] == "replace" and not version.notes["scope"]:
-                rows = self._scan([version])
-                break
-            changes.insert(0, version)
-        if rows is None:
-            rows = self._initial(table, changes)
-        for mode, versions in groupby(changes, key=lambda version: version.notes["mode"]):
-            apply = {"append": self._appended, "upsert": self._upserted, "replace": self._partly_replaced}
-            rows = apply[mode](rows, list(versions))
+        versions = self._history(table).versions()
+        start = max((index + 1 for index, version in enumerate(versions) if version.kind == "whole"), default=0)
+        rows = self._scan([versions[start - 1]]) if start else self._initial(table, versions)
+        changes = {"append": self._appended, "upsert": self._upserted, "part": self._partly_replaced}
+        for kind, run in groupby(versions[start:], key=lambda version: version.kind):
+            rows = changes[kind](rows, list(run))
         return rows
 
     def stream(self, table: Table) -> DataFrame:
-        """An input table as a stream of the files that arrive in it."""
+        """An input table as a stream of the files that arrive in it and the rows that jobs append to it."""
+        reader = self.spark.readStream.schema(table.ddl)
         # The braces make the path a pattern, which the file source accepts for a folder or a lone file.
-        return self.spark.readStream.schema(table.ddl).parquet(f"{self.data_dir}/{{{table.name}}}.parquet")
+        arriving = reader.parquet(f"{self.data_dir}/{{{table.name}}}.parquet")
+        return arriving.unionByName(reader.parquet(self._history(table).pattern("append")))
 
-    def was_written(self, table: Table | str, token: str | None = None) -> bool:
-        """Whether any job wrote to the table or, given a `token`, whether that very write happened."""
-        versions = self._history(_name(table)).newest_first()
-        return any(token in (None, version.notes["token"]) for version in versions)
+    def was_written(self, table: Table | str) -> bool:
+        return bool(self._history(table).versions())
 
-    def append(self, table: Table | str, rows: DataFrame, token: str | None = None) -> None:
-        """Add rows. Like the other writes, this does nothing if its `token` was used before."""
-        self._write(table, rows, token, mode="append")
+    def append(self, table: Table | str, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Add rows."""
+        self._write(table, "append", rows, batch)
 
-    def upsert(self, table: Table | str, rows: DataFrame, key: Sequence[str], token: str | None = None) -> None:
+    def upsert(self, table: Table | str, rows: DataFrame, key: Sequence[str], batch: Batch | None = None) -> None:
         """Add rows, each in place of the row that had its key."""
-        self._write(table, rows, token, mode="upsert", key=list(key))
+        self._write(table, "upsert", rows, batch, key=list(key))
 
     def replace(
         self,
@@ -87,22 +89,22 @@ class Warehouse:
         Unlike a dynamic partition overwrite, this clears the scope even if `rows` is empty. Returns the
         table as stored.
         """
-        self._write(table, rows, None, partition_by, mode="replace", scope=dict(scope or {}))
+        self._write(table, "part" if scope else "whole", rows, None, partition_by, scope=scope)
         return self.table(table)
 
     def publish(self, *path: object) -> AbstractContextManager[str]:
-        """Yield an empty folder whose files supersede everything published under `path` before."""
-        return self._publications(path).new_version(withdrawn=False)
+        """Yield a draft folder whose files will supersede everything published under `path` before."""
+        return self._publications(path).new_version("published")
 
     def published(self, *path: object) -> str | None:
         """The folder with the files last published under `path`, unless they were withdrawn."""
-        newest = next(self._publications(path).newest_first(), None)
-        return newest.folder if newest and not newest.notes["withdrawn"] else None
+        versions = self._publications(path).versions()
+        return versions[-1].folder if versions and versions[-1].kind == "published" else None
 
     def withdraw(self, *path: object) -> None:
         """Leave nothing published under `path`."""
         if self.published(*path):
-            with self._publications(path).new_version(withdrawn=True):
+            with self._publications(path).new_version("withdrawn"):
                 pass
 
     def location(self, *path: object) -> str:
@@ -115,39 +117,51 @@ class Warehouse:
     def _publications(self, path: Sequence[object]) -> VersionedFolder:
         return VersionedFolder(self.files, self.location("files", *path))
 
-    def _history(self, name: str) -> VersionedFolder:
-        return VersionedFolder(self.files, self.location("tables", name))
+    def _history(self, table: Table | str) -> VersionedFolder:
+        return VersionedFolder(self.files, self.location("tables", _name(table)))
+
+    def _notes(self, version: Version) -> dict:
+        return self.files.read_json(f"{version.folder}/{NOTES_FILE}")
+
+    def _has_taken(self, table: Table | str, batch: Batch) -> bool:
+        taken = (self._notes(version)["batch"] for version in reversed(self._history(table).versions()))
+        return next((number for stream, number in filter(None, taken) if stream == batch.stream), -1) >= batch.number
 
     def _write(
-        self, table: Table | str, rows: DataFrame, token: str | None, partition_by: Sequence[str] = (), **notes
+        self,
+        table: Table | str,
+        kind: str,
+        rows: DataFrame,
+        batch: Batch | None,
+        partition_by: Sequence[str] = (),
+        **notes,
     ) -> None:
-        if token and self.was_written(table, token):
+        if batch and self._has_taken(table, batch):
             return
         if isinstance(table, Table):
-            rows = rows.selectExpr(*(f"CAST({name} AS {kind}) {name}" for name, kind in table.columns.items()))
-        history = self._history(_name(table))
-        with history.new_version(schema=rows.schema.jsonValue(), token=token, **notes) as folder:
+            rows = rows.select(*table.typed_columns())
+        with self._history(table).new_version(kind, schema=rows.schema.jsonValue(), batch=batch, **notes) as folder:
             rows.write.partitionBy(*partition_by).parquet(folder)
 
-    def _initial(self, table: Table | str, changes: list[Version]) -> DataFrame:
+    def _initial(self, table: Table | str, versions: list[Version]) -> DataFrame:
         name = _name(table)
         if self.data_dir and name in INPUT_TABLES:
             return self.spark.read.schema(INPUT_TABLES[name].ddl).parquet(f"{self.data_dir}/{name}.parquet")
         if isinstance(table, Table):
             return literal_table(self.spark, [], table.ddl)
-        if changes:
-            return self._scan(changes[:1]).limit(0)
+        if versions:
+            return self._scan(versions[:1]).limit(0)
         raise LookupError(f"No job has written the table {name!r} to {self.output_dir}.")
 
     def _scan(self, versions: list[Version]) -> DataFrame:
-        schema = StructType.fromJson(versions[-1].notes["schema"])
-        return self.spark.read.schema(schema).parquet(*(v.folder for v in versions)).select(*schema.names)
+        schema = StructType.fromJson(self._notes(versions[-1])["schema"])
+        return self.spark.read.schema(schema).parquet(*(version.folder for version in versions)).select(*schema.names)
 
     def _appended(self, rows: DataFrame, versions: list[Version]) -> DataFrame:
         return rows.unionByName(self._scan(versions))
 
     def _upserted(self, rows: DataFrame, versions: list[Version]) -> DataFrame:
-        key = versions[-1].notes["key"]
+        key = self._notes(versions[-1])["key"]
         changes = self._scan(versions)
         untouched = rows.join(changes, key, "left_anti").select(*rows.columns)
         if len(versions) > 1:
@@ -158,7 +172,7 @@ class Warehouse:
 
     def _partly_replaced(self, rows: DataFrame, versions: list[Version]) -> DataFrame:
         for version in versions:
-            scope = version.notes["scope"]
+            scope = self._notes(version)["scope"]
             cleared = all_of(F.col(column).eqNullSafe(value) for column, value in scope.items())
             rows = rows.where(~cleared).unionByName(self._scan([version]))
         return rows

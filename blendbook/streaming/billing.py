@@ -8,8 +8,8 @@ from blendbook.operators import balances, charges, costing, metering, resources
 from blendbook.operators.guards import rows_with_keys
 from blendbook.session import materialize
 from blendbook.sources.schemas import LEDGER, PRICES, TASKS, USAGE, WAREHOUSE_JOBS
-from blendbook.sources.warehouse import Warehouse
-from blendbook.streaming.runner import await_all, collect_into, maintain, start, stored
+from blendbook.sources.warehouse import Batch, Warehouse
+from blendbook.streaming.runner import await_all, keep_current, maintain, record, start, stored
 
 RUN_CHARGES = "streamed_run_charges"
 UNPRICED_USAGE = "unpriced_usage"
@@ -32,17 +32,17 @@ def stream_ledger(
     totals = charges.whole_run_charges(priced)
     key = list(LEDGER.key)
 
-    def book(batch: DataFrame, token: str) -> None:
-        batch = materialize(batch)
-        own = rows_with_keys(stored(warehouse, RUN_CHARGES, totals), batch, key)
-        foreign = rows_with_keys(warehouse.table(LEDGER), batch, key).join(own, key, "left_anti")
-        due = materialize(batch.join(foreign, key, "left_anti"))
+    def book(changed: DataFrame, batch: Batch) -> None:
+        changed = materialize(changed)
+        own = rows_with_keys(stored(warehouse, RUN_CHARGES, totals), changed, key)
+        foreign = rows_with_keys(warehouse.table(LEDGER), changed, key).join(own, key, "left_anti")
+        due = materialize(changed.join(foreign, key, "left_anti"))
         # Claiming the runs first lets a replay of this batch know its own ledger rows.
-        warehouse.upsert(RUN_CHARGES, due, key, token)
-        warehouse.upsert(LEDGER, charges.ledger_rows(due, charges.RUN), key, token)
+        keep_current(warehouse, RUN_CHARGES, due, key, batch)
+        warehouse.upsert(LEDGER, charges.ledger_rows(due, charges.RUN), key, batch)
 
-    def set_aside(batch: DataFrame, token: str) -> None:
-        warehouse.append(UNPRICED_USAGE, batch, token)
+    def set_aside(unpriced: DataFrame, batch: Batch) -> None:
+        warehouse.append(UNPRICED_USAGE, unpriced, batch)
 
     await_all(
         start(warehouse, RUN_CHARGES, totals, book, interval),
@@ -78,4 +78,4 @@ def stream_resource_uptime(
 ) -> DataFrame:
     """Record each machine's or disk's lifetime as soon as both its create and its delete task are known."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    return collect_into(warehouse, RESOURCE_LIFETIMES, resources.finished_lifetimes(warehouse.stream(TASKS)), interval)
+    return record(warehouse, RESOURCE_LIFETIMES, resources.finished_lifetimes(warehouse.stream(TASKS)), interval)

@@ -13,8 +13,8 @@ from blendbook.plans.selections import live_predictions
 from blendbook.session import concurrently, materialize
 from blendbook.settings import BINARY_CHALLENGES
 from blendbook.sources.schemas import OBJECTS, TARGETS, TASKS, Table
-from blendbook.sources.warehouse import Warehouse
-from blendbook.streaming.runner import await_all, collect_into, start, stored
+from blendbook.sources.warehouse import Batch, Warehouse
+from blendbook.streaming.runner import await_all, keep_current, record, start, stored
 
 NOTIFICATIONS = "notifications"
 TRIGGERED_RUNS = "triggered_runs"
@@ -56,20 +56,22 @@ def request_queue_drain(
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
 
-    def drain(batch: DataFrame, token: str) -> None:
-        batch = materialize(batch)
-        statuses = materialize(requests.updated_statuses(batch, warehouse.table(REQUEST_STATUSES), warehouse.table(TASKS)))
+    def drain(arrived: DataFrame, batch: Batch) -> None:
+        arrived = materialize(arrived)
+        earlier, tasks = warehouse.table(REQUEST_STATUSES), warehouse.table(TASKS)
+        statuses = materialize(requests.updated_statuses(arrived, earlier, tasks))
         starting = statuses.where("starts_now").select(*REQUEST_KEY, "user_id", "configuration")
         concurrently(
             spark,
-            lambda: warehouse.append(TRIGGERED_RUNS, starting, token),
-            lambda: warehouse.append(FAILED_REQUESTS, requests.failed_requests(batch, statuses), token),
+            lambda: warehouse.append(TRIGGERED_RUNS, starting, batch),
+            lambda: warehouse.append(FAILED_REQUESTS, requests.failed_requests(arrived, statuses), batch),
         )
         # Last, because a replay has to find the statuses that this batch started from.
-        warehouse.upsert(REQUEST_STATUSES, statuses, REQUEST_KEY, token)
+        keep_current(warehouse, REQUEST_STATUSES, statuses, REQUEST_KEY, batch)
 
     if active:
-        await_all(start(warehouse, REQUEST_STATUSES.name, requests.read_requests(warehouse.stream(OBJECTS)), drain, interval))
+        queue = requests.read_requests(warehouse.stream(OBJECTS))
+        await_all(start(warehouse, REQUEST_STATUSES.name, queue, drain, interval))
     return warehouse.table(REQUEST_STATUSES)
 
 
@@ -78,7 +80,7 @@ def notification_stream(
 ) -> DataFrame:
     """Decode sign-up and submission messages as they arrive. An unreadable one is recorded as such."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    return collect_into(warehouse, NOTIFICATIONS, messages.decode_messages(warehouse.stream(OBJECTS)), interval)
+    return record(warehouse, NOTIFICATIONS, messages.decode_messages(warehouse.stream(OBJECTS)), interval)
 
 
 def stream_round_arrivals(
@@ -88,12 +90,12 @@ def stream_round_arrivals(
     warehouse = Warehouse(spark, data_dir, output_dir)
     arrivals = participants.arrivals(warehouse.stream(OBJECTS))
 
-    def recount(batch: DataFrame, token: str) -> None:
-        batch = materialize(batch)
-        warehouse.upsert(USER_ARRIVALS, batch, [*ROUND_KEY, "user_id"], token)
+    def recount(changed: DataFrame, batch: Batch) -> None:
+        changed = materialize(changed)
+        keep_current(warehouse, USER_ARRIVALS, changed, [*ROUND_KEY, "user_id"], batch)
         # A late file can move a user's arrival forward, so the rounds it touches are counted anew.
-        touched = rows_with_keys(warehouse.table(USER_ARRIVALS), batch.select(*ROUND_KEY).distinct(), ROUND_KEY)
-        warehouse.upsert(ROUND_PROGRESS, participants.round_progress(touched), ROUND_KEY, token)
+        touched = rows_with_keys(warehouse.table(USER_ARRIVALS), changed.select(*ROUND_KEY).distinct(), ROUND_KEY)
+        keep_current(warehouse, ROUND_PROGRESS, participants.round_progress(touched), ROUND_KEY, batch)
 
     await_all(start(warehouse, ROUND_PROGRESS, arrivals, recount, interval))
     return stored(warehouse, ROUND_PROGRESS, participants.round_progress(arrivals))
@@ -105,7 +107,7 @@ def stream_live_scores(
     """Update each user's live log-loss as the targets of their earlier predictions become known."""
     warehouse = Warehouse(spark, data_dir, output_dir)
 
-    def rescore(targets: DataFrame, token: str) -> None:
+    def rescore(targets: DataFrame, batch: Batch) -> None:
         fresh = materialize(
             scoring.binary_pairs(live_predictions(warehouse, BINARY_CHALLENGES), targets)
             .groupBy(*ENTRY_KEY)
@@ -124,7 +126,7 @@ def stream_live_scores(
                 losses.weighted_mean(F.col("log_loss"), F.col("n_matched")).alias("log_loss"),
             )
         )
-        warehouse.upsert(LIVE_SCORES, combined, ENTRY_KEY, token)
+        keep_current(warehouse, LIVE_SCORES, combined, ENTRY_KEY, batch)
 
     await_all(start(warehouse, LIVE_SCORES.name, warehouse.stream(TARGETS), rescore, interval))
     return warehouse.table(LIVE_SCORES)

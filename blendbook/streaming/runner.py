@@ -6,22 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from blendbook.session import literal_table
-from blendbook.sources.warehouse import Warehouse
+from blendbook.sources.schemas import Table
+from blendbook.sources.warehouse import Batch, Warehouse
 
-# Takes a micro-batch, and a token that is the same if the batch is replayed after a stop.
-BatchHandler = Callable[[DataFrame, str], None]
+COMPACT_EVERY = 50
 
 
-def start(warehouse: Warehouse, name: str, rows: DataFrame, handle: BatchHandler, interval: str | None) -> StreamingQuery:
-    """Feed the new or changed `rows` to `handle`: what is there now, or what comes at every `interval`.
+def start(
+    warehouse: Warehouse, name: str, stream: DataFrame, handle: Callable[[DataFrame, Batch], None], interval: str | None
+) -> StreamingQuery:
+    """Feed a stream's new or changed rows to `handle`: what is there now, or what comes at every `interval`.
 
-    Spark's checkpoint replays a batch that was cut short. The handler passes the token to each of its
+    Spark's checkpoint replays a batch that was cut short. The handler names the batch in each of its
     writes, so that those which already happened are skipped.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
-        rows.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: handle(batch, f"{name}:{batch_id}"))
+        stream.writeStream.outputMode("update")
+        .foreachBatch(lambda rows, number: handle(rows, Batch(name, number)))
         .option("checkpointLocation", warehouse.location("streams", name))
         .trigger(**trigger)
         .start()
@@ -43,13 +45,24 @@ def stored(warehouse: Warehouse, name: str, like: DataFrame) -> DataFrame:
     return warehouse.table(name) if warehouse.was_written(name) else literal_table(warehouse.spark, [], like.schema)
 
 
-def maintain(warehouse: Warehouse, name: str, rows: DataFrame, key: Sequence[str], interval: str | None) -> DataFrame:
+def keep_current(warehouse: Warehouse, table: Table | str, rows: DataFrame, key: Sequence[str], batch: Batch) -> None:
+    """Upsert into a table that only this stream writes, and now and then fold its many small writes into one."""
+    warehouse.upsert(table, rows, key, batch)
+    if (batch.number + 1) % COMPACT_EVERY == 0:
+        warehouse.replace(table, warehouse.table(table))
+
+
+def maintain(warehouse: Warehouse, name: str, stream: DataFrame, key: Sequence[str], interval: str | None) -> DataFrame:
     """Keep the table `name` equal to a streaming aggregate, by upserting the groups that change."""
-    await_all(start(warehouse, name, rows, lambda batch, token: warehouse.upsert(name, batch, key, token), interval))
-    return stored(warehouse, name, rows)
+
+    def handle(rows: DataFrame, batch: Batch) -> None:
+        keep_current(warehouse, name, rows, key, batch)
+
+    await_all(start(warehouse, name, stream, handle, interval))
+    return stored(warehouse, name, stream)
 
 
-def collect_into(warehouse: Warehouse, name: str, rows: DataFrame, interval: str | None) -> DataFrame:
+def record(warehouse: Warehouse, name: str, stream: DataFrame, interval: str | None) -> DataFrame:
     """Append each of a stream's rows to the table `name` once."""
-    await_all(start(warehouse, name, rows, lambda batch, token: warehouse.append(name, batch, token), interval))
-    return stored(warehouse, name, rows)
+    await_all(start(warehouse, name, stream, lambda rows, batch: warehouse.append(name, rows, batch), interval))
+    return stored(warehouse, name, stream)

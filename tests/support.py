@@ -1,5 +1,6 @@
 """Helpers to build small input tables and to compare results."""
 
+import json
 import math
 import os
 import uuid
@@ -17,6 +18,8 @@ from pyspark.sql.types import StructType
 
 from blendbook.sources.schemas import INPUT_TABLES
 
+HOLDOUT_DATE = date(2024, 3, 8)
+
 # What a required column holds when a test doesn't care about it.
 FILLERS = {
     "string": "x",
@@ -54,6 +57,78 @@ class DataFolder:
         return self.path
 
 
+def at(text: str) -> datetime:
+    return datetime.fromisoformat(text)
+
+
+def day(text: str) -> date:
+    return date.fromisoformat(text)
+
+
+def account(user_id: str, **columns) -> dict:
+    names = {"user_email": f"{user_id}@example.org", "username": user_id.title(), "bucket_id": f"bucket-{user_id}"}
+    return {"user_id": user_id} | names | columns
+
+
+def stored_object(name: str, content: str | None = None, bucket: str = "stocks", **columns) -> dict:
+    return {"object_name": name, "bucket": bucket, "content": content} | columns
+
+
+def task(run_id: str, task_id: str, state: str | None = "success", **columns) -> dict:
+    return {"dag_id": "stocks_user_job", "run_id": run_id, "user_id": "ann", "task_id": task_id, "state": state} | columns
+
+
+def price(resource_id: int, bill_per_unit: float, zone: str = "north", **columns) -> dict:
+    rates = {"bill_per_unit": bill_per_unit, "cost_per_unit": bill_per_unit / 2, "currency": "USD", "unit": "hour"}
+    return {"resource_id": resource_id, "zone": zone} | rates | columns
+
+
+def machine_hours(workflow_id: str, hours: float, metered: str = "2024-06-01", **columns) -> dict:
+    usage = {"resource_id": 1, "zone": "north", "uptime_seconds": round(hours * 3600), "job_id": uuid.uuid4().hex}
+    return {"user_id": "ann", "workflow_id": workflow_id, "registry_timestamp": at(metered)} | usage | columns
+
+
+def booking(workflow_id: str, amount: str, kind: str | None = "user-job", time: str = "2024-05-01", **columns) -> dict:
+    is_cost = kind in ("user-job", "bq-sandbox", None)
+    return {
+        "user_id": "ann",
+        "workflow_id": workflow_id,
+        "workflow_type": kind,
+        "currency": "USD",
+        "transaction_timestamp": at(time),
+        "transaction_side": not is_cost,
+        "transaction_type": "cloud-cost" if is_cost else kind,
+        "amount": Decimal(amount),
+    } | columns
+
+
+def holdout_prediction(user_id: str, ticker: str | None, pred: float | None, **columns) -> dict:
+    key = {"challenge": "stocks", "stage": "evaluation", "obs_date": HOLDOUT_DATE}
+    return key | {"user_id": user_id, "ticker": ticker, "pred": pred} | columns
+
+
+def live_prediction(user_id: str, ticker: str | None, pred: float | None, round_date: date, **columns) -> dict:
+    return holdout_prediction(user_id, ticker, pred, stage="inference", round_date=round_date, obs_date=round_date) | columns
+
+
+def target(ticker: str | None, value: int | None, obs_date: date | None = HOLDOUT_DATE, challenge: str = "stocks") -> dict:
+    return {"challenge": challenge, "obs_date": obs_date, "ticker": ticker, "target_variable": value}
+
+
+def file_lines(folder: str, pattern: str = "**/part-*") -> list[str]:
+    return [line for path in sorted(Path(folder).glob(pattern)) for line in path.read_text().splitlines()]
+
+
+def json_documents(folder: str) -> list[dict]:
+    return [json.loads(line) for line in file_lines(folder)]
+
+
+def physical_plan(result: DataFrame) -> str:
+    """The plan that ran, after adaptive execution has had its say."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def rows(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 
