@@ -42,10 +42,6 @@ def filled_sql(feature: str) -> str:
     return f"if({_is_finite_sql(feature)}, {feature}, 0D)"
 
 
-def filled_features_sql() -> list[str]:
-    return [f"{filled_sql(feature)} AS {feature}" for feature in FEATURES]
-
-
 def feature_vector() -> Column:
     return F.expr(f"array({', '.join(map(filled_sql, FEATURES))})")
 
@@ -90,7 +86,8 @@ class TrainingSet:
     """The labelled rows, cached on the executors as dense blocks while the `with` block lasts."""
 
     def __init__(self, training: DataFrame):
-        columns = labelled(training).selectExpr("1D AS constant", *filled_features_sql(), f"double({LABEL}) AS label")
+        features = (f"{filled_sql(feature)} AS {feature}" for feature in FEATURES)
+        columns = labelled(training).selectExpr("1D AS constant", *features, f"double({LABEL}) AS label")
         self._blocks = columns.mapInArrow(_packed, "block binary")
 
     def __enter__(self) -> "TrainingSet":

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from blendbook.models.features import LABEL, feature_vector, filled_sql, labelled
 from blendbook.models.gradient import probabilities
-from blendbook.operators.joins import BROADCAST_BYTES
 from blendbook.session import ship_with_tasks
 from blendbook.sources.files import Files
 from blendbook.sources.shards import PREDICTION_SCHEMA
@@ -25,6 +24,7 @@ from blendbook.sources.shards import PREDICTION_SCHEMA
 ship_with_tasks(__name__)
 
 PREDICTION_COLUMNS = pa.schema({"obs_date": pa.date32(), "ticker": pa.string(), "pred": pa.float64()})
+MAX_ARTIFACT_BYTES = 64 << 20
 MOMENTUM_FEATURE = "ret_close_12w"
 
 
@@ -66,8 +66,8 @@ class PandasModel:
 
     def score(self, rows: DataFrame, model_dir: str) -> DataFrame:
         files, path = Files(rows.sparkSession), f"{model_dir}/model.pkl"
-        if files.size(path) > BROADCAST_BYTES:
-            raise ValueError(f"The artifact goes to every task, so it may have {BROADCAST_BYTES} bytes at most.")
+        if files.size(path) > MAX_ARTIFACT_BYTES:
+            raise ValueError(f"The artifact goes to every task, so it may have {MAX_ARTIFACT_BYTES} bytes at most.")
         if self.features is not None:
             rows = rows.select("obs_date", "ticker", *self.features)
         return rows.mapInArrow(partial(_score_batches, self.predict, files.read(path)), PREDICTION_SCHEMA)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blendbook.models.base import ExpressionModel
-from blendbook.models.features import TrainingSet, filled_features_sql, filled_sql, labelled, sigmoid, sum_sql
+from blendbook.models.features import TrainingSet, filled_sql, sigmoid, sum_sql
 from blendbook.models.gradient import probabilities
 from blendbook.session import ship_with_tasks
 from blendbook.sources.schemas import FEATURES
@@ -20,6 +20,13 @@ ship_with_tasks(__name__)
 MAX_CURVATURE = 0.25
 
 
+def _quantile_sums(n_bins: int, inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """A block's rows, then its quantiles of each feature times that number. Their means are the split points."""
+    levels = np.arange(1, n_bins) / n_bins
+    features = inputs[:, 1:] if len(inputs) else np.zeros((1, len(FEATURES)))
+    return len(inputs) * np.append(1, np.quantile(features, levels, axis=0).T)
+
+
 def _sides(thresholds: np.ndarray, inputs: np.ndarray) -> np.ndarray:
     """A column of ones, then for each feature and threshold whether the row lies above it."""
     above = inputs[:, 1:, None] > thresholds
@@ -33,7 +40,7 @@ def _overlaps(thresholds: np.ndarray, inputs: np.ndarray, labels: np.ndarray) ->
 
 def _residuals(thresholds: np.ndarray, jumps: np.ndarray, inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
     sides = _sides(thresholds, inputs)
-    return (labels - probabilities(sides @ jumps)) @ sides
+    return (labels - probabilities(sides @ jumps.astype(sides.dtype))).astype(sides.dtype) @ sides
 
 
 @dataclass(frozen=True)
@@ -55,11 +62,12 @@ class BoostedTreesModel(ExpressionModel):
     seed: int = 0
 
     def fit(self, training: DataFrame) -> dict:
-        thresholds = self._thresholds(training)
         random = np.random.default_rng(self.seed)
         n_offered = max(round(self.feature_share * len(FEATURES)), 1)
         trees = []
         with TrainingSet(training) as rows:
+            sums = rows.total(partial(_quantile_sums, self.n_bins))
+            thresholds = sums[1:].reshape(len(FEATURES), -1) / max(sums[0], 1)
             sums = rows.total(partial(_overlaps, thresholds))
             overlaps = sums[1:].reshape(thresholds.size + 1, -1)
             base_score = np.log((sums[0] + 0.5) / (overlaps[0, 0] - sums[0] + 0.5))
@@ -77,12 +85,6 @@ class BoostedTreesModel(ExpressionModel):
                 trees.append({"feature": feature, "threshold": threshold, "below": below, "above": above})
         return {"base_score": base_score, "trees": trees}
 
-    def _thresholds(self, training: DataFrame) -> np.ndarray:
-        """Each feature's quantiles, as the places where it may be split."""
-        levels = [level / self.n_bins for level in range(1, self.n_bins)]
-        filled = labelled(training).selectExpr(*filled_features_sql())
-        return np.array([found or [0.0] * len(levels) for found in filled.approxQuantile(FEATURES, levels, 0.01)])
-
     def _best_split(self, residuals: np.ndarray, counts: np.ndarray, offered: np.ndarray) -> tuple[int, float, float]:
         """The offered split that lowers the loss most, with its two leaf values; zeros if none is possible."""
         leaf_residuals = np.stack([residuals[0] - residuals[1:], residuals[1:]])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from blendbook.functions.logic import is_finite, none_null
 from blendbook.functions.losses import NEUTRAL, clipped, likelihood, log_loss, surprise, weighted_mean
-from blendbook.operators.joins import broadcast_if_small, lookup, union_all
+from blendbook.operators.joins import lookup, union_all
 from blendbook.operators.scoring import TARGET_KEY, binary, counted_targets
 from blendbook.session import materialize
 
@@ -38,10 +38,9 @@ def predicted_spans(usable: DataFrame, by: Sequence[str] = ("challenge",)) -> Da
     )
 
 
-def cases_in_span(targets: DataFrame, spans: DataFrame) -> DataFrame:
-    """The distinct targets of 0 or 1 that lie in a span of their challenge, with `copies` and the span."""
-    cases = lookup(counted_targets(binary(targets)), spans, ["challenge"], "inner")
-    return cases.where(F.col("obs_date").between(F.col("first_date"), F.col("last_date")))
+def in_span(targets: DataFrame, spans: DataFrame) -> DataFrame:
+    """The targets that lie in a span of their challenge, once for each such span and with its columns."""
+    return lookup(targets, spans, ["challenge"], "inner").where("obs_date BETWEEN first_date AND last_date")
 
 
 def matrix_rows(predictions: DataFrame, targets: DataFrame) -> DataFrame:
@@ -50,7 +49,7 @@ def matrix_rows(predictions: DataFrame, targets: DataFrame) -> DataFrame:
     present = usable.groupBy(*TARGET_KEY).agg(
         F.count("*").alias("n"), F.sum("pred").alias("total"), F.min("pred").alias("low"), F.max("pred").alias("high")
     )
-    cases = cases_in_span(targets.where(none_null("ticker")), broadcast_if_small(predicted_spans(usable)))
+    cases = in_span(binary(targets).where(none_null("ticker")), materialize(predicted_spans(usable))).distinct()
     n_filled = F.col("n_users") - F.zeroifnull("n")
     filler = F.when(n_filled > 0, NEUTRAL)
     return cases.join(present, list(TARGET_KEY), "left").select(
@@ -192,7 +191,7 @@ def backtest(live_predictions: DataFrame, targets: DataFrame, shares: DataFrame)
     # Rounds and share dates go on one calendar per challenge, which has a row per date.
     share_dates = weights.select("challenge", "weights_date", F.col("weights_date").alias("round_date")).distinct()
     before = Window.partitionBy("challenge").orderBy(F.unix_date("round_date")).rangeBetween(Window.unboundedPreceding, -1)
-    rounds = broadcast_if_small(
+    rounds = materialize(
         union_all([predicted_spans(usable, ROUND_KEY), share_dates])
         .select(*ROUND_KEY, "n_users", F.max("weights_date").over(before).alias("weights_date"))
         .where(none_null("n_users", "weights_date"))

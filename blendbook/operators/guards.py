@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blendbook.functions.logic import none_null
-from blendbook.operators.joins import fits_broadcast, lookup
+from blendbook.operators.joins import lookup, union_all
 from blendbook.session import materialize
 from blendbook.sources.schemas import Table
 
@@ -17,12 +17,11 @@ ALREADY_STORED = "already_stored"
 
 
 def rows_with_keys(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of a large table whose key occurs in a materialised batch.
+    """The rows of a large table whose key occurs in a batch.
 
-    For the usual small batch the table is filtered where it lies and never shuffled.
+    If the batch is materialised and turns out small, the table is filtered where it lies and never shuffled.
     """
-    keys = batch.select(*key)
-    return stored.join(F.broadcast(keys) if fits_broadcast(keys) else keys.distinct(), list(key), "left_semi")
+    return lookup(stored, batch.select(*key).distinct(), key, "left_semi")
 
 
 def screen(candidates: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
@@ -33,18 +32,21 @@ def screen(candidates: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
     """
     batch = materialize(candidates)
     complete = none_null(*table.required)
-    values = F.struct(*(F.col(name).cast(kind).alias(name) for name, kind in table.columns.items()))
+    values = F.struct(*table.typed_columns())
 
-    repeated = batch.where(complete).groupBy(*table.key).agg(F.count("*").alias("_claims")).where("_claims > 1")
-    taken = rows_with_keys(stored, batch, table.key).select(*table.key, values.alias("_stored"))
+    # Contested keys are usually few, so that the batch meets them without another shuffle.
+    repeated = batch.where(complete).groupBy(*table.key).count().where("count > 1").drop("count")
+    taken = rows_with_keys(stored, batch.where(complete), table.key).select(*table.key, values.alias("_stored"))
+    contested = materialize(
+        union_all([repeated, taken]).groupBy(*table.key).agg(F.max("_stored").alias("_stored"), F.count("*").alias("_n"))
+    )
     verdict = (
         F.when(~complete, INCOMPLETE)
         .when(F.col("_stored") == values, ALREADY_STORED)
-        .when(F.col("_stored").isNotNull() | F.col("_claims").isNotNull(), KEY_CLASH)
+        .when(F.col("_n").isNotNull(), KEY_CLASH)
         .otherwise(ACCEPTED)
     )
-    checked = lookup(lookup(batch, taken, table.key), repeated, table.key)
-    return materialize(checked.select(*batch.columns, verdict.alias("verdict")))
+    return lookup(batch, contested, table.key).select(*batch.columns, verdict.alias("verdict"))
 
 
 def rule_violations(rows: DataFrame, key: Sequence[str], required: Sequence[str]) -> DataFrame:

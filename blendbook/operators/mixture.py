@@ -8,27 +8,43 @@ sum to 1. Users and cases both grow without bound, so the problem is kept as spa
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blendbook.functions.losses import likelihood, surprise, weighted_mean
-from blendbook.operators.blending import cases_in_span, fill_value, predicted_spans, usable_predictions
-from blendbook.operators.joins import broadcast_if_small, fits_broadcast, lookup, union_all
-from blendbook.session import concurrently, materialize
+from blendbook.operators.blending import fill_value, in_span, usable_predictions
+from blendbook.operators.joins import lookup, union_all
+from blendbook.operators.scoring import binary
+from blendbook.session import materialize
+
+# A fit, a date and a ticker, as two independent 64-bit hashes. Every pass joins on them.
+CASE_KEY = ("key_high", "key_low")
+# Predictions this close to 0 or 1 can leave the true class without a chance.
+NEAR_CERTAIN = 1e-3
 
 
 class NoTargetsError(ValueError):
     """No realised target lies in the dates that were predicted, so there is nothing to fit."""
 
 
+def _case_key() -> list[Column]:
+    return [F.xxhash64(F.lit(name), "fit", "obs_date", "ticker").alias(name) for name in CASE_KEY]
+
+
+def gain(pred: Column) -> Column:
+    """How far a prediction's likelihood in a case lies above that of a user who made none."""
+    return likelihood(F.col("target_variable"), pred) - F.col("fill")
+
+
 @dataclass
 class MixtureProblem:
     """Any number of independent mixtures, told apart by the id `fit`, that are solved in the same passes.
 
     users: fit, user_id and the columns that name the fit.
-    cases: fit, case_id (unique over all fits), copies (how often the case counts) and fill.
-    cells: fit, case_id, user_id and gain. A user's likelihood is the case's fill plus their gain, if any.
+    cases: fit, the case key, target_variable, copies (how often the case counts) and fill.
+    cells: fit, the case key, user_id and pred.
     """
 
     users: DataFrame
@@ -36,62 +52,68 @@ class MixtureProblem:
     cells: DataFrame
 
     @classmethod
-    def of_predictions(
-        cls, predictions: DataFrame, targets: DataFrame, by: Sequence[str] = ("challenge",)
-    ) -> "MixtureProblem":
+    def of_predictions(cls, predictions: DataFrame, targets: DataFrame, by: Sequence[str] = ("challenge",)) -> Self:
         """One mixture per group of `by`, over the challenge's targets in the dates that the group predicted."""
-        usable = materialize(usable_predictions(predictions, by).withColumn("fit", F.xxhash64(*by)))
-        key = ["fit", "obs_date", "ticker"]
-
-        def list_cases() -> DataFrame:
-            spans = broadcast_if_small(predicted_spans(usable, ["fit", "challenge"]))
-            present = usable.groupBy(*key).agg(F.count("*").alias("n_present"))
-            found = cases_in_span(targets, spans).join(present, key, "left")
-            case_id = F.monotonically_increasing_id().alias("case_id")
-            return materialize(found.select(*key, "target_variable", "copies", fill_value().alias("fill"), case_id))
-
-        users, cases = concurrently(
-            usable.sparkSession, lambda: materialize(usable.select("fit", *by, "user_id").distinct()), list_cases
+        usable = usable_predictions(predictions, by).withColumn("fit", F.xxhash64(*by))
+        usable = materialize(usable.select("fit", *by, *_case_key(), "user_id", "obs_date", "pred"))
+        users = materialize(
+            usable.groupBy("fit", *by, "user_id").agg(F.min("obs_date").alias("first"), F.max("obs_date").alias("last"))
+        )
+        spans = users.groupBy("fit", "challenge").agg(
+            F.count("*").alias("n_users"), F.min("first").alias("first_date"), F.max("last").alias("last_date")
         )
-        gain = likelihood(F.col("target_variable"), F.col("pred")) - F.col("fill")
-        cells = lookup(usable, cases, key, "inner").select("fit", "case_id", "user_id", gain.alias("gain"))
-        return cls(users, cases, materialize(cells))
+        outcomes = in_span(binary(targets), materialize(spans))
+        certain = usable.where(~F.col("pred").between(NEAR_CERTAIN, 1 - NEAR_CERTAIN)).select("fit", *CASE_KEY, "pred")
+        per_key = (
+            union_all([outcomes.select("fit", *_case_key(), "obs_date", "target_variable", "n_users"), certain])
+            .groupBy(*CASE_KEY, "fit")
+            .agg(
+                F.array(*(F.count_if(F.col("target_variable") == value) for value in (0, 1))).alias("counts"),
+                F.max("obs_date").alias("obs_date"),
+                F.max("n_users").alias("n_users"),
+                F.count("pred").alias("n_present"),
+            )
+        )
+        classes = F.posexplode("counts").alias("target_variable", "copies")
+        cases = per_key.select("fit", *CASE_KEY, "obs_date", fill_value().alias("fill"), classes).where("copies > 0")
+        return cls(users.drop("first", "last"), materialize(cases), usable.select("fit", *CASE_KEY, "user_id", "pred"))
 
     @classmethod
-    def of_columns(cls, pairs: DataFrame, models: Sequence[str]) -> "MixtureProblem":
+    def of_columns(cls, pairs: DataFrame, models: Sequence[str]) -> Self:
         """One mixture of the prediction columns `models`, over rows with target_variable and copies."""
         fit = F.lit(0).cast("bigint")
-        cases = materialize(pairs.withColumns({"fit": fit, "case_id": F.monotonically_increasing_id(), "fill": F.lit(0.0)}))
-        cells = cases.unpivot(["fit", "case_id", "target_variable"], list(models), "user_id", "pred").select(
-            "fit", "case_id", "user_id", likelihood(F.col("target_variable"), F.col("pred")).alias("gain")
-        )
+        row_id = dict.fromkeys(CASE_KEY, F.monotonically_increasing_id())
+        cases = materialize(pairs.withColumns({"fit": fit, "fill": F.lit(0.0), **row_id}))
         users = pairs.sparkSession.range(1).select(fit.alias("fit"), F.explode(F.lit(list(models))).alias("user_id"))
-        return cls(users, cases, cells)
+        return cls(users, cases, cases.unpivot(["fit", *CASE_KEY], list(models), "user_id", "pred"))
 
-    def with_case_dated(self, date_column: str) -> "MixtureProblem":
+    def with_case_dated(self, date_column: str) -> Self:
         """Only the fits that have a case on their own date, which is one of the columns that name them."""
-        own_dates = self.users.select("fit", F.col(date_column).alias("obs_date")).distinct()
-        fits = own_dates.join(self.cases.select("fit", "obs_date").distinct(), ["fit", "obs_date"], "left_semi")
+        own_dates = self.users.select("fit", F.col(date_column).alias("obs_date"))
+        fits = own_dates.distinct().intersect(self.cases.select("fit", "obs_date").distinct())
         kept = F.col("fit").isin([row.fit for row in fits.collect()])
-        return MixtureProblem(self.users.where(kept), self.cases.where(kept), self.cells.where(kept))
+        return type(self)(self.users.where(kept), self.cases.where(kept), self.cells.where(kept))
 
     @cached_property
     def case_counts(self) -> dict[int, int]:
-        """The number of cases of each fit that has any."""
+        """The number of cases of each fit that has any. There is at most one fit per challenge and round."""
         return dict(self.cases.groupBy("fit").agg(F.sum("copies")).collect())
 
-    @cached_property
-    def _few_cases(self) -> bool:
-        return fits_broadcast(self.cases.select("case_id", "fill"))
-
-    def pulled_gains(self, pulls: DataFrame) -> DataFrame:
-        """Each cell's gain times the `pull` of its case, as fit, user_id and `own`."""
-        per_case = pulls.select("case_id", "pull")
-        if self._few_cases:
-            pulled = self.cells.join(F.broadcast(per_case), "case_id")
-        else:
-            pulled = lookup(self.cells, per_case, ["case_id"], "inner")
-        return pulled.select("fit", "user_id", (F.col("gain") * F.col("pull")).alias("own"))
+    def pulled_gains(self, cases: DataFrame) -> DataFrame:
+        """Each prediction's gain times the `pull` of its case, as fit, user_id and `own`."""
+        pulls = cases.select(*CASE_KEY, "target_variable", "fill", "pull")
+        own = gain(F.col("pred")) * F.col("pull")
+        return lookup(self.cells, pulls, CASE_KEY, "inner").select("fit", "user_id", own.alias("own"))
+
+    def blended_cases(self, weights: DataFrame) -> DataFrame:
+        """The cases with their `blend`: the sum of likelihoods under a table of user_id and weight."""
+        weight, pred = F.col("weight"), F.col("pred")
+        sums = lookup(self.cells, weights, ["user_id"], "inner").groupBy(*CASE_KEY).agg(
+            F.sum(weight * pred).alias("for_1"), F.sum(weight * (1 - pred)).alias("for_0")
+        )
+        present = F.zeroifnull(F.when(F.col("target_variable") == 1, F.col("for_1")).otherwise(F.col("for_0")))
+        absent = F.col("fill") * (1 - F.zeroifnull(F.col("for_1") + F.col("for_0")))
+        return self.cases.join(sums, list(CASE_KEY), "left").select(*self.cases.columns, (present + absent).alias("blend"))
 
 
 def expectation_maximisation(problem: MixtureProblem, steps: int) -> DataFrame:
@@ -105,30 +127,18 @@ def expectation_maximisation(problem: MixtureProblem, steps: int) -> DataFrame:
     weights = problem.users.select("user_id", F.lit(1 / max(problem.users.count(), 1)).alias("weight"))
     if not problem.case_counts:
         return weights.withColumn("fit_loss", F.lit(None).cast("double")).limit(0)
-    few_users = fits_broadcast(weights)
-
-    def blends(weights: DataFrame) -> DataFrame:
-        terms = lookup(problem.cells, F.broadcast(weights) if few_users else weights, ["user_id"], "inner").select(
-            "case_id", (F.col("weight") * F.col("gain")).alias("term")
-        )
-        return (
-            union_all([terms, problem.cases.select("case_id", "copies", "fill", F.col("fill").alias("term"))])
-            .groupBy("case_id")
-            .agg(F.sum("term").alias("blend"), F.max("copies").alias("copies"), F.max("fill").alias("fill"))
-        )
 
-    for _ in range(steps):
-        pulls = materialize(blends(weights).where("blend > 0").withColumn("pull", F.col("copies") / F.col("blend")))
-        sums = union_all([problem.pulled_gains(pulls), weights]).groupBy("user_id")
-        users, common = concurrently(
-            weights.sparkSession,
-            lambda: materialize(sums.agg(F.max("weight").alias("weight"), F.zeroifnull(F.sum("own")).alias("own"))),
-            lambda: pulls.agg(F.sum(F.col("fill") * F.col("pull"))).first()[0],
-        )
-        if common is None:
+    for step in range(steps):
+        reachable = problem.blended_cases(weights).where(F.col("blend") > 0)
+        pulls = materialize(reachable.selectExpr(*CASE_KEY, "target_variable", "fill", "copies / blend AS pull"))
+        if step == 0 and pulls.isEmpty():
             break
-        grown = F.col("weight") * F.greatest(F.col("own") + common, F.lit(0.0))
-        weights = users.select("user_id", (grown / users.agg(F.sum(grown)).first()[0]).alias("weight"))
+        of_silent_user = pulls.agg(F.sum(F.col("fill") * F.col("pull"))).scalar()
+        sums = union_all([problem.pulled_gains(pulls), weights]).groupBy("user_id").agg(
+            F.max("weight").alias("weight"), F.zeroifnull(F.sum("own")).alias("own")
+        )
+        grown = materialize(sums.select("user_id", (F.col("weight") * (F.col("own") + of_silent_user)).alias("size")))
+        weights = grown.select("user_id", F.abs(F.col("size") / grown.agg(F.sum("size")).scalar()).alias("weight"))
 
-    loss = blends(weights).agg(weighted_mean(surprise(F.col("blend")), F.col("copies"))).first()[0]
+    loss = problem.blended_cases(weights).agg(weighted_mean(surprise(F.col("blend")), F.col("copies"))).first()[0]
     return weights.withColumn("fit_loss", F.lit(loss))

@@ -17,12 +17,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blendbook.functions.losses import MIN_PROBABILITY
 from blendbook.operators.joins import union_all
-from blendbook.operators.mixture import MixtureProblem
+from blendbook.operators.mixture import CASE_KEY, MixtureProblem, gain
 from blendbook.operators.vector_sums import VectorSums
 from blendbook.session import literal_table, materialize, ship_with_tasks
 
@@ -176,19 +176,22 @@ def _working_cases(problem: MixtureProblem, working: Mapping[int, WorkingSet]) -
         ),
         "fit bigint, user_id string, column int, share double",
     )
-    cell = F.struct("column", (F.col("share") * F.col("gain")).alias("gain")).alias("cell")
-    cells = problem.cells.join(F.broadcast(members), ["fit", "user_id"]).select("fit", "case_id", cell)
-    cases = problem.cases.where(F.col("fit").isin(*working)).select("fit", "case_id", "copies", "fill")
-    return materialize(
-        union_all([cases, cells])
-        .groupBy("fit", "case_id")
-        .agg(F.max("copies").alias("copies"), F.max("fill").alias("fill"), F.collect_list("cell").alias("cells"))
+    lists = (
+        problem.cells.join(F.broadcast(members), ["fit", "user_id"])
+        .groupBy(*CASE_KEY)
+        .agg(F.collect_list(F.struct("column", "share", "pred")).alias("cells"))
     )
 
+    def with_gain(cell: Column) -> Column:
+        return F.struct(cell["column"].alias("column"), (cell["share"] * gain(cell["pred"])).alias("gain"))
+
+    cases = problem.cases.where(F.col("fit").isin(*working)).select("fit", *CASE_KEY, "target_variable", "copies", "fill")
+    return materialize(cases.join(lists, list(CASE_KEY), "left").withColumn("cells", F.transform("cells", with_gain)))
+
 
 def _optimise(cases: DataFrame, working: Mapping[int, WorkingSet], tolerance: float) -> set[int]:
     """Run Newton passes, and return the fits whose weights became the best within their working set."""
-    passes, moving = VectorSums(cases), dict(working)
+    passes, moving = VectorSums(cases.select("fit", "copies", "fill", "cells")), dict(working)
     for _ in range(MAX_NEWTON_PASSES):
         sums = passes.of(partial(_newton_sums, {fit: (state.weights, state.step) for fit, state in moving.items()}))
         moving = {fit: state for fit, state in moving.items() if not state.advance(sums[fit], tolerance)}
@@ -205,7 +208,7 @@ def _pulls(cases: DataFrame, working: Mapping[int, WorkingSet]) -> DataFrame:
         "fit bigint, weights array<double>",
     )
     blend = F.aggregate("cells", "fill", lambda total, cell: total + F.col("weights")[cell["column"]] * cell["gain"])
-    pull = F.col("copies") / F.greatest(blend, F.lit(MIN_PROBABILITY))
+    pull = F.col("copies") / F.greatest(F.coalesce(blend, "fill"), F.lit(MIN_PROBABILITY))
     return cases.join(F.broadcast(vectors), "fit").withColumn("pull", pull)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blendbook.functions.logic import is_true, none_null
-from blendbook.operators.joins import broadcast_if_small, lookup
+from blendbook.operators.joins import lookup
 from blendbook.operators.participants import ENTRY_KEY
 from blendbook.session import materialize
 
@@ -48,7 +48,7 @@ def streaks(live_predictions: DataFrame) -> DataFrame:
     # Rounds of one streak have the same number of missed rounds after them.
     missed_since = F.col("age") - F.row_number().over(Window.partitionBy(*ENTRY_KEY).orderBy(latest_first))
     return (
-        lookup(joined, broadcast_if_small(calendar), ["challenge", "round_date"])
+        lookup(joined, materialize(calendar), ["challenge", "round_date"])
         .withColumn("missed_since", missed_since)
         .groupBy(*ENTRY_KEY, "missed_since")
         .agg(F.count("*").alias("length"), F.min("round_date").alias("first"), F.max("round_date").alias("last"))

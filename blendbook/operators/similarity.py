@@ -2,15 +2,15 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blendbook.functions.fingerprints import fingerprint
 from blendbook.operators.blending import usable_predictions
 from blendbook.operators.components import connected_components
+from blendbook.operators.correlation import correlations
 from blendbook.operators.joins import lookup, tiled_join, union_all
 from blendbook.operators.participants import ENTRY_KEY
-from blendbook.operators.scoring import TARGET_KEY
 from blendbook.operators.uploads import FILE_KEY
 from blendbook.session import materialize
 
@@ -40,104 +40,29 @@ class SimilarityGraph(NamedTuple):
     links: DataFrame
 
 
-def _varies(low: Column, high: Column) -> Column:
-    """Whether probabilities differ by more than averaging equal ones can make them."""
-    return high - low > 1e-14 * high
-
-
-def _moments(pairs: DataFrame) -> DataFrame:
-    """Per pair of nodes, the mergeable `moments` of their predictions x and y."""
-    figures = [F.count("*").alias("n")]
-    for side in "xy":
-        figures += [F.avg(side).alias(side), F.min(side).alias(f"min_{side}"), F.max(side).alias(f"max_{side}")]
-    figures += [(F.covar_pop(one, other) * F.count("*")).alias(one + other) for one, other in ("xx", "yy", "xy")]
-    return pairs.groupBy("a", "b").agg(F.struct(*figures).alias("moments"))
-
-
-def _merged_correlation(first: Column, second: Column) -> Column:
-    """Pearson's correlation from the moments of two disjoint samples, of which the second may be null."""
-
-    def product_sum(one: str, other: str) -> Column:
-        between = (first[one] - second[one]) * (first[other] - second[other]) / (1 / first["n"] + 1 / second["n"])
-        return first[one + other] + F.zeroifnull(second[one + other] + between)
-
-    def varies(side: str) -> Column:
-        low, high = f"min_{side}", f"max_{side}"
-        return _varies(F.least(first[low], second[low]), F.greatest(first[high], second[high]))
-
-    spread = F.sqrt(product_sum("x", "x")) * F.sqrt(product_sum("y", "y"))
-    return F.when(varies("x") & varies("y") & (spread > 0), F.least(product_sum("x", "y") / spread, F.lit(1.0)))
-
-
-def _correlations(cells: DataFrame, min_shared: int) -> DataFrame:
-    """The correlation of all pairs of nodes that share `min_shared` keys, found by prefix filtering.
-
-    Order the keys from rare to popular, and set aside each node's `min_shared - 1` most popular ones. Two
-    nodes that share enough keys must meet in one that neither set aside. So a key that everybody predicts
-    brings no pairs together: it is only looked up for the pairs that met in a rarer one.
-    """
-    position = F.struct("crowd", "key")
-    most_popular = Window.partitionBy("node").orderBy(F.col("crowd").desc(), F.col("key").desc())
-    aside = materialize(cells.withColumn("rank", F.row_number().over(most_popular)).where(F.col("rank") < min_shared))
-    cuts = aside.where(F.col("rank") == min_shared - 1).select("node", position.alias("cut"))
-    rare = lookup(cells, cuts, ["node"], "inner").where(position < F.col("cut"))
-
-    def side(rows: DataFrame, node: str, pred: str, *more: Column | str) -> DataFrame:
-        return rows.select("key", F.col("node").alias(node), F.col("pred").alias(pred), *more)
-
-    # Node a is the one with the earlier cut. Any shared key that they don't meet in is then set aside by a.
-    order = F.struct("cut", "node")
-    meetings = tiled_join(
-        side(rare, "a", "x", "crowd", order.alias("order_a")),
-        side(rare, "b", "y", "crowd", order.alias("order_b")),
-        key="key",
-        size="crowd",
-    ).where(F.col("order_a") < F.col("order_b"))
-    met = materialize(_moments(meetings))
-
-    probes = lookup(met.select("a", "b"), side(aside, "a", "x"), ["a"], "inner")
-    rest = _moments(lookup(probes, side(cells, "b", "y"), ["b", "key"], "inner")).withColumnRenamed("moments", "rest")
-    return (
-        met.join(rest, ["a", "b"], "left")
-        .select(
-            "a",
-            "b",
-            (F.col("moments.n") + F.zeroifnull("rest.n")).alias("n_shared"),
-            _merged_correlation(F.col("moments"), F.col("rest")).alias("correlation"),
-        )
-        .where(F.col("n_shared") >= min_shared)
-    )
-
-
 def similarity_graph(predictions: DataFrame, min_correlation: float, min_shared: int = MIN_SHARED) -> SimilarityGraph:
     """Link the users of a challenge whose predictions correlate over at least `min_shared` common keys."""
-    if min_shared < 2:
-        raise ValueError("A correlation needs at least two shared keys.")
     usable = materialize(usable_predictions(predictions))
+    width = F.max("pred") - F.min("pred")
     files = materialize(
         usable.groupBy(*ENTRY_KEY)
         .agg(
             F.count("*").alias("n_keys"),
-            _varies(F.min("pred"), F.max("pred")).alias("varies"),
+            F.avg("pred").alias("centre"),
+            # Averaging equal repeats can move a constant by its last digit.
+            F.when(width > 1e-14 * F.max("pred"), width).alias("width"),
             fingerprint(*CONTENT).alias("fingerprint"),
         )
-        .where(F.col("varies") & (F.col("n_keys") >= min_shared))
+        .where(F.col("width").isNotNull() & (F.col("n_keys") >= min_shared))
         .withColumn("file_id", F.monotonically_increasing_id())
     )
     nodes = files.groupBy("challenge", "fingerprint").agg(F.min("file_id").alias("node"), F.count("*").alias("n_users"))
-    members = materialize(lookup(files, nodes, ["challenge", "fingerprint"], "inner").drop("fingerprint", "varies"))
-
-    originals = members.where(F.col("file_id") == F.col("node")).select(*ENTRY_KEY, "node")
-    predicted = lookup(usable, originals, ENTRY_KEY, "inner")
-    shared_keys = materialize(
-        predicted.groupBy(*TARGET_KEY)
-        .agg(F.count("*").alias("crowd"))
-        .where(F.col("crowd") > 1)
-        .withColumn("key", F.monotonically_increasing_id())
-    )
-    cells = materialize(lookup(predicted, shared_keys, TARGET_KEY, "inner").select("node", "key", "crowd", "pred"))
-    links = _correlations(cells, min_shared).where(F.col("correlation") >= min_correlation)
-    return SimilarityGraph(members.drop("file_id"), materialize(links))
+    members = materialize(lookup(files, nodes, ["challenge", "fingerprint"], "inner").drop("fingerprint"))
+
+    cells = lookup(usable, members.where(F.col("file_id") == F.col("node")), ENTRY_KEY, "inner")
+    pairs = correlations(cells.withColumn("value", (F.col("pred") - F.col("centre")) / F.col("width")), min_shared)
+    links = materialize(pairs.where(F.col("correlation") >= min_correlation))
+    return SimilarityGraph(members.select(*ENTRY_KEY, "node", "n_users", "n_keys"), links)
 
 
 def linked_users(graph: SimilarityGraph) -> DataFrame:

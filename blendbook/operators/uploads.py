@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from blendbook import settings
 from blendbook.functions.logic import none_null
 from blendbook.functions.parsing import parse_date, parse_number
-from blendbook.operators.joins import broadcast_if_small
 from blendbook.operators.participants import ENTRY_KEY
+from blendbook.session import materialize
 from blendbook.sources.csv_text import columns_by_name, data_lines, field
 from blendbook.sources.objects import named
 from blendbook.sources.shards import PREDICTION_HEADER
@@ -56,7 +56,7 @@ def folder_predictions(objects: DataFrame, entries: DataFrame) -> DataFrame:
     chosen = (
         files.groupBy(*ENTRY_KEY).agg(F.max("file").alias("file")).join(entries, list(ENTRY_KEY), "left_semi")
     )
-    texts = files.join(broadcast_if_small(chosen), [*ENTRY_KEY, "file"], "left_semi").select(*ENTRY_KEY, "content")
+    texts = files.join(materialize(chosen), [*ENTRY_KEY, "file"], "left_semi").select(*ENTRY_KEY, "content")
     date_text, ticker, pred_text = map(F.col, PREDICTION_HEADER)
     return (
         columns_by_name(texts, PREDICTION_HEADER)

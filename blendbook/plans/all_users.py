@@ -14,7 +14,7 @@ from blendbook import settings
 from blendbook.models.features import layer_rows
 from blendbook.operators import isolation, participants, user_sql
 from blendbook.operators.joins import lookup
-from blendbook.session import MAX_CONCURRENT_ACTIONS, concurrently, materialize
+from blendbook.session import MAX_CONCURRENT_ACTIONS, concurrently, materialize, scratch_folder
 from blendbook.sources.schemas import OBJECTS, PANEL, USERS
 from blendbook.sources.warehouse import Warehouse
 
@@ -27,7 +27,7 @@ def _run_submissions(
 ) -> DataFrame:
     """Run each distinct script and the models of the users who share it, giving rows of `RESULTS`."""
     spark = submissions.sparkSession
-    scratch = Warehouse(spark, None)
+    scratch = Warehouse(spark, None, scratch_folder(spark))
 
     def prepare(script: str | None) -> Callable[[], None]:
         models = submissions.where(F.col("script").eqNullSafe(script))

@@ -6,8 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blendbook.operators import blending
-from blendbook.operators.joins import broadcast_if_small
+from blendbook.operators import blending, scoring
 from blendbook.operators.mixture import MixtureProblem, NoTargetsError, expectation_maximisation
 from blendbook.operators.mixture_fit import fit_mixture
 from blendbook.plans.selections import holdout_predictions, live_predictions, targets_of
@@ -71,8 +70,8 @@ def holdout_targets(spark: SparkSession, data_dir: str, output_dir: str | None =
     """The targets that a holdout fit is judged on: those within the dates that users predicted."""
     warehouse = Warehouse(spark, data_dir, output_dir)
     spans = blending.predicted_spans(holdout_predictions(warehouse, BINARY_CHALLENGES).where(blending.is_usable()))
-    cases = blending.cases_in_span(targets_of(warehouse, BINARY_CHALLENGES), broadcast_if_small(spans.drop("n_users")))
-    return cases.drop("first_date", "last_date")
+    targets = scoring.binary(targets_of(warehouse, BINARY_CHALLENGES))
+    return scoring.counted_targets(blending.in_span(targets, materialize(spans.drop("n_users"))))
 
 
 def prediction_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -99,7 +98,7 @@ def metamodel_score(spark: SparkSession, data_dir: str, output_dir: str | None =
     warehouse = Warehouse(spark, data_dir, output_dir)
     weights = documents.saved_weights(documents.saved_mixtures(warehouse.table(OBJECTS)))
     blends = materialize(
-        blending.published_blend(live_predictions(warehouse), broadcast_if_small(weights), blending.ROUND_KEY)
+        blending.published_blend(live_predictions(warehouse), materialize(weights), blending.ROUND_KEY)
     )
     with warehouse.publish("blends") as folder:
         write_predictions(blends, folder, by=blending.ROUND_KEY)

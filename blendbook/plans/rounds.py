@@ -11,7 +11,7 @@ from blendbook.functions.logic import none_null
 from blendbook.functions.times import run_id, timestamp
 from blendbook.operators import blending, participants
 from blendbook.operators.blending import ROUND_KEY
-from blendbook.operators.joins import broadcast_if_small, lookup
+from blendbook.operators.joins import lookup
 from blendbook.operators.participants import ENTRY_KEY
 from blendbook.plans.ensembles import fit_and_publish
 from blendbook.plans.selections import holdout_predictions, live_predictions, predictions_of
@@ -81,11 +81,11 @@ def inference_round(
     to fit on.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    active = broadcast_if_small(participants.active_users(warehouse.table(USERS), warehouse.table(OBJECTS), [challenge]))
+    active = materialize(participants.active_users(warehouse.table(USERS), warehouse.table(OBJECTS), [challenge]))
     metamodel = (challenge, "metamodel", round_date)
     fit_and_publish(warehouse, lookup(holdout_predictions(warehouse, [challenge]), active, ENTRY_KEY, "semi"), metamodel)
 
-    weights = broadcast_if_small(read_mixtures(spark, warehouse.published(*metamodel)))
+    weights = read_mixtures(spark, warehouse.published(*metamodel))
     live = live_predictions(warehouse, [challenge]).where((F.col("round_date") == round_date) & blending.is_usable())
     blend = materialize(blending.published_blend(live, weights).withColumn("fit_loss", F.lit(weights.first().fit_loss)))
     silent = active.join(weights, "user_id", "semi").join(live.select("user_id").distinct(), "user_id", "anti")

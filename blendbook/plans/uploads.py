@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from blendbook import settings
 from blendbook.functions.logic import none_null
 from blendbook.operators import participants, quality, scoring, uploads
-from blendbook.operators.joins import broadcast_if_small, lookup
+from blendbook.operators.joins import lookup
 from blendbook.operators.participants import ENTRY_KEY
 from blendbook.session import concurrently, materialize
 from blendbook.sources.documents import write_user_documents
@@ -61,7 +61,7 @@ def prediction_key_guard(spark: SparkSession, data_dir: str, output_dir: str | N
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     predictions = warehouse.table(PREDICTIONS)
-    verdicts = broadcast_if_small(uploads.file_verdicts(predictions))
+    verdicts = materialize(uploads.file_verdicts(predictions))
     clean_files = verdicts.where("accepted")
     concurrently(
         spark,

@@ -2,8 +2,11 @@
 
 import sys
 import tempfile
-from collections.abc import Callable, Iterable, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
@@ -11,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from blendbook.sources.files import Files
+
 SESSION_CONFIG = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -18,7 +23,6 @@ SESSION_CONFIG = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.task.reaper.enabled": "true",
     "spark.task.reaper.killTimeout": "2m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -28,6 +32,9 @@ SESSION_CONFIG = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 MAX_CONCURRENT_ACTIONS = 8
+NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
+_batch_scratch: ContextVar[str | None] = ContextVar("batch_scratch", default=None)
 
 
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
@@ -47,7 +54,6 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="blendbook-")
-    if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
@@ -57,10 +63,33 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """An unused place in the shared folder, which is removed when the application ends."""
+    root = _batch_scratch.get() or Files(spark).application_folder(shared_folder(spark))
+    return f"{root}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def batch_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove what this thread materialises in the block as soon as it ends, for streams that run for weeks."""
+    files = Files(spark)
+    with files.temporary_folder(files.application_folder(shared_folder(spark))) as folder:
+        outer = _batch_scratch.set(folder)
+        try:
+            yield
+        finally:
+            _batch_scratch.reset(outer)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute `rows` once into a table in the shared folder, where they outlive any executor.
+
+    Unlike a checkpoint, a table tells the optimiser its true size. That is what decides whether it is
+    broadcast in a join or shuffled, before the other side has moved.
+    """
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.options(**NO_SUCCESS_FILE).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:

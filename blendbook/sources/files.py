@@ -1,12 +1,17 @@
 """Small files and folder listings on any file system that Spark can reach."""
 
 import json
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+APPLICATION_FOLDER = f"blendbook-scratch-{uuid.uuid4().hex}"
+
 
 class Files:
-    """The few file operations that DataFrame readers and writers don't offer. None of them deletes."""
+    """The few file operations that DataFrame readers and writers don't offer."""
 
     def __init__(self, spark: SparkSession):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
@@ -54,6 +59,24 @@ class Files:
     def create_json(self, location: str, document: dict) -> None:
         self.create(location, json.dumps(document, default=str).encode())
 
+    def application_folder(self, parent: str) -> str:
+        """This application's own subfolder of `parent`, which is removed when the application ends."""
+        system, path = self._open(f"{parent}/{APPLICATION_FOLDER}")
+        if not system.exists(path) and system.mkdirs(path):
+            system.deleteOnExit(path)
+        return f"{parent}/{APPLICATION_FOLDER}"
+
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """A new subfolder of `parent`, which is removed when the block ends."""
+        folder = f"{parent}/{uuid.uuid4().hex}"
+        system, path = self._open(folder)
+        system.mkdirs(path)
+        try:
+            yield folder
+        finally:
+            system.delete(path, True)
+
     def rename(self, source: str, target: str) -> None:
         """Give a file or folder a name that is still free."""
         system, path = self._open(target)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from blendbook.functions.logic import all_of
-from blendbook.session import literal_table, shared_folder
+from blendbook.session import NO_SUCCESS_FILE, literal_table, shared_folder
 from blendbook.sources.files import Files
 from blendbook.sources.schemas import INPUT_TABLES, Table
 from blendbook.sources.versions import NOTES_FILE, Version, VersionedFolder
@@ -141,7 +141,7 @@ class Warehouse:
         if isinstance(table, Table):
             rows = rows.select(*table.typed_columns())
         with self._history(table).new_version(kind, schema=rows.schema.jsonValue(), batch=batch, **notes) as folder:
-            rows.write.partitionBy(*partition_by).parquet(folder)
+            rows.write.options(**NO_SUCCESS_FILE).partitionBy(*partition_by).parquet(folder)
 
     def _initial(self, table: Table | str, versions: list[Version]) -> DataFrame:
         name = _name(table)

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from blendbook.session import literal_table
+from blendbook.session import batch_scratch, literal_table
 from blendbook.sources.schemas import Table
 from blendbook.sources.warehouse import Batch, Warehouse
 
@@ -20,10 +20,15 @@ def start(
     Spark's checkpoint replays a batch that was cut short. The handler names the batch in each of its
     writes, so that those which already happened are skipped.
     """
+
+    def process(rows: DataFrame, number: int) -> None:
+        with batch_scratch(warehouse.spark):
+            handle(rows, Batch(name, number))
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
-        .foreachBatch(lambda rows, number: handle(rows, Batch(name, number)))
+        .foreachBatch(process)
         .option("checkpointLocation", warehouse.location("streams", name))
         .trigger(**trigger)
         .start()

@@ -63,10 +63,9 @@ def many_partitions(configure) -> None:
 
 
 @pytest.fixture
-def no_broadcasts(configure, monkeypatch) -> None:
+def no_broadcasts(configure) -> None:
     """Make every table count as too large to broadcast."""
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    monkeypatch.setattr("blendbook.operators.joins.BROADCAST_BYTES", -1)
 
 
 @pytest.fixture

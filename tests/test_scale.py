@@ -8,11 +8,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from blendbook.operators.components import connected_components
-from blendbook.operators.joins import broadcast_if_small, lookup, tiled_join
+from blendbook.operators.joins import lookup, tiled_join
 from blendbook.operators.ordered import running_totals, with_place
 from blendbook.operators.vector_sums import VectorSums
 from blendbook.plans import billing, metering, scores
-from blendbook.session import literal_table
+from blendbook.session import literal_table, materialize
 from tests.support import holdout_prediction, physical_plan, sample_dir, target, tuples
 
 
@@ -59,16 +59,16 @@ def test_scoring_splits_a_ticker_that_everybody_predicts(data, run, eager_skew_s
     assert "skew=true" in physical_plan(run(scores.eval_log_loss))
 
 
-def test_a_table_is_broadcast_only_below_the_size_limit(skewed, configure, monkeypatch):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    monkeypatch.setattr("blendbook.operators.joins.BROADCAST_BYTES", 50_000)
+def test_a_materialised_table_is_broadcast_only_below_the_size_limit(skewed, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10k", "spark.sql.adaptive.enabled": "false"})
 
     def is_broadcast(text_length: int) -> bool:
-        table = skewed.select("key").distinct().withColumn("text", F.repeat(F.lit("x"), text_length))
-        return "BroadcastHashJoin" in physical_plan(lookup(skewed, broadcast_if_small(table), ["key"]))
+        text = F.substring(F.sha2(F.col("key").cast("string"), 512), 1, text_length)
+        table = materialize(skewed.select("key").distinct().withColumn("text", text).coalesce(1))
+        return "BroadcastHashJoin" in physical_plan(lookup(skewed, table, ["key"]))
 
-    assert is_broadcast(10)
-    assert not is_broadcast(1000)
+    assert is_broadcast(4)
+    assert not is_broadcast(128)
 
 
 def test_a_tiled_join_gives_every_pair_once(spark, monkeypatch):

@@ -1,16 +1,21 @@
 import math
+from datetime import timedelta
 
 import numpy as np
 import pytest
 
-from blendbook.operators import similarity
+from blendbook.operators import correlation, similarity
 from blendbook.plans import integrity, integrity_sql
 from blendbook.sources.schemas import PREDICTIONS
-from tests.support import assert_same_rows, holdout_prediction, rows, sql_rows, tuples
+from tests.support import HOLDOUT_DATE, assert_same_rows, holdout_prediction, rows, sql_rows, tuples
 
 
-def file(user_id: str, preds, first_ticker: int = 0) -> list[dict]:
-    return [holdout_prediction(user_id, f"T{number}", pred) for number, pred in enumerate(preds, first_ticker)]
+def file(user_id: str, preds, first_key: int = 0) -> list[dict]:
+    """Predictions for consecutive keys, three dates to a ticker."""
+    return [
+        holdout_prediction(user_id, f"T{key // 3}", pred, obs_date=HOLDOUT_DATE + timedelta(weeks=key % 3))
+        for key, pred in enumerate(preds, first_key)
+    ]
 
 
 def test_identical_files_agree_on_nulls_nans_and_repeats(data, run):
@@ -22,8 +27,11 @@ def test_identical_files_agree_on_nulls_nans_and_repeats(data, run):
     ]
 
 
-def test_ragged_overlaps_match_a_comparison_of_all_pairs(data, run, monkeypatch, many_partitions):
-    monkeypatch.setattr("blendbook.operators.joins.TILE_ROWS", 16)
+@pytest.mark.parametrize("crowded", [30, 1000])
+def test_ragged_overlaps_match_a_comparison_of_all_pairs(data, run, monkeypatch, crowded):
+    monkeypatch.setattr("blendbook.operators.joins.TILE_ROWS", 2)
+    for name, value in {"CROWDED": crowded, "NODES_PER_BAND": 16, "TICKERS_PER_STRIP": 8}.items():
+        monkeypatch.setattr(correlation, name, value)
     random = np.random.default_rng(5)
     signal, popularity = random.uniform(0.2, 0.8, 60), np.linspace(1, 0.15, 60)
     for_users = []
@@ -72,3 +80,14 @@ def test_a_crowd_of_exact_copies_is_never_compared_pair_by_pair(data, warehouse)
     graph = similarity.similarity_graph(warehouse.table(PREDICTIONS), 0.99)
     assert graph.links.count() == 1
     assert tuples(similarity.clusters(graph), "cluster_id", "cluster_size", "n_links") == [("u0000", 2001, 2000)] * 2001
+
+
+def test_tickers_that_everybody_predicts_pair_nobody_up(data, run, monkeypatch):
+    met, meetings = [], correlation._meetings
+    monkeypatch.setattr(correlation, "_meetings", lambda series: met.append(meetings(series)) or met[-1])
+    random = np.random.default_rng(8)
+    files = [file(f"u{n}", random.random(18)) + file(f"u{n}", random.random(3), 18 + 3 * n) for n in range(400)]
+    near_copy = [line | {"user_id": "v", "pred": line["pred"] / 2} for line in files[0]]
+    data.add(predictions=[line for lines in [*files, near_copy] for line in lines])
+    assert tuples(run(integrity.correlated_submissions), "user_a", "user_b", "n_shared") == [("u0", "v", 21)]
+    assert met[0].count() == 1

@@ -1,9 +1,10 @@
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
-from blendbook.session import literal_table, shared_folder
+from blendbook.session import batch_scratch, literal_table, materialize, shared_folder
 from blendbook.sources.schemas import LEDGER, POOLS
 from blendbook.sources.warehouse import Batch, Warehouse
 from tests.support import booking, day, tuples
@@ -85,3 +86,14 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     assert shared_folder(named) == "hdfs:///shared"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_batch_removes_its_own_intermediate_results_and_no_others(spark):
+    def stored_file(rows) -> Path:
+        return Path(urlparse(materialize(rows).inputFiles()[0]).path)
+
+    lasting = stored_file(spark.range(1))
+    with batch_scratch(spark):
+        passing = stored_file(spark.range(1))
+        assert passing.exists()
+    assert lasting.exists() and not passing.exists()
