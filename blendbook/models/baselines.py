@@ -1,7 +1,5 @@
 """Models that ignore the features. A submission worth a prize has to beat them."""
 
-from itertools import product
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,9 +8,7 @@ from blendbook.models.base import ExpressionModel
 from blendbook.models.features import LABEL, labelled
 
 # The spike models are all combinations of these.
-SPIKE_DIRECTIONS = (1, -1)
-SPIKE_INTENSITIES = (0.05, 0.1)
-SPIKE_FRACTIONS = (0.1, 0.3)
+SPIKE_SETTINGS = {"direction": [1, -1], "intensity": [0.05, 0.1], "sample_fraction": [0.1, 0.3]}
 
 COPIES_PER_CHUNK = 10_000
 
@@ -21,8 +17,8 @@ class PriorModel(ExpressionModel):
     """Predicts the share of positive training labels for every row, or null if there are no labels."""
 
     def fit(self, training: DataFrame) -> dict:
-        counts = labelled(training).agg(F.count("*").alias("n_train"), F.count_if(F.col(LABEL) == 1).alias("n_positive"))
-        return counts.first().asDict()
+        n_train, n_positive = labelled(training).agg(F.count("*"), F.count_if(F.col(LABEL) == 1)).first()
+        return {"n_train": n_train, "n_positive": n_positive}
 
     def probability(self, saved: dict) -> Column:
         return F.try_divide(F.lit(saved["n_positive"]), F.lit(saved["n_train"]))
@@ -50,18 +46,11 @@ def spike_predictions(training: DataFrame, rows: DataFrame, seed: int) -> DataFr
     The draws are hashes of the seed, the model and the row, so they survive retries and repartitioning.
     """
     n_classes = training.agg(F.count_distinct(LABEL)).first()[0]
-    models = F.array(
-        *(
-            F.struct(F.lit(direction).alias("direction"), F.lit(size).alias("intensity"), F.lit(part).alias("sample_fraction"))
-            for direction, size, part in product(SPIKE_DIRECTIONS, SPIKE_INTENSITIES, SPIKE_FRACTIONS)
-        )
-    )
-    columns = ["direction", "intensity", "sample_fraction", "obs_date", "ticker"]
+    scored = _numbered_copies(rows.select("obs_date", "ticker").where(F.lit(n_classes > 0)))
+    for name, values in SPIKE_SETTINGS.items():
+        scored = scored.withColumn(name, F.explode(F.lit(values)))
+    columns = [*SPIKE_SETTINGS, "obs_date", "ticker"]
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns, "copy"), 11) / 2.0**53
-    shift = F.when(F.col("spiked"), F.col("direction") * F.col("intensity")).otherwise(0.0)
-    return (
-        _numbered_copies(rows.select("obs_date", "ticker").where(F.lit(n_classes > 0)))
-        .select("*", F.inline(models))
-        .select(*columns, (draw < F.col("sample_fraction")).alias("spiked"))
-        .withColumn("pred", 1 / max(n_classes, 1) + shift)
-    )
+    spiked = draw < F.col("sample_fraction")
+    shift = F.when(spiked, F.col("direction") * F.col("intensity")).otherwise(0.0)
+    return scored.select(*columns, spiked.alias("spiked"), (1 / max(n_classes, 1) + shift).alias("pred"))

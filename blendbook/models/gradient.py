@@ -37,7 +37,9 @@ def _two_rectified_units(parameters: np.ndarray, inputs: np.ndarray) -> tuple[np
     return units[:, 1] - units[:, 0], np.hstack([-inputs * (units[:, :1] > 0), inputs * (units[:, 1:] > 0)])
 
 
-def _loss_and_derivatives(network: Network, parameters: np.ndarray, inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
+def _loss_and_derivatives(
+    network: Network, parameters: np.ndarray, inputs: np.ndarray, labels: np.ndarray
+) -> np.ndarray:
     scores, jacobian = network(parameters, inputs)
     fitted = probabilities(scores)
     scaled = jacobian * np.sqrt(fitted * (1 - fitted))[:, None]
@@ -90,7 +92,8 @@ class LogisticModel(ExpressionModel):
 
     def fit(self, training: DataFrame) -> dict:
         start, penalties = np.zeros(UNIT_SIZE), self.penalty * IS_WEIGHT
-        return {"unit": _gauss_newton(training, _single_unit, start, penalties, self.max_passes, self.tolerance).tolist()}
+        parameters = _gauss_newton(training, _single_unit, start, penalties, self.max_passes, self.tolerance)
+        return {"unit": parameters.tolist()}
 
     def probability(self, saved: dict) -> Column:
         return sigmoid(linear_score(saved["unit"]))

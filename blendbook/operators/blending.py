@@ -190,7 +190,8 @@ def backtest(live_predictions: DataFrame, targets: DataFrame, shares: DataFrame)
 
     # Rounds and share dates go on one calendar per challenge, which has a row per date.
     share_dates = weights.select("challenge", "weights_date", F.col("weights_date").alias("round_date")).distinct()
-    before = Window.partitionBy("challenge").orderBy(F.unix_date("round_date")).rangeBetween(Window.unboundedPreceding, -1)
+    calendar = Window.partitionBy("challenge").orderBy(F.unix_date("round_date"))
+    before = calendar.rangeBetween(Window.unboundedPreceding, -1)
     rounds = materialize(
         union_all([predicted_spans(usable, ROUND_KEY), share_dates])
         .select(*ROUND_KEY, "n_users", F.max("weights_date").over(before).alias("weights_date"))

@@ -175,7 +175,7 @@ def top_ups(payment_files: DataFrame, ledger: DataFrame) -> DataFrame:
         payments.where(valid)
         .groupBy(*LEDGER.key)
         .agg(F.min(F.struct("updated", "object_name"))["object_name"].alias("to_book"))
-        .join(rows_with_keys(ledger, payments, LEDGER.key), list(LEDGER.key), "left_anti")
+        .join(rows_with_keys(ledger, payments, LEDGER.key), list(LEDGER.key), "anti")
     )
     status = F.when(~valid, "invalid").when(F.col("object_name") == F.col("to_book"), BOOKED)
     return lookup(payments, first_deliveries, LEDGER.key).select(

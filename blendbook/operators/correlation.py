@@ -50,7 +50,8 @@ def _tile_sums(tile: pa.Table) -> pa.Table:
 def _meetings(series: DataFrame) -> DataFrame:
     """Partial sums for the pairs of nodes that have a key in common, one row per strip they meet in."""
     in_strips = series.withColumn("strip", F.expr(f"ticker_id DIV {TICKERS_PER_STRIP}"))
-    strips = in_strips.groupBy("strip").agg(F.ceil(F.approx_count_distinct("node", 0.1) / NODES_PER_BAND).alias("bands"))
+    n_bands = F.ceil(F.approx_count_distinct("node", 0.1) / NODES_PER_BAND)
+    strips = in_strips.groupBy("strip").agg(n_bands.alias("bands"))
     tiles = (
         lookup(in_strips, strips, ["strip"], "inner")
         .withColumn("band", F.pmod(F.xxhash64("node"), "bands"))
@@ -116,8 +117,8 @@ def correlations(cells: DataFrame, min_shared: int) -> DataFrame:
     `cells` has one `value` per challenge, ticker, obs_date and node. For accuracy, each node's values should
     be centred and of about unit size.
     """
-    points = F.collect_list(F.struct(F.unix_date("obs_date").alias("day"), "value"))
-    held = materialize(cells.groupBy("challenge", "ticker", "node").agg(F.count("*").alias("n_keys"), points.alias("points")))
+    points = F.collect_list(F.struct(F.unix_date("obs_date").alias("day"), "value")).alias("points")
+    held = materialize(cells.groupBy("challenge", "ticker", "node").agg(F.count("*").alias("n_keys"), points))
     # Tickers with similar crowds tend to have the same nodes, so numbering them in this order fills the strips.
     tickers = materialize(
         held.groupBy("challenge", "ticker")
@@ -132,7 +133,7 @@ def correlations(cells: DataFrame, min_shared: int) -> DataFrame:
         partial_sums = _meetings(series)
     else:
         aside = materialize(_set_aside(series, min_shared))
-        met = materialize(_per_pair(_meetings(lookup(series, aside, ["node", "ticker_id"], "left_anti"))))
+        met = materialize(_per_pair(_meetings(lookup(series, aside, ["node", "ticker_id"], "anti"))))
         partial_sums = met.unionByName(_looked_up(met.select("a", "b"), aside, series.where(F.col("crowd") > CROWDED)))
     return (
         _per_pair(partial_sums)

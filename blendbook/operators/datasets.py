@@ -8,10 +8,11 @@ from pyspark.sql.types import NumericType
 
 from blendbook.functions.logic import is_finite, none_null
 from blendbook.functions.parsing import parse_date
-from blendbook.operators.joins import union_all
-from blendbook.session import literal_table
+from blendbook.operators.joins import lookup, union_all
+from blendbook.session import literal_table, materialize
 from blendbook.sources.csv_text import columns_by_name
 from blendbook.sources.objects import PLATFORM_BUCKET, named
+from blendbook.sources.schemas import FEATURES
 from blendbook.sources.shards import SHARD_SEPARATOR
 
 
@@ -35,12 +36,13 @@ def signal_features(objects: DataFrame, panel: DataFrame) -> DataFrame:
         .distinct()
     )
     ticker_map = raw_table(objects, "ticker_map", ("price_ticker", "signal_ticker")).dropna().distinct()
-    features = panel.drop("layer", "target_variable")
-    same_key = (F.col("price_ticker") == F.col("ticker")) & (F.col("signal_date") == F.col("obs_date"))
-    return (
-        signals.join(ticker_map, "signal_ticker", "left")
-        .join(features, same_key, "left")
-        .select("signal_date", "signal_ticker", *features.columns)
+    key = ["signal_date", "price_ticker"]
+    wanted = materialize(signals.join(ticker_map, "signal_ticker", "left"))
+    features = panel.withColumns({"signal_date": F.col("obs_date"), "price_ticker": F.col("ticker")})
+    # An outer join could neither broadcast the signals nor split a key that the panel repeats.
+    missing = lookup(wanted, features.select(*key).dropna().distinct(), key, "anti")
+    return union_all([lookup(features, wanted.dropna(), key, "inner"), missing]).select(
+        "signal_date", "signal_ticker", "obs_date", "ticker", *FEATURES
     )
 
 

@@ -21,7 +21,7 @@ def rows_with_keys(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> D
 
     If the batch is materialised and turns out small, the table is filtered where it lies and never shuffled.
     """
-    return lookup(stored, batch.select(*key).distinct(), key, "left_semi")
+    return lookup(stored, batch.select(*key).distinct(), key, "semi")
 
 
 def screen(candidates: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
@@ -37,13 +37,12 @@ def screen(candidates: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
     # Contested keys are usually few, so that the batch meets them without another shuffle.
     repeated = batch.where(complete).groupBy(*table.key).count().where("count > 1").drop("count")
     taken = rows_with_keys(stored, batch.where(complete), table.key).select(*table.key, values.alias("_stored"))
-    contested = materialize(
-        union_all([repeated, taken]).groupBy(*table.key).agg(F.max("_stored").alias("_stored"), F.count("*").alias("_n"))
-    )
+    contested = union_all([repeated, taken]).groupBy(*table.key).agg(F.max("_stored").alias("_stored"))
+    contested = materialize(contested).withColumn("_contested", F.lit(True))
     verdict = (
         F.when(~complete, INCOMPLETE)
         .when(F.col("_stored") == values, ALREADY_STORED)
-        .when(F.col("_n").isNotNull(), KEY_CLASH)
+        .when(F.col("_contested"), KEY_CLASH)
         .otherwise(ACCEPTED)
     )
     return lookup(batch, contested, table.key).select(*batch.columns, verdict.alias("verdict"))

@@ -125,7 +125,7 @@ def _rows_per_user(dataset: DataFrame, users: DataFrame, watchlists: DataFrame |
     """The dataset's rows once for each `_user` who is to predict them."""
     if watchlists is not None:
         wanted = watchlists.selectExpr("user_id _user", "ticker").dropna().distinct()
-        return lookup(dataset, lookup(wanted, users, ["_user"], "left_semi"), ["ticker"], "inner")
+        return lookup(dataset, lookup(wanted, users, ["_user"], "semi"), ["ticker"], "inner")
     slots = shuffle_partitions(dataset.sparkSession)
     wanted = users.withColumn("_slot", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))))
     return dataset.withColumn("_slot", F.pmod(F.hash("*"), F.lit(slots))).join(wanted, "_slot").drop("_slot")
@@ -166,7 +166,8 @@ def failure_of(users: DataFrame, error: Exception) -> DataFrame:
 def user_outcomes(results: DataFrame, limit: timedelta) -> DataFrame:
     """Per user, the status and error of the whole run. One bad chunk fails it, and the chunks' times add up."""
     failure = F.min(F.when(F.col("status") != SUCCEEDED, F.struct("status", "error")))
-    status = F.coalesce(failure["status"], F.when(F.sum("seconds") > limit.total_seconds(), TIMED_OUT), F.lit(SUCCEEDED))
+    overran = F.sum("seconds") > limit.total_seconds()
+    status = F.coalesce(failure["status"], F.when(overran, TIMED_OUT).otherwise(SUCCEEDED))
     return results.groupBy("user_id").agg(
         status.alias("status"),
         F.when(status == SUCCEEDED, F.count_if(F.col("status").isNull())).otherwise(0).alias("n_predictions"),

@@ -17,7 +17,7 @@ from blendbook.functions.losses import likelihood, surprise, weighted_mean
 from blendbook.operators.blending import fill_value, in_span, usable_predictions
 from blendbook.operators.joins import lookup, union_all
 from blendbook.operators.scoring import binary
-from blendbook.session import materialize
+from blendbook.session import literal_table, materialize
 
 # A fit, a date and a ticker, as two independent 64-bit hashes. Every pass joins on them.
 CASE_KEY = ("key_high", "key_low")
@@ -81,10 +81,9 @@ class MixtureProblem:
     @classmethod
     def of_columns(cls, pairs: DataFrame, models: Sequence[str]) -> Self:
         """One mixture of the prediction columns `models`, over rows with target_variable and copies."""
-        fit = F.lit(0).cast("bigint")
         row_id = dict.fromkeys(CASE_KEY, F.monotonically_increasing_id())
-        cases = materialize(pairs.withColumns({"fit": fit, "fill": F.lit(0.0), **row_id}))
-        users = pairs.sparkSession.range(1).select(fit.alias("fit"), F.explode(F.lit(list(models))).alias("user_id"))
+        cases = materialize(pairs.withColumns({"fit": F.lit(0).cast("bigint"), "fill": F.lit(0.0), **row_id}))
+        users = literal_table(pairs.sparkSession, [(0, model) for model in models], "fit bigint, user_id string")
         return cls(users, cases, cases.unpivot(["fit", *CASE_KEY], list(models), "user_id", "pred"))
 
     def with_case_dated(self, date_column: str) -> Self:
@@ -113,7 +112,7 @@ class MixtureProblem:
         )
         present = F.zeroifnull(F.when(F.col("target_variable") == 1, F.col("for_1")).otherwise(F.col("for_0")))
         absent = F.col("fill") * (1 - F.zeroifnull(F.col("for_1") + F.col("for_0")))
-        return self.cases.join(sums, list(CASE_KEY), "left").select(*self.cases.columns, (present + absent).alias("blend"))
+        return self.cases.join(sums, list(CASE_KEY), "left").withColumn("blend", present + absent)
 
 
 def expectation_maximisation(problem: MixtureProblem, steps: int) -> DataFrame:
@@ -128,17 +127,16 @@ def expectation_maximisation(problem: MixtureProblem, steps: int) -> DataFrame:
     if not problem.case_counts:
         return weights.withColumn("fit_loss", F.lit(None).cast("double")).limit(0)
 
-    for step in range(steps):
+    for _ in range(steps):
         reachable = problem.blended_cases(weights).where(F.col("blend") > 0)
-        pulls = materialize(reachable.selectExpr(*CASE_KEY, "target_variable", "fill", "copies / blend AS pull"))
-        if step == 0 and pulls.isEmpty():
+        pulls = materialize(reachable.selectExpr(*CASE_KEY, "target_variable", "copies", "fill", "copies / blend pull"))
+        # The blend's own ratio is 1 in every case, so the multiplied weights sum to the number of cases.
+        n_cases, silent = pulls.agg(F.sum("copies"), F.sum(F.col("fill") * F.col("pull"))).first()
+        if not n_cases:
             break
-        of_silent_user = pulls.agg(F.sum(F.col("fill") * F.col("pull"))).scalar()
-        sums = union_all([problem.pulled_gains(pulls), weights]).groupBy("user_id").agg(
-            F.max("weight").alias("weight"), F.zeroifnull(F.sum("own")).alias("own")
-        )
-        grown = materialize(sums.select("user_id", (F.col("weight") * (F.col("own") + of_silent_user)).alias("size")))
-        weights = grown.select("user_id", F.abs(F.col("size") / grown.agg(F.sum("size")).scalar()).alias("weight"))
+        ratio = F.greatest(F.zeroifnull(F.sum("own")) + silent, F.lit(0.0)) / n_cases
+        per_user = union_all([problem.pulled_gains(pulls), weights]).groupBy("user_id")
+        weights = materialize(per_user.agg((F.max("weight") * ratio).alias("weight")))
 
     loss = problem.blended_cases(weights).agg(weighted_mean(surprise(F.col("blend")), F.col("copies"))).first()[0]
     return weights.withColumn("fit_loss", F.lit(loss))

@@ -13,6 +13,7 @@ Only the working sets' weights, gradients and Hessians ever leave the executors.
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,8 @@ TOLERANCE = 5e-6
 ENTRANTS = 128
 MAX_COLUMNS = 512
 MAX_RANKINGS = 200
+# With the three limits above, this bounds all that is ever collected or broadcast.
+FITS_AT_ONCE = 32
 MAX_NEWTON_PASSES = 30
 # The fractions of a step whose loss is measured in the same pass as the full step's derivatives.
 STEP_LENGTHS = np.array([1, 0.999, 0.99, 0.9, 0.7, 0.5, 0.25, 0.1, 0.03, 1e-2, 1e-3, 1e-4, 1e-6, 1e-8, 1e-10, 0])
@@ -144,7 +147,8 @@ def _newton_sums(
         blends = (likelihoods @ (weights[:, None] + np.outer(step, STEP_LENGTHS))).clip(MIN_PROBABILITY, 1)
         pulls = copies / blends[:, 0]
         scaled = likelihoods * (np.sqrt(copies) / blends[:, 0])[:, None]
-        yield fit, np.concatenate([-copies @ np.log(blends), pulls @ fill, pulls @ likelihoods, scaled.T @ scaled], None)
+        losses = -copies @ np.log(blends)
+        yield fit, np.concatenate([losses, pulls @ fill, pulls @ likelihoods, scaled.T @ scaled], None)
 
 
 def _best_users(problem: MixtureProblem, pulls: DataFrame, fits: list[int], count: int) -> dict[int, dict[str, float]]:
@@ -185,8 +189,11 @@ def _working_cases(problem: MixtureProblem, working: Mapping[int, WorkingSet]) -
     def with_gain(cell: Column) -> Column:
         return F.struct(cell["column"].alias("column"), (cell["share"] * gain(cell["pred"])).alias("gain"))
 
-    cases = problem.cases.where(F.col("fit").isin(*working)).select("fit", *CASE_KEY, "target_variable", "copies", "fill")
-    return materialize(cases.join(lists, list(CASE_KEY), "left").withColumn("cells", F.transform("cells", with_gain)))
+    return materialize(
+        problem.cases.where(F.col("fit").isin(*working))
+        .join(lists, list(CASE_KEY), "left")
+        .select("fit", *CASE_KEY, "target_variable", "copies", "fill", F.transform("cells", with_gain).alias("cells"))
+    )
 
 
 def _optimise(cases: DataFrame, working: Mapping[int, WorkingSet], tolerance: float) -> set[int]:
@@ -212,19 +219,12 @@ def _pulls(cases: DataFrame, working: Mapping[int, WorkingSet]) -> DataFrame:
     return cases.join(F.broadcast(vectors), "fit").withColumn("pull", pull)
 
 
-def fit_mixture(
-    problem: MixtureProblem, tolerance: float = TOLERANCE, entrants: int = ENTRANTS, max_columns: int = MAX_COLUMNS
-) -> DataFrame:
-    """The users of every fit that has cases, with `weight`, `n_cases` and `fit_loss`.
-
-    The loss is within `tolerance` of the least that any weights reach. `entrants` and `max_columns` only
-    trade the number of passes against their cost.
-    """
-    if not 0 < entrants < max_columns:
-        raise ValueError("The working set must have room for the entrants and one more column.")
-    states = {fit: WorkingSet(n_cases) for fit, n_cases in problem.case_counts.items()}
-    working, settled = dict(states), set()
-    pulls = problem.cases.withColumn("pull", F.col("copies").cast("double"))
+def _solve(
+    problem: MixtureProblem, working: dict[int, WorkingSet], tolerance: float, entrants: int, max_columns: int
+) -> None:
+    """Improve the working sets until no user of any of them has a slope above the tolerance."""
+    # The first ranking is that against a blend of 0.5, where every case pulls alike.
+    pulls, settled = problem.cases.withColumn("pull", F.col("copies").cast("double")), set()
     for _ in range(MAX_RANKINGS):
         for fit, users in _best_users(problem, pulls, list(working), entrants).items():
             slopes = {user: working[fit].slope(own) for user, own in users.items()}
@@ -233,13 +233,29 @@ def fit_mixture(
             else:
                 working[fit].admit([user for user, slope in slopes.items() if slope > 0], max_columns)
         if not working:
-            return _result(problem, states)
+            return
         cases = _working_cases(problem, working)
         settled = _optimise(cases, working, tolerance / 2)
         pulls = _pulls(cases, working)
     raise ArithmeticError(f"The mixture fit did not reach a tolerance of {tolerance}.")
 
 
+def fit_mixture(
+    problem: MixtureProblem, tolerance: float = TOLERANCE, entrants: int = ENTRANTS, max_columns: int = MAX_COLUMNS
+) -> DataFrame:
+    """The users of every fit that has cases, with `weight`, `n_cases` and `fit_loss`.
+
+    The loss is within `tolerance` of the least that any weights reach. `entrants` and `max_columns` only
+    trade the number of passes against their cost.
+    """
+    if not 0 < entrants < max_columns:
+        raise ValueError("The working set must have room for the entrants and one more column.")
+    states = {fit: WorkingSet(n_cases) for fit, n_cases in problem.case_counts.items()}
+    for group in batched(states.items(), FITS_AT_ONCE):
+        _solve(problem, dict(group), tolerance, entrants, max_columns)
+    return _result(problem, states)
+
+
 def _result(problem: MixtureProblem, states: Mapping[int, WorkingSet]) -> DataFrame:
     spark = problem.users.sparkSession
     weights = literal_table(
@@ -253,8 +269,8 @@ def _result(problem: MixtureProblem, states: Mapping[int, WorkingSet]) -> DataFr
         "fit bigint, n_cases bigint, fit_loss double",
     )
     return (
-        problem.users.join(F.broadcast(summaries), "fit")
-        .join(F.broadcast(weights), ["fit", "user_id"], "left")
+        problem.users.join(summaries, "fit")
+        .join(weights, ["fit", "user_id"], "left")
         .select(*problem.users.columns, F.zeroifnull("weight").alias("weight"), "n_cases", "fit_loss")
         .drop("fit")
     )

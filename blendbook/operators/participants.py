@@ -68,14 +68,14 @@ def undelivered(users: DataFrame, objects: DataFrame, challenges: Sequence[str],
     delivered = _folder_owners(objects, f"inference/{round_date}/predictions/", challenges)
     # One row for each of `challenges`.
     counts = F.broadcast(expected.groupBy("challenge").agg(F.count("*").alias("n_expected")))
-    return expected.join(delivered, list(ENTRY_KEY), "left_anti").join(counts, "challenge")
+    return expected.join(delivered, list(ENTRY_KEY), "anti").join(counts, "challenge")
 
 
 def reminder_list(users: DataFrame, objects: DataFrame, challenges: Sequence[str]) -> DataFrame:
     """Per challenge, each address of a live account that has not joined the open round, once."""
     markers = _buckets_with(objects, "active")
     return (
-        lookup(_per_challenge(_live(users), challenges), markers, ["challenge", "bucket_id"], "left_anti")
+        lookup(_per_challenge(_live(users), challenges), markers, ["challenge", "bucket_id"], "anti")
         .groupBy("challenge", "user_email")
         .agg(F.min_by("username", "user_id").alias("username"), F.min_by("bucket_id", "user_id").alias("bucket_id"))
     )

@@ -32,7 +32,7 @@ def with_prizes(shares: DataFrame, pools: DataFrame, default_pool: Decimal) -> D
 def unpaid_rounds(prizes: DataFrame, ledger: DataFrame) -> DataFrame:
     """The prizes of the dates for which the ledger has no prize row at all."""
     paid = ledger.where(F.col("workflow_id").startswith(PRIZE_PREFIX)).select("workflow_id").distinct()
-    return lookup(prizes, paid, ["workflow_id"], "left_anti")
+    return lookup(prizes, paid, ["workflow_id"], "anti")
 
 
 def payouts(prizes: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -44,7 +44,8 @@ def payouts(prizes: DataFrame, ledger: DataFrame) -> DataFrame:
     paid = ledger.where(F.col("workflow_id").startswith(PRIZE_PREFIX)).select(*LEDGER.key, F.lit(True).alias("paid"))
     first_challenge = F.min("problem_id").over(Window.partitionBy(*LEDGER.key))
     status = F.when(F.col("paid").isNull() & (F.col("problem_id") == first_challenge), BOOKED).otherwise(KEY_CLASH)
-    return prizes.join(paid, list(LEDGER.key), "left").select(*SHARES.key, "workflow_id", "amount", status.alias("status"))
+    checked = prizes.join(paid, list(LEDGER.key), "left")
+    return checked.select(*SHARES.key, "workflow_id", "amount", status.alias("status"))
 
 
 def pool_audit(prizes: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """The queue of requests to start a run."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blendbook import settings
@@ -62,11 +62,8 @@ def updated_statuses(requests: DataFrame, earlier: DataFrame, tasks: DataFrame)
     )
 
 
-def _reason() -> Column:
-    return F.when(F.col("user_id").isNull(), MALFORMED).otherwise(F.col("status"))
-
-
 def failed_requests(requests: DataFrame, statuses: DataFrame) -> DataFrame:
     """The requests that start nothing, with their text and the `reason`."""
+    reason = F.when(F.col("user_id").isNull(), MALFORMED).otherwise(F.col("status"))
     judged = lookup(requests, statuses.select(*REQUEST_KEY, "status"), REQUEST_KEY)
-    return judged.where(_reason() != TRIGGERED).select(*REQUEST_KEY, "bucket", "configuration", _reason().alias("reason"))
+    return judged.where(reason != TRIGGERED).select(*REQUEST_KEY, "bucket", "configuration", reason.alias("reason"))

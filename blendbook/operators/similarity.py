@@ -93,7 +93,8 @@ def clusters(graph: SimilarityGraph) -> DataFrame:
     linked = materialize(
         nodes.join(neighbours, "node", "left")
         .join(connected_components(graph.links, "a", "b"), "node", "left")
-        .withColumns({"component": F.coalesce("component", "node"), "n_links": F.col("n_users") - 1 + F.zeroifnull("n")})
+        .withColumn("component", F.coalesce("component", "node"))
+        .withColumn("n_links", F.col("n_users") - 1 + F.zeroifnull("n"))
         .where(F.col("n_links") > 0)
     )
     totals = linked.groupBy("component").agg(

@@ -54,9 +54,9 @@ def folder_predictions(objects: DataFrame, entries: DataFrame) -> DataFrame:
     """
     files = named(objects, "evaluation/<user_id>/<file>").withColumnRenamed("bucket", "challenge")
     chosen = (
-        files.groupBy(*ENTRY_KEY).agg(F.max("file").alias("file")).join(entries, list(ENTRY_KEY), "left_semi")
+        files.groupBy(*ENTRY_KEY).agg(F.max("file").alias("file")).join(entries, list(ENTRY_KEY), "semi")
     )
-    texts = files.join(materialize(chosen), [*ENTRY_KEY, "file"], "left_semi").select(*ENTRY_KEY, "content")
+    texts = files.join(materialize(chosen), [*ENTRY_KEY, "file"], "semi").select(*ENTRY_KEY, "content")
     date_text, ticker, pred_text = map(F.col, PREDICTION_HEADER)
     return (
         columns_by_name(texts, PREDICTION_HEADER)

@@ -73,7 +73,8 @@ def run_script(script: str | None, layer: DataFrame) -> DataFrame:
         sandbox._jsparkSession.sessionState().sqlParser().parseQuery(query)
         plan = _bound(query, literal_table(sandbox, [], layer.schema))._jdf.queryExecution().analyzed()
     except AnalysisException as error:
-        raise ScriptRefused(f"Not a query over the table {LAYER_TABLE!r}: {str(error).strip().splitlines()[0]}") from error
+        reason = str(error).strip().splitlines()[0]
+        raise ScriptRefused(f"Not a query over the table {LAYER_TABLE!r}: {reason}") from error
     refused = {_kind(node) for node in _nodes(json.loads(plan.toJSON())) if not _is_allowed(node)}
     if refused:
         raise ScriptRefused(f"The script reaches outside its layer through {', '.join(sorted(refused))}.")

@@ -17,7 +17,7 @@ from blendbook.sources.warehouse import Warehouse
 
 
 def _not_in(warehouse: Warehouse, name: str, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return lookup(rows, warehouse.table(name), columns, "left_anti") if warehouse.was_written(name) else rows
+    return lookup(rows, warehouse.table(name), columns, "anti") if warehouse.was_written(name) else rows
 
 
 def _append_new(warehouse: Warehouse, name: str, rows: DataFrame, identity: Sequence[str] = ()) -> None:

@@ -85,8 +85,8 @@ def inference_all_users(
             "error",
         )
     )
-    predictions = results.where(F.col("status").isNull()).select(*round_columns, "user_id", "obs_date", "ticker", "pred")
-    delivered = lookup(predictions, outcomes.where(F.col("status") == isolation.SUCCEEDED), ["user_id"], "left_semi")
+    predictions = results.where("status IS NULL").select(*round_columns, "user_id", "obs_date", "ticker", "pred")
+    delivered = lookup(predictions, outcomes.where(F.col("status") == isolation.SUCCEEDED), ["user_id"], "semi")
     warehouse.replace(DELIVERED_PREDICTIONS, delivered, scope=this_round)
     warehouse.replace(INFERENCE_OUTCOMES, outcomes, scope=this_round)
     return outcomes

@@ -54,8 +54,9 @@ def prior_model(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """The baseline that predicts the training share of the positive class for every holdout row."""
     warehouse, model = Warehouse(spark, data_dir, output_dir), baselines.PriorModel()
     scored = _run_bot(warehouse, "prior", model, "evaluation")
-    counts = model.load(spark, warehouse.published(PANEL_CHALLENGE, "artifacts", "prior"))
-    return scored.select("obs_date", "ticker", *(F.lit(n).cast("bigint").alias(name) for name, n in counts.items()), "pred")
+    saved = model.load(spark, warehouse.published(PANEL_CHALLENGE, "artifacts", "prior"))
+    counts = (F.lit(saved[name]).cast("bigint").alias(name) for name in ("n_train", "n_positive"))
+    return scored.select("obs_date", "ticker", *counts, "pred")
 
 
 def spike_models(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = 0) -> DataFrame:

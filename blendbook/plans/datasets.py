@@ -62,7 +62,9 @@ FROM best JOIN ranks USING (obs_date, momentum)
 def user_dataset(warehouse: Warehouse, dataset: str, layer: str, script: str | None) -> DataFrame:
     """A layer as a user's model gets it: the stored output of their script, or else the default table."""
     default = layer_rows(warehouse.table(PANEL), layer)
-    return warehouse.replace(f"{dataset}.{LAYER_TABLES[layer]}", user_sql.run_script(script, default)) if script else default
+    if not script:
+        return default
+    return warehouse.replace(f"{dataset}.{LAYER_TABLES[layer]}", user_sql.run_script(script, default))
 
 
 def user_sql_layers(

@@ -23,13 +23,13 @@ WEIGHTS = "metamodel_weights"
 UNREADABLE_MIXTURES = "unreadable_metamodels"
 
 
-def fit_and_publish(warehouse: Warehouse, predictions: DataFrame, path: Sequence[object]) -> DataFrame:
-    """Fit the mixture of one challenge's predictions and publish it under `path`. Returns its weights."""
-    problem = MixtureProblem.of_predictions(predictions, targets_of(warehouse))
+def fit_and_publish(warehouse: Warehouse, predictions: DataFrame, challenge: str, *path: object) -> DataFrame:
+    """Fit the mixture of a challenge's predictions, publish it under the challenge's `path` and return it."""
+    problem = MixtureProblem.of_predictions(predictions, targets_of(warehouse, [challenge]))
     if not problem.case_counts:
-        raise NoTargetsError(f"No target lies in the dates predicted for {'/'.join(map(str, path))}.")
+        raise NoTargetsError(f"No target of {challenge} lies in the dates that were predicted.")
     weights = materialize(fit_mixture(problem))
-    with warehouse.publish(*path) as folder:
+    with warehouse.publish(challenge, *path) as folder:
         documents.write_mixtures(weights, folder)
     return weights
 
@@ -42,8 +42,8 @@ def metamodel_fit(
     The weights are published as JSON. A challenge without targets is logged and gives no rows.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    problem = MixtureProblem.of_predictions(holdout_predictions(warehouse, challenges), targets_of(warehouse, challenges))
-    weights = materialize(fit_mixture(problem))
+    holdout, targets = holdout_predictions(warehouse, challenges), targets_of(warehouse, challenges)
+    weights = materialize(fit_mixture(MixtureProblem.of_predictions(holdout, targets)))
     fitted = {row.challenge for row in weights.select("challenge").distinct().collect()}
     for challenge in sorted(set(challenges) - fitted):
         logger.warning("Challenge %s has no targets in the dates that were predicted, and is not fitted.", challenge)
@@ -86,7 +86,8 @@ def metamodel_weights_load(spark: SparkSession, data_dir: str, output_dir: str |
     warehouse = Warehouse(spark, data_dir, output_dir)
     mixtures = materialize(documents.saved_mixtures(warehouse.table(OBJECTS)))
     unreadable = mixtures.where(~F.col("readable")).select("challenge", "object_name")
-    weights = documents.saved_weights(mixtures).withColumnsRenamed({"challenge": "problem_id", "round_date": "ref_date"})
+    as_in_prize_tables = {"challenge": "problem_id", "round_date": "ref_date"}
+    weights = documents.saved_weights(mixtures).withColumnsRenamed(as_in_prize_tables)
     stored, _ = concurrently(
         spark, lambda: warehouse.replace(WEIGHTS, weights), lambda: warehouse.replace(UNREADABLE_MIXTURES, unreadable)
     )

@@ -17,7 +17,8 @@ QUALIFY n_users > 1
 CORRELATIONS = f"""
 {USABLE},
 correlations AS (
-    SELECT challenge, a.user_id AS user_a, b.user_id AS user_b, count(*) AS n_shared, corr(a.pred, b.pred) AS correlation
+    SELECT challenge, a.user_id AS user_a, b.user_id AS user_b, count(*) AS n_shared,
+           corr(a.pred, b.pred) AS correlation
     FROM holdout a JOIN holdout b USING (challenge, obs_date, ticker)
     WHERE a.user_id < b.user_id
     GROUP BY challenge, a.user_id, b.user_id
@@ -35,7 +36,8 @@ links AS MATERIALIZED (
 reached AS (
     SELECT * FROM links
     UNION
-    SELECT r.challenge, r.user_id, l.other FROM reached r JOIN links l ON l.challenge = r.challenge AND l.user_id = r.other
+    SELECT r.challenge, r.user_id, l.other
+    FROM reached r JOIN links l ON l.challenge = r.challenge AND l.user_id = r.other
 )
 SELECT challenge, user_id, min(other) AS cluster_id, count(*) AS cluster_size, n_links
 FROM reached JOIN (SELECT challenge, user_id, count(*) AS n_links FROM links GROUP BY ALL) USING (challenge, user_id)

@@ -18,7 +18,8 @@ WITH wanted AS (
 found AS (
     SELECT w.*, c.xcom.zone AS zone, d.task_id IS NOT NULL AS closed,
            {seconds(f"coalesce(c.end_date, {NOW})", f"coalesce(d.end_date, {NOW})")} AS uptime,
-           if(usage_name = 'user-disk', c.xcom.disk_type || '-' || c.xcom.disk_size, c.xcom.machine_type) AS resource_desc
+           if(usage_name = 'user-disk', c.xcom.disk_type || '-' || c.xcom.disk_size,
+              c.xcom.machine_type) AS resource_desc
     FROM wanted w
     LEFT JOIN task_instances c ON (c.dag_id, c.run_id, c.user_id, c.task_id) = (w.dag_id, w.run_id, w.user_id, opens)
     LEFT JOIN task_instances d ON (d.dag_id, d.run_id, d.user_id, d.task_id) = (w.dag_id, w.run_id, w.user_id, closes)
@@ -51,7 +52,8 @@ QUERY_JOB_METERING = rf"""
 WITH listed AS (
     SELECT dag_id, run_id, user_id, task_id, unnest(jobs) AS job, generate_subscripts(jobs, 1) AS entry
     FROM task_instances
-    WHERE regexp_full_match(task_id, 'bq-execution-(train|eval|inference)|sync-(train|eval|inference)-data(-user)?-bq-gcs')
+    WHERE regexp_full_match(task_id, 'bq-execution-(train|eval|inference)')
+       OR regexp_full_match(task_id, 'sync-(train|eval|inference)-data(-user)?-bq-gcs')
 ),
 started AS (
     SELECT *, regexp_replace(job.job_id, '[\n''"]', '', 'g') AS job_id FROM listed

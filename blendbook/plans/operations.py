@@ -3,7 +3,6 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from blendbook import settings
 from blendbook.operators import resources, runs, sketches
@@ -30,9 +29,7 @@ def retry_requests(
     """Queue a new request for each run that failed for lack of capacity or quota and has retries left."""
     warehouse = Warehouse(spark, data_dir, output_dir)
     retries = materialize(runs.retries(warehouse.table(TASKS), warehouse.table(PRICES), now, max_retries))
-    requests = retries.select(
-        "dag_id", F.col("new_run_id").alias("run_id"), "user_id", "zone", "dag_retries", F.col("run_id").alias("retry_of")
-    )
+    requests = retries.selectExpr("dag_id", "new_run_id run_id", "user_id", "zone", "dag_retries", "run_id retry_of")
     with warehouse.publish("user_requests", "retries", f"{now:%Y%m%d%H%M%S}") as folder:
         write_requests(requests, folder)
     return retries

@@ -3,7 +3,7 @@
 from datetime import date, datetime
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blendbook import settings
@@ -26,6 +26,10 @@ from blendbook.sources.warehouse import Warehouse
 LEADERBOARD = "leaderboard"
 
 
+def _prize_of_weight(pool: Decimal) -> Column:
+    return prize(F.col("weight"), F.lit(pool)).alias("prize")
+
+
 def _recorded_prizes(warehouse: Warehouse, default_pool: Decimal) -> DataFrame:
     return prizes.with_prizes(warehouse.table(SHARES), warehouse.table(POOLS), default_pool)
 
@@ -59,7 +63,7 @@ def prize_round(
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     predictions = live_predictions(warehouse, [challenge]).where(F.col("round_date") == round_date)
-    weights = fit_and_publish(warehouse, predictions, (challenge, "prizes", round_date))
+    weights = fit_and_publish(warehouse, predictions, challenge, "prizes", round_date)
 
     this_round = (F.col("ref_date") == round_date) & (F.col("problem_id") == challenge)
     shares = weights.withColumns(
@@ -78,7 +82,7 @@ def prize_round(
     _pay(warehouse, _recorded_prizes(warehouse, pool).where(this_round), now)
     _refresh_leaderboard(warehouse)
     return weights.join(warehouse.table(USERS), "user_id", "left").select(
-        "user_id", "username", "weight", prize(F.col("weight"), F.lit(pool)).alias("prize"), "fit_loss"
+        "user_id", "username", "weight", _prize_of_weight(pool), "fit_loss"
     )
 
 
@@ -95,7 +99,7 @@ def prize_backfill(
     weights = materialize(fit_mixture(problem.with_case_dated("round_date")))
     with warehouse.publish("prize_backfill") as folder:
         write_mixtures(weights, folder, by=ROUND_KEY)
-    return weights.select(*ROUND_KEY, "user_id", "weight", prize(F.col("weight"), F.lit(pool)).alias("prize"), "fit_loss")
+    return weights.select(*ROUND_KEY, "user_id", "weight", _prize_of_weight(pool), "fit_loss")
 
 
 def prize_payout(
@@ -112,7 +116,8 @@ def prize_payout(
     one date doesn't fit the ledger's key and is reported in `prizes_quarantine`.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    return _pay(warehouse, prizes.unpaid_rounds(_recorded_prizes(warehouse, default_pool), warehouse.table(LEDGER)), now)
+    due = prizes.unpaid_rounds(_recorded_prizes(warehouse, default_pool), warehouse.table(LEDGER))
+    return _pay(warehouse, due, now)
 
 
 def prize_pool_audit(

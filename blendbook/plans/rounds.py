@@ -76,20 +76,23 @@ def inference_round(
 ) -> DataFrame:
     """Run the weekly round: weigh the active users by their holdout predictions and blend their live ones.
 
-    Publishes the weights, then the blend together with the lists of active users and of members who
-    delivered nothing, in place of this round's earlier output. Raises `NoTargetsError` if there is nothing
-    to fit on.
+    Withdraws this round's earlier output. Then publishes the weights, and the blend together with the lists
+    of active users and of members who delivered nothing. Raises `NoTargetsError` if there is nothing to fit on.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
+    metamodel, outputs = (challenge, "metamodel", round_date), (challenge, "rounds", round_date)
+    for path in (outputs, metamodel):
+        warehouse.withdraw(*path)
+
     active = materialize(participants.active_users(warehouse.table(USERS), warehouse.table(OBJECTS), [challenge]))
-    metamodel = (challenge, "metamodel", round_date)
-    fit_and_publish(warehouse, lookup(holdout_predictions(warehouse, [challenge]), active, ENTRY_KEY, "semi"), metamodel)
+    holdout = lookup(holdout_predictions(warehouse, [challenge]), active, ENTRY_KEY, "semi")
+    fit_and_publish(warehouse, holdout, *metamodel)
 
     weights = read_mixtures(spark, warehouse.published(*metamodel))
     live = live_predictions(warehouse, [challenge]).where((F.col("round_date") == round_date) & blending.is_usable())
     blend = materialize(blending.published_blend(live, weights).withColumn("fit_loss", F.lit(weights.first().fit_loss)))
     silent = active.join(weights, "user_id", "semi").join(live.select("user_id").distinct(), "user_id", "anti")
-    with warehouse.publish(challenge, "rounds", round_date) as folder:
+    with warehouse.publish(*outputs) as folder:
         concurrently(
             spark,
             lambda: write_user_lists(active, f"{folder}/active_users"),

@@ -67,7 +67,8 @@ def _certify(warehouse: Warehouse, challenge: str, user_id: str) -> bool:
     spark = warehouse.spark
     models = list_folder(spark, warehouse.published(challenge, "artifacts", user_id), challenge)
     predictions = read_fields(spark, warehouse.published(challenge, "evaluation", user_id))
-    lines = union_all([models.select(F.lit("process").alias("kind")), predictions.withColumn("kind", F.lit("transform"))])
+    outputs = {"process": models.select("object_name"), "transform": predictions}
+    lines = union_all(rows.withColumn("kind", F.lit(kind)) for kind, rows in outputs.items())
     owned = lines.withColumns({"challenge": F.lit(challenge), "user_id": F.lit(user_id)})
     assessed = materialize(quality.assess(owned, OUTPUT_RULES))
     with warehouse.publish(challenge, "quality", user_id) as folder:

@@ -43,7 +43,7 @@ def typed_prediction_load(spark: SparkSession, data_dir: str, output_dir: str |
     warehouse = Warehouse(spark, data_dir, output_dir)
     lines = materialize(uploads.typed_lines(warehouse.table(OBJECTS)))
     rejected = warehouse.replace(REJECTED_UPLOADS, uploads.load_report(lines.where(~F.col("valid"))).drop("loaded"))
-    loaded = lookup(lines.where(none_null("line_no")), rejected, ENTRY_KEY, "left_anti")
+    loaded = lookup(lines.where(none_null("line_no")), rejected, ENTRY_KEY, "anti")
     return warehouse.replace(LOADED_PREDICTIONS, loaded.drop("valid"))
 
 

@@ -68,7 +68,8 @@ data_lines AS (
         WHERE u.user_id = files.user_id AND starts_with(o.object_name, files.challenge || '/active/'))
 )
 SELECT challenge, user_id, {strict_date("f[list_position(names, 'OBS_DATE')]")} AS obs_date,
-       nullif(f[list_position(names, 'Ticker')], '') AS ticker, {strict_number("f[list_position(names, 'pred')]")} AS pred
+       nullif(f[list_position(names, 'Ticker')], '') AS ticker,
+       {strict_number("f[list_position(names, 'pred')]")} AS pred
 FROM data_lines
 WHERE list_sort(list_filter(names, lambda n: n IN ('OBS_DATE', 'Ticker', 'pred'))) = ['OBS_DATE', 'Ticker', 'pred']
   AND obs_date IS NOT NULL
@@ -105,7 +106,8 @@ SELECT challenge, user_id, count(*) FILTER (folder = 'artifacts') AS n_models,
            if(n_files <> 1, 'transform.artifact_count', NULL),
            if(bool_or(folder = 'evaluation' AND header <> 'OBS_DATE,Ticker,pred'), 'transform.column_names', NULL),
            if(bool_or(folder = 'evaluation' AND (header = '' OR n_gaps > 0)), 'transform.column_not_null', NULL),
-           if(bool_or(folder = 'evaluation' AND len(string_split(header, ',')) <> 3), 'transform.number_of_columns', NULL)
+           if(bool_or(folder = 'evaluation' AND len(string_split(header, ',')) <> 3),
+              'transform.number_of_columns', NULL)
        ) AS issues,
        issues = '' AS certified
 FROM judged GROUP BY challenge, user_id

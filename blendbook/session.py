@@ -23,9 +23,14 @@ SESSION_CONFIG = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # An executor is replaced if a task of a user's script ignores its cancellation.
     "spark.task.reaper.enabled": "true",
     "spark.task.reaper.killTimeout": "2m",
+    # Iterative jobs plan many small queries. These three let them be built fast and compiled once.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Streams keep their state for ever, so it lives on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -1,5 +1,6 @@
 """The platform's standing configuration, and the defaults of the jobs' keyword arguments."""
 
+import calendar
 from datetime import date, datetime, time, timedelta
 from decimal import Decimal
 
@@ -41,12 +42,18 @@ PRIZE_POOL = Decimal(50)
 BACKEND_EMAILS = ("scheduler@backend.example", "operator@backend.example")
 HOUSE_USER = "house"
 
+
+def latest_round(day: date) -> date:
+    """The round that is open on a day: that of the Friday on or before it."""
+    return day - timedelta(days=(day.weekday() - calendar.FRIDAY) % 7)
+
+
 # The current cycle. Jobs never read the clock, so that a rerun gives the same result; a scheduler
 # passes its own values in place of these.
 NOW = datetime(2024, 7, 1)
-OPEN_ROUND = date(2024, 6, 28)
-FINISHED_ROUND = date(2024, 6, 21)
-BOT_SUBMISSION_TIME = datetime(2024, 6, 29, 12)
-INFERENCE_TIME = datetime(2024, 6, 30, 18)
+OPEN_ROUND = latest_round(NOW.date())
+FINISHED_ROUND = OPEN_ROUND - timedelta(weeks=1)
+BOT_SUBMISSION_TIME = datetime.combine(OPEN_ROUND + timedelta(days=1), time(12))
+INFERENCE_TIME = datetime.combine(OPEN_ROUND + timedelta(days=DELIVERY_DAYS_AFTER_ROUND), time(18))
 PERIOD_START = date(2024, 4, 1)
 PERIOD_END = date(2024, 6, 30)

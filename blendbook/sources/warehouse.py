@@ -54,9 +54,8 @@ class Warehouse:
         versions = self._history(table).versions()
         start = max((index + 1 for index, version in enumerate(versions) if version.kind == "whole"), default=0)
         rows = self._scan([versions[start - 1]]) if start else self._initial(table, versions)
-        changes = {"append": self._appended, "upsert": self._upserted, "part": self._partly_replaced}
-        for kind, run in groupby(versions[start:], key=lambda version: version.kind):
-            rows = changes[kind](rows, list(run))
+        for is_part, run in groupby(versions[start:], key=lambda version: version.kind == "part"):
+            rows = self._partly_replaced(rows, list(run)) if is_part else self._extended(rows, list(run))
         return rows
 
     def stream(self, table: Table) -> DataFrame:
@@ -157,13 +156,14 @@ class Warehouse:
         schema = StructType.fromJson(self._notes(versions[-1])["schema"])
         return self.spark.read.schema(schema).parquet(*(version.folder for version in versions)).select(*schema.names)
 
-    def _appended(self, rows: DataFrame, versions: list[Version]) -> DataFrame:
-        return rows.unionByName(self._scan(versions))
-
-    def _upserted(self, rows: DataFrame, versions: list[Version]) -> DataFrame:
-        key = self._notes(versions[-1])["key"]
+    def _extended(self, rows: DataFrame, versions: list[Version]) -> DataFrame:
+        """Apply any number of appends and upserts in one step."""
         changes = self._scan(versions)
-        untouched = rows.join(changes, key, "left_anti").select(*rows.columns)
+        upserts = [version for version in versions if version.kind == "upsert"]
+        if not upserts:
+            return rows.unionByName(changes)
+        key = self._notes(upserts[-1])["key"]
+        untouched = rows.join(changes, key, "anti").select(*rows.columns)
         if len(versions) > 1:
             # Version folders sort by age, so the greatest file path holds a key's newest row.
             newest = F.max_by(F.struct(*changes.columns), "_metadata.file_path").alias("row")

@@ -35,8 +35,8 @@ def stream_ledger(
     def book(changed: DataFrame, batch: Batch) -> None:
         changed = materialize(changed)
         own = rows_with_keys(stored(warehouse, RUN_CHARGES, totals), changed, key)
-        foreign = rows_with_keys(warehouse.table(LEDGER), changed, key).join(own, key, "left_anti")
-        due = materialize(changed.join(foreign, key, "left_anti"))
+        foreign = rows_with_keys(warehouse.table(LEDGER), changed, key).join(own, key, "anti")
+        due = materialize(changed.join(foreign, key, "anti"))
         # Claiming the runs first lets a replay of this batch know its own ledger rows.
         keep_current(warehouse, RUN_CHARGES, due, key, batch)
         warehouse.upsert(LEDGER, charges.ledger_rows(due, charges.RUN), key, batch)

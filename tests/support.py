@@ -75,7 +75,9 @@ def stored_object(name: str, content: str | None = None, bucket: str = "stocks",
 
 
 def task(run_id: str, task_id: str, state: str | None = "success", **columns) -> dict:
-    return {"dag_id": "stocks_user_job", "run_id": run_id, "user_id": "ann", "task_id": task_id, "state": state} | columns
+    return {
+        "dag_id": "stocks_user_job", "run_id": run_id, "user_id": "ann", "task_id": task_id, "state": state
+    } | columns
 
 
 def price(resource_id: int, bill_per_unit: float, zone: str = "north", **columns) -> dict:
@@ -108,10 +110,14 @@ def holdout_prediction(user_id: str, ticker: str | None, pred: float | None, **c
 
 
 def live_prediction(user_id: str, ticker: str | None, pred: float | None, round_date: date, **columns) -> dict:
-    return holdout_prediction(user_id, ticker, pred, stage="inference", round_date=round_date, obs_date=round_date) | columns
+    return holdout_prediction(
+        user_id, ticker, pred, stage="inference", round_date=round_date, obs_date=round_date
+    ) | columns
 
 
-def target(ticker: str | None, value: int | None, obs_date: date | None = HOLDOUT_DATE, challenge: str = "stocks") -> dict:
+def target(
+    ticker: str | None, value: int | None, obs_date: date | None = HOLDOUT_DATE, challenge: str = "stocks"
+) -> dict:
     return {"challenge": challenge, "obs_date": obs_date, "ticker": ticker, "target_variable": value}
 
 

@@ -16,7 +16,9 @@ def one_user_and_one_price(data):
 
 
 def payment(name: str, delivered: str = "2024-06-01", **fields) -> dict:
-    body = {"transaction_id": name, "user_id": "ann", "amount": 5, "currency": "USD", "t_timestamp": "2024-06-01 10:00:00"}
+    body = {
+        "transaction_id": name, "user_id": "ann", "amount": 5, "currency": "USD", "t_timestamp": "2024-06-01 10:00:00"
+    }
     return stored_object(f"topups/{name}", json.dumps(body | fields), "platform", updated=at(delivered))
 
 
@@ -77,7 +79,13 @@ def test_only_usage_after_the_watermark_is_booked_and_only_once(data, run, wareh
 
 def test_a_sandbox_day_is_charged_to_every_account_with_the_address(data, run):
     def query(job_id: str, email: str, start: str) -> dict:
-        return {"job_id": job_id, "user_email": email, "resource_id": 301, "start_timestamp": at(start), "total_bytes": 10**12}
+        return {
+            "job_id": job_id,
+            "user_email": email,
+            "resource_id": 301,
+            "start_timestamp": at(start),
+            "total_bytes": 10**12,
+        }
 
     data.add(
         user_registry=[account("old ann", user_email="ann@example.org", deleted_on=at("2024-01-01"))],
@@ -88,7 +96,9 @@ def test_a_sandbox_day_is_charged_to_every_account_with_the_address(data, run):
             query("c", "ANN@example.org", "2024-06-01 10:00"),
         ],
     )
-    assert tuples(run(billing.ledger_update), "user_id", "workflow_id", "transaction_timestamp", "amount", "status") == [
+    assert tuples(
+        run(billing.ledger_update), "user_id", "workflow_id", "transaction_timestamp", "amount", "status"
+    ) == [
         (None, "bq_sandbox-2024-06-01", at("2024-06-01 10:00"), 3, "incomplete"),
         ("ann", "bq_sandbox-2024-06-01", at("2024-06-01 09:00"), 6, "booked"),
         ("old ann", "bq_sandbox-2024-06-01", at("2024-06-01 09:00"), 6, "booked"),
@@ -140,7 +150,9 @@ def test_each_payment_is_booked_once(data, run, warehouse):
 def test_the_merge_repairs_what_the_audit_finds(data, run, warehouse, stop_before_commit):
     data.add(
         cloud_usage=[machine_hours(name, 1, "2024-04-01") for name in ("lost", "wrong", "right", "manual")],
-        user_transactions=[booking("wrong", "9"), booking("right", "2"), booking("orphan", "3"), booking("manual", "4", None)],
+        user_transactions=[
+            booking("wrong", "9"), booking("right", "2"), booking("orphan", "3"), booking("manual", "4", None)
+        ],
     )
     assert tuples(run(billing.ledger_reconciliation), "workflow_id", "finding") == [
         ("lost", "lost"), ("manual", "lost"), ("orphan", "orphan"), ("wrong", "wrong_amount"),

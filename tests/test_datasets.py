@@ -52,7 +52,9 @@ def test_the_export_takes_a_list_of_tables_and_reports_their_size(panel, run, wa
     profile = run(datasets.sample_data_export, tables=["d_holdout"])
     assert set(tuples(profile, "table_name", "n_rows")) == {("d_holdout", 2)}
     assert profile.count() == len(FEATURES) + 2
-    assert list(warehouse.files.read_json(f"{warehouse.published('stocks', 'sample_data')}/bytes.json")) == ["d_holdout"]
+    assert list(
+        warehouse.files.read_json(f"{warehouse.published('stocks', 'sample_data')}/bytes.json")
+    ) == ["d_holdout"]
     with pytest.raises(ValueError):
         run(datasets.sample_data_export, tables=["predictions"])
 
@@ -75,14 +77,16 @@ def test_unmapped_signals_keep_an_empty_row(panel, data, run):
             stored_object("raw/ticker_map___0.csv", "signal_ticker,price_ticker\nS2,T2\n", "platform"),
         ]
     )
-    assert tuples(run(datasets.inference_backfill, round_date=day("2024-03-08")), "signal_ticker", "ticker", "ret_close_4w") == [
+    assert tuples(
+        run(datasets.inference_backfill, round_date=day("2024-03-08")), "signal_ticker", "ticker", "ret_close_4w"
+    ) == [
         ("S2", "T2", 2.0), ("unmapped", None, None),
     ]
 
 
 def test_a_script_sees_one_layer_at_a_time_and_replaces_its_earlier_output(panel, run, warehouse):
     run(datasets.user_sql_layers, dataset="ann")
-    script = "WITH named AS (SELECT '{a}' AS name FROM Features) SELECT name, count(*) AS n FROM named GROUP BY 1 -- done"
+    script = "WITH t AS (SELECT '{a}' AS name FROM Features) SELECT name, count(*) AS n FROM t GROUP BY 1 -- done"
     assert tuples(run(datasets.user_sql_layers, script=script, dataset="ann")) == [
         ("evaluation", "{a}", 2), ("inference", "{a}", 3), ("training", "{a}", 1),
     ]

@@ -26,7 +26,9 @@ def check(spark):
 
 def test_a_charge_is_rounded_up_but_not_for_float_noise(check):
     cases = {0.1 + 0.2: "0.30", 1.1: "1.10", 1.100000001: "1.11", 0.0001: "0.01", 0.0: "0", -0.019: "-0.01"}
-    check(money.charge, "double", {value: Decimal(text) for value, text in cases.items()} | {None: None, math.inf: None})
+    check(
+        money.charge, "double", {value: Decimal(text) for value, text in cases.items()} | {None: None, math.inf: None}
+    )
 
 
 def test_a_prize_is_rounded_once_with_halves_away_from_zero(check):
@@ -37,7 +39,9 @@ def test_a_prize_is_rounded_once_with_halves_away_from_zero(check):
 
 def test_seconds_are_rounded_up_and_days_are_cut_toward_zero(check):
     start = times.timestamp(at("2024-03-10"))
-    seconds = {at("2024-03-10 00:00:01.000001"): 2, at("2024-03-09 23:59:58.5"): -1, at("2024-03-11"): 86400, None: None}
+    seconds = {
+        at("2024-03-10 00:00:01.000001"): 2, at("2024-03-09 23:59:58.5"): -1, at("2024-03-11"): 86400, None: None
+    }
     check(lambda end: times.seconds_between(start, end), "timestamp_ntz", seconds)
     days = {at("2024-03-11 23:59"): 1, at("2024-03-08 00:01"): -1, at("2024-03-09 12:00"): 0}
     check(lambda end: times.whole_days_between(start, end), "timestamp_ntz", days)
@@ -45,7 +49,11 @@ def test_seconds_are_rounded_up_and_days_are_cut_toward_zero(check):
 
 def test_a_run_id_keeps_an_hour_that_the_session_zone_skips(check, configure):
     configure({"spark.sql.session.timeZone": "America/New_York"})
-    check(lambda time: times.run_id(F.lit("ann"), time), "timestamp_ntz", {at("2024-03-10 02:30:05.9"): "ann-20240310023005"})
+    check(
+        lambda time: times.run_id(F.lit("ann"), time),
+        "timestamp_ntz",
+        {at("2024-03-10 02:30:05.9"): "ann-20240310023005"},
+    )
 
 
 def test_dates_must_be_written_in_full_and_exist(check):
@@ -55,7 +63,9 @@ def test_dates_must_be_written_in_full_and_exist(check):
 
 def test_timestamps_may_have_up_to_six_decimals(check):
     bad = ["2024-02-09 10:00:00.1234567", "2024-02-09T10:00:00", "2024-02-09 24:00:00", "2024-02-09 10:00:00Z"]
-    check(parsing.parse_timestamp, "string", {"2024-02-09 10:00:00.5": at("2024-02-09 10:00:00.5")} | dict.fromkeys(bad))
+    check(
+        parsing.parse_timestamp, "string", {"2024-02-09 10:00:00.5": at("2024-02-09 10:00:00.5")} | dict.fromkeys(bad)
+    )
 
 
 def test_numbers_must_be_plain_decimals(check):
@@ -74,7 +84,9 @@ def test_json_must_be_one_whole_object_with_fields_of_the_right_type(check):
 
     good = {' {"name": "a", "more": [1]}\n': "a", '{"name": "a", "name": "b"}': "b"}
     bad = ['{"name": "a"', '{"name": "a"} x', '{"name": "a"}]', '[{"name": "a"}]', '{"name": "a"},{}', "{'name': 'a'}"]
-    check(name, "string", good | dict.fromkeys([*bad, '{"name": 1}', '{"name": null}', '{"Name": "a"}', "null", "", None]))
+    check(
+        name, "string", good | dict.fromkeys([*bad, '{"name": 1}', '{"name": null}', '{"Name": "a"}', "null", "", None])
+    )
 
 
 def test_log_loss_is_clipped_and_defined_for_binary_targets_only(check):
@@ -92,7 +104,9 @@ def test_fingerprints_ignore_order_but_not_repeats_or_the_place_of_nulls(spark):
         "first doubled": [("a", None), ("a", None), ("b", "c")],
         "second doubled": [("a", None), ("b", "c"), ("b", "c")],
     }
-    table = literal_table(spark, [(name, *row) for name in groups for row in groups[name]], "g string, x string, y string")
+    table = literal_table(
+        spark, [(name, *row) for name in groups for row in groups[name]], "g string, x string, y string"
+    )
     prints = dict(table.groupBy("g").agg(fingerprint("x", "y")).collect())
     assert prints["plain"] == prints["reordered"]
     assert len(set(prints.values())) == len(groups) - 1

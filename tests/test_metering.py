@@ -29,9 +29,16 @@ def test_uptime_runs_until_now_and_unknown_resources_get_placeholders(data, run)
         dim_cloud_resource=[price(3, 1, resource_desc="small"), price(101, 1, resource_desc="ssd-10")],
         task_instances=[
             *machine("r", "2024-06-30 23:00", None),
-            task("r", "create-user-disk", end_date=at("2024-06-01"), xcom={"zone": "z", "disk_type": "ssd", "disk_size": 10}),
+            task(
+                "r",
+                "create-user-disk",
+                end_date=at("2024-06-01"),
+                xcom={"zone": "z", "disk_type": "ssd", "disk_size": 10},
+            ),
             task("r", "delete-user-disk", "failed", end_date=at("2024-06-01 00:00:10.2")),
-            task("r", "create-disk-prep-vm", end_date=at("2024-06-01"), xcom={"zone": "z", "machine_type": "unheard-of"}),
+            task(
+                "r", "create-disk-prep-vm", end_date=at("2024-06-01"), xcom={"zone": "z", "machine_type": "unheard-of"}
+            ),
             task("r", "delete-disk-prep-vm", end_date=at("2024-06-02")),
             task("r", "create-data-extraction-vm", end_date=at("2024-06-01"), xcom=SMALL_MACHINE),
         ],
@@ -53,7 +60,9 @@ def test_the_volume_is_read_from_the_end_of_a_log(data, run):
     }
     unreadable = ["x/2 TiB.", "x/2 gib.", "x/2  GiB.", "x/2 GiB", "x/.5 GiB.", "x/2 GiB. Done.", "", None]
     logs = [*volumes, *unreadable]
-    data.add(task_instances=[task(f"{n:02}", "sync-code", transfer_log=log, duration=2.5) for n, log in enumerate(logs)])
+    data.add(
+        task_instances=[task(f"{n:02}", "sync-code", transfer_log=log, duration=2.5) for n, log in enumerate(logs)]
+    )
     found = tuples(run(metering.transfer_metering), "workflow_id", "uptime_seconds", "parsed", "volume_gb")
     assert found == [(f"{n:02}", 3, log in volumes, volumes.get(log, 0)) for n, log in enumerate(logs)]
 
@@ -108,7 +117,9 @@ def test_sandbox_days_are_metered_once(data, run, warehouse):
             job("next day", "2024-06-02"),
         ]
     )
-    assert tuples(run(metering.sandbox_metering, first_day=day("2024-06-01")), "job_id", "resource_id", "total_bytes") == [
+    assert tuples(
+        run(metering.sandbox_metering, first_day=day("2024-06-01")), "job_id", "resource_id", "total_bytes"
+    ) == [
         ("dropped", 301, 0), ("forever", 301, 0), ("kept", 301, 3e9), ("kept", 302, 7), ("temporary", 301, 3e9),
     ]
     both_days = run(metering.sandbox_metering, first_day=day("2024-06-01"), last_day=day("2024-06-02"))
@@ -118,11 +129,14 @@ def test_sandbox_days_are_metered_once(data, run, warehouse):
 
 
 def test_a_table_counts_on_the_midnights_it_is_alive(data, run):
-    lives = [("2024-06-01", "2024-06-03"), ("2024-06-01 00:01", "2024-06-02 00:01"), ("2024-06-05 01:00", "2024-06-05 23:00")]
+    lives = [
+        ("2024-06-01", "2024-06-03"), ("2024-06-01 00:01", "2024-06-02 00:01"), ("2024-06-05 01:00", "2024-06-05 23:00")
+    ]
     lives += [("2024-06-09", "2024-06-07"), ("2024-06-29 12:00", "2099-01-01")]
+    stored_table = {"resource_id": 302, "total_bytes": 5}
     data.add(
         bq_sandbox_usage=[
-            {"job_id": start, "resource_id": 302, "start_timestamp": at(start), "end_timestamp": at(end), "total_bytes": 5}
+            {"job_id": start, "start_timestamp": at(start), "end_timestamp": at(end)} | stored_table
             for start, end in lives
         ]
     )
@@ -156,7 +170,9 @@ def test_retries_change_zone_only_after_exhaustion_and_stop_at_the_limit(spark,
     data.add(
         dim_cloud_resource=[price(1, 1, zone) for zone in ("north", "south", "no zone")] + [price(2, 1, "west")],
         task_instances=[
-            *failure("full", 2, {"exhausted_zone": "south"}, {"exhausted_zone": "north"}, {"quota_exceeded_zone": "east"}),
+            *failure(
+                "full", 2, {"exhausted_zone": "south"}, {"exhausted_zone": "north"}, {"quota_exceeded_zone": "east"}
+            ),
             *failure("quota", None, {"quota_exceeded_zone": "east", "exhausted_zone": ""}),
             *failure("spent", 3, {"exhausted_zone": "north"}),
             *failure("other failure", 0, {}),
@@ -165,7 +181,9 @@ def test_retries_change_zone_only_after_exhaustion_and_stop_at_the_limit(spark,
     )
     retries = run(operations.retry_requests)
     assert tuples(retries, "run_id", "reason", "failed_zone", "dag_retries", "zone") == [
-        ("bare", "quota", "east", 1, None), ("full", "exhausted", "north", 3, "south"), ("quota", "quota", "east", 1, "own"),
+        ("bare", "quota", "east", 1, None),
+        ("full", "exhausted", "north", 3, "south"),
+        ("quota", "quota", "east", 1, "own"),
     ]
     new_ids = {row["new_run_id"] for row in rows(retries)}
     assert len(new_ids) == 3 and all(re.fullmatch(r"ann-\d{14}", new_id) for new_id in new_ids)

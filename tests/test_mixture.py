@@ -37,7 +37,9 @@ def likelihood_matrix(data_dir: str, challenge: str, condition: str) -> pd.DataF
                    AND obs_date IS NOT NULL AND ticker IS NOT NULL GROUP BY ALL"""
     in_range = f"""SELECT * FROM targets WHERE challenge = '{challenge}' AND target_variable IN (0, 1) AND obs_date
                    BETWEEN (SELECT min(obs_date) FROM ({usable})) AND (SELECT max(obs_date) FROM ({usable}))"""
-    wide = pd.DataFrame(sql_rows(usable, data_dir)).pivot(index=["obs_date", "ticker"], columns="user_id", values="pred")
+    wide = pd.DataFrame(sql_rows(usable, data_dir)).pivot(
+        index=["obs_date", "ticker"], columns="user_id", values="pred"
+    )
     cases = pd.DataFrame(sql_rows(in_range, data_dir))
     filled = cases.join(wide, on=["obs_date", "ticker"])[wide.columns].fillna(0.5)
     return filled.where(cases["target_variable"] == 1, 1 - filled, axis=0)
@@ -57,14 +59,18 @@ def add_matrix(data, preds: np.ndarray, outcomes: np.ndarray) -> None:
     """Add a holdout of cases by users, in which NaN stands for no prediction."""
     data.add(
         targets=[target(f"T{case}", int(outcome)) for case, outcome in enumerate(outcomes)],
-        predictions=[holdout_prediction(f"u{user}", f"T{case}", preds[case, user]) for case, user in np.argwhere(preds >= 0)],
+        predictions=[
+            holdout_prediction(f"u{user}", f"T{case}", preds[case, user]) for case, user in np.argwhere(preds >= 0)
+        ],
     )
 
 
 def test_a_perfect_model_takes_all_the_weight(data, run, warehouse):
     add_matrix(data, np.array([[0.0, 1.0]] * 3), np.ones(3))
     assert tuples(run(ensembles.metamodel_fit)) == [("stocks", "u0", 0.0, 3, 0.0), ("stocks", "u1", 1.0, 3, 0.0)]
-    assert json_documents(warehouse.published("holdout_metamodels")) == [{"performance": 0, "weights": {"u0": 0, "u1": 1}}]
+    assert json_documents(warehouse.published("holdout_metamodels")) == [
+        {"performance": 0, "weights": {"u0": 0, "u1": 1}}
+    ]
     assert tuples(run(ensembles.metamodel_em_steps, steps=1)) == [("u0", 0.0, 0.0), ("u1", 1.0, 0.0)]
 
 
@@ -117,7 +123,11 @@ def test_more_users_can_have_weight_than_the_working_set_has_columns(data, wareh
 def test_a_lone_user_and_a_challenge_without_targets(data, run, caplog):
     data.add(
         targets=[target("A", 1), target("A", 1, day("2024-03-15"), "trial")],
-        predictions=[holdout_prediction("ann", "A", pred, challenge=name) for name in ("stocks", "trial") for pred in (0.2, 0.3, 7)],
+        predictions=[
+            holdout_prediction("ann", "A", pred, challenge=name)
+            for name in ("stocks", "trial")
+            for pred in (0.2, 0.3, 7)
+        ],
     )
     with caplog.at_level(logging.WARNING):
         assert tuples(run(ensembles.metamodel_fit)) == [("stocks", "ann", 1.0, 1, pytest.approx(math.log(4)))]
@@ -152,7 +162,14 @@ def test_saved_documents_are_read_strictly_and_missing_users_add_nothing(data, r
         "2024-06-31": '{"performance": 0.6, "weights": {"ann": 1}}',
     }
     first = day("2024-05-10")
-    said = [("ann", "A", 0.25), ("ann", "A", 1.75), ("bob", "A", 0.5), ("ann", "B", 0.5), ("cyd", "C", math.nan), ("dee", "D", 1)]
+    said = [
+        ("ann", "A", 0.25),
+        ("ann", "A", 1.75),
+        ("bob", "A", 0.5),
+        ("ann", "B", 0.5),
+        ("cyd", "C", math.nan),
+        ("dee", "D", 1),
+    ]
     data.add(
         storage_objects=[stored_object(f"metamodel/{name}/metamodel.json", text) for name, text in documents.items()],
         predictions=[live_prediction(*line, first) for line in said],
@@ -161,7 +178,9 @@ def test_saved_documents_are_read_strictly_and_missing_users_add_nothing(data, r
         ("ann", 0.5, None), ("bob", 0.25, None), ("cyd", 0, None),
     ]
     assert warehouse.table(ensembles.UNREADABLE_MIXTURES).count() == 2
-    assert tuples(run(ensembles.metamodel_score), "ticker", "n_models", "pred") == [("A", 2, 0.625), ("B", 1, 0.25), ("C", 0, 0)]
+    assert tuples(run(ensembles.metamodel_score), "ticker", "n_models", "pred") == [
+        ("A", 2, 0.625), ("B", 1, 0.25), ("C", 0, 0)
+    ]
     header, *lines = file_lines(f"{warehouse.published('blends')}/challenge=stocks/round_date={first}")
     assert header == "OBS_DATE,Ticker,pred" and "2024-05-10,A,0.625" in lines
 

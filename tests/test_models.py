@@ -67,7 +67,9 @@ def sample() -> Sample:
 
 
 def panel_row(layer: str, ticker: str | None, value: float | None = None, label: int | None = None, **columns) -> dict:
-    return {"layer": layer, "obs_date": HOLDOUT_DATE, "ticker": ticker, "ret_close_12w": value, "target_variable": label} | columns
+    return {
+        "layer": layer, "obs_date": HOLDOUT_DATE, "ticker": ticker, "ret_close_12w": value, "target_variable": label
+    } | columns
 
 
 @pytest.fixture
@@ -122,7 +124,9 @@ def test_the_ensemble_is_the_best_mixture_of_the_published_predictions(spark, sa
     labels, exact = sample.holdout_pairs(sample.exact)
     assert result["n_cases"].tolist() == [len(labels)] * 3
     assert result.at["logistic", "model_loss"] == pytest.approx(log_loss(labels, exact), rel=1e-5)
-    assert result.at["prior", "model_loss"] == pytest.approx(log_loss(labels, sample.training["target_variable"].mean()))
+    assert result.at["prior", "model_loss"] == pytest.approx(
+        log_loss(labels, sample.training["target_variable"].mean())
+    )
     assert result["weight"].min() >= 0 and result["weight"].sum() == pytest.approx(1)
     assert result["fit_loss"].max() <= result["model_loss"].min() + 1e-5
 
@@ -192,22 +196,30 @@ def test_inference_uses_the_saved_model_and_replaces_its_delivery(spark, small_p
 def test_a_worse_submission_takes_away_the_earlier_certificate(small_panel, run, warehouse):
     run(submissions.submission_job, user_id="ann")
     assert json_documents(warehouse.published("stocks", "quality", "ann")) == [{"user_id": "ann", "certified": True}]
-    assert warehouse.files.read_json(f"{warehouse.published('stocks', 'metrics', 'ann')}/metrics.json")["log_loss"] < 0.2
+    assert warehouse.files.read_json(
+        f"{warehouse.published('stocks', 'metrics', 'ann')}/metrics.json"
+    )["log_loss"] < 0.2
 
     silent = PandasModel(lambda training: None, lambda saved, batch: batch[["obs_date", "ticker"]].assign(pred=np.nan))
-    assert tuples(run(submissions.submission_job, user_id="ann", model=silent), "log_loss", "certified") == [(None, False)]
+    assert tuples(
+        run(submissions.submission_job, user_id="ann", model=silent), "log_loss", "certified"
+    ) == [(None, False)]
     (report,) = json_documents(warehouse.published("stocks", "quality", "ann"))
     assert report["transform"] == {"column_not_empty": False}
 
     with pytest.raises(ZeroDivisionError):
         run(submissions.submission_job, user_id="ann", model=replace(silent, learn=lambda training: 1 / 0))
-    assert not any(warehouse.published("stocks", name, "ann") for name in ("quality", "metrics", "evaluation", "artifacts"))
+    assert not any(
+        warehouse.published("stocks", name, "ann") for name in ("quality", "metrics", "evaluation", "artifacts")
+    )
 
 
 def test_plugged_in_code_gets_its_artifact_and_must_keep_the_schema(small_panel, run):
     counting = PandasModel(
         lambda training: {"rows": training.count()},
-        lambda saved, batch: batch[["obs_date", "ticker"]].assign(pred=saved["rows"] / 1000 + ("target_variable" in batch)),
+        lambda saved, batch: batch[["obs_date", "ticker"]].assign(
+            pred=saved["rows"] / 1000 + ("target_variable" in batch)
+        ),
     )
     assert tuples(run(submissions.plugin_model_scoring, model=counting), "pred") == [(0.204,)] * 4
     with pytest.raises(PythonException, match="exactly the columns"):
@@ -232,7 +244,9 @@ def test_spikes_hit_their_share_even_of_equal_rows_and_follow_the_seed(data, run
         assert len(own) == 20_000
         assert own["spiked"].mean() == pytest.approx(fraction, abs=0.015)
         assert (own["pred"] == 0.25 + direction * intensity * own["spiked"]).all()
-    by_ticker = spiked.dropna().pivot(index="ticker", columns=["direction", "intensity", "sample_fraction"], values="spiked")
+    by_ticker = spiked.dropna().pivot(
+        index="ticker", columns=["direction", "intensity", "sample_fraction"], values="spiked"
+    )
     assert np.abs(by_ticker.corr().to_numpy() - np.eye(8)).max() < 0.06
 
     def hits(seed: int) -> list[tuple]:

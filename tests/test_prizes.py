@@ -11,7 +11,9 @@ ROUND = day("2024-06-21")
 
 
 def share(user_id: str, fraction: str, ref_date: str = "2024-06-14", problem_id: str = "stocks") -> dict:
-    return {"ref_date": day(ref_date), "problem_id": problem_id, "user_id": user_id, "prize_percentage": Decimal(fraction)}
+    return {
+        "ref_date": day(ref_date), "problem_id": problem_id, "user_id": user_id, "prize_percentage": Decimal(fraction)
+    }
 
 
 @pytest.fixture
@@ -34,15 +36,21 @@ def test_a_round_is_paid_once_however_often_it_stops(finished_round, run, wareho
         with stop_before_commit(table):
             run(prizes.prize_round, pool=Decimal(10))
     settled = run(prizes.prize_round, pool=Decimal(10), now=at("2024-07-02"))
-    assert tuples(settled, "user_id", "username", "prize") == [("ann", "Ann", Decimal("7.5")), ("bob", None, Decimal("2.5"))]
+    assert tuples(settled, "user_id", "username", "prize") == [
+        ("ann", "Ann", Decimal("7.5")), ("bob", None, Decimal("2.5"))
+    ]
     assert tuples(warehouse.table(POOLS)) == [(ROUND, "stocks", 10)]
     assert warehouse.table(SHARES).count() == 2
-    assert tuples(warehouse.table(LEDGER), "user_id", "workflow_id", "transaction_side", "transaction_type", "amount") == [
+    assert tuples(
+        warehouse.table(LEDGER), "user_id", "workflow_id", "transaction_side", "transaction_type", "amount"
+    ) == [
         ("ann", "prize-2024-06-21", True, "prize", Decimal("7.5")),
         ("bob", "prize-2024-06-21", True, "prize", Decimal("2.5")),
     ]
     assert warehouse.table("prizes_quarantine").isEmpty()
-    assert tuples(warehouse.table(prizes.LEADERBOARD), "username", "ref_date", "prize") == [("Ann", ROUND, Decimal("7.5"))]
+    assert tuples(warehouse.table(prizes.LEADERBOARD), "username", "ref_date", "prize") == [
+        ("Ann", ROUND, Decimal("7.5"))
+    ]
 
 
 def test_a_second_prize_on_one_date_is_rejected_and_shows_in_the_audit(finished_round, run, warehouse):
@@ -55,7 +63,9 @@ def test_a_second_prize_on_one_date_is_rejected_and_shows_in_the_audit(finished_
 def test_unpaid_rounds_are_paid_from_their_own_pool(spark, data, run, warehouse):
     data.add(
         user_transactions=[booking("prize-2024-06-07", "1", "prize", user_id="someone")],
-        prize_assignment=[share("ann", "1", "2024-06-07"), share("ann", "0.0001"), share("ann", "0.5", problem_id="trial")],
+        prize_assignment=[
+            share("ann", "1", "2024-06-07"), share("ann", "0.0001"), share("ann", "0.5", problem_id="trial")
+        ],
     )
     data.add(prize_assignment=[share("bob", "0.5", problem_id="trial")])
     warehouse.append(POOLS, literal_table(spark, [(day("2024-06-14"), "trial", Decimal(8))], POOLS.ddl))
@@ -91,6 +101,8 @@ def test_ties_share_a_place_and_the_previous_place_may_be_long_ago(data, run):
             share("ann", "1", "2024-05-24"),
         ]
     )
-    assert tuples(run(prizes.leaderboard_history).where("user_id = 'ann'"), "place", "previous_place", "total_prize") == [
+    assert tuples(
+        run(prizes.leaderboard_history).where("user_id = 'ann'"), "place", "previous_place", "total_prize"
+    ) == [
         (1, 3, 50), (3, None, 0),
     ]

@@ -65,7 +65,9 @@ def test_active_users_need_a_model_and_a_marker_and_are_pending_until_they_deliv
 def test_a_rerun_replaces_its_round_even_by_nothing(data, run, warehouse):
     data.add(
         user_registry=map(account, ["ann", "bob"]),
-        predictions=[live_prediction(user, "A", 0.5, date) for user in ("ann", "bob") for date in (OPEN_ROUND, LAST_ROUND)],
+        predictions=[
+            live_prediction(user, "A", 0.5, date) for user in ("ann", "bob") for date in (OPEN_ROUND, LAST_ROUND)
+        ],
     )
     assert tuples(run(rounds.round_rerun_overwrite)) == [("stocks", LAST_ROUND, 2, 2)]
     data.add(storage_objects=[marker("ann")])
@@ -83,7 +85,9 @@ def test_only_bots_that_are_switched_on_and_live_submit(spark, data, run, wareho
     )
     assert tuples(run(rounds.bot_submission_requests), "bot", "challenge", "user_id") == [("one", "stocks", "a")]
     request = spark.read.json(warehouse.published("user_requests", "bots", "20240629120000"))
-    assert tuples(request, "dag_id", "run_id", "user_id", "dag_retries") == [("stocks_user_job", "a-20240629120000", "a", 0)]
+    assert tuples(request, "dag_id", "run_id", "user_id", "dag_retries") == [
+        ("stocks_user_job", "a-20240629120000", "a", 0)
+    ]
     assert tuples(run(rounds.round_marker_changes)) == [("stocks", "a", "bucket-a", "set")]
 
 
@@ -128,16 +132,22 @@ def test_no_failure_of_one_user_stops_another(spark, data, run, warehouse):
     ]
 
 
-def test_a_large_watchlist_is_scored_in_chunks_and_delivered_wholly_or_not_at_all(spark, data, run, warehouse, monkeypatch):
+def test_a_large_watchlist_is_scored_in_chunks_and_delivered_wholly_or_not_at_all(
+    spark, data, run, warehouse, monkeypatch
+):
     monkeypatch.setattr("blendbook.operators.isolation.ROWS_PER_CHUNK", 10)
     add_active_users(data, ["wide", "narrow", "fussy"])
     add_round_rows(data, 60)
     chunk_size = cloudpickle.dumps(lambda batch: batch[["obs_date", "ticker"]].assign(pred=float(len(batch))))
-    fussy = cloudpickle.dumps(lambda batch: batch[["obs_date", "ticker"]].assign(pred=1 / ("T7" not in set(batch.ticker))))
+    fussy = cloudpickle.dumps(
+        lambda batch: batch[["obs_date", "ticker"]].assign(pred=1 / ("T7" not in set(batch.ticker)))
+    )
     watched = [(user, f"T{n}") for user in ("wide", "fussy") for n in range(60)] + [("narrow", "T1")] * 2
     outcomes = run(
         all_users.inference_all_users,
-        submissions=literal_table(spark, [("wide", None, chunk_size), ("narrow", None, chunk_size), ("fussy", None, fussy)], SUBMISSIONS),
+        submissions=literal_table(
+            spark, [("wide", None, chunk_size), ("narrow", None, chunk_size), ("fussy", None, fussy)], SUBMISSIONS
+        ),
         watchlists=literal_table(spark, watched, "user_id string, ticker string"),
     )
     assert tuples(outcomes, "user_id", "n_predictions") == [("fussy", 0), ("narrow", 1), ("wide", 60)]

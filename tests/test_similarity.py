@@ -38,7 +38,9 @@ def test_ragged_overlaps_match_a_comparison_of_all_pairs(data, run, monkeypatch,
     for user in range(70):
         preds = (signal + random.normal(0, random.choice([0.015, 0.05, 0.2]), 60)).clip(0, 1)
         own = [line for line, chance in zip(file(f"u{user}", preds), popularity) if random.random() < chance]
-        for_users += own + [line | {"user_id": f"u{user} copy {n}"} for line in own for n in range(3 * (user % 20 == 0))]
+        for_users += own + [
+            line | {"user_id": f"u{user} copy {n}"} for line in own for n in range(3 * (user % 20 == 0))
+        ]
     data.add(predictions=for_users)
     for job, sql in (
         (integrity.correlated_submissions, integrity_sql.CORRELATED_SUBMISSIONS),
@@ -69,7 +71,11 @@ def test_twenty_shared_keys_are_enough_if_they_vary(data, run):
 
 def test_a_chain_of_near_copies_is_one_cluster(data, run):
     values = np.random.default_rng(6).random(20 * 13)
-    data.add(predictions=[line for n in range(12) for line in file(f"u{n * 5 % 12:02}", values[20 * n : 20 * n + 40], 20 * n)])
+    data.add(
+        predictions=[
+            line for n in range(12) for line in file(f"u{n * 5 % 12:02}", values[20 * n : 20 * n + 40], 20 * n)
+        ]
+    )
     found = tuples(run(integrity.copycat_clusters), "cluster_id", "cluster_size", "n_links")
     assert found == [("u00", 12, 1)] * 2 + [("u00", 12, 2)] * 10
 

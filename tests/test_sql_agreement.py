@@ -1,12 +1,15 @@
 """Every job whose result is restated in SQL gives exactly that result."""
 
 import importlib
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import SparkSession
 
 from blendbook.__main__ import find_jobs
 from blendbook.operators.mixture import NoTargetsError
@@ -14,7 +17,9 @@ from blendbook.sources.schemas import INPUT_TABLES, WAREHOUSE_JOBS
 from tests.support import DataFolder, assert_same_rows, rows, sample_dir, sql_rows
 
 JOBS = find_jobs()
-SQL = {name: getattr(importlib.import_module(f"{job.__module__}_sql"), name.upper(), None) for name, job in JOBS.items()}
+SQL = {
+    name: getattr(importlib.import_module(f"{job.__module__}_sql"), name.upper(), None) for name, job in JOBS.items()
+}
 JOBS_WITH_SQL = [name for name in JOBS if SQL[name]]
 JOBS_THAT_NEED_TARGETS = ("inference_round", "prize_round", "bot_ensemble")
 
@@ -42,22 +47,48 @@ def empty_dir(spark, tmp_path_factory) -> str:
     return DataFolder(tmp_path_factory.mktemp("empty")).path
 
 
+def start_jobs(request, spark: SparkSession, data_dir: str) -> Iterator[dict[str, Future]]:
+    """Run the jobs of all selected tests that use the calling fixture side by side, since each is tiny."""
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        names = [test.callspec.params["name"] for test in tests]
+        yield {name: pool.submit(lambda job: rows(job(spark, data_dir)), JOBS[name]) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def on_sample_tables(request, spark):
+    yield from start_jobs(request, spark, sample_dir("sf0.001"))
+
+
+@pytest.fixture(scope="module")
+def on_damaged_tables(request, spark, roughened_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield from start_jobs(request, session, roughened_dir)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, empty_dir):
+    yield from start_jobs(request, spark, empty_dir)
+
+
 @pytest.mark.parametrize("name", JOBS_WITH_SQL)
-def test_on_the_sample_tables(spark, name):
-    assert_same_rows(rows(JOBS[name](spark, sample_dir("sf0.001"))), sql_rows(SQL[name], sample_dir("sf0.001")))
+def test_on_the_sample_tables(on_sample_tables, name):
+    assert_same_rows(on_sample_tables[name].result(), sql_rows(SQL[name], sample_dir("sf0.001")))
 
 
 @pytest.mark.parametrize("name", JOBS_WITH_SQL)
-def test_on_damaged_tables_without_broadcasts_in_another_time_zone(spark, configure, no_broadcasts, roughened_dir, name):
-    configure({"spark.sql.session.timeZone": "Pacific/Auckland"})
+def test_on_damaged_tables_without_broadcasts_in_another_time_zone(on_damaged_tables, roughened_dir, name):
     expected = sql_rows(SQL[name], roughened_dir)
     assert expected
-    assert_same_rows(rows(JOBS[name](spark, roughened_dir)), expected)
+    assert_same_rows(on_damaged_tables[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in JOBS_THAT_NEED_TARGETS])
-def test_on_empty_tables(spark, empty_dir, name):
-    result = rows(JOBS[name](spark, empty_dir))
+def test_on_empty_tables(on_empty_tables, empty_dir, name):
+    result = on_empty_tables[name].result()
     if SQL[name]:
         assert_same_rows(result, sql_rows(SQL[name], empty_dir))
     else:
@@ -65,6 +96,6 @@ def test_on_empty_tables(spark, empty_dir, name):
 
 
 @pytest.mark.parametrize("name", JOBS_THAT_NEED_TARGETS)
-def test_a_fit_without_targets_is_an_error(spark, empty_dir, name):
+def test_a_fit_without_targets_is_an_error(on_empty_tables, name):
     with pytest.raises(NoTargetsError):
-        JOBS[name](spark, empty_dir)
+        on_empty_tables[name].result()

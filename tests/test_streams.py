@@ -43,7 +43,9 @@ def request(run_id: str, content: str | None, bucket: str = "stocks", dag_id: st
 
 
 @pytest.mark.parametrize(("job", "sql", "followed", "written"), STREAMS, ids=[stream[0].__name__ for stream in STREAMS])
-def test_shuffled_batches_and_a_stop_change_nothing(data, run, stop_before_commit, monkeypatch, job, sql, followed, written):
+def test_shuffled_batches_and_a_stop_change_nothing(
+    data, run, stop_before_commit, monkeypatch, job, sql, followed, written
+):
     monkeypatch.setattr("blendbook.streaming.runner.COMPACT_EVERY", 2)
     tables = {name: pq.read_table(Path(sample_dir("sf0.001"), f"{name}.parquet")).to_pylist() for name in INPUT_TABLES}
     first, second, third = np.array_split(np.random.default_rng(0).permutation(tables.pop(followed)), 3)
@@ -93,11 +95,18 @@ def test_each_valid_run_is_triggered_once_and_failures_are_kept(data, run, wareh
     assert run(competition.request_queue_drain, active=False).isEmpty()
     run(competition.request_queue_drain)
 
-    data.add(task_instances=[task("new", "t")], storage_objects=[request(name, valid, "trial") for name in ("new", "mended")])
+    data.add(
+        task_instances=[task("new", "t")], storage_objects=[request(name, valid, "trial") for name in ("new", "mended")]
+    )
     assert tuples(run(competition.request_queue_drain), "run_id", "n_requests", "n_valid", "status") == [
-        ("lost", 1, 1, "unknown_dag"), ("mended", 2, 1, "triggered"), ("new", 2, 2, "triggered"), ("old", 1, 1, "already_run"),
+        ("lost", 1, 1, "unknown_dag"),
+        ("mended", 2, 1, "triggered"),
+        ("new", 2, 2, "triggered"),
+        ("old", 1, 1, "already_run"),
+    ]
+    assert tuples(warehouse.table(competition.TRIGGERED_RUNS), "run_id", "configuration") == [
+        ("mended", valid), ("new", valid)
     ]
-    assert tuples(warehouse.table(competition.TRIGGERED_RUNS), "run_id", "configuration") == [("mended", valid), ("new", valid)]
     assert tuples(warehouse.table(competition.FAILED_REQUESTS), "run_id", "reason") == [
         ("lost", "unknown_dag"), ("mended", "malformed"), ("old", "already_run"),
     ]

@@ -75,7 +75,9 @@ def test_the_scan_finds_columns_by_name_in_the_last_file_of_active_users(data, r
             upload("dee", HEADER + LINE),
         ],
     )
-    assert tuples(run(uploads.prediction_folder_scan), "user_id", "ticker", "pred") == [("ann", None, None), ("ann", "B", 0.5)]
+    assert tuples(run(uploads.prediction_folder_scan), "user_id", "ticker", "pred") == [
+        ("ann", None, None), ("ann", "B", 0.5)
+    ]
 
 
 def test_the_guard_quarantines_whole_files(data, run, warehouse):
@@ -87,7 +89,9 @@ def test_the_guard_quarantines_whole_files(data, run, warehouse):
     }
     data.add(predictions=[holdout_prediction(user, *line) for user, lines in files.items() for line in lines])
     data.add(predictions=[holdout_prediction("counts", "A", 40.0, challenge="demand")])
-    assert tuples(run(uploads.prediction_key_guard), "user_id", "n_incomplete", "n_repeated_keys", "n_out_of_range") == [
+    assert tuples(
+        run(uploads.prediction_key_guard), "user_id", "n_incomplete", "n_repeated_keys", "n_out_of_range"
+    ) == [
         ("clean", 0, 0, 0), ("counts", 0, 0, 0), ("gap", 3, 0, 0), ("range", 0, 0, 1), ("repeat", 0, 1, 0),
     ]
     assert tuples(warehouse.table(uploads.ACCEPTED_PREDICTIONS), "user_id") == [("clean",), ("clean",), ("counts",)]
@@ -96,7 +100,13 @@ def test_the_guard_quarantines_whole_files(data, run, warehouse):
 
 def test_each_challenge_is_scored_with_its_own_metric(data, run, warehouse):
     data.add(
-        targets=[target("A", 1), target("A", 1), target("A", 2), target("A", 5, challenge="demand"), target("A", 0, challenge="trial")],
+        targets=[
+            target("A", 1),
+            target("A", 1),
+            target("A", 2),
+            target("A", 5, challenge="demand"),
+            target("A", 0, challenge="trial"),
+        ],
         storage_objects=[
             *(upload("ann", HEADER + LINE, bucket=challenge) for challenge in ("stocks", "demand", "trial")),
             upload("bob", HEADER + LINE + "oops"),
@@ -152,7 +162,9 @@ def test_callers_can_bring_their_own_rules_and_checks(data, run):
     assert tuples(result, "user_id", "issues") == [("ann", ""), ("bob", "process.artifact_count,transform.upper_case")]
 
 
-@pytest.mark.parametrize("rules", [{"common": {"unheard_of": 1}}, {"modle": {}}, {"common": {"artifact_count": "1 or 2"}}])
+@pytest.mark.parametrize(
+    "rules", [{"common": {"unheard_of": 1}}, {"modle": {}}, {"common": {"artifact_count": "1 or 2"}}]
+)
 def test_a_mistake_in_the_rules_is_an_error(run, rules):
     with pytest.raises(ValueError):
         run(uploads.artifact_quality_assurance, rules=rules)
