@@ -69,7 +69,7 @@ def _gauss_newton(
                 raise OverflowError("The features are too large to square; scale them first.")
             (n_rows, loss), gradient, curvature = np.split(sums, [2, 2 + size])
             objective = loss + penalties @ trial**2 / 2
-            if objective > least:
+            if objective > least * (1 + 1e-12):
                 step = step / 2
                 continue
             best, least = trial, objective
@@ -87,7 +87,7 @@ class LogisticModel(ExpressionModel):
     """Logistic regression on unscaled features, with a ridge penalty on all but the intercept."""
 
     penalty: float = 1.0
-    tolerance: float = 1e-8
+    tolerance: float = 1e-13
     max_passes: int = 100
 
     def fit(self, training: DataFrame) -> dict:

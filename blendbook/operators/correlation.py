@@ -1,78 +1,78 @@
 """Exact Pearson correlations between sparse series, over the dates and tickers that each two have in common.
 
-Joining the predictions to themselves would give a row for every pair and every key. Two things avoid that.
+Joining the predictions to themselves would give a row for every pair and every key. Three things avoid that.
 
-Matrix products. Tickers are packed into strips, and a strip's nodes into bands. One task multiplies the
-dense matrix of two bands of a strip, which sums hundreds of keys for all of its pairs at once.
+Tiles. Tickers are packed into strips, and a strip's nodes into bands. One task multiplies the dense matrix
+of two bands, which sums hundreds of keys for all of its pairs at once.
 
 Prefix filtering. Each node sets aside its most crowded tickers, as long as they hold fewer keys than a pair
 needs. Two nodes that share enough keys must then also meet in a ticker that neither set aside. So a ticker
 that everybody predicts brings no pairs together; it is only looked up for those that met elsewhere.
+
+Cohorts. A crowd of nodes with the very same tickers, such as near copies of one file, gets tiles that hold
+all of those tickers. Its pairs are then judged inside the task, and never shuffled.
 """
 
-import numpy as np
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
+
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from blendbook.functions.fingerprints import fingerprint
+from blendbook.operators import tiles
 from blendbook.operators.joins import lookup, union_all
-from blendbook.session import materialize, ship_with_tasks, shuffle_partitions
-
-ship_with_tasks(__name__)
+from blendbook.operators.tiles import SUMS, LinkRule, covariation
+from blendbook.session import materialize, shuffle_partitions
 
 TICKERS_PER_STRIP = 32
 NODES_PER_BAND = 512
+# More nodes than this make a ticker crowded and, with the same tickers, a cohort.
 CROWDED = 256
-
-# The sums over the shared keys of nodes a and b, whose values are x and y.
-SUMS = {"n": "1D", "x": "x", "y": "y", "xx": "x * x", "yy": "y * y", "xy": "x * y"}
-
-
-def _tile_sums(tile: pa.Table) -> pa.Table:
-    """The sums of the pairs that meet in one strip and have a node in each of the tile's two bands."""
-    nodes, first_series, node_of_series = np.unique(tile["node"], return_index=True, return_inverse=True)
-    series = pc.list_parent_indices(tile["points"]).to_numpy()
-    days, values = (column.to_numpy() for column in pc.list_flatten(tile["points"]).flatten())
-    key_ids = days.astype(np.int64) * TICKERS_PER_STRIP + tile["ticker_id"].to_numpy()[series] % TICKERS_PER_STRIP
-    keys, columns = np.unique(key_ids, return_inverse=True)
-    matrix, present = np.zeros((2, len(nodes), len(keys)))
-    matrix[node_of_series[series], columns], present[node_of_series[series], columns] = values, 1
-
-    bands, shared = tile["band"].to_numpy()[first_series], present @ present.T
-    belongs_here = (bands[:, None] != bands) | (tile["low_band"][0] == tile["high_band"][0])
-    a, b = np.nonzero(np.triu((shared > 0) & belongs_here, 1))
-    totals, squares, products = matrix @ present.T, matrix**2 @ present.T, matrix @ matrix.T
-    sums = [shared[a, b], totals[a, b], totals[b, a], squares[a, b], squares[b, a], products[a, b]]
-    return pa.table([nodes[a], nodes[b], *sums], names=["a", "b", *SUMS])
+# Nodes with more keys than this would not fit into a tile whole.
+MAX_COHORT_KEYS = 10_000
 
 
-def _meetings(series: DataFrame) -> DataFrame:
-    """Partial sums for the pairs of nodes that have a key in common, one row per strip they meet in."""
-    in_strips = series.withColumn("strip", F.expr(f"ticker_id DIV {TICKERS_PER_STRIP}"))
+def _per_tile(series: DataFrame, group: str, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Cut each group's nodes into bands, and apply `work` to the series of every two bands."""
     n_bands = F.ceil(F.approx_count_distinct("node", 0.1) / NODES_PER_BAND)
-    strips = in_strips.groupBy("strip").agg(n_bands.alias("bands"))
-    tiles = (
-        lookup(in_strips, strips, ["strip"], "inner")
+    tile = [group, "low_band", "high_band"]
+    partitions = shuffle_partitions(series.sparkSession)
+    return (
+        lookup(series, series.groupBy(group).agg(n_bands.alias("bands")), [group], "inner")
+        # A large group is dealt out before its rows are copied to their tiles.
+        .repartition(partitions, "node", "ticker_id")
         .withColumn("band", F.pmod(F.xxhash64("node"), "bands"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("bands") - 1)))
         .withColumns({"low_band": F.least("band", "other"), "high_band": F.greatest("band", "other")})
-    )
-    tile = ["strip", "low_band", "high_band"]
-    return (
-        tiles.select(*tile, "band", "node", "ticker_id", "points")
-        .repartition(shuffle_partitions(series.sparkSession), *tile)
+        .drop("bands", "other", "crowd", "n_keys")
+        .repartition(partitions, *tile)
         .groupBy(*tile)
-        .applyInArrow(_tile_sums, ", ".join(["a bigint, b bigint", *(f"{name} double" for name in SUMS)]))
+        .applyInArrow(lambda rows: work(rows), schema)
     )
 
 
+def _meetings(series: DataFrame) -> DataFrame:
+    """Partial sums for the pairs of nodes that have a key in common, one row per strip they meet in."""
+    in_strips = series.withColumn("strip", F.expr(f"ticker_id DIV {TICKERS_PER_STRIP}"))
+    return _per_tile(in_strips, "strip", tiles.partial_sums, tiles.PAIR_SCHEMA)
+
+
+def _cohorts(series: DataFrame) -> DataFrame:
+    """The nodes that belong to a cohort, with the lowest node of it as `cohort`."""
+    nodes = series.groupBy("node").agg(fingerprint("ticker_id").alias("tickers"), F.sum("n_keys").alias("n_keys"))
+    narrow = nodes.where(F.col("n_keys") <= MAX_COHORT_KEYS)
+    crowds = narrow.groupBy("tickers").agg(F.min("node").alias("cohort"), F.count("*").alias("size"))
+    return lookup(narrow, crowds.where(F.col("size") > CROWDED), ["tickers"], "inner").select("node", "cohort")
+
+
 def _set_aside(series: DataFrame, min_shared: int) -> DataFrame:
     """Each node's most crowded tickers, for as long as they hold fewer than `min_shared` of its keys."""
     most_crowded = Window.partitionBy("node").orderBy(F.col("crowd").desc(), "ticker_id")
     return (
-        series.where(F.col("crowd") > CROWDED)
-        .select("node", "ticker_id", "crowd", "n_keys", F.row_number().over(most_crowded).alias("rank"))
+        series.select("node", "ticker_id", "crowd", "n_keys", F.row_number().over(most_crowded).alias("rank"))
         # A limit on the rank is applied before the shuffle, so the sum below never sees a whole node.
         .where(F.col("rank") < min_shared)
         .withColumn("held", F.sum("n_keys").over(most_crowded))
@@ -99,26 +99,47 @@ def _per_pair(partial_sums: DataFrame) -> DataFrame:
     return partial_sums.groupBy("a", "b").agg(*(F.sum(name).alias(name) for name in SUMS))
 
 
-def _pearson() -> Column:
-    """The correlation from a pair's sums. Null if one side varies by no more than rounding noise."""
+@dataclass
+class Links:
+    """The links between nodes. Those inside cohorts may be too many to list, and are worked out on demand."""
+
+    rule: LinkRule
+    listed: DataFrame
+    cohort_series: DataFrame | None
+
+    def _with_cohorts(
+        self, others: DataFrame, work: Callable[[LinkRule, pa.Table], pa.Table], schema: str
+    ) -> DataFrame:
+        if self.cohort_series is None:
+            return others
+        return others.unionByName(_per_tile(self.cohort_series, "cohort", partial(work, self.rule), schema))
 
-    def spread(side: str) -> Column:
-        squares = F.col(side * 2)
-        variation = squares - F.col(side) * F.col(side) / F.col("n")
-        return F.when(variation > 1e-12 * squares + 1e-24, F.sqrt(variation))
+    def pairs(self) -> DataFrame:
+        """Every linked pair of nodes a < b, with `n_shared` and `correlation`."""
+        sums = self._with_cohorts(self.listed, tiles.links, tiles.PAIR_SCHEMA)
+        pearson = covariation(sums, "x", "y") / F.sqrt(covariation(sums, "x", "x") * covariation(sums, "y", "y"))
+        n_shared = F.col("n").cast("bigint")
+        return sums.select("a", "b", n_shared.alias("n_shared"), F.least(pearson, F.lit(1.0)).alias("correlation"))
 
-    correlation = (F.col("xy") - F.col("x") * F.col("y") / F.col("n")) / (spread("x") * spread("y"))
-    return F.when(correlation > 1, 1.0).otherwise(correlation)
+    def neighbours(self, nodes: DataFrame) -> DataFrame:
+        """Rows of node and `joined_to` that connect whatever the links connect, given each node's n_users.
 
+        A node's `n_linked` add up to the number of users in the nodes that it is linked to.
+        """
+        ends = union_all(self.listed.selectExpr(f"{one} node", f"{other} joined_to") for one, other in ("ab", "ba"))
+        counted = lookup(ends, nodes.selectExpr("node joined_to", "n_users n_linked"), ["joined_to"])
+        return self._with_cohorts(counted, tiles.neighbours, tiles.NEIGHBOUR_SCHEMA)
 
-def correlations(cells: DataFrame, min_shared: int) -> DataFrame:
-    """Nodes a < b with `n_shared` and `correlation`, for all that share `min_shared` keys in a challenge.
 
-    `cells` has one `value` per challenge, ticker, obs_date and node. For accuracy, each node's values should
-    be centred and of about unit size.
+def find_links(cells: DataFrame, rule: LinkRule) -> Links:
+    """Find all pairs of nodes that the rule links.
+
+    `cells` has one `value` per challenge, ticker, obs_date and node, and the node's n_users. For accuracy,
+    each node's values should be centred and of about unit size.
     """
     points = F.collect_list(F.struct(F.unix_date("obs_date").alias("day"), "value")).alias("points")
-    held = materialize(cells.groupBy("challenge", "ticker", "node").agg(F.count("*").alias("n_keys"), points))
+    per_ticker = cells.groupBy("challenge", "ticker", "node", "n_users")
+    held = materialize(per_ticker.agg(F.count("*").alias("n_keys"), points))
     # Tickers with similar crowds tend to have the same nodes, so numbering them in this order fills the strips.
     tickers = materialize(
         held.groupBy("challenge", "ticker")
@@ -127,16 +148,18 @@ def correlations(cells: DataFrame, min_shared: int) -> DataFrame:
         .sortWithinPartitions("challenge", "crowd", "ticker")
         .withColumn("ticker_id", F.monotonically_increasing_id())
     )
-    series = lookup(held, tickers, ["challenge", "ticker"], "inner")
+    series = lookup(held, tickers, ["challenge", "ticker"], "inner").drop("challenge", "ticker")
 
-    if tickers.where(F.col("crowd") > CROWDED).isEmpty():
-        partial_sums = _meetings(series)
+    is_crowded = F.col("crowd") > CROWDED
+    if tickers.where(is_crowded).isEmpty():
+        partial_sums, cohort_series = _meetings(series.withColumn("cohort", F.col("node"))), None
     else:
-        aside = materialize(_set_aside(series, min_shared))
-        met = materialize(_per_pair(_meetings(lookup(series, aside, ["node", "ticker_id"], "anti"))))
-        partial_sums = met.unionByName(_looked_up(met.select("a", "b"), aside, series.where(F.col("crowd") > CROWDED)))
-    return (
-        _per_pair(partial_sums)
-        .where(F.col("n") >= min_shared)
-        .select("a", "b", F.col("n").cast("bigint").alias("n_shared"), _pearson().alias("correlation"))
-    )
+        series = materialize(series)
+        cohorts = materialize(_cohorts(series))
+        aside = materialize(_set_aside(series.where(is_crowded), rule.min_shared))
+        kept = lookup(lookup(series, aside, ["node", "ticker_id"], "anti"), cohorts, ["node"])
+        met = materialize(_per_pair(_meetings(kept.withColumn("cohort", F.coalesce("cohort", "node")))))
+        partial_sums = met.unionByName(_looked_up(met.select("a", "b"), aside, series.where(is_crowded)))
+        cohort_series = lookup(series, cohorts, ["node"], "inner")
+    sums = _per_pair(partial_sums)
+    return Links(rule, materialize(sums.where(rule.holds(sums))), cohort_series)

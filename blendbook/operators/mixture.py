@@ -33,9 +33,9 @@ def _case_key() -> list[Column]:
     return [F.xxhash64(F.lit(name), "fit", "obs_date", "ticker").alias(name) for name in CASE_KEY]
 
 
-def gain(pred: Column) -> Column:
-    """How far a prediction's likelihood in a case lies above that of a user who made none."""
-    return likelihood(F.col("target_variable"), pred) - F.col("fill")
+def gain(pred: Column, floor: float) -> Column:
+    """How far a prediction's likelihood in a case, or else `floor`, lies above that of a user who made none."""
+    return F.greatest(likelihood(F.col("target_variable"), pred), F.lit(floor)) - F.col("fill")
 
 
 @dataclass
@@ -98,10 +98,10 @@ class MixtureProblem:
         """The number of cases of each fit that has any. There is at most one fit per challenge and round."""
         return dict(self.cases.groupBy("fit").agg(F.sum("copies")).collect())
 
-    def pulled_gains(self, cases: DataFrame) -> DataFrame:
+    def pulled_gains(self, cases: DataFrame, floor: float = 0.0) -> DataFrame:
         """Each prediction's gain times the `pull` of its case, as fit, user_id and `own`."""
         pulls = cases.select(*CASE_KEY, "target_variable", "fill", "pull")
-        own = gain(F.col("pred")) * F.col("pull")
+        own = gain(F.col("pred"), floor) * F.col("pull")
         return lookup(self.cells, pulls, CASE_KEY, "inner").select("fit", "user_id", own.alias("own"))
 
     def blended_cases(self, weights: DataFrame) -> DataFrame:

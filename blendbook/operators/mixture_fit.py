@@ -8,8 +8,12 @@ Of thousands of users, the best mixture gives weight to few. The fit therefore a
 The loss is convex, so the slope of the best-ranked user also bounds how far the loss can still fall. The
 fit stops when that bound is below the tolerance: users outside the working set are proven not to matter.
 Only the working sets' weights, gradients and Hessians ever leave the executors.
+
+Log-loss clips a blend at 1e-15, which leaves flat spots. To stay convex, the fit clips each likelihood
+instead. That moves no blend by more than 1e-15.
 """
 
+import json
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import partial
@@ -21,7 +25,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blendbook.functions.losses import MIN_PROBABILITY
+from blendbook.functions.logic import mapped
+from blendbook.functions.losses import MIN_PROBABILITY, clipped
 from blendbook.operators.joins import union_all
 from blendbook.operators.mixture import CASE_KEY, MixtureProblem, gain
 from blendbook.operators.vector_sums import VectorSums
@@ -107,9 +112,11 @@ class WorkingSet:
     def advance(self, sums: np.ndarray, tolerance: float) -> bool:
         """Take as much of the step as a pass found good and plan the next. True once none is needed."""
         width = len(self.columns)
-        losses, (silent,), ratios, curvature = np.split(sums / self.n_cases, np.cumsum([len(STEP_LENGTHS), 1, width]))
-        if losses[-1] - losses[0] < 0.9 * (losses[-1] - losses.min()) - 1e-13:
-            self.weights = self.weights + STEP_LENGTHS[losses.argmin()] * self.step
+        ends = np.cumsum([len(STEP_LENGTHS), 1, width])
+        losses, (silent,), ratios, curvature = np.split(sums / self.n_cases, ends)
+        drops = losses[-1] - losses
+        if drops[0] < 0.9 * drops.max() - 1e-13:
+            self.weights = self.weights + STEP_LENGTHS[drops.argmax()] * self.step
             self.step = np.zeros(width)
             return False
         self.weights = (self.weights + self.step).clip(0)
@@ -132,10 +139,20 @@ def _mixed(columns: list[dict[str, float]], weights: np.ndarray) -> dict[str, fl
     return shares
 
 
+def _step_sums(
+    likelihoods: np.ndarray, copies: np.ndarray, fill: np.ndarray, weights: np.ndarray, step: np.ndarray
+) -> np.ndarray:
+    """The losses along a step; then, at its end, a silent user's ratio, all columns' ratios and the Hessian."""
+    blends = (likelihoods @ (weights[:, None] + np.outer(step, STEP_LENGTHS))).clip(MIN_PROBABILITY, 1)
+    pulls = copies / blends[:, 0]
+    scaled = likelihoods * (np.sqrt(copies) / blends[:, 0])[:, None]
+    return np.concatenate([-copies @ np.log(blends), pulls @ fill, pulls @ likelihoods, scaled.T @ scaled], None)
+
+
 def _newton_sums(
     trials: Mapping[int, tuple[np.ndarray, np.ndarray]], batch: pa.RecordBatch
 ) -> Iterator[tuple[int, np.ndarray]]:
-    """What a batch of cases adds to each fit's losses along its step and derivatives at the step's end."""
+    """What a batch of cases adds to the sums of each fit's step."""
     for fit in trials.keys() & pc.unique(batch["fit"]).to_pylist():
         weights, step = trials[fit]
         cases = batch.filter(pc.equal(batch["fit"], fit))
@@ -143,19 +160,15 @@ def _newton_sums(
         likelihoods = np.repeat(fill[:, None], len(weights), axis=1)
         places = pc.list_parent_indices(cases["cells"]).to_numpy(), cells.field("column").to_numpy()
         np.add.at(likelihoods, places, cells.field("gain").to_numpy())
-
-        blends = (likelihoods @ (weights[:, None] + np.outer(step, STEP_LENGTHS))).clip(MIN_PROBABILITY, 1)
-        pulls = copies / blends[:, 0]
-        scaled = likelihoods * (np.sqrt(copies) / blends[:, 0])[:, None]
-        losses = -copies @ np.log(blends)
-        yield fit, np.concatenate([losses, pulls @ fill, pulls @ likelihoods, scaled.T @ scaled], None)
+        yield fit, _step_sums(likelihoods, copies, fill, weights, step)
 
 
 def _best_users(problem: MixtureProblem, pulls: DataFrame, fits: list[int], count: int) -> dict[int, dict[str, float]]:
     """Per fit, the `count` users with the greatest sums of pulled gains. Every task keeps only its best."""
     rank = F.row_number().over(Window.partitionBy("fit").orderBy(F.col("own").desc(), "user_id"))
+    everyone = problem.users.select("fit", "user_id", F.lit(0.0).alias("own"))
     best = (
-        union_all([problem.pulled_gains(pulls), problem.users.select("fit", "user_id", F.lit(0.0).alias("own"))])
+        union_all([problem.pulled_gains(pulls, MIN_PROBABILITY), everyone])
         .where(F.col("fit").isin(fits))
         .groupBy("fit", "user_id")
         .agg(F.sum("own").alias("own"))
@@ -187,7 +200,8 @@ def _working_cases(problem: MixtureProblem, working: Mapping[int, WorkingSet]) -
     )
 
     def with_gain(cell: Column) -> Column:
-        return F.struct(cell["column"].alias("column"), (cell["share"] * gain(cell["pred"])).alias("gain"))
+        shared_gain = cell["share"] * gain(cell["pred"], MIN_PROBABILITY)
+        return F.struct(cell["column"].alias("column"), shared_gain.alias("gain"))
 
     return materialize(
         problem.cases.where(F.col("fit").isin(*working))
@@ -209,14 +223,11 @@ def _optimise(cases: DataFrame, working: Mapping[int, WorkingSet], tolerance: fl
 
 def _pulls(cases: DataFrame, working: Mapping[int, WorkingSet]) -> DataFrame:
     """Each case's copies over its blended likelihood: how much it stands to gain from a better user."""
-    vectors = literal_table(
-        cases.sparkSession,
-        ((fit, state.weights.tolist()) for fit, state in working.items()),
-        "fit bigint, weights array<double>",
-    )
-    blend = F.aggregate("cells", "fill", lambda total, cell: total + F.col("weights")[cell["column"]] * cell["gain"])
-    pull = F.col("copies") / F.greatest(F.coalesce(blend, "fill"), F.lit(MIN_PROBABILITY))
-    return cases.join(F.broadcast(vectors), "fit").withColumn("pull", pull)
+    # As JSON a vector reaches the plan in one call, not in one per number.
+    vectors = {fit: F.lit(json.dumps(state.weights.tolist())) for fit, state in working.items()}
+    weights = mapped(F.col("fit"), {fit: F.from_json(text, "array<double>") for fit, text in vectors.items()})
+    blend = F.aggregate("cells", "fill", lambda total, cell: total + weights[cell["column"]] * cell["gain"])
+    return cases.withColumn("pull", F.col("copies") / clipped(F.coalesce(blend, "fill")))
 
 
 def _solve(

@@ -58,7 +58,8 @@ def with_place(rows: DataFrame, group: Sequence[str], score: Column) -> DataFram
 
     Ties are counted before anything is sorted; a million equal scores are one row to the ranking.
     """
-    scored = rows.withColumn("_score", score)
+    # Computed twice, a floating-point score could come out differently and miss its place.
+    scored = materialize(rows.withColumn("_score", score))
     ties = scored.groupBy(*group, "_score").agg(F.count("*").alias("_tied"))
     places = running_totals(ties, group, ["_score"], {"_through": F.col("_tied")}).select(
         *group, "_score", (F.col("_through") - F.col("_tied") + 1).alias("place")

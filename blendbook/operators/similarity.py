@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from blendbook.functions.fingerprints import fingerprint
 from blendbook.operators.blending import usable_predictions
 from blendbook.operators.components import connected_components
-from blendbook.operators.correlation import correlations
+from blendbook.operators.correlation import Links, find_links
 from blendbook.operators.joins import lookup, tiled_join, union_all
 from blendbook.operators.participants import ENTRY_KEY
+from blendbook.operators.tiles import LinkRule
 from blendbook.operators.uploads import FILE_KEY
 from blendbook.session import materialize
 
@@ -32,12 +33,11 @@ def identical_files(predictions: DataFrame) -> DataFrame:
 class SimilarityGraph(NamedTuple):
     """Users with identical usable predictions are one node, so that copies are never compared.
 
-    members: challenge, user_id, node, n_users (of the node) and n_keys (that it predicts).
-    links: nodes a and b, once per pair, with n_shared and correlation.
+    `members` has challenge, user_id, node, n_users (of the node) and n_keys (that it predicts).
     """
 
     members: DataFrame
-    links: DataFrame
+    links: Links
 
 
 def similarity_graph(predictions: DataFrame, min_correlation: float, min_shared: int = MIN_SHARED) -> SimilarityGraph:
@@ -60,8 +60,8 @@ def similarity_graph(predictions: DataFrame, min_correlation: float, min_shared:
     members = materialize(lookup(files, nodes, ["challenge", "fingerprint"], "inner").drop("fingerprint"))
 
     cells = lookup(usable, members.where(F.col("file_id") == F.col("node")), ENTRY_KEY, "inner")
-    pairs = correlations(cells.withColumn("value", (F.col("pred") - F.col("centre")) / F.col("width")), min_shared)
-    links = materialize(pairs.where(F.col("correlation") >= min_correlation))
+    value = (F.col("pred") - F.col("centre")) / F.col("width")
+    links = find_links(cells.withColumn("value", value), LinkRule(min_shared, min_correlation))
     return SimilarityGraph(members.select(*ENTRY_KEY, "node", "n_users", "n_keys"), links)
 
 
@@ -70,7 +70,7 @@ def linked_users(graph: SimilarityGraph) -> DataFrame:
     members = graph.members
     nodes = members.select("node", "n_users", "n_keys").distinct()
     copies = nodes.where(F.col("n_users") > 1).selectExpr("node a", "node b", "n_keys n_shared", "1D correlation")
-    links = lookup(union_all([graph.links, copies]), nodes.selectExpr("node b", "n_users"), ["b"], "inner")
+    links = lookup(union_all([graph.links.pairs(), copies]), nodes.selectExpr("node b", "n_users"), ["b"], "inner")
     from_users = lookup(links, members.selectExpr("node a", "challenge", "user_id one"), ["a"], "inner")
     return (
         tiled_join(from_users, members.selectExpr("node b", "n_users", "user_id other"), key="b", size="n_users")
@@ -88,11 +88,10 @@ def linked_users(graph: SimilarityGraph) -> DataFrame:
 def clusters(graph: SimilarityGraph) -> DataFrame:
     """Each linked user with their number of links, and the size and smallest user id of their cluster."""
     nodes = graph.members.groupBy("node", "n_users").agg(F.min("user_id").alias("first_user"))
-    ends = union_all([graph.links.selectExpr("a origin", "b node"), graph.links.selectExpr("b origin", "a node")])
-    neighbours = lookup(ends, nodes, ["node"]).groupBy(F.col("origin").alias("node")).agg(F.sum("n_users").alias("n"))
+    neighbours = materialize(graph.links.neighbours(nodes))
     linked = materialize(
-        nodes.join(neighbours, "node", "left")
-        .join(connected_components(graph.links, "a", "b"), "node", "left")
+        nodes.join(neighbours.groupBy("node").agg(F.sum("n_linked").alias("n")), "node", "left")
+        .join(connected_components(neighbours, "node", "joined_to"), "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
         .withColumn("n_links", F.col("n_users") - 1 + F.zeroifnull("n"))
         .where(F.col("n_links") > 0)

@@ -109,6 +109,14 @@ def test_certain_and_wrong_users_hopeless_cases_and_copies(data, run, no_broadca
     assert_same_rows(rows(run(ensembles.metamodel_em_steps)), sql_rows(ensembles_sql.METAMODEL_EM_STEPS, data.path))
 
 
+def test_likelihoods_around_the_clipping_floor_do_not_stall_the_fit(data, run):
+    preds = np.array([[1e-15, 1e-20], [1e-16, 1e-30], [0.9, 0.2], [0.1, 0.6], [0.3, 0.4]])
+    add_matrix(data, preds, np.ones(len(preds)))
+    grid = np.linspace(0, 1, 10_001)
+    least = -np.log((preds @ [grid, 1 - grid]).clip(1e-15)).mean(axis=0).max()
+    assert tuples(run(ensembles.metamodel_fit), "fit_loss") == [(pytest.approx(least, abs=1e-5),)] * 2
+
+
 def test_more_users_can_have_weight_than_the_working_set_has_columns(data, warehouse):
     random = np.random.default_rng(1)
     preds = np.full((120, 12), np.nan)

@@ -180,6 +180,12 @@ def test_a_single_class_is_no_error(data, run, job):
     assert all(0.9 < row["pred"] <= 1 for row in rows(run(job)))
 
 
+def test_a_huge_outlier_on_the_right_side_does_not_freeze_its_feature(small_panel, data, run):
+    before = tuples(run(bots.logistic_model), "pred")
+    data.add(feature_panel=[panel_row("training", "X", 1e10, 1)])
+    assert np.allclose(tuples(run(bots.logistic_model), "pred"), before, atol=1e-6)
+
+
 def test_inference_uses_the_saved_model_and_replaces_its_delivery(spark, small_panel, data, run, warehouse):
     run(submissions.submission_job, user_id="ann")
     on_holdout = tuples(run(submissions.inference_job, user_id="ann"), "ticker", "pred")

@@ -84,7 +84,7 @@ def test_a_crowd_of_exact_copies_is_never_compared_pair_by_pair(data, warehouse)
     values = np.random.default_rng(7).random(25)
     data.add(predictions=[line for user in range(2000) for line in file(f"u{user:04}", values)] + file("z", values / 2))
     graph = similarity.similarity_graph(warehouse.table(PREDICTIONS), 0.99)
-    assert graph.links.count() == 1
+    assert graph.links.pairs().count() == 1
     assert tuples(similarity.clusters(graph), "cluster_id", "cluster_size", "n_links") == [("u0000", 2001, 2000)] * 2001
 
 
@@ -97,3 +97,27 @@ def test_tickers_that_everybody_predicts_pair_nobody_up(data, run, monkeypatch):
     data.add(predictions=[line for lines in [*files, near_copy] for line in lines])
     assert tuples(run(integrity.correlated_submissions), "user_a", "user_b", "n_shared") == [("u0", "v", 21)]
     assert met[0].count() == 1
+
+
+def test_a_cohort_of_near_copies_is_settled_without_listing_its_pairs(data, warehouse, monkeypatch):
+    for name, value in {"CROWDED": 20, "NODES_PER_BAND": 16}.items():
+        monkeypatch.setattr(correlation, name, value)
+    random = np.random.default_rng(9)
+    drift = random.normal(0, 0.012, (80, 30)) * np.where(np.arange(80) % 25, 1, 5)[:, None]
+    versions = (random.uniform(0.2, 0.8, 30) + drift.cumsum(axis=0)).clip(0, 1)
+    versions[::7, 4] = math.nan
+    files = [file(f"u{n}", preds) for n, preds in enumerate(versions)]
+    files += [
+        file("exact copy", versions[3]),
+        file("outsider", [*versions[60], 0.5]),
+        file("bystander", [0.5, *versions[9]], 30),
+    ]
+    data.add(predictions=[line for lines in files for line in lines])
+
+    graph = similarity.similarity_graph(warehouse.table(PREDICTIONS), 0.99)
+    pairs = [pair for pair in sql_rows(integrity_sql.CORRELATED_SUBMISSIONS, data.path) if pair["correlation"] >= 0.99]
+    assert graph.links.listed.count() == sum(pair["user_a"] == "outsider" for pair in pairs) > 0
+    assert_same_rows(rows(similarity.linked_users(graph)), pairs)
+    expected = sql_rows(integrity_sql.COPYCAT_CLUSTERS, data.path)
+    assert len({row["cluster_id"] for row in expected}) > 1
+    assert_same_rows(rows(similarity.clusters(graph)), expected)
