@@ -4,14 +4,17 @@ import argparse
 import importlib
 import inspect
 import pkgutil
+import tomllib
 import types
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
 from blendbook import plans, streaming
+from blendbook.operators.quality import Rules
 from blendbook.session import build_session
 
 # How an option of each type is read. Options of other types, such as models, are for Python callers.
@@ -24,6 +27,7 @@ OPTION_TYPES = {
     datetime: {"type": datetime.fromisoformat},
     bool: {"action": argparse.BooleanOptionalAction},
     Sequence[str]: {"nargs": "*"},
+    Rules: {"type": lambda path: tomllib.loads(Path(path).read_text()), "metavar": "TOML_FILE"},
 }
 
 

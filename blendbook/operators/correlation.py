@@ -10,7 +10,7 @@ needs. Two nodes that share enough keys must then also meet in a ticker that nei
 that everybody predicts brings no pairs together; it is only looked up for those that met elsewhere.
 
 Cohorts. A crowd of nodes with the very same tickers, such as near copies of one file, gets tiles that hold
-all of those tickers. Its pairs are then judged inside the task, and never shuffled.
+all of those tickers. Its pairs are then settled inside the task, and never shuffled.
 """
 
 from collections.abc import Callable

@@ -24,15 +24,15 @@ def rows_with_keys(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> D
     return lookup(stored, batch.select(*key).distinct(), key, "semi")
 
 
-def screen(candidates: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
+def screen(candidates: DataFrame, stored: DataFrame, table: Table, compared: Sequence[str]) -> DataFrame:
     """Give each candidate for `table` a `verdict`, the first of these that applies.
 
-    INCOMPLETE: a required column is null. ALREADY_STORED: `stored` has this very row, as after a rerun.
-    KEY_CLASH: `stored` or another complete candidate has its key. ACCEPTED otherwise.
+    INCOMPLETE: a required column is null. ALREADY_STORED: a row of `stored` equals it in all `compared`
+    columns, as after a rerun. KEY_CLASH: `stored` or another complete candidate has its key. Else ACCEPTED.
     """
     batch = materialize(candidates)
     complete = none_null(*table.required)
-    values = F.struct(*table.typed_columns())
+    values = F.struct(*(F.col(name).cast(table.columns[name]).alias(name) for name in compared))
 
     # Contested keys are usually few, so that the batch meets them without another shuffle.
     repeated = batch.where(complete).groupBy(*table.key).count().where("count > 1").drop("count")

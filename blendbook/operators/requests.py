@@ -1,14 +1,17 @@
 """The queue of requests to start a run."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blendbook import settings
 from blendbook.functions.parsing import json_string, parse_json_object
+from blendbook.functions.times import timestamp
 from blendbook.operators.guards import rows_with_keys
 from blendbook.operators.joins import lookup, union_all
 from blendbook.operators.runs import workflow_suffix
-from blendbook.sources.objects import named
+from blendbook.sources.objects import PLATFORM_BUCKET, named
 
 REQUEST_KEY = ("dag_id", "run_id")
 WORKFLOWS = tuple(challenge + workflow_suffix(mode) for challenge in settings.CHALLENGES for mode in settings.JOB_MODES)
@@ -27,6 +30,24 @@ def read_requests(objects: DataFrame) -> DataFrame:
     )
 
 
+def retried_runs(objects: DataFrame) -> DataFrame:
+    """The dag_id and run_id of the runs that some request is already a retry of."""
+    requests = named(objects, "user_requests/<dag_id>/<run_id>").where(F.col("content").contains("retry_of"))
+    return requests.select("dag_id", F.get_json_object("content", "$.retry_of").alias("run_id"))
+
+
+def as_objects(requests: DataFrame, requested_at: datetime) -> DataFrame:
+    """Requests as entries of the object listing. The columns besides the key are a run's configuration."""
+    content = F.to_json(F.struct(*(column for column in requests.columns if column not in REQUEST_KEY)))
+    return requests.select(
+        F.concat_ws("/", F.lit("user_requests"), *REQUEST_KEY).alias("object_name"),
+        F.lit(PLATFORM_BUCKET).alias("bucket"),
+        F.octet_length(content).alias("size_bytes"),
+        timestamp(requested_at).alias("updated"),
+        content.alias("content"),
+    )
+
+
 def updated_statuses(requests: DataFrame, earlier: DataFrame, tasks: DataFrame) -> DataFrame:
     """The status of every run that `requests` ask for, counting in the `earlier` statuses.
 
@@ -65,5 +86,5 @@ def updated_statuses(requests: DataFrame, earlier: DataFrame, tasks: DataFrame)
 def failed_requests(requests: DataFrame, statuses: DataFrame) -> DataFrame:
     """The requests that start nothing, with their text and the `reason`."""
     reason = F.when(F.col("user_id").isNull(), MALFORMED).otherwise(F.col("status"))
-    judged = lookup(requests, statuses.select(*REQUEST_KEY, "status"), REQUEST_KEY)
-    return judged.where(reason != TRIGGERED).select(*REQUEST_KEY, "bucket", "configuration", reason.alias("reason"))
+    known = lookup(requests, statuses.select(*REQUEST_KEY, "status"), REQUEST_KEY)
+    return known.where(reason != TRIGGERED).select(*REQUEST_KEY, "bucket", "configuration", reason.alias("reason"))

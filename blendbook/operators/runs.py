@@ -62,17 +62,13 @@ def outcomes(tasks: DataFrame, users: DataFrame) -> DataFrame:
     return addressed.select(*RUN_KEY, "user_email", "n_failed", "outcome")
 
 
-def retries(tasks: DataFrame, prices: DataFrame, now: datetime, max_retries: int) -> DataFrame:
-    """A new run for each run that lacked capacity and has retries left.
-
-    A run that hit a quota stays in its zone. Runs from an exhausted zone are spread over the other zones
-    by a hash of their id. A user's new run ids count up from `now`, second by second.
-    """
+def capacity_failures(tasks: DataFrame, max_retries: int) -> DataFrame:
+    """The runs that lacked capacity and have retries left, with the `failed_zone` and if it was `exhausted`."""
 
     def parameter(name: str) -> Column:
         return F.max(F.when(F.col("task_id") == PARAMETERS_TASK, F.col(f"xcom.{name}")))
 
-    failed = (
+    return (
         tasks.where(_lacked_capacity() | (F.col("task_id") == PARAMETERS_TASK))
         .groupBy(*RUN_KEY)
         .agg(
@@ -83,6 +79,14 @@ def retries(tasks: DataFrame, prices: DataFrame, now: datetime, max_retries: int
         )
         .where(none_null("failed_zone") & (F.col("retried") < max_retries))
     )
+
+
+def retries(failed: DataFrame, prices: DataFrame, now: datetime) -> DataFrame:
+    """A new run for each capacity failure.
+
+    A run that hit a quota stays in its zone. Runs from an exhausted zone are spread over the other zones
+    by a hash of their id. A user's new run ids count up from `now`, second by second.
+    """
     zones = prices.where((F.col("resource_id") == BASE_MACHINE) & (F.col("zone") != NO_ZONE)).agg(
         F.sort_array(F.collect_set("zone"))
     )

@@ -31,7 +31,7 @@ class LinkRule(NamedTuple):
     min_correlation: float
 
     def holds(self, sums: Mapping[str, Numbers]) -> Numbers:
-        """Judge complete sums, be they arrays or columns. A side that varies only by rounding noise is constant."""
+        """Test complete sums, be they arrays or columns. A side that varies only by rounding noise is constant."""
         xx, yy, xy = (covariation(sums, *sides) for sides in ("xx", "yy", "xy"))
         both_vary = (xx > 1e-12 * sums["xx"] + 1e-24) & (yy > 1e-12 * sums["yy"] + 1e-24)
         with np.errstate(invalid="ignore"):

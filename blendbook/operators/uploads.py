@@ -1,4 +1,4 @@
-"""Prediction files as users hand them in: reading them, and judging each file as a whole."""
+"""Prediction files as users hand them in: reading them, and checking each file as a whole."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

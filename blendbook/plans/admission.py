@@ -4,6 +4,7 @@ The table itself is always written last. If a job stops before that, a rerun mee
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,31 +12,36 @@ from pyspark.sql import functions as F
 from blendbook.operators.charges import BOOKED, ledger_rows
 from blendbook.operators.guards import ACCEPTED, INCOMPLETE, KEY_CLASH, screen
 from blendbook.operators.joins import lookup
+from blendbook.operators.requests import as_objects
 from blendbook.session import concurrently
-from blendbook.sources.schemas import LEDGER, Table
+from blendbook.sources.documents import write_requests
+from blendbook.sources.schemas import LEDGER, OBJECTS, Table
 from blendbook.sources.warehouse import Warehouse
 
 
-def _not_in(warehouse: Warehouse, name: str, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return lookup(rows, warehouse.table(name), columns, "anti") if warehouse.was_written(name) else rows
+def _not_in(warehouse: Warehouse, table: Table | str, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """Leave out the rows that an earlier run wrote to the table."""
+    return lookup(rows, warehouse.table(table), identity, "anti") if warehouse.was_written(table) else rows
 
 
-def _append_new(warehouse: Warehouse, name: str, rows: DataFrame, identity: Sequence[str] = ()) -> None:
-    warehouse.append(name, _not_in(warehouse, name, rows, identity or rows.columns))
+def _append_new(warehouse: Warehouse, table: Table | str, rows: DataFrame, identity: Sequence[str] = ()) -> None:
+    warehouse.append(table, _not_in(warehouse, table, rows, identity or rows.columns))
 
 
 def accepted(screened: DataFrame) -> DataFrame:
     return screened.where(F.col("verdict") == ACCEPTED).drop("verdict")
 
 
-def admit(warehouse: Warehouse, table: Table, candidates: DataFrame) -> DataFrame:
+def admit(warehouse: Warehouse, table: Table, candidates: DataFrame, stamp: str | None = None) -> DataFrame:
     """Append the candidates that keep the table's rules, and return all of them with their verdict.
 
-    Rows that break a rule go to `<table>_quarantine`, once.
+    Rows that break a rule go to `<table>_quarantine`, once. A `stamp` column holds the time of the job, and
+    doesn't make a row a different one.
     """
-    screened = screen(candidates, warehouse.table(table), table)
+    compared = [column for column in table.columns if column != stamp]
+    screened = screen(candidates, warehouse.table(table), table, compared)
     rejected = screened.where(F.col("verdict").isin(INCOMPLETE, KEY_CLASH))
-    _append_new(warehouse, f"{table.name}_quarantine", rejected.select(*table.columns, "verdict"))
+    _append_new(warehouse, f"{table.name}_quarantine", rejected.select(*table.columns, "verdict"), compared)
     warehouse.append(table, accepted(screened))
     return screened
 
@@ -54,3 +60,10 @@ def book(warehouse: Warehouse, name: str, entries: DataFrame, identity: Sequence
         lambda: _append_new(warehouse, f"{name}_booked", entries.where(is_booked).select(*identity)),
     )
     warehouse.append(LEDGER, ledger_rows(entries.where(is_booked), workflow_type))
+
+
+def enqueue(warehouse: Warehouse, source: str, requests: DataFrame, now: datetime) -> None:
+    """Publish run requests as JSON files, and list each once in the queue that `request_queue_drain` follows."""
+    with warehouse.publish("user_requests", source, f"{now:%Y%m%d%H%M%S}") as folder:
+        write_requests(requests, folder)
+    _append_new(warehouse, OBJECTS, as_objects(requests, now), OBJECTS.key)

@@ -1,7 +1,7 @@
 """Inference for everybody: run each active user's own SQL and saved model on the open round."""
 
 from collections.abc import Callable
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from functools import partial
 from itertools import batched
 
@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blendbook import settings
+from blendbook.functions.times import timestamp
 from blendbook.models.features import layer_rows
 from blendbook.operators import isolation, participants, user_sql
 from blendbook.operators.joins import lookup
 from blendbook.session import MAX_CONCURRENT_ACTIONS, concurrently, materialize, scratch_folder
-from blendbook.sources.schemas import OBJECTS, PANEL, USERS
+from blendbook.sources.schemas import OBJECTS, PANEL, PREDICTIONS, USERS
 from blendbook.sources.warehouse import Warehouse
 
-DELIVERED_PREDICTIONS = "delivered_predictions"
 INFERENCE_OUTCOMES = "inference_outcomes"
 
 
@@ -56,6 +56,7 @@ def inference_all_users(
     challenge: str = settings.PANEL_CHALLENGE,
     round_date: date = settings.OPEN_ROUND,
     time_limit: timedelta = settings.INFERENCE_TIME_LIMIT,
+    now: datetime = settings.INFERENCE_TIME,
 ) -> DataFrame:
     """Run every active user's submission on the round's data, and return how each run went.
 
@@ -64,8 +65,8 @@ def inference_all_users(
     (user_id, ticker) users get only their own tickers. Each distinct script runs once.
 
     A script or a model that fails, crashes or overruns `time_limit` costs only its own user the round.
-    The predictions of the others replace the round's part of `delivered_predictions`. Memory is not
-    limited: a script that exhausts it costs a cluster some executors, and a local session its life.
+    The others' output becomes the round's content in the predictions table, ready for `inference_round`.
+    Memory is not limited: a script that exhausts it takes executors down, or the whole of a local session.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     active = participants.active_users(warehouse.table(USERS), warehouse.table(OBJECTS), [challenge])
@@ -87,6 +88,7 @@ def inference_all_users(
     )
     predictions = results.where("status IS NULL").select(*round_columns, "user_id", "obs_date", "ticker", "pred")
     delivered = lookup(predictions, outcomes.where(F.col("status") == isolation.SUCCEEDED), ["user_id"], "semi")
-    warehouse.replace(DELIVERED_PREDICTIONS, delivered, scope=this_round)
+    delivered = delivered.withColumns({"stage": F.lit("inference"), "uploaded_at": timestamp(now)})
+    warehouse.replace(PREDICTIONS, delivered, scope=this_round | {"stage": "inference"})
     warehouse.replace(INFERENCE_OUTCOMES, outcomes, scope=this_round)
     return outcomes

@@ -67,7 +67,7 @@ def metamodel_em_steps(
 
 
 def holdout_targets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The targets that a holdout fit is judged on: those within the dates that users predicted."""
+    """The targets that a holdout fit is scored on: those within the dates that users predicted."""
     warehouse = Warehouse(spark, data_dir, output_dir)
     spans = blending.predicted_spans(holdout_predictions(warehouse, BINARY_CHALLENGES).where(blending.is_usable()))
     targets = scoring.binary(targets_of(warehouse, BINARY_CHALLENGES))

@@ -53,7 +53,7 @@ def usage_metering(
             raise ValueError(f"Unknown job mode {mode!r}; choose from {settings.JOB_MODES}.")
         tasks = tasks.where(F.col("dag_id").endswith(workflow_suffix(mode)))
     usage = metering.run_usage(tasks, warehouse.table(WAREHOUSE_JOBS), warehouse.table(PRICES), now)
-    return accepted(admit(warehouse, USAGE, usage))
+    return accepted(admit(warehouse, USAGE, usage, stamp="registry_timestamp"))
 
 
 def sandbox_metering(

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blendbook import settings
 from blendbook.operators import resources, runs, sketches
+from blendbook.operators.requests import retried_runs
+from blendbook.plans.admission import enqueue
 from blendbook.session import materialize
-from blendbook.sources.documents import write_requests
-from blendbook.sources.schemas import PRICES, TASKS, USERS
+from blendbook.sources.schemas import OBJECTS, PRICES, TASKS, USERS
 from blendbook.sources.warehouse import Warehouse
 
 
@@ -26,12 +27,13 @@ def retry_requests(
     now: datetime = settings.NOW,
     max_retries: int = settings.MAX_RETRIES,
 ) -> DataFrame:
-    """Queue a new request for each run that failed for lack of capacity or quota and has retries left."""
+    """Queue one new request for each run that failed for lack of capacity or quota and has retries left."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    retries = materialize(runs.retries(warehouse.table(TASKS), warehouse.table(PRICES), now, max_retries))
+    failed = runs.capacity_failures(warehouse.table(TASKS), max_retries)
+    waiting = failed.join(retried_runs(warehouse.table(OBJECTS)), ["dag_id", "run_id"], "anti")
+    retries = materialize(runs.retries(waiting, warehouse.table(PRICES), now))
     requests = retries.selectExpr("dag_id", "new_run_id run_id", "user_id", "zone", "dag_retries", "run_id retry_of")
-    with warehouse.publish("user_requests", "retries", f"{now:%Y%m%d%H%M%S}") as folder:
-        write_requests(requests, folder)
+    enqueue(warehouse, "retries", requests, now)
     return retries
 
 

@@ -13,10 +13,11 @@ from blendbook.operators import blending, participants
 from blendbook.operators.blending import ROUND_KEY
 from blendbook.operators.joins import lookup
 from blendbook.operators.participants import ENTRY_KEY
+from blendbook.plans.admission import enqueue
 from blendbook.plans.ensembles import fit_and_publish
 from blendbook.plans.selections import holdout_predictions, live_predictions, predictions_of
 from blendbook.session import concurrently, materialize
-from blendbook.sources.documents import read_mixtures, write_requests, write_user_lists
+from blendbook.sources.documents import read_mixtures, write_user_lists
 from blendbook.sources.schemas import OBJECTS, SHARES, USERS
 from blendbook.sources.shards import write_predictions
 from blendbook.sources.warehouse import Warehouse
@@ -137,8 +138,7 @@ def bot_submission_requests(
     warehouse = Warehouse(spark, data_dir, output_dir)
     bots = participants.active_bots(warehouse.table(USERS), warehouse.table(OBJECTS)).drop("bucket_id")
     requests = materialize(participants.submission_requests(bots, now))
-    with warehouse.publish("user_requests", "bots", f"{now:%Y%m%d%H%M%S}") as folder:
-        write_requests(requests, folder)
+    enqueue(warehouse, "bots", requests, now)
     return requests
 
 

@@ -22,7 +22,7 @@ PREDICTION_QUARANTINE = "predictions_quarantine"
 
 
 def official_metrics() -> dict[str, scoring.Metric]:
-    """The metric of each challenge that is not judged by log-loss."""
+    """The metric of each challenge that is not scored by log-loss."""
     return {challenge: scoring.METRICS[name] for challenge, name in settings.OFFICIAL_METRICS.items()}
 
 

@@ -94,7 +94,7 @@ WITH objects AS (
            if(len(string_split(object_name, '.')) = 2, split_part(object_name, '/', 1), '') AS folder
     FROM storage_objects WHERE regexp_matches(object_name, '^(artifacts|evaluation)/[^/]+/')
 ),
-judged AS (
+checked AS (
     SELECT *, coalesce(lines[1], '') AS header, len(list_filter(lines[2:], lambda line:
         len(list_filter(string_split(line, ',')[:3], lambda f: f NOT IN ('', 'NA', 'NaN', 'null'))) < 3)) AS n_gaps
     FROM objects
@@ -110,5 +110,5 @@ SELECT challenge, user_id, count(*) FILTER (folder = 'artifacts') AS n_models,
               'transform.number_of_columns', NULL)
        ) AS issues,
        issues = '' AS certified
-FROM judged GROUP BY challenge, user_id
+FROM checked GROUP BY challenge, user_id
 """

@@ -11,7 +11,7 @@ BINARY_CHALLENGES = ("stocks", "trial")
 COUNT_CHALLENGE = "demand"
 # The challenge that the feature panel belongs to.
 PANEL_CHALLENGE = "stocks"
-# Each challenge is judged by log-loss unless it names another metric here.
+# Each challenge is scored by log-loss unless it names another metric here.
 OFFICIAL_METRICS = {"demand": "MAPE"}
 
 # What a submission's files must look like. A kind's own rule overrides the common one of that name.

@@ -23,6 +23,13 @@ def test_options_get_the_types_that_the_job_declares():
         parse(["sandbox_metering", "tables", "--first-day", "yesterday"])
 
 
+def test_quality_rules_can_come_from_a_file(tmp_path):
+    path = Path(tmp_path, "rules.toml")
+    path.write_text('[common]\nartifact_count = ">=2"\n')
+    options = build_parser().parse_args(["artifact_quality_assurance", "tables", "--rules", str(path)])
+    assert options.rules == {"common": {"artifact_count": ">=2"}}
+
+
 def test_the_readme_names_every_job():
     readme = Path(__file__).parents[1].joinpath("README.md").read_text()
     assert [name for name in find_jobs() if f"`{name}`" not in readme] == []

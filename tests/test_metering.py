@@ -94,7 +94,7 @@ def test_runs_are_metered_once_by_mode_and_then_billed(data, run, warehouse):
     assert tuples(run(metering.usage_metering, mode="user"), "workflow_id", "task_id") == [
         ("r", "extraction-compute"), ("r", "user-disk-prep"), ("r", "vault-compute"),
     ]
-    assert tuples(run(metering.usage_metering), "workflow_id") == [("i",)] * 4
+    assert tuples(run(metering.usage_metering, now=at("2024-07-02")), "workflow_id") == [("i",)] * 4
     assert warehouse.table(USAGE).count() == 8
     assert tuples(warehouse.table("cloud_usage_quarantine"), "task_id", "verdict") == [
         ("bq-execution-train", "incomplete"), ("user-disk", "key_clash"),
@@ -189,6 +189,7 @@ def test_retries_change_zone_only_after_exhaustion_and_stop_at_the_limit(spark,
     assert len(new_ids) == 3 and all(re.fullmatch(r"ann-\d{14}", new_id) for new_id in new_ids)
     written = spark.read.json(warehouse.published("user_requests", "retries", "20240701000000"))
     assert tuples(written, "dag_id", "run_id", "zone") == tuples(retries, "dag_id", "new_run_id", "zone")
+    assert run(operations.retry_requests, now=at("2024-07-02")).isEmpty()
 
 
 def test_a_machine_does_not_overlap_its_successor_and_a_leak_needs_six_hours(data, run):

@@ -10,6 +10,8 @@ from pyspark import cloudpickle
 from blendbook.plans import all_users, rounds, scores
 from blendbook.session import literal_table
 from blendbook.sources.documents import read_user_lists
+from blendbook.sources.schemas import PREDICTIONS
+from blendbook.streaming.competition import request_queue_drain
 from tests.support import account, day, live_prediction, stored_object, tuples
 
 OPEN_ROUND, LAST_ROUND = day("2024-06-28"), day("2024-06-21")
@@ -88,6 +90,8 @@ def test_only_bots_that_are_switched_on_and_live_submit(spark, data, run, wareho
     assert tuples(request, "dag_id", "run_id", "user_id", "dag_retries") == [
         ("stocks_user_job", "a-20240629120000", "a", 0)
     ]
+    run(rounds.bot_submission_requests)
+    assert tuples(run(request_queue_drain), "run_id", "n_requests", "status") == [("a-20240629120000", 1, "triggered")]
     assert tuples(run(rounds.round_marker_changes)) == [("stocks", "a", "bucket-a", "set")]
 
 
@@ -120,6 +124,7 @@ def test_no_failure_of_one_user_stops_another(spark, data, run, warehouse):
     }
     add_active_users(data, entries)
     add_round_rows(data, 2)
+    data.add(predictions=[live_prediction("hangs", "T0", 0.1, date) for date in (OPEN_ROUND, LAST_ROUND)])
     submitted = [(user, *entry[:2]) for user, entry in entries.items()] + [("inactive", None, echo("ret_open_1w"))]
     outcomes = run(
         all_users.inference_all_users,
@@ -127,8 +132,12 @@ def test_no_failure_of_one_user_stops_another(spark, data, run, warehouse):
         time_limit=timedelta(seconds=10),
     )
     assert dict(tuples(outcomes, "user_id", "status")) == {user: entry[2] for user, entry in entries.items()}
-    assert tuples(warehouse.table(all_users.DELIVERED_PREDICTIONS), "user_id", "ticker", "pred") == [
-        ("plain", "T0", 0.0), ("plain", "T1", 0.5), ("scripted", "T0", 1.0), ("scripted", "T1", 0.5),
+    assert tuples(warehouse.table(PREDICTIONS), "user_id", "ticker", "pred") == [
+        ("hangs", "T0", 0.1),
+        ("plain", "T0", 0.0),
+        ("plain", "T1", 0.5),
+        ("scripted", "T0", 1.0),
+        ("scripted", "T1", 0.5),
     ]
 
 
@@ -151,5 +160,5 @@ def test_a_large_watchlist_is_scored_in_chunks_and_delivered_wholly_or_not_at_al
         watchlists=literal_table(spark, watched, "user_id string, ticker string"),
     )
     assert tuples(outcomes, "user_id", "n_predictions") == [("fussy", 0), ("narrow", 1), ("wide", 60)]
-    delivered = tuples(warehouse.table(all_users.DELIVERED_PREDICTIONS), "pred")
+    delivered = tuples(warehouse.table(PREDICTIONS), "pred")
     assert len(delivered) == 61 and max(delivered) < (30,)

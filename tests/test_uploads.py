@@ -45,7 +45,7 @@ def test_a_file_is_loaded_wholly_or_not_at_all(data, run, warehouse):
     ]
 
 
-def test_long_files_keep_their_line_numbers_and_are_judged_to_the_last_line(data, run):
+def test_long_files_keep_their_line_numbers_and_are_checked_to_the_last_line(data, run):
     body = HEADER + "".join(f"2024-03-08,A,{number}\n" for number in range(1, 6001))
     data.add(storage_objects=[upload("good", body), upload("bad", body + "oops")])
     assert tuples(run(uploads.typed_prediction_load), "user_id", "line_no", "pred") == [
