@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blendbook import settings
-from blendbook.functions.logic import is_true, none_null
+from blendbook.functions.logic import is_finite, is_true, none_null
 from blendbook.functions.money import MONEY, charge
 from blendbook.functions.parsing import json_number, json_string, parse_json_object, parse_timestamp
 from blendbook.operators.costing import with_accounts
@@ -88,7 +88,7 @@ def sandbox_charges(priced_usage: DataFrame, users: DataFrame) -> DataFrame:
 
 def is_chargeable() -> Column:
     """Whether a priced usage row has a billable in the ledger's currency."""
-    return F.col("cloud_billable").isNotNull() & is_true(F.col("currency") == settings.CURRENCY)
+    return is_true(is_finite("cloud_billable") & (F.col("currency") == settings.CURRENCY))
 
 
 def whole_run_charges(priced_usage: DataFrame) -> DataFrame:

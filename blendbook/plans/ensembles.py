@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,14 +24,18 @@ WEIGHTS = "metamodel_weights"
 UNREADABLE_MIXTURES = "unreadable_metamodels"
 
 
+def _publish(warehouse: Warehouse, weights: DataFrame, challenge: str, *path: object) -> None:
+    with warehouse.publish(challenge, *path) as folder:
+        documents.write_mixtures(weights.where(F.col("challenge") == challenge), folder)
+
+
 def fit_and_publish(warehouse: Warehouse, predictions: DataFrame, challenge: str, *path: object) -> DataFrame:
     """Fit the mixture of a challenge's predictions, publish it under the challenge's `path` and return it."""
     problem = MixtureProblem.of_predictions(predictions, targets_of(warehouse, [challenge]))
     if not problem.case_counts:
         raise NoTargetsError(f"No target of {challenge} lies in the dates that were predicted.")
     weights = materialize(fit_mixture(problem))
-    with warehouse.publish(challenge, *path) as folder:
-        documents.write_mixtures(weights, folder)
+    _publish(warehouse, weights, challenge, *path)
     return weights
 
 
@@ -47,8 +52,7 @@ def metamodel_fit(
     fitted = {row.challenge for row in weights.select("challenge").distinct().collect()}
     for challenge in sorted(set(challenges) - fitted):
         logger.warning("Challenge %s has no targets in the dates that were predicted, and is not fitted.", challenge)
-    with warehouse.publish("holdout_metamodels") as folder:
-        documents.write_mixtures(weights, folder, by=["challenge"])
+    concurrently(spark, *(partial(_publish, warehouse, weights, name, "holdout_metamodel") for name in fitted))
     return weights
 
 

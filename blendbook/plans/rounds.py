@@ -128,7 +128,9 @@ def round_rerun_overwrite(
         scope={"challenge": challenge, "round_date": round_date},
         partition_by=ROUND_KEY,
     )
-    return store.groupBy(*ROUND_KEY).agg(F.count("*").alias("n_rows"), F.count_distinct("user_id").alias("n_users"))
+    # Folder names cannot tell empty text from null, and a challenge is never null.
+    rounds = store.fillna({"challenge": ""}).groupBy(*ROUND_KEY)
+    return rounds.agg(F.count("*").alias("n_rows"), F.count_distinct("user_id").alias("n_users"))
 
 
 def bot_submission_requests(

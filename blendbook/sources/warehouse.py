@@ -19,6 +19,8 @@ from blendbook.sources.schemas import INPUT_TABLES, Table
 from blendbook.sources.versions import NOTES_FILE, Version, VersionedFolder
 
 PLAIN_NAME = re.compile(r"[A-Za-z0-9][\w.-]*")
+# A stream works off a backlog in steps of this size, and a stop loses one step at most.
+FILES_PER_BATCH = 1000
 
 
 class Batch(NamedTuple):
@@ -60,7 +62,7 @@ class Warehouse:
 
     def stream(self, table: Table) -> DataFrame:
         """An input table as a stream of the files that arrive in it and the rows that jobs append to it."""
-        reader = self.spark.readStream.schema(table.ddl)
+        reader = self.spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", FILES_PER_BATCH)
         # The braces make the path a pattern, which the file source accepts for a folder or a lone file.
         arriving = reader.parquet(f"{self.data_dir}/{{{table.name}}}.parquet")
         return arriving.unionByName(reader.parquet(self._history(table).pattern("append")))

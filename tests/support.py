@@ -1,4 +1,4 @@
-"""Helpers to build small input tables and to compare results."""
+"""Helpers to build small input tables and to compare results. All accounts and amounts are made up."""
 
 import json
 import math
@@ -75,9 +75,8 @@ def stored_object(name: str, content: str | None = None, bucket: str = "stocks",
 
 
 def task(run_id: str, task_id: str, state: str | None = "success", **columns) -> dict:
-    return {
-        "dag_id": "stocks_user_job", "run_id": run_id, "user_id": "ann", "task_id": task_id, "state": state
-    } | columns
+    run = {"dag_id": "stocks_user_job", "run_id": run_id, "user_id": "ann"}
+    return run | {"task_id": task_id, "state": state} | columns
 
 
 def price(resource_id: int, bill_per_unit: float, zone: str = "north", **columns) -> dict:
@@ -104,15 +103,19 @@ def booking(workflow_id: str, amount: str, kind: str | None = "user-job", time:
     } | columns
 
 
+def share(user_id: str, fraction: str, ref_date: str = "2024-06-14", problem_id: str = "stocks") -> dict:
+    key = {"ref_date": day(ref_date), "problem_id": problem_id, "user_id": user_id}
+    return key | {"prize_percentage": Decimal(fraction)}
+
+
 def holdout_prediction(user_id: str, ticker: str | None, pred: float | None, **columns) -> dict:
     key = {"challenge": "stocks", "stage": "evaluation", "obs_date": HOLDOUT_DATE}
     return key | {"user_id": user_id, "ticker": ticker, "pred": pred} | columns
 
 
 def live_prediction(user_id: str, ticker: str | None, pred: float | None, round_date: date, **columns) -> dict:
-    return holdout_prediction(
-        user_id, ticker, pred, stage="inference", round_date=round_date, obs_date=round_date
-    ) | columns
+    live = {"stage": "inference", "round_date": round_date, "obs_date": round_date}
+    return holdout_prediction(user_id, ticker, pred) | live | columns
 
 
 def target(

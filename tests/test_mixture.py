@@ -68,7 +68,7 @@ def add_matrix(data, preds: np.ndarray, outcomes: np.ndarray) -> None:
 def test_a_perfect_model_takes_all_the_weight(data, run, warehouse):
     add_matrix(data, np.array([[0.0, 1.0]] * 3), np.ones(3))
     assert tuples(run(ensembles.metamodel_fit)) == [("stocks", "u0", 0.0, 3, 0.0), ("stocks", "u1", 1.0, 3, 0.0)]
-    assert json_documents(warehouse.published("holdout_metamodels")) == [
+    assert json_documents(warehouse.published("stocks", "holdout_metamodel")) == [
         {"performance": 0, "weights": {"u0": 0, "u1": 1}}
     ]
     assert tuples(run(ensembles.metamodel_em_steps, steps=1)) == [("u0", 0.0, 0.0), ("u1", 1.0, 0.0)]
@@ -156,7 +156,7 @@ def test_weights_of_many_users_are_spread_over_documents(spark, data, run, wareh
     monkeypatch.setattr("blendbook.sources.documents.WEIGHTS_PER_DOCUMENT", 5)
     add_matrix(data, np.random.default_rng(2).random((10, 30)), np.ones(10))
     fit = run(ensembles.metamodel_fit)
-    folder = warehouse.published("holdout_metamodels")
+    folder = warehouse.published("stocks", "holdout_metamodel")
     assert len(json_documents(folder)) > 3
     assert tuples(read_mixtures(spark, folder), "user_id", "weight") == tuples(fit, "user_id", "weight")
 

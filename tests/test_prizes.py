@@ -5,17 +5,11 @@ import pytest
 from blendbook.plans import prizes
 from blendbook.session import literal_table
 from blendbook.sources.schemas import LEDGER, POOLS, SHARES
-from tests.support import account, at, booking, day, live_prediction, rows, target, tuples
+from tests.support import account, at, booking, day, live_prediction, rows, share, target, tuples
 
 ROUND = day("2024-06-21")
 
 
-def share(user_id: str, fraction: str, ref_date: str = "2024-06-14", problem_id: str = "stocks") -> dict:
-    return {
-        "ref_date": day(ref_date), "problem_id": problem_id, "user_id": user_id, "prize_percentage": Decimal(fraction)
-    }
-
-
 @pytest.fixture
 def finished_round(data):
     """Ann is right on three targets and Bob on the fourth, in both challenges."""
