@@ -24,6 +24,7 @@ from blendbook.sources.schemas import Table
 ship_with_tasks(__name__)
 
 ROWS_PER_CHUNK = 20_000
+MIN_CHUNKS_PER_TASK = 32
 # Predictions, and for each chunk one more row that says how it went.
 RESULTS = Table(
     "scoring_results",
@@ -148,10 +149,13 @@ def score_with_each_model(
         "user_id _user", "explode(sequence(0L, _chunks - 1)) _chunk", "model"
     )
     key = ["_user", "_chunk"]
-    spread = chunks.repartition(shuffle_partitions(dataset.sparkSession), *key)
+    # A chunk costs a process however few its rows, so tasks are sized by chunks and not by bytes.
+    n_chunks = sizes.agg(F.sum("_chunks")).first()[0] or 0
+    n_tasks = min(n_chunks // MIN_CHUNKS_PER_TASK + 1, shuffle_partitions(dataset.sparkSession))
     return (
-        spread.groupBy(*key)
-        .cogroup(jobs.groupBy(*key))
+        chunks.repartition(n_tasks, *key)
+        .groupBy(*key)
+        .cogroup(jobs.repartition(n_tasks, *key).groupBy(*key))
         .applyInArrow(lambda chunk, job: _score_chunk(chunk, job.to_pylist()[0], limit), RESULTS.ddl)
     )
 

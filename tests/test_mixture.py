@@ -9,7 +9,7 @@ import pytest
 
 from blendbook.operators.mixture import MixtureProblem, NoTargetsError
 from blendbook.operators.mixture_fit import fit_mixture, simplex_step
-from blendbook.plans import ensembles, ensembles_sql, prizes, rounds
+from blendbook.plans import ensembles, ensembles_sql, prizes, rounds, rounds_sql
 from blendbook.sources.documents import read_mixtures, read_user_lists
 from blendbook.sources.schemas import PREDICTIONS, TARGETS
 from blendbook.sources.warehouse import Warehouse
@@ -95,6 +95,23 @@ def test_every_finished_round_of_the_sample_tables(spark, output):
     assert tuples(saved) == tuples(refit, *saved.columns)
 
 
+def test_the_open_and_the_finished_round_of_the_sample_tables(spark, output):
+    data_dir = sample_dir("sf0.01")
+    settled = rows(prizes.prize_round(spark, data_dir, output))
+    assert_optimal(settled, likelihood_matrix(data_dir, "stocks", "stage = 'inference' AND round_date = '2024-06-21'"))
+
+    blend = rounds.inference_round(spark, data_dir, output)
+    saved = rows(read_mixtures(spark, Warehouse(spark, None, output).published("stocks", "metamodel", "2024-06-28")))
+    active = f"SELECT user_id FROM ({rounds_sql.ELIGIBLE_USERS}) WHERE challenge = 'stocks' AND active"
+    assert_optimal(saved, likelihood_matrix(data_dir, "stocks", f"stage = 'evaluation' AND user_id IN ({active})"))
+    weights = ", ".join(f"('{row['user_id']}', '{row['weight']}'::DOUBLE)" for row in saved)
+    expected = f"""WITH {ensembles_sql.USABLE}
+                   SELECT obs_date, ticker, count(*) AS n_models, sum(weight * pred) AS pred
+                   FROM live JOIN (VALUES {weights}) AS saved(user_id, weight) USING (user_id)
+                   WHERE challenge = 'stocks' AND round_date = '2024-06-28' GROUP BY obs_date, ticker"""
+    assert_same_rows(rows(blend.drop("fit_loss")), sql_rows(expected, data_dir))
+
+
 def test_certain_and_wrong_users_hopeless_cases_and_copies(data, run, no_broadcasts):
     random = np.random.default_rng(0)
     outcomes = random.integers(0, 2, 200)
