@@ -1,5 +1,6 @@
 """Session set-up and the few execution helpers that every job relies on."""
 
+import pickle
 import sys
 import tempfile
 import uuid
@@ -9,7 +10,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 import pyarrow as pa
-from pyspark import cloudpickle, inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -39,7 +40,7 @@ SESSION_CONFIG = {
 MAX_CONCURRENT_ACTIONS = 8
 NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
-_batch_scratch: ContextVar[str | None] = ContextVar("batch_scratch", default=None)
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
@@ -69,34 +70,37 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """An unused place in the shared folder, which is removed when the application ends."""
-    root = _batch_scratch.get() or Files(spark).application_folder(shared_folder(spark))
+    """An unused place in the shared folder, removed when its `scratch_scope` or else the application ends."""
+    root = _scope.get() or Files(spark).application_folder(shared_folder(spark))
     return f"{root}/{uuid.uuid4().hex}"
 
 
-@contextmanager
-def batch_scratch(spark: SparkSession) -> Iterator[None]:
-    """Remove what this thread materialises in the block as soon as it ends, for streams that run for weeks."""
-    files = Files(spark)
-    with files.temporary_folder(files.application_folder(shared_folder(spark))) as folder:
-        outer = _batch_scratch.set(folder)
-        try:
-            yield
-        finally:
-            _batch_scratch.reset(outer)
-
-
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute `rows` once into a table in the shared folder, where they outlive any executor.
 
     Unlike a checkpoint, a table tells the optimiser its true size. That is what decides whether it is
     broadcast in a join or shuffled, before the other side has moved.
     """
-    folder = scratch_folder(rows.sparkSession)
+    folder = folder or scratch_folder(rows.sparkSession)
     rows.write.options(**NO_SUCCESS_FILE).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove what this thread materialises in the block as soon as the block ends.
+
+    The block is handed a function that materialises a result outside the scope, so that it stays.
+    """
+    files, results = Files(spark), scratch_folder(spark)
+    with files.temporary_folder(files.application_folder(shared_folder(spark))) as folder:
+        outer = _scope.set(folder)
+        try:
+            yield lambda rows: materialize(rows, f"{results}/{uuid.uuid4().hex}")
+        finally:
+            _scope.reset(outer)
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A small table of values at hand. Going through Arrow keeps Python workers out of its scans."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -114,3 +118,16 @@ def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that call them, so executors need no install."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+class _WithItsCode:
+    def __init__(self, value: object):
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self):
+        return pickle.loads, (self._pickled,)
+
+
+def broadcast(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object whose class is shipped with tasks. Each Python worker loads it once and keeps it."""
+    return spark.sparkContext.broadcast(_WithItsCode(value))

@@ -21,6 +21,11 @@ class Files:
         path = self._path(location)
         return path.getFileSystem(self._config), path
 
+    def qualified(self, location: str) -> str:
+        """The location with its scheme and from the root, which means the same on every machine."""
+        system, path = self._open(location)
+        return system.makeQualified(path).toString()
+
     def exists(self, location: str) -> bool:
         system, path = self._open(location)
         return system.exists(path)

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from blendbook.session import batch_scratch, literal_table
+from blendbook.session import scratch_scope, literal_table
 from blendbook.sources.schemas import Table
 from blendbook.sources.warehouse import Batch, Warehouse
 
@@ -22,7 +22,7 @@ def start(
     """
 
     def process(rows: DataFrame, number: int) -> None:
-        with batch_scratch(warehouse.spark):
+        with scratch_scope(warehouse.spark):
             handle(rows, Batch(name, number))
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}

@@ -4,7 +4,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from blendbook.session import batch_scratch, literal_table, materialize, shared_folder
+from blendbook.session import scratch_scope, literal_table, materialize, shared_folder
 from blendbook.sources.schemas import LEDGER, POOLS
 from blendbook.sources.warehouse import Batch, Warehouse
 from tests.support import booking, day, tuples
@@ -93,7 +93,7 @@ def test_a_batch_removes_its_own_intermediate_results_and_no_others(spark):
         return Path(urlparse(materialize(rows).inputFiles()[0]).path)
 
     lasting = stored_file(spark.range(1))
-    with batch_scratch(spark):
+    with scratch_scope(spark):
         passing = stored_file(spark.range(1))
         assert passing.exists()
     assert lasting.exists() and not passing.exists()
