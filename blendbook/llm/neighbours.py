@@ -1,4 +1,4 @@
-"""Nearest neighbours by inner product, from one vantage-point tree per shard of the vectors.
+"""Nearest neighbours by inner product, from vantage-point trees that are built shard by shard.
 
 Tables of vectors have an integer `vec_id` and an `embedding`; other columns are ignored. A row takes no part if its
 id or vector is null, or if the vector is zero or holds a null or non-finite number. A vector that is shorter than
@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blendbook.llm.vantage_tree import TreeSearch, VantageTree, build_tree
+from blendbook.llm.vantage_tree import TreeSearch, VantageTree, build_trees
 from blendbook.session import materialize, shuffle_partitions
 
 # Vectors times their dimensions in one shard, and in one block of queries.
@@ -49,35 +49,35 @@ def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 def build_index(vectors: DataFrame, leaf_size: int = 128, shard_values: int = SHARD_VALUES) -> DataFrame:
-    """Index every usable vector. The result has a row per shard, and can be stored and searched again."""
+    """Index every usable vector. The result has a row per tree, and can be stored and searched again."""
     if leaf_size < 2:
         raise ValueError("A leaf must have room for two vectors.")
 
     def build(rows: pa.Table) -> pa.Table:
-        tree = build_tree(*_matrix(rows), leaf_size)
-        return pa.table({"shard": rows["shard"][:1], **{name: [part.ravel()] for name, part in tree._asdict().items()}})
+        trees = build_trees(*_matrix(rows), leaf_size)
+        columns = {name: [getattr(tree, name).ravel() for tree in trees] for name in VantageTree._fields}
+        return pa.table({"shard": rows["shard"][: len(trees)], **columns})
 
     rows = _usable(vectors)
     _, shard = _parts(rows, shard_values)
     return materialize(rows.withColumn("shard", shard).groupBy("shard").applyInArrow(build, TREES))
 
 
-def _search_tile(shard: pa.Table, block: pa.Table, k: int, relaxation: float) -> pa.Table:
-    if not (len(shard) and len(block)):
-        return pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}).empty_table()
-    ids, vectors, vantages, shells = (shard[name][0].values.to_numpy() for name in VantageTree._fields)
-    tree = VantageTree(ids, vectors.reshape(len(ids), -1), vantages, shells.reshape(-1, 2))
-    query_ids, queries = _matrix(block)
-    width = max(queries.shape[1], tree.vectors.shape[1])
-    queries, vectors = (np.pad(rows, [(0, 0), (0, width - rows.shape[1])]) for rows in (queries, tree.vectors))
-    best = TreeSearch(tree._replace(vectors=vectors), query_ids, np.asfortranarray(queries), k, relaxation)
-    return pa.table(
-        {
-            "query_id": np.repeat(query_ids, best.found.sum(axis=1)),
-            "vec_id": best.ids[best.found],
-            "score": best.scores[best.found],
-        }
-    )
+def _search_tile(trees: pa.Table, block: pa.Table, k: int, relaxation: float) -> pa.Table:
+    schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+    if not len(block):
+        return schema.empty_table()
+    (query_ids, queries), matches = _matrix(block), []
+    for row in range(len(trees)):
+        ids, vectors, vantages, shells = (trees[name][row].values.to_numpy() for name in VantageTree._fields)
+        vectors = vectors.reshape(len(ids), -1)
+        width = max(queries.shape[1], vectors.shape[1])
+        padded, vectors = (np.pad(rows, [(0, 0), (0, width - rows.shape[1])]) for rows in (queries, vectors))
+        tree = VantageTree(ids, vectors, vantages, shells.reshape(-1, 2))
+        best = TreeSearch(tree, query_ids, np.asfortranarray(padded), k, relaxation)
+        columns = [np.repeat(query_ids, best.found.sum(axis=1)), best.ids[best.found], best.scores[best.found]]
+        matches.append(pa.record_batch(columns, schema))
+    return pa.Table.from_batches(matches, schema)
 
 
 def search_index(
@@ -103,7 +103,7 @@ def search_index(
     tiles = by_tile(index, "block", n_blocks).cogroup(by_tile(asked.withColumn("block", block), "shard", n_shards))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return (
-        tiles.applyInArrow(lambda shard, own: _search_tile(shard, own, k, relaxation), MATCHES)
+        tiles.applyInArrow(lambda trees, own: _search_tile(trees, own, k, relaxation), MATCHES)
         .select("query_id", rank.alias("rank"), "vec_id", "score")
         .where(F.col("rank") <= k)
     )

@@ -12,6 +12,8 @@ import numpy as np
 DISTANCE_SLACK = 1e-6
 PRODUCT_SLACK = 1e-12
 NO_ID = np.iinfo(np.int64).max
+CLASSES_PER_OCTAVE = 2
+MAX_CLASSES = 16
 
 
 def _scaled(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -67,6 +69,16 @@ def build_tree(ids: np.ndarray, vectors: np.ndarray, leaf_size: int) -> VantageT
     return VantageTree(ids[order], vectors[order], np.argsort(order)[vantages], shells)
 
 
+def build_trees(ids: np.ndarray, vectors: np.ndarray, leaf_size: int) -> list[VantageTree]:
+    """A tree for each class of similar lengths, so just one for unit vectors (Yan et al., "Norm-Ranging LSH", 2018).
+
+    Lifted beside long vectors, short ones would crowd at the pole, where a relaxed search skips them all alike.
+    """
+    lengths = np.log2(_scaled(vectors)[1])
+    classes = np.minimum(np.floor(CLASSES_PER_OCTAVE * (lengths.max() - lengths)), MAX_CLASSES - 1)
+    return [build_tree(ids[classes == own], vectors[classes == own], leaf_size) for own in np.unique(classes)]
+
+
 class TreeSearch:
     """The `k` best `ids` and `scores` for each query; `found` is false where the tree had fewer.
 
