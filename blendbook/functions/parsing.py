@@ -47,21 +47,19 @@ def decode_base64(text: Column) -> Column:
 def parse_json_object(text: Column, fields: str) -> Column:
     """A struct of `fields` (such as "amount: variant"), if the text is exactly one JSON object.
 
-    `from_json` alone stops reading after the first value, and keeps part of a damaged document. Inside
-    an envelope, any cut or trailing text breaks the envelope.
+    `from_json` alone stops reading after the first value, and keeps part of a damaged document. Inside an
+    envelope, cut or trailing text breaks the envelope, unless it is made to continue it. So there are two: the
+    text as an element of a list and as the value of a key. No trailing text can continue both.
     """
-    envelope = F.from_json(
-        F.concat(F.lit('{"body":['), text, F.lit('],"closed":true}')),
-        f"body array<struct<{fields}>>, closed boolean, damage string",
-        STRICT_JSON,
-    )
-
-    def body(parsed: Column) -> Column:
-        intact = parsed["closed"] & parsed["damage"].isNull() & (F.size(parsed["body"]) == 1)
-        return F.when(intact, parsed["body"][0])
-
-    # As a lambda's argument the envelope is parsed once, however often it is looked at.
-    return F.transform(F.array(envelope), body)[0]
+
+    def enveloped(opening: str, closing: str, body_type: str) -> Column:
+        envelope = F.concat(F.lit('{"body":' + opening), text, F.lit(closing + ',"closed":true}'))
+        parsed = F.from_json(envelope, f"body {body_type}, closed boolean, damage string", STRICT_JSON)
+        # As a lambda's argument the envelope is parsed once, however often it is looked at.
+        return F.transform(F.array(parsed), lambda it: F.when(it["closed"] & it["damage"].isNull(), it["body"]))[0]
+
+    in_list = enveloped("[", "]", "array<struct<unread: string>>")
+    return F.when(F.size(in_list) == 1, enveloped("", "", f"struct<{fields}>"))
 
 
 def json_string(value: Column) -> Column:
