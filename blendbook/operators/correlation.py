@@ -9,8 +9,9 @@ Prefix filtering. Each node sets aside its most crowded tickers, as long as they
 needs. Two nodes that share enough keys must then also meet in a ticker that neither set aside. So a ticker
 that everybody predicts brings no pairs together; it is only looked up for those that met elsewhere.
 
-Cohorts. A crowd of nodes with the very same tickers, such as near copies of one file, gets tiles that hold
-all of those tickers. Its pairs are then settled inside the task, and never shuffled.
+Cohorts. The nodes that still hold a crowded ticker are its cohort, whose tiles get their whole series, whatever
+else is in them. Their pairs are settled inside the task, and only the links leave it. A node with many crowded
+tickers, such as a near copy of a large file, joins just the first cohort, so that its series is not sent many times.
 """
 
 from collections.abc import Callable
@@ -21,7 +22,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blendbook.functions.fingerprints import fingerprint
 from blendbook.operators import tiles
 from blendbook.operators.joins import lookup, union_all
 from blendbook.operators.tiles import SUMS, LinkRule, covariation
@@ -29,15 +29,17 @@ from blendbook.session import materialize, shuffle_partitions
 
 TICKERS_PER_STRIP = 32
 NODES_PER_BAND = 512
-# More nodes than this make a ticker crowded and, with the same tickers, a cohort.
+KEYS_PER_BAND = 2_000_000
+# More nodes than this make a ticker crowded.
 CROWDED = 256
-# Nodes with more keys than this would not fit into a tile whole.
-MAX_COHORT_KEYS = 10_000
+MAX_COHORTS_PER_NODE = 8
+# A node with more keys than this would fill a tile alone. It meets the others strip by strip.
+MAX_COHORT_KEYS = KEYS_PER_BAND // 8
 
 
 def _per_tile(series: DataFrame, group: str, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """Cut each group's nodes into bands, and apply `work` to the series of every two bands."""
-    n_bands = F.ceil(F.approx_count_distinct("node", 0.1) / NODES_PER_BAND)
+    n_bands = F.ceil(F.greatest(F.approx_count_distinct("node", 0.1) / NODES_PER_BAND, F.sum("n_keys") / KEYS_PER_BAND))
     tile = [group, "low_band", "high_band"]
     partitions = shuffle_partitions(series.sparkSession)
     return (
@@ -60,12 +62,20 @@ def _meetings(series: DataFrame) -> DataFrame:
     return _per_tile(in_strips, "strip", tiles.partial_sums, tiles.PAIR_SCHEMA)
 
 
-def _cohorts(series: DataFrame) -> DataFrame:
-    """The nodes that belong to a cohort, with the lowest node of it as `cohort`."""
-    nodes = series.groupBy("node").agg(fingerprint("ticker_id").alias("tickers"), F.sum("n_keys").alias("n_keys"))
-    narrow = nodes.where(F.col("n_keys") <= MAX_COHORT_KEYS)
-    crowds = narrow.groupBy("tickers").agg(F.min("node").alias("cohort"), F.count("*").alias("size"))
-    return lookup(narrow, crowds.where(F.col("size") > CROWDED), ["tickers"], "inner").select("node", "cohort")
+def _cohorts(kept: DataFrame) -> DataFrame:
+    """The nodes that belong to `cohorts`, each of which is named by the id of its crowded ticker."""
+    crowded = F.when(F.col("crowd") > CROWDED, F.struct(-F.col("crowd"), "ticker_id"))
+    nodes = (
+        kept.groupBy("node")
+        .agg(F.min(crowded).alias("first"), F.count(crowded).alias("n_crowded"), F.sum("n_keys").alias("size"))
+        .where(F.col("size") <= MAX_COHORT_KEYS)
+    )
+    return (
+        lookup(kept.where(crowded.isNotNull()), nodes, ["node"], "inner")
+        .where((F.col("n_crowded") <= MAX_COHORTS_PER_NODE) | (F.col("ticker_id") == F.col("first.ticker_id")))
+        .groupBy("node")
+        .agg(F.collect_list("ticker_id").alias("cohorts"))
+    )
 
 
 def _set_aside(series: DataFrame, min_shared: int) -> DataFrame:
@@ -152,14 +162,14 @@ def find_links(cells: DataFrame, rule: LinkRule) -> Links:
 
     is_crowded = F.col("crowd") > CROWDED
     if tickers.where(is_crowded).isEmpty():
-        partial_sums, cohort_series = _meetings(series.withColumn("cohort", F.col("node"))), None
+        partial_sums, cohort_series = _meetings(series.withColumn("cohorts", F.lit(None).cast("array<bigint>"))), None
     else:
         series = materialize(series)
-        cohorts = materialize(_cohorts(series))
         aside = materialize(_set_aside(series.where(is_crowded), rule.min_shared))
-        kept = lookup(lookup(series, aside, ["node", "ticker_id"], "anti"), cohorts, ["node"])
-        met = materialize(_per_pair(_meetings(kept.withColumn("cohort", F.coalesce("cohort", "node")))))
+        kept = lookup(series, aside, ["node", "ticker_id"], "anti")
+        cohorts = materialize(_cohorts(kept))
+        met = materialize(_per_pair(_meetings(lookup(kept, cohorts, ["node"]))))
         partial_sums = met.unionByName(_looked_up(met.select("a", "b"), aside, series.where(is_crowded)))
-        cohort_series = lookup(series, cohorts, ["node"], "inner")
+        cohort_series = lookup(series, cohorts, ["node"], "inner").withColumn("cohort", F.explode("cohorts"))
     sums = _per_pair(partial_sums)
     return Links(rule, materialize(sums.where(rule.holds(sums))), cohort_series)

@@ -1,6 +1,6 @@
 """What one task does with a tile: the series of two bands of nodes, multiplied as dense matrices."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +16,7 @@ ship_with_tasks(__name__)
 SUMS = {"n": "1D", "x": "x", "y": "y", "xx": "x * x", "yy": "y * y", "xy": "x * y"}
 PAIR_SCHEMA = ", ".join(["a bigint, b bigint", *(f"{name} double" for name in SUMS)])
 NEIGHBOUR_SCHEMA = "node bigint, joined_to bigint, n_linked bigint"
+KEYS_AT_ONCE = 2048
 
 Numbers = Column | np.ndarray
 
@@ -32,27 +33,50 @@ class LinkRule(NamedTuple):
 
     def holds(self, sums: Mapping[str, Numbers]) -> Numbers:
         """Test complete sums, be they arrays or columns. A side that varies only by rounding noise is constant."""
-        xx, yy, xy = (covariation(sums, *sides) for sides in ("xx", "yy", "xy"))
-        both_vary = (xx > 1e-12 * sums["xx"] + 1e-24) & (yy > 1e-12 * sums["yy"] + 1e-24)
         with np.errstate(invalid="ignore"):
+            xx, yy, xy = (covariation(sums, *sides) for sides in ("xx", "yy", "xy"))
+            both_vary = (xx > 1e-12 * sums["xx"] + 1e-24) & (yy > 1e-12 * sums["yy"] + 1e-24)
             return (sums["n"] >= self.min_shared) & both_vary & (xy >= self.min_correlation * (xx * yy) ** 0.5)
 
 
+def _dense_parts(n_rows: int, rows: np.ndarray, keys: np.ndarray, values: np.ndarray) -> Iterator[np.ndarray]:
+    """Dense matrices of the values and of their presence, a few keys at a time. A key of one row pairs nobody."""
+    order = np.argsort(keys)
+    counts = np.unique(keys, return_counts=True)[1]
+    order = order[np.repeat(counts > 1, counts)]
+    columns = np.repeat(np.arange((counts > 1).sum()), counts[counts > 1])
+    for part in np.split(np.arange(len(order)), np.flatnonzero(np.diff(columns // KEYS_AT_ONCE)) + 1):
+        cells = rows[order[part]], columns[part] % KEYS_AT_ONCE
+        matrices = np.zeros((2, n_rows, cells[1].max(initial=0) + 1))
+        matrices[0][cells], matrices[1][cells] = values[order[part]], 1
+        yield matrices
+
+
+def _settled_elsewhere(nodes: pa.Table) -> np.ndarray:
+    """The pairs that share a cohort; in a cohort's own tile, those that share an earlier one."""
+    rows, cohorts = pc.list_parent_indices(nodes["cohorts"]).to_numpy(), pc.list_flatten(nodes["cohorts"]).to_numpy()
+    if "cohort" in nodes.column_names:
+        earlier = cohorts < nodes["cohort"][0].as_py()
+        rows, cohorts = rows[earlier], cohorts[earlier]
+    return sum(present @ present.T for _, present in _dense_parts(len(nodes), rows, cohorts, cohorts)) > 0
+
+
 def _multiply(tile: pa.Table) -> tuple[pa.Table, np.ndarray, dict[str, np.ndarray]]:
     """One row per node in order, which of their pairs belong to this tile, and the sums of all pairs."""
     _, first_series, node_of_series = np.unique(tile["node"], return_index=True, return_inverse=True)
     _, ticker_of_series = np.unique(tile["ticker_id"], return_inverse=True)
     series = pc.list_parent_indices(tile["points"]).to_numpy()
     days, values = (column.to_numpy() for column in pc.list_flatten(tile["points"]).flatten())
-    keys, columns = np.unique(days.astype(np.int64) * len(tile) + ticker_of_series[series], return_inverse=True)
-    matrix, present = np.zeros((2, len(first_series), len(keys)))
-    matrix[node_of_series[series], columns], present[node_of_series[series], columns] = values, 1
-
-    totals, squares = matrix @ present.T, matrix**2 @ present.T
-    sums = dict(zip(SUMS, [present @ present.T, totals, totals.T, squares, squares.T, matrix @ matrix.T]))
-    nodes = tile.take(first_series)
+    keys = days.astype(np.int64) * len(tile) + ticker_of_series[series]
+    shared, totals, squares, products = sum(
+        np.stack([present @ present.T, matrix @ present.T, matrix**2 @ present.T, matrix @ matrix.T])
+        for matrix, present in _dense_parts(len(first_series), node_of_series[series], keys, values)
+    )
+    nodes = tile.drop_columns("points").take(first_series)
     bands = nodes["band"].to_numpy()
-    return nodes, np.triu((bands[:, None] != bands) | (tile["low_band"][0] == tile["high_band"][0]), 1), sums
+    own_pairs = np.triu((bands[:, None] != bands) | (tile["low_band"][0] == tile["high_band"][0]), 1)
+    sums = dict(zip(SUMS, [shared, totals, totals.T, squares, squares.T, products]))
+    return nodes, own_pairs & ~_settled_elsewhere(nodes), sums
 
 
 def _pair_table(nodes: pa.Table, chosen: np.ndarray, sums: dict[str, np.ndarray]) -> pa.Table:
@@ -65,8 +89,7 @@ def _pair_table(nodes: pa.Table, chosen: np.ndarray, sums: dict[str, np.ndarray]
 def partial_sums(tile: pa.Table) -> pa.Table:
     """For a tile with part of the nodes' tickers: the sums of the pairs that meet in it, cohorts aside."""
     nodes, own_pairs, sums = _multiply(tile)
-    cohorts = nodes["cohort"].to_numpy()
-    return _pair_table(nodes, own_pairs & (sums["n"] > 0) & (cohorts[:, None] != cohorts), sums)
+    return _pair_table(nodes, own_pairs & (sums["n"] > 0), sums)
 
 
 def links(rule: LinkRule, tile: pa.Table) -> pa.Table:

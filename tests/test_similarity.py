@@ -29,6 +29,8 @@ def test_identical_files_agree_on_nulls_nans_and_repeats(data, run):
 
 @pytest.mark.parametrize("crowded", [30, 1000])
 def test_ragged_overlaps_match_a_comparison_of_all_pairs(data, run, monkeypatch, crowded):
+    monkeypatch.setattr("blendbook.operators.tiles.KEYS_AT_ONCE", 25)
+    monkeypatch.setattr(correlation, "MAX_COHORT_KEYS", 19)
     monkeypatch.setattr("blendbook.operators.joins.TILE_ROWS", 2)
     for name, value in {"CROWDED": crowded, "NODES_PER_BAND": 16, "TICKERS_PER_STRIP": 8}.items():
         monkeypatch.setattr(correlation, name, value)
@@ -99,6 +101,17 @@ def test_tickers_that_everybody_predicts_pair_nobody_up(data, run, monkeypatch):
     assert met[0].count() == 1
 
 
+def test_users_who_share_enough_keys_but_differ_elsewhere_are_not_listed_in_pairs(data, run, monkeypatch):
+    met, meetings = [], correlation._meetings
+    monkeypatch.setattr(correlation, "_meetings", lambda series: met.append(meetings(series)) or met[-1])
+    random = np.random.default_rng(10)
+    files = [file(f"u{n}", random.random(27)) + file(f"u{n}", random.random(6), 27 + 3 * n) for n in range(800)]
+    near_copy = [line | {"user_id": "v", "pred": line["pred"] / 2} for line in files[5][:30]]
+    data.add(predictions=[line for lines in [*files, near_copy] for line in lines])
+    assert tuples(run(integrity.correlated_submissions), "user_a", "user_b", "n_shared") == [("u5", "v", 30)]
+    assert met[0].isEmpty()
+
+
 def test_a_cohort_of_near_copies_is_settled_without_listing_its_pairs(data, warehouse, monkeypatch):
     for name, value in {"CROWDED": 20, "NODES_PER_BAND": 16}.items():
         monkeypatch.setattr(correlation, name, value)
@@ -116,7 +129,7 @@ def test_a_cohort_of_near_copies_is_settled_without_listing_its_pairs(data, ware
 
     graph = similarity.similarity_graph(warehouse.table(PREDICTIONS), 0.99)
     pairs = [pair for pair in sql_rows(integrity_sql.CORRELATED_SUBMISSIONS, data.path) if pair["correlation"] >= 0.99]
-    assert graph.links.listed.count() == sum(pair["user_a"] == "outsider" for pair in pairs) > 0
+    assert graph.links.listed.isEmpty() and any(pair["user_a"] == "outsider" for pair in pairs)
     assert_same_rows(rows(similarity.linked_users(graph)), pairs)
     expected = sql_rows(integrity_sql.COPYCAT_CLUSTERS, data.path)
     assert len({row["cluster_id"] for row in expected}) > 1
