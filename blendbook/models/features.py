@@ -42,6 +42,10 @@ def filled_sql(feature: str) -> str:
     return f"if({_is_finite_sql(feature)}, {feature}, 0D)"
 
 
+def filled_features() -> list[str]:
+    return [f"{filled_sql(feature)} AS {feature}" for feature in FEATURES]
+
+
 def feature_vector() -> Column:
     return F.expr(f"array({', '.join(map(filled_sql, FEATURES))})")
 
@@ -71,24 +75,29 @@ def sigmoid(score: Column) -> Column:
     return F.nanvl(1 / (1 + F.exp(-score)), F.lit(0.5))
 
 
-def _packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _packed(recode: Callable | None, dtype: type, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield pa.record_batch({"block": [np.column_stack(batch.columns).tobytes()]})
+        matrix = np.column_stack(batch.columns)
+        if recode:
+            matrix[:, 1:-1] = recode(matrix[:, 1:-1])
+        yield pa.record_batch({"block": [matrix.astype(dtype, copy=False).tobytes()]})
 
 
-def _block_sums(statistic: Callable, batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+def _block_sums(statistic: Callable, dtype: type, batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
     for block in batch["block"]:
-        matrix = np.frombuffer(block.as_py()).reshape(-1, len(FEATURES) + 2)
+        matrix = np.frombuffer(block.as_py(), dtype).reshape(-1, len(FEATURES) + 2)
         yield 0, statistic(matrix[:, :-1], matrix[:, -1])
 
 
 class TrainingSet:
-    """The labelled rows, cached on the executors as dense blocks while the `with` block lasts."""
+    """The labelled rows, cached on the executors as dense blocks while the `with` block lasts.
+
+    `recode` can turn the features into smaller numbers, such as bins, which are then stored as `dtype`.
+    """
 
-    def __init__(self, training: DataFrame):
-        features = (f"{filled_sql(feature)} AS {feature}" for feature in FEATURES)
-        columns = labelled(training).selectExpr("1D AS constant", *features, f"double({LABEL}) AS label")
-        self._blocks = columns.mapInArrow(_packed, "block binary")
+    def __init__(self, training: DataFrame, recode: Callable | None = None, dtype: type = np.float64):
+        columns = labelled(training).selectExpr("1D AS constant", *filled_features(), f"double({LABEL}) AS label")
+        self._blocks, self._dtype = columns.mapInArrow(partial(_packed, recode, dtype), "block binary"), dtype
 
     def __enter__(self) -> "TrainingSet":
         self._sums = VectorSums(self._blocks.persist())
@@ -99,5 +108,5 @@ class TrainingSet:
 
     def total(self, statistic: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
         """One pass: the sum of `statistic(inputs, labels)` over all blocks. Input column 0 is the constant 1."""
-        sums = self._sums.of(partial(_block_sums, statistic))
-        return sums[0] if sums else statistic(np.zeros((0, len(FEATURES) + 1)), np.zeros(0))
+        sums = self._sums.of(partial(_block_sums, statistic, self._dtype))
+        return sums[0] if sums else statistic(np.zeros((0, len(FEATURES) + 1), self._dtype), np.zeros(0))

@@ -18,6 +18,9 @@ ship_with_tasks(__name__)
 # A unit's parameters are its bias and one weight per feature.
 UNIT_SIZE = len(FEATURES) + 1
 IS_WEIGHT = np.arange(UNIT_SIZE) > 0
+TOLERANCE = 1e-13
+# A value this many times its column's typical size is as good as infinite to log-loss, and is trained on as that.
+SATURATION = 1e10
 
 # Gives the scores of a block of inputs under some parameters, and their derivatives by the parameters.
 Network = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -37,49 +40,87 @@ def _two_rectified_units(parameters: np.ndarray, inputs: np.ndarray) -> tuple[np
     return units[:, 1] - units[:, 0], np.hstack([-inputs * (units[:, :1] > 0), inputs * (units[:, 1:] > 0)])
 
 
-def _loss_and_derivatives(
-    network: Network, parameters: np.ndarray, inputs: np.ndarray, labels: np.ndarray
+def loss_and_derivatives(
+    scores: np.ndarray, jacobian: np.ndarray, labels: np.ndarray, copies: np.ndarray
 ) -> np.ndarray:
-    scores, jacobian = network(parameters, inputs)
+    """The rows' number, their summed log-loss, its gradient and its Gauss-Newton matrix, in one vector."""
     fitted = probabilities(scores)
-    scaled = jacobian * np.sqrt(fitted * (1 - fitted))[:, None]
-    loss = np.logaddexp(0, scores * (1 - 2 * labels)).sum()
-    return np.concatenate([len(labels), loss, (fitted - labels) @ jacobian, scaled.T @ scaled], None)
+    scaled = jacobian * np.sqrt(copies * fitted * (1 - fitted))[:, None]
+    loss = copies @ np.logaddexp(0, scores * (1 - 2 * labels))
+    return np.concatenate([copies.sum(), loss, copies * (fitted - labels) @ jacobian, scaled.T @ scaled], None)
+
+
+def _magnitudes(inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Per column, the number of values that aren't zero, and the sum of their binary exponents."""
+    return np.append(np.count_nonzero(inputs, axis=0), np.frexp(inputs)[1].sum(axis=0))
+
+
+def _network_sums(
+    network: Network, parameters: np.ndarray, scales: np.ndarray, inputs: np.ndarray, labels: np.ndarray
+) -> np.ndarray:
+    scores, jacobian = network(parameters, (inputs / scales).clip(-SATURATION, SATURATION))
+    return loss_and_derivatives(scores, jacobian, labels, np.ones(len(labels)))
 
 
 def _gradient(parameters: np.ndarray, inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return np.append(len(labels), (probabilities(inputs @ parameters) - labels) @ inputs)
 
 
+@dataclass
+class NewtonSearch:
+    """A search for the least summed log-loss plus half the penalised squared parameters, one pass per step."""
+
+    best: np.ndarray
+    penalties: np.ndarray
+    step: np.ndarray | float = 0.0
+    least: float = np.inf
+
+    @property
+    def trial(self) -> np.ndarray:
+        return self.best + self.step
+
+    def advance(self, sums: np.ndarray, tolerance: float) -> bool:
+        """Take the `loss_and_derivatives` of all rows at `trial`. A step that raised the objective is halved.
+
+        True once the next step promises less than `tolerance` per row, or the last one has made no difference
+        beyond rounding. `trial` is then the optimum.
+        """
+        size, trial = len(self.best), self.trial
+        (n_rows, loss), gradient, curvature = np.split(sums, [2, 2 + size])
+        objective = loss + self.penalties @ trial**2 / 2
+        if not objective <= self.least * (1 + 1e-12):
+            self.step = self.step / 2
+            return False
+        if objective >= self.least:
+            return True
+        self.best, self.least = trial, objective
+        gradient = gradient + self.penalties * trial
+        curvature = curvature.reshape(size, size) + np.diag(self.penalties + 1e-12)
+        scale = np.sqrt(curvature.diagonal())
+        balanced = curvature / np.outer(scale, scale) + 1e-10 * np.eye(size)
+        self.step = -np.linalg.solve(balanced, gradient / scale) / scale
+        return bool(abs(gradient @ self.step) < tolerance * max(n_rows, 1))
+
+
 def _gauss_newton(
     training: DataFrame, network: Network, start: np.ndarray, penalties: np.ndarray, passes: int, tolerance: float = 0.0
 ) -> np.ndarray:
-    """Minimise summed log-loss plus half the penalised squared parameters, with one pass per step.
+    """The parameters after `passes` steps. With a `tolerance` they are the optimum, or else an ArithmeticError.
 
-    A step that raises the objective is halved. Second-order steps need no feature scaling, and a tenth of
-    the passes that first-order ones do. Stops early once a step promises less than `tolerance` per row.
+    Columns are divided by a power of two near their geometric mean, so that no square overflows. The penalties
+    are scaled to match, which leaves the problem as it was.
     """
-    size = len(start)
-    best, least, step = start, np.inf, np.zeros(size)
     with TrainingSet(training) as rows:
+        counts, exponents = rows.total(_magnitudes).reshape(2, -1)
+        scales = 2 ** np.floor(exponents / counts.clip(1) - 1).clip(0)
+        unscaled = np.resize(1 / scales, len(start))
+        search = NewtonSearch(start / unscaled, penalties * unscaled**2)
         for _ in range(passes):
-            trial = best + step
-            sums = rows.total(partial(_loss_and_derivatives, network, trial))
-            if not np.isfinite(sums).all():
-                raise OverflowError("The features are too large to square; scale them first.")
-            (n_rows, loss), gradient, curvature = np.split(sums, [2, 2 + size])
-            objective = loss + penalties @ trial**2 / 2
-            if objective > least * (1 + 1e-12):
-                step = step / 2
-                continue
-            best, least = trial, objective
-            gradient = gradient + penalties * best
-            curvature = curvature.reshape(size, size) + np.diag(penalties + 1e-12)
-            scale = np.sqrt(curvature.diagonal())
-            step = -np.linalg.solve(curvature / np.outer(scale, scale) + 1e-10 * np.eye(size), gradient / scale) / scale
-            if abs(gradient @ step) < tolerance * max(n_rows, 1):
-                return best + step
-    return best
+            if search.advance(rows.total(partial(_network_sums, network, search.trial, scales)), tolerance):
+                return search.trial * unscaled
+    if tolerance:
+        raise ArithmeticError(f"The fit did not converge in {passes} passes.")
+    return search.best * unscaled
 
 
 @dataclass(frozen=True)
@@ -87,7 +128,7 @@ class LogisticModel(ExpressionModel):
     """Logistic regression on unscaled features, with a ridge penalty on all but the intercept."""
 
     penalty: float = 1.0
-    tolerance: float = 1e-13
+    tolerance: float = TOLERANCE
     max_passes: int = 100
 
     def fit(self, training: DataFrame) -> dict:

@@ -1,4 +1,4 @@
-"""Gradient-boosted trees of one split each, grown many to a pass over the data."""
+"""Gradient-boosted trees of one split each, grown from histograms of the rows' true derivatives."""
 
 from collections import defaultdict
 from dataclasses import dataclass
@@ -9,48 +9,39 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blendbook.models.base import ExpressionModel
-from blendbook.models.features import TrainingSet, filled_sql, sigmoid, sum_sql
+from blendbook.models.features import TrainingSet, filled_features, filled_sql, labelled, sigmoid, sum_sql
 from blendbook.models.gradient import probabilities
 from blendbook.session import ship_with_tasks
 from blendbook.sources.schemas import FEATURES
 
 ship_with_tasks(__name__)
 
-# The second derivative of log-loss by the score never exceeds this.
-MAX_CURVATURE = 0.25
+ALL_FEATURES = np.arange(len(FEATURES))
 
 
-def _quantile_sums(n_bins: int, inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """A block's rows, then its quantiles of each feature times that number. Their means are the split points."""
-    levels = np.arange(1, n_bins) / n_bins
-    features = inputs[:, 1:] if len(inputs) else np.zeros((1, len(FEATURES)))
-    return len(inputs) * np.append(1, np.quantile(features, levels, axis=0).T)
+def _binned(thresholds: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """For each value, how many of its feature's thresholds it lies above."""
+    return np.column_stack([np.searchsorted(own, values) for own, values in zip(thresholds, features.T)])
 
 
-def _sides(thresholds: np.ndarray, inputs: np.ndarray) -> np.ndarray:
-    """A column of ones, then for each feature and threshold whether the row lies above it."""
-    above = inputs[:, 1:, None] > thresholds
-    return np.hstack([inputs[:, :1], above.reshape(len(inputs), thresholds.size)], dtype=np.float32)
+def _histograms(effects: np.ndarray, offered: np.ndarray, inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The residuals, curvatures and rows in each bin of the offered features.
 
-
-def _overlaps(thresholds: np.ndarray, inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    sides = _sides(thresholds, inputs)
-    return np.append(labels.sum(), sides.T @ sides)
-
-
-def _residuals(thresholds: np.ndarray, jumps: np.ndarray, inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    sides = _sides(thresholds, inputs)
-    return (labels - probabilities(sides @ jumps.astype(sides.dtype))).astype(sides.dtype) @ sides
+    `effects` is the ensemble so far: what each bin of each feature adds to a row's score.
+    """
+    bins, n_bins = inputs[:, 1:], effects.shape[1]
+    fitted = probabilities(effects[ALL_FEATURES, bins].sum(axis=1))
+    columns = bins[:, offered].T.astype(np.intp)
+    weightings = labels - fitted, fitted * (1 - fitted), None
+    return np.concatenate([np.bincount(column, weights, n_bins) for weights in weightings for column in columns])
 
 
 @dataclass(frozen=True)
 class BoostedTreesModel(ExpressionModel):
-    """Boosting for log-loss, where each tree picks its split among a random share of the features.
+    """Newton boosting for log-loss, where each tree picks its split among a random share of the features.
 
-    Choosing a split takes the summed residuals on either side of every candidate, which usually costs a
-    pass per tree. Here one pass counts the rows that any two candidates have in common. With those counts
-    the sums are carried from tree to tree on the quadratic upper bound of log-loss, so the true loss can
-    only fall, and they are recomputed from the rows after every `trees_per_pass` trees.
+    Candidate splits are quantiles of all training rows, so neither outliers nor the layout of the files move
+    them. The rows are cached as one byte per feature, and every tree takes one pass over them.
     """
 
     n_trees: int = 500
@@ -58,43 +49,47 @@ class BoostedTreesModel(ExpressionModel):
     feature_share: float = 0.3
     n_bins: int = 10
     min_leaf_rows: int = 20
-    trees_per_pass: int = 50
+    leaf_penalty: float = 1.0
     seed: int = 0
 
+    def __post_init__(self):
+        if not 2 <= self.n_bins <= 256:
+            raise ValueError("There must be from 2 to 256 bins.")
+
+    def _thresholds(self, training: DataFrame) -> np.ndarray:
+        levels = (np.arange(1, self.n_bins) / self.n_bins).tolist()
+        quantiles = labelled(training).selectExpr(*filled_features()).approxQuantile(list(FEATURES), levels, 0.001)
+        return np.array([own or [0.0] * len(levels) for own in quantiles])
+
     def fit(self, training: DataFrame) -> dict:
-        random = np.random.default_rng(self.seed)
+        random, thresholds = np.random.default_rng(self.seed), self._thresholds(training)
         n_offered = max(round(self.feature_share * len(FEATURES)), 1)
-        trees = []
-        with TrainingSet(training) as rows:
-            sums = rows.total(partial(_quantile_sums, self.n_bins))
-            thresholds = sums[1:].reshape(len(FEATURES), -1) / max(sums[0], 1)
-            sums = rows.total(partial(_overlaps, thresholds))
-            overlaps = sums[1:].reshape(thresholds.size + 1, -1)
-            base_score = np.log((sums[0] + 0.5) / (overlaps[0, 0] - sums[0] + 0.5))
-            # The whole ensemble is a constant plus a jump at each threshold.
-            jumps = np.append(base_score, np.zeros(thresholds.size))
-            for number in range(self.n_trees):
-                if number % self.trees_per_pass == 0:
-                    residuals = rows.total(partial(_residuals, thresholds, jumps))
-                offered = np.repeat(random.permutation(len(FEATURES)) < n_offered, self.n_bins - 1)
-                split, below, above = self._best_split(residuals, overlaps[0], offered)
-                changed, change = [0, split + 1], np.array([below, above - below])
-                jumps[changed] += change
-                residuals = residuals - MAX_CURVATURE * change @ overlaps[changed]
-                feature, threshold = FEATURES[split // (self.n_bins - 1)], thresholds.flat[split]
-                trees.append({"feature": feature, "threshold": threshold, "below": below, "above": above})
+        effects, trees = np.zeros((len(FEATURES), self.n_bins)), []
+        with TrainingSet(training, partial(_binned, thresholds), np.uint8) as rows:
+
+            def sides(offered: np.ndarray) -> np.ndarray:
+                """Residuals, curvatures and rows, below and above each threshold of the offered features."""
+                below = rows.total(partial(_histograms, effects, offered)).reshape(3, len(offered), -1).cumsum(axis=2)
+                return np.stack([below, below[:, :, -1:] - below], axis=1)[..., :-1]
+
+            residuals, _, counts = sides(ALL_FEATURES)
+            # Under a score of 0, every row's residual is its label less one half.
+            half, surplus = (counts[:, 0, 0].sum() + 1) / 2, residuals[:, 0, 0].sum()
+            effects[0] = base_score = np.log((half + surplus) / (half - surplus))
+            allowed = counts.min(axis=0) >= self.min_leaf_rows
+            for _ in range(self.n_trees):
+                offered = random.choice(ALL_FEATURES, n_offered, replace=False)
+                feature, split, below, above = offered[0], 0, 0.0, 0.0
+                if allowed[offered].any():
+                    residuals, curvatures, _ = sides(offered)
+                    values = allowed[offered] * residuals / (curvatures + self.leaf_penalty)
+                    choice, split = divmod(int((values * residuals).sum(axis=0).argmax()), self.n_bins - 1)
+                    feature, (below, above) = offered[choice], (self.learning_rate * values[:, choice, split]).tolist()
+                effects[feature] += np.where(np.arange(self.n_bins) > split, above, below)
+                threshold = thresholds[feature, split]
+                trees.append({"feature": FEATURES[feature], "threshold": threshold, "below": below, "above": above})
         return {"base_score": base_score, "trees": trees}
 
-    def _best_split(self, residuals: np.ndarray, counts: np.ndarray, offered: np.ndarray) -> tuple[int, float, float]:
-        """The offered split that lowers the loss most, with its two leaf values; zeros if none is possible."""
-        leaf_residuals = np.stack([residuals[0] - residuals[1:], residuals[1:]])
-        leaf_rows = np.stack([counts[0] - counts[1:], counts[1:]])
-        allowed = offered & (leaf_rows.min(axis=0) >= self.min_leaf_rows)
-        values = allowed * leaf_residuals / (MAX_CURVATURE * leaf_rows.clip(1))
-        split = int((values * leaf_residuals).sum(axis=0).argmax())
-        below, above = (self.learning_rate * values[:, split]).tolist()
-        return split, below, above
-
     def probability(self, saved: dict) -> Column:
         constant, jumps = saved["base_score"], defaultdict(float)
         for tree in saved["trees"]:
