@@ -9,6 +9,7 @@ from typing import Any
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -18,13 +19,12 @@ from pyspark.sql import functions as F
 from blendbook.models.features import LABEL, feature_vector, filled_sql, labelled
 from blendbook.models.gradient import probabilities
 from blendbook.session import ship_with_tasks
-from blendbook.sources.files import Files
+from blendbook.sources.files import Files, arrow_location
 from blendbook.sources.shards import PREDICTION_SCHEMA
 
 ship_with_tasks(__name__)
 
 PREDICTION_COLUMNS = pa.schema({"obs_date": pa.date32(), "ticker": pa.string(), "pred": pa.float64()})
-MAX_ARTIFACT_BYTES = 64 << 20
 MOMENTUM_FEATURE = "ret_close_12w"
 
 
@@ -42,8 +42,11 @@ def checked_predictions(output: object) -> pa.Table:
     return table.cast(PREDICTION_COLUMNS) if len(table) else PREDICTION_COLUMNS.empty_table()
 
 
-def _score_batches(predict: Callable, saved: bytes, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    artifact = pickle.loads(saved)
+def _score_batches(
+    predict: Callable, system: FileSystem, path: str, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    with system.open_input_file(path) as file:
+        artifact = pickle.loads(file.read())
     for batch in batches:
         yield from checked_predictions(predict(artifact, batch.to_pandas())).to_batches()
 
@@ -55,6 +58,8 @@ class PandasModel:
     `learn` gets the training layer as a Spark DataFrame and returns an artifact that can be pickled.
     `predict` gets that artifact and any batch of rows as a pandas DataFrame, and returns their obs_date,
     ticker and pred. Naming the `features` it needs keeps the other columns from being read.
+
+    Each task reads the artifact from the model's folder itself, so it may be as large as a task's memory allows.
     """
 
     learn: Callable[[DataFrame], Any]
@@ -62,15 +67,17 @@ class PandasModel:
     features: Sequence[str] | None = None
 
     def train(self, training: DataFrame, model_dir: str) -> None:
-        Files(training.sparkSession).create(f"{model_dir}/model.pkl", cloudpickle.dumps(self.learn(training)))
+        system, folder = arrow_location(Files(training.sparkSession).qualified(model_dir))
+        artifact = self.learn(training)
+        system.create_dir(folder)
+        with system.open_output_stream(f"{folder}/model.pkl") as file:
+            cloudpickle.dump(artifact, file)
 
     def score(self, rows: DataFrame, model_dir: str) -> DataFrame:
-        files, path = Files(rows.sparkSession), f"{model_dir}/model.pkl"
-        if files.size(path) > MAX_ARTIFACT_BYTES:
-            raise ValueError(f"The artifact goes to every task, so it may have {MAX_ARTIFACT_BYTES} bytes at most.")
+        system, folder = arrow_location(Files(rows.sparkSession).qualified(model_dir))
         if self.features is not None:
             rows = rows.select("obs_date", "ticker", *self.features)
-        return rows.mapInArrow(partial(_score_batches, self.predict, files.read(path)), PREDICTION_SCHEMA)
+        return rows.mapInArrow(partial(_score_batches, self.predict, system, f"{folder}/model.pkl"), PREDICTION_SCHEMA)
 
 
 @dataclass(frozen=True)

@@ -10,6 +10,7 @@ from blendbook import settings
 from blendbook.functions.logic import is_finite, is_true, none_null
 from blendbook.functions.money import MONEY, charge
 from blendbook.functions.parsing import json_number, json_string, parse_json_object, parse_timestamp
+from blendbook.functions.times import timestamp
 from blendbook.operators.costing import with_accounts
 from blendbook.operators.guards import rows_with_keys
 from blendbook.operators.joins import lookup
@@ -38,10 +39,16 @@ def _newest(condition: Column) -> Column:
     return F.max(F.when(condition, F.col("transaction_timestamp")))
 
 
-def watermarks(ledger: DataFrame) -> Watermarks:
-    """Read both watermarks in one pass. As plain values they let the usage scans skip old files."""
+def watermarks(ledger: DataFrame, since: datetime | None = None) -> Watermarks:
+    """Read both watermarks in one pass. As plain values they let the usage scans skip old files.
+
+    `since` is a time that both had reached before. It lets this pass skip the ledger's old files, too.
+    """
     kind = F.col("workflow_type")
-    runs, sandbox = ledger.agg(_newest(~kind.isin(SANDBOX, TOP_UP, PRIZE)), _newest(kind == SANDBOX)).first()
+    recent = ledger.where(F.col("transaction_timestamp") >= timestamp(since)) if since else ledger
+    runs, sandbox = recent.agg(_newest(~kind.isin(SANDBOX, TOP_UP, PRIZE)), _newest(kind == SANDBOX)).first()
+    if since and since > NEVER_BOOKED and not (runs and sandbox):
+        return watermarks(ledger)
     return Watermarks(runs or NEVER_BOOKED, sandbox or NEVER_BOOKED)
 
 

@@ -48,9 +48,14 @@ def screen(candidates: DataFrame, stored: DataFrame, table: Table, compared: Seq
     return lookup(batch, contested, table.key).select(*batch.columns, verdict.alias("verdict"))
 
 
-def rule_violations(rows: DataFrame, key: Sequence[str], required: Sequence[str]) -> DataFrame:
-    """One row that counts a table's incomplete rows, its repeated keys and their surplus rows."""
-    per_key = rows.groupBy(*key).agg(
+def rule_violations(
+    rows: DataFrame, key: Sequence[str], required: Sequence[str], open_key: Sequence[str] = ()
+) -> DataFrame:
+    """One row that counts a table's incomplete rows, its repeated keys and their surplus rows.
+
+    A key needs all of its `key` columns, while in its `open_key` columns null is a value like any other.
+    """
+    per_key = rows.groupBy(*key, *open_key).agg(
         F.count("*").alias("n_rows"), F.count_if(~none_null(*key, *required)).alias("n_incomplete")
     )
     repeated = none_null(*key) & (F.col("n_rows") > 1)

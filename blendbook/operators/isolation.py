@@ -1,179 +1,149 @@
-"""Running many users' scoring code, where any of them may fail, crash or never finish."""
+"""Running many users' scripts side by side, where any of them may fail or never finish."""
 
-import multiprocessing
-import pickle
-import re
 import threading
 import time
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import timedelta
-from multiprocessing.connection import Connection
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+from itertools import batched
+from typing import NamedTuple
+
+from py4j.protocol import Py4JJavaError
+from pyspark import SparkContext
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-
-from blendbook.models.plugins import PREDICTION_COLUMNS, checked_predictions
-from blendbook.operators.joins import lookup
-from blendbook.session import materialize, ship_with_tasks, shuffle_partitions
-from blendbook.sources.schemas import Table
-
-ship_with_tasks(__name__)
-
-ROWS_PER_CHUNK = 20_000
-MIN_CHUNKS_PER_TASK = 32
-# Predictions, and for each chunk one more row that says how it went.
-RESULTS = Table(
-    "scoring_results",
-    {
-        "obs_date": "date",
-        "ticker": "string",
-        "pred": "double",
-        "status": "string",
-        "error": "string",
-        "seconds": "double",
-        "user_id": "string",
-    },
-    optional=("obs_date", "ticker", "pred", "status", "error", "seconds"),
-)
-SUCCEEDED = "succeeded"
-FAILED = "failed"
-CRASHED = "crashed"
-TIMED_OUT = "timed_out"
-
-
-@contextmanager
-def jobs_limited_to(spark: SparkSession, limit: timedelta) -> Iterator[None]:
-    """Cancel the Spark jobs of this thread once `limit` has passed, and raise TimeoutError if any was."""
-    context, tag = spark.sparkContext, uuid.uuid4().hex
-    finished, expired = threading.Event(), threading.Event()
-
-    def watch() -> None:
-        # A query is several jobs, and the limit may strike between two of them.
-        while not finished.wait(0.2 if expired.is_set() else limit.total_seconds()):
-            expired.set()
-            context.cancelJobsWithTag(tag)
-
-    context.addJobTag(tag)
-    threading.Thread(target=watch, daemon=True).start()
-    try:
-        yield
-    except Exception as error:
-        if expired.is_set():
-            raise TimeoutError(f"Stopped after {limit}.") from error
-        raise
-    finally:
-        finished.set()
-        context.removeJobTag(tag)
+from pyspark.sql.types import NumericType
 
+from blendbook.models.features import filled_sql
+from blendbook.operators.user_sql import Sandbox
+from blendbook.session import concurrently, literal_table, scratch_folder
+from blendbook.sources.files import Files
 
-def describe(error: BaseException) -> str:
-    return f"{type(error).__name__}: {error}".strip().splitlines()[0]
+# The name under which a submitted script finds its rows.
+PANEL_TABLE = "panel"
+SCRIPTS_AT_ONCE = 32
+SCRIPTS_PER_FETCH = 4096
+POLL_SECONDS = 0.5
 
+OK = "ok"
+SQL_FAILED = "sql_failed"
+TIMEOUT = "timeout"
 
-def _report(work: Callable[[], object], parent: Connection) -> None:
-    try:
-        parent.send((SUCCEEDED, work()))
-    except Exception as error:
-        parent.send((FAILED, describe(error)))
-
-
-def in_own_process(work: Callable[[], object], limit: timedelta) -> tuple[str, object]:
-    """A status, with the result of `work` or else an error message. The caller survives whatever it does."""
-    processes = multiprocessing.get_context("fork")
-    inbox, outbox = processes.Pipe(duplex=False)
-    child = processes.Process(target=_report, args=(work, outbox))
-    child.start()
-    outbox.close()
-    try:
-        return inbox.recv() if inbox.poll(limit.total_seconds()) else (TIMED_OUT, f"Stopped after {limit}.")
-    except EOFError:
-        return CRASHED, "The process ended without a result."
-    finally:
-        child.kill()
-        child.join()
-        inbox.close()
-
-
-def _score_chunk(rows: pa.Table, job: dict, limit: timedelta) -> pa.Table:
-    def predict() -> pa.Table:
-        batch = rows.drop_columns(["_user", "_chunk"]).to_pandas(use_threads=False)
-        return checked_predictions(pickle.loads(job["model"])(batch))
-
-    started = time.monotonic()
-    status, outcome = in_own_process(predict, limit)
-    predictions, error = (outcome, None) if status == SUCCEEDED else (PREDICTION_COLUMNS.empty_table(), outcome)
-    report = {"status": [status], "error": pa.array([error], pa.string()), "seconds": [time.monotonic() - started]}
-    result = pa.concat_tables([predictions, pa.table(report)], promote_options="default")
-    return result.append_column("user_id", pa.repeat(job["_user"], len(result)))
-
-
-def model_input(script_output: DataFrame) -> DataFrame:
-    """Compute a script's output, which needs a text `ticker`, plain column names and types that Arrow has."""
-    names = [name.lower() for name in script_output.columns]
-    if len(set(names)) < len(names) or not all(re.fullmatch(r"[a-z]\w*", name) for name in names):
-        raise ValueError(f"The script's columns need plain, distinct names, not {script_output.columns}.")
-    if ("ticker", "string") not in script_output.toDF(*names).dtypes:
-        raise ValueError("The script's output has no text column named ticker.")
-    to_arrow_schema(script_output.schema, error_on_duplicated_field_names_in_struct=True)
-    return materialize(script_output)
-
-
-def _rows_per_user(dataset: DataFrame, users: DataFrame, watchlists: DataFrame | None) -> DataFrame:
-    """The dataset's rows once for each `_user` who is to predict them."""
-    if watchlists is not None:
-        wanted = watchlists.selectExpr("user_id _user", "ticker").dropna().distinct()
-        return lookup(dataset, lookup(wanted, users, ["_user"], "semi"), ["ticker"], "inner")
-    slots = shuffle_partitions(dataset.sparkSession)
-    wanted = users.withColumn("_slot", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))))
-    return dataset.withColumn("_slot", F.pmod(F.hash("*"), F.lit(slots))).join(wanted, "_slot").drop("_slot")
-
-
-def score_with_each_model(
-    dataset: DataFrame, models: DataFrame, watchlists: DataFrame | None, limit: timedelta
-) -> DataFrame:
-    """Apply each user's pickled `model` to their rows of the dataset, giving rows of `RESULTS`.
-
-    A user's rows are cut into chunks, and each chunk is scored in a process of its own. That contains
-    mistakes. It is no defence against malice, which takes an executor without secrets or network access.
+RUNS = "script_id string, columns array<string>, status string, error string, seconds double"
+INPUT_ROWS = "script_id string, draw bigint, obs_date date, ticker string, values array<double>"
+
+
+class ModelInputs(NamedTuple):
+    """What the scripts made of some panel rows.
+
+    `runs` has a row per script with the names of its numeric `columns`, its `status`, `error` and `seconds`.
+    `rows` has the outputs of all scripts, with the gap-free `values` of those columns and a random `draw`.
     """
-    rows = materialize(_rows_per_user(dataset, models.selectExpr("user_id _user"), watchlists))
-    sizes = materialize(rows.groupBy("_user").agg(F.ceil(F.count("*") / ROWS_PER_CHUNK).alias("_chunks")))
-    # Stored rows keep their position when a task is retried, and positions tell even equal rows apart.
-    placed = lookup(rows.withColumn("_chunk", F.xxhash64(F.monotonically_increasing_id())), sizes, ["_user"])
-    chunks = placed.withColumn("_chunk", F.pmod("_chunk", "_chunks")).drop("_chunks")
-    jobs = models.join(sizes.withColumnRenamed("_user", "user_id"), "user_id").selectExpr(
-        "user_id _user", "explode(sequence(0L, _chunks - 1)) _chunk", "model"
-    )
-    key = ["_user", "_chunk"]
-    # A chunk costs a process however few its rows, so tasks are sized by chunks and not by bytes.
-    n_chunks = sizes.agg(F.sum("_chunks")).first()[0] or 0
-    n_tasks = min(n_chunks // MIN_CHUNKS_PER_TASK + 1, shuffle_partitions(dataset.sparkSession))
-    return (
-        chunks.repartition(n_tasks, *key)
-        .groupBy(*key)
-        .cogroup(jobs.repartition(n_tasks, *key).groupBy(*key))
-        .applyInArrow(lambda chunk, job: _score_chunk(chunk, job.to_pylist()[0], limit), RESULTS.ddl)
+
+    runs: DataFrame
+    rows: DataFrame
+
+
+def script_id() -> Column:
+    """Users who submitted the same text, or none, share one run of it."""
+    return F.coalesce(F.sha2("script", 256), F.lit("none"))
+
+
+class Allowance:
+    """The time that one thread's Spark jobs may take. Waiting for other threads' tasks to make room is free."""
+
+    def __init__(self, context: SparkContext, limit: timedelta):
+        self._context, self._limit, self._group = context, limit, uuid.uuid4().hex
+        self.seconds = 0.0
+
+    @property
+    def is_spent(self) -> bool:
+        return self.seconds > self._limit.total_seconds()
+
+    def _is_waiting(self) -> bool:
+        tracker = self._context.statusTracker()
+        jobs = filter(None, map(tracker.getJobInfo, tracker.getJobIdsForGroup(self._group)))
+        stages = [tracker.getStageInfo(stage) for job in jobs if job.status == "RUNNING" for stage in job.stageIds]
+        return bool(stages) and not any(stage and stage.numActiveTasks for stage in stages)
+
+    def _watch(self, finished: threading.Event) -> None:
+        checked = time.monotonic()
+        while not finished.wait(POLL_SECONDS):
+            before, checked = checked, time.monotonic()
+            if not self._is_waiting():
+                self.seconds += checked - before
+            # A query is several jobs, and the limit may strike between two of them.
+            if self.is_spent:
+                self._context.cancelJobGroup(self._group)
+
+    @contextmanager
+    def enforced(self) -> Iterator[None]:
+        """Cancel the jobs that this thread starts from now on once the time is spent, and raise TimeoutError."""
+        finished = threading.Event()
+        self._context.setJobGroup(self._group, "A user's script", interruptOnCancel=True)
+        self._context.setLocalProperty("spark.scheduler.pool", threading.current_thread().name)
+        threading.Thread(target=self._watch, args=[finished], daemon=True).start()
+        try:
+            yield
+        except Exception as error:
+            if self.is_spent:
+                raise TimeoutError(f"Stopped after {self._limit}.") from error
+            raise
+        finally:
+            finished.set()
+
+
+def _model_input(output: DataFrame) -> tuple[list[str], DataFrame]:
+    """The lower-case names of a script's numeric columns, and its rows as obs_date, ticker and values."""
+    names = [name.lower() for name in output.columns]
+    if len(set(names)) < len(names):
+        raise ValueError(f"The script's output has a column name twice: {output.columns}.")
+    places = {name: f"c{place}" for place, name in enumerate(names)}
+    types = {name: field.dataType for name, field in zip(names, output.schema)}
+    for name, kind in ("obs_date", "date"), ("ticker", "string"):
+        if name not in types or types[name].typeName() != kind:
+            raise ValueError(f"The script's output has no {kind} column named {name}.")
+    numeric = [name for name in names if isinstance(types[name], NumericType)]
+    values = ", ".join(filled_sql(f"double({places[name]})") for name in numeric)
+    # Hashing the other columns has them computed too, so that an error in any of them fails the script.
+    others = ", ".join(f"string({places[name]})" for name in names if name not in numeric)
+    return numeric, output.toDF(*places.values()).selectExpr(
+        f"xxhash64(monotonically_increasing_id(), {others}) AS draw",
+        f"{places['obs_date']} AS obs_date",
+        f"{places['ticker']} AS ticker",
+        f"CAST(array({values}) AS array<double>) AS values",
     )
 
 
-def failure_of(users: DataFrame, error: Exception) -> DataFrame:
-    """Rows of `RESULTS` for users whose run ended before their model got to see any data."""
-    status = TIMED_OUT if isinstance(error, TimeoutError) else FAILED
-    empty = dict.fromkeys(RESULTS.optional, F.lit(None))
-    return users.select("user_id").withColumns(empty | {"status": F.lit(status), "error": F.lit(describe(error))})
+def _run_script(sandbox: Sandbox, folder: str, allowance: Allowance, identity: str, script: str | None) -> tuple:
+    columns, status, reason = None, OK, None
+    try:
+        with allowance.enforced():
+            columns, rows = _model_input(sandbox.run(script))
+            rows.withColumn("script_id", F.lit(identity)).write.parquet(f"{folder}/{identity}")
+    except (PySparkException, Py4JJavaError, RecursionError, TimeoutError, ValueError) as error:
+        status = TIMEOUT if isinstance(error, TimeoutError) else SQL_FAILED
+        reason = f"{type(error).__name__}: {error}".strip().splitlines()[0]
+    return identity, columns, status, reason, allowance.seconds
+
 
+def run_scripts(submissions: DataFrame, panel: DataFrame, limit: timedelta) -> ModelInputs:
+    """Run each distinct `script` of the submissions on the panel rows, as a Spark query with its own time limit.
 
-def user_outcomes(results: DataFrame, limit: timedelta) -> DataFrame:
-    """Per user, the status and error of the whole run. One bad chunk fails it, and the chunks' times add up."""
-    failure = F.min(F.when(F.col("status") != SUCCEEDED, F.struct("status", "error")))
-    overran = F.sum("seconds") > limit.total_seconds()
-    status = F.coalesce(failure["status"], F.when(overran, TIMED_OUT).otherwise(SUCCEEDED))
-    return results.groupBy("user_id").agg(
-        status.alias("status"),
-        F.when(status == SUCCEEDED, F.count_if(F.col("status").isNull())).otherwise(0).alias("n_predictions"),
-        failure["error"].alias("error"),
+    That contains mistakes and endless queries. It is no defence against a script that is made to exhaust the
+    executors' memory, which takes a cluster of its own.
+    """
+    spark, sandbox = submissions.sparkSession, Sandbox(panel, PANEL_TABLE)
+    runs_dir, rows_dir = (Files(spark).new_folder(scratch_folder(spark)) for _ in range(2))
+    scripts, run = submissions.select(script_id(), "script").distinct(), partial(_run_script, sandbox, rows_dir)
+    for fetched in batched(scripts.toLocalIterator(), SCRIPTS_PER_FETCH):
+        work = (partial(run, Allowance(spark.sparkContext, limit), *script) for script in fetched)
+        outcomes = concurrently(spark, *work, at_once=SCRIPTS_AT_ONCE)
+        literal_table(spark, outcomes, RUNS).coalesce(1).write.mode("append").parquet(runs_dir)
+    return ModelInputs(
+        spark.read.schema(RUNS).parquet(runs_dir),
+        spark.read.schema(INPUT_ROWS).parquet(rows_dir, recursiveFileLookup=True),
     )

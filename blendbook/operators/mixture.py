@@ -5,24 +5,32 @@ maximises the mean logarithm of the weighted sum of likelihoods, over weights th
 sum to 1. Users and cases both grow without bound, so the problem is kept as sparse tables.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Self
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blendbook.functions.losses import likelihood, surprise, weighted_mean
+from blendbook.functions.losses import MIN_PROBABILITY, likelihood, surprise, weighted_mean
 from blendbook.operators.blending import fill_value, in_span, usable_predictions
 from blendbook.operators.joins import lookup, union_all
 from blendbook.operators.scoring import binary
-from blendbook.session import literal_table, materialize
+from blendbook.operators.vector_sums import VectorSums
+from blendbook.session import literal_table, materialize, scratch_scope, ship_with_tasks
+
+ship_with_tasks(__name__)
 
 # A fit, a date and a ticker, as two independent 64-bit hashes. Every pass joins on them.
 CASE_KEY = ("key_high", "key_low")
 # Predictions this close to 0 or 1 can leave the true class without a chance.
 NEAR_CERTAIN = 1e-3
+# The weights of this many users are a vector of 8 MB, which can be sent to every task.
+MAX_BROADCAST_USERS = 1_000_000
 
 
 class NoTargetsError(ValueError):
@@ -115,28 +123,68 @@ class MixtureProblem:
         return self.cases.join(sums, list(CASE_KEY), "left").withColumn("blend", present + absent)
 
 
+def _em_sums(weights: np.ndarray, cases: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+    """The cases' summed loss, the number that any user can reach, a silent user's ratio, and each user's gain."""
+    copies, fill, cells = cases["copies"].to_numpy(), cases["fill"].to_numpy(), cases["cells"].flatten()
+    case, (user, gains) = pc.list_parent_indices(cases["cells"]).to_numpy(), map(np.asarray, cells.flatten())
+    blends = fill + np.bincount(case, weights[user] * gains, len(cases))
+    pulls = np.divide(copies, blends, out=np.zeros(len(cases)), where=blends > 0)
+    totals = -copies @ np.log(blends.clip(MIN_PROBABILITY, 1)), copies @ (blends > 0), pulls @ fill
+    yield 0, np.append(totals, np.bincount(user, gains * pulls[case], len(weights)))
+
+
+def _steps_on_a_vector(problem: MixtureProblem, steps: int) -> DataFrame:
+    """The cells are shuffled to their cases once. Each step is then one scan, which blends and pulls together."""
+    spark, users = problem.users.sparkSession, problem.users.select("user_id").toArrow()
+    numbered = spark.createDataFrame(users.append_column("number", pa.array(np.arange(len(users)))))
+    lists = (
+        lookup(problem.cells, numbered, ["user_id"], "inner")
+        .groupBy(*CASE_KEY)
+        .agg(F.collect_list(F.struct("number", "pred")).alias("cells"))
+    )
+    with_gains = F.transform("cells", lambda cell: cell.withField("pred", gain(cell["pred"], 0.0))).alias("cells")
+    cases = materialize(problem.cases.join(lists, list(CASE_KEY), "left").select("copies", "fill", with_gains))
+
+    passes, weights = VectorSums(cases), np.full(len(users), 1 / len(users))
+    for step in range(steps + 1):
+        (loss, n_cases, silent), own = np.split(passes.of(partial(_em_sums, weights))[0], [3])
+        if step == steps or not n_cases:
+            break
+        # The blend's own ratio is 1 in every case, so the multiplied weights sum to the number of cases.
+        weights = weights * (own + silent).clip(0) / n_cases
+    fitted = spark.createDataFrame(users.append_column("weight", pa.array(weights)))
+    return fitted.withColumn("fit_loss", F.lit(float(loss) / sum(problem.case_counts.values())))
+
+
+def _steps_on_a_table(problem: MixtureProblem, weights: DataFrame, steps: int) -> DataFrame:
+    """The same steps by joins, for weights that are too many to broadcast."""
+    for _ in range(steps):
+        with scratch_scope(weights.sparkSession) as keep:
+            reachable = problem.blended_cases(weights).where(F.col("blend") > 0)
+            pulls = materialize(reachable.withColumn("pull", F.col("copies") / F.col("blend")))
+            n_cases, silent = pulls.agg(F.sum("copies"), F.sum(F.col("fill") * F.col("pull"))).first()
+            if not n_cases:
+                break
+            ratio = F.greatest(F.zeroifnull(F.sum("own")) + silent, F.lit(0.0)) / n_cases
+            per_user = union_all([problem.pulled_gains(pulls), weights]).groupBy("user_id")
+            weights = keep(per_user.agg((F.max("weight") * ratio).alias("weight")))
+
+    loss = problem.blended_cases(weights).agg(weighted_mean(surprise(F.col("blend")), F.col("copies"))).first()[0]
+    return weights.withColumn("fit_loss", F.lit(loss))
+
+
 def expectation_maximisation(problem: MixtureProblem, steps: int) -> DataFrame:
     """user_id, weight and fit_loss of a single mixture after `steps` updates from equal weights.
 
     A step multiplies each weight by the user's summed likelihood relative to the blend's, and rescales.
-    It never raises the loss. The weights stay a table throughout.
+    It never raises the loss.
     """
     if len(problem.case_counts) > 1:
         raise ValueError("Expected a single mixture.")
-    weights = problem.users.select("user_id", F.lit(1 / max(problem.users.count(), 1)).alias("weight"))
+    n_users = problem.users.count()
+    weights = problem.users.select("user_id", F.lit(1 / max(n_users, 1)).alias("weight"))
     if not problem.case_counts:
         return weights.withColumn("fit_loss", F.lit(None).cast("double")).limit(0)
-
-    for _ in range(steps):
-        reachable = problem.blended_cases(weights).where(F.col("blend") > 0)
-        pulls = materialize(reachable.selectExpr(*CASE_KEY, "target_variable", "copies", "fill", "copies / blend pull"))
-        # The blend's own ratio is 1 in every case, so the multiplied weights sum to the number of cases.
-        n_cases, silent = pulls.agg(F.sum("copies"), F.sum(F.col("fill") * F.col("pull"))).first()
-        if not n_cases:
-            break
-        ratio = F.greatest(F.zeroifnull(F.sum("own")) + silent, F.lit(0.0)) / n_cases
-        per_user = union_all([problem.pulled_gains(pulls), weights]).groupBy("user_id")
-        weights = materialize(per_user.agg((F.max("weight") * ratio).alias("weight")))
-
-    loss = problem.blended_cases(weights).agg(weighted_mean(surprise(F.col("blend")), F.col("copies"))).first()[0]
-    return weights.withColumn("fit_loss", F.lit(loss))
+    if n_users <= MAX_BROADCAST_USERS:
+        return _steps_on_a_vector(problem, steps)
+    return _steps_on_a_table(problem, weights, steps)

@@ -14,6 +14,7 @@ instead. That moves no blend by more than 1e-15.
 """
 
 import json
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import partial
@@ -30,15 +31,16 @@ from blendbook.functions.losses import MIN_PROBABILITY, clipped
 from blendbook.operators.joins import union_all
 from blendbook.operators.mixture import CASE_KEY, MixtureProblem, gain
 from blendbook.operators.vector_sums import VectorSums
-from blendbook.session import literal_table, materialize, ship_with_tasks
+from blendbook.session import literal_table, materialize, scratch_scope, ship_with_tasks
 
 ship_with_tasks(__name__)
 
 TOLERANCE = 5e-6
 ENTRANTS = 128
 MAX_COLUMNS = 512
-MAX_RANKINGS = 200
-# With the three limits above, this bounds all that is ever collected or broadcast.
+# A fit fails only if this many rankings in a row have not lowered its loss.
+FRUITLESS_RANKINGS = 5
+# With `MAX_COLUMNS`, this bounds the matrices that are collected.
 FITS_AT_ONCE = 32
 MAX_NEWTON_PASSES = 30
 # The fractions of a step whose loss is measured in the same pass as the full step's derivatives.
@@ -194,7 +196,7 @@ def _working_cases(problem: MixtureProblem, working: Mapping[int, WorkingSet]) -
         "fit bigint, user_id string, column int, share double",
     )
     lists = (
-        problem.cells.join(F.broadcast(members), ["fit", "user_id"])
+        problem.cells.join(members, ["fit", "user_id"])
         .groupBy(*CASE_KEY)
         .agg(F.collect_list(F.struct("column", "share", "pred")).alias("cells"))
     )
@@ -235,20 +237,24 @@ def _solve(
 ) -> None:
     """Improve the working sets until no user of any of them has a slope above the tolerance."""
     # The first ranking is that against a blend of 0.5, where every case pulls alike.
-    pulls, settled = problem.cases.withColumn("pull", F.col("copies").cast("double")), set()
-    for _ in range(MAX_RANKINGS):
-        for fit, users in _best_users(problem, pulls, list(working), entrants).items():
+    pulls = problem.cases.withColumn("pull", F.col("copies").cast("double"))
+    ranking, settled, losses = _best_users(problem, pulls, list(working), entrants), set(), defaultdict(list)
+    while True:
+        for fit, users in ranking.items():
             slopes = {user: working[fit].slope(own) for user, own in users.items()}
             if fit in settled and max(slopes.values()) <= tolerance:
                 del working[fit]
-            else:
-                working[fit].admit([user for user, slope in slopes.items() if slope > 0], max_columns)
+                continue
+            if len(losses[fit]) >= FRUITLESS_RANKINGS and working[fit].loss >= losses[fit][-FRUITLESS_RANKINGS]:
+                raise ArithmeticError(f"The mixture fit stopped improving short of a tolerance of {tolerance}.")
+            losses[fit].append(working[fit].loss)
+            working[fit].admit([user for user, slope in slopes.items() if slope > 0], max_columns)
         if not working:
             return
-        cases = _working_cases(problem, working)
-        settled = _optimise(cases, working, tolerance / 2)
-        pulls = _pulls(cases, working)
-    raise ArithmeticError(f"The mixture fit did not reach a tolerance of {tolerance}.")
+        with scratch_scope(problem.cases.sparkSession):
+            cases = _working_cases(problem, working)
+            settled = _optimise(cases, working, tolerance / 2)
+            ranking = _best_users(problem, _pulls(cases, working), list(working), entrants)
 
 
 def fit_mixture(

@@ -1,20 +1,19 @@
 """The queue of requests to start a run."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blendbook import settings
 from blendbook.functions.parsing import json_string, parse_json_object
-from blendbook.functions.times import timestamp
 from blendbook.operators.guards import rows_with_keys
 from blendbook.operators.joins import lookup, union_all
 from blendbook.operators.runs import workflow_suffix
-from blendbook.sources.objects import PLATFORM_BUCKET, named
+from blendbook.sources.objects import PLATFORM_BUCKET, listed, named
 
 REQUEST_KEY = ("dag_id", "run_id")
-WORKFLOWS = tuple(challenge + workflow_suffix(mode) for challenge in settings.CHALLENGES for mode in settings.JOB_MODES)
 TRIGGERED = "triggered"
 MALFORMED = "malformed"
 
@@ -36,19 +35,41 @@ def retried_runs(objects: DataFrame) -> DataFrame:
     return requests.select("dag_id", F.get_json_object("content", "$.retry_of").alias("run_id"))
 
 
-def as_objects(requests: DataFrame, requested_at: datetime) -> DataFrame:
-    """Requests as entries of the object listing. The columns besides the key are a run's configuration."""
-    content = F.to_json(F.struct(*(column for column in requests.columns if column not in REQUEST_KEY)))
-    return requests.select(
-        F.concat_ws("/", F.lit("user_requests"), *REQUEST_KEY).alias("object_name"),
-        F.lit(PLATFORM_BUCKET).alias("bucket"),
-        F.octet_length(content).alias("size_bytes"),
-        timestamp(requested_at).alias("updated"),
-        content.alias("content"),
+def with_configuration(requests: DataFrame, inherited: Column | None = None) -> DataFrame:
+    """Turn the columns besides the key into a run's `configuration` in JSON.
+
+    They are laid over the settings in the JSON text `inherited`; a column that is null unsets its setting.
+    """
+    own = [column for column in requests.columns if column not in (*REQUEST_KEY, "configuration")]
+    objects = [F.to_json(F.struct(*own))]
+    if inherited is not None:
+        settings_of = F.from_json(inherited, "map<string, variant>")
+        objects.append(F.to_json(F.map_filter(settings_of, lambda name, _: ~name.isin(own))))
+    members = (F.nullif(F.substr(text, F.lit(2), F.length(text) - 2), F.lit("")) for text in objects)
+    return requests.select(*REQUEST_KEY, F.format_string("{%s}", F.concat_ws(",", *members)).alias("configuration"))
+
+
+def retry_configurations(retries: DataFrame, queue: DataFrame) -> DataFrame:
+    """The request of each retry: that of the failed run if the queue has it, with a new zone and count."""
+    originals = (
+        rows_with_keys(queue, retries, REQUEST_KEY)
+        .where(F.col("user_id").isNotNull())
+        .groupBy(*REQUEST_KEY)
+        .agg(F.min(F.struct("user_id", "configuration"))["configuration"].alias("configuration"))
+    )
+    renewed = retries.join(originals, list(REQUEST_KEY), "left").selectExpr(
+        "dag_id", "new_run_id AS run_id", "user_id", "zone", "dag_retries", "run_id AS retry_of", "configuration"
     )
+    return with_configuration(renewed, inherited=F.col("configuration"))
+
+
+def as_objects(requests: DataFrame, requested_at: datetime) -> DataFrame:
+    """Requests with their configuration as entries of the object listing."""
+    name = F.concat_ws("/", F.lit("user_requests"), *REQUEST_KEY)
+    return listed(requests, F.lit(PLATFORM_BUCKET), name, requested_at, F.col("configuration"))
 
 
-def updated_statuses(requests: DataFrame, earlier: DataFrame, tasks: DataFrame) -> DataFrame:
+def updated_statuses(requests: DataFrame, earlier: DataFrame, tasks: DataFrame, challenges: Sequence[str]) -> DataFrame:
     """The status of every run that `requests` ask for, counting in the `earlier` statuses.
 
     `starts_now` marks the runs that become triggered with these requests. A run stays triggered once its
@@ -62,10 +83,11 @@ def updated_statuses(requests: DataFrame, earlier: DataFrame, tasks: DataFrame)
         F.when(F.col("user_id").isNotNull(), F.struct("user_id", "configuration")).alias("request"),
     )
     known_runs = rows_with_keys(tasks, requests, REQUEST_KEY).select(*REQUEST_KEY, F.lit(True).alias("has_run"))
+    workflows = [challenge + workflow_suffix(mode) for challenge in challenges for mode in settings.JOB_MODES]
     was_triggered = F.count_if(F.col("status") == TRIGGERED) > 0
     status = (
         F.when(F.sum("n_valid") == 0, MALFORMED)
-        .when(~F.col("dag_id").isin(*WORKFLOWS), "unknown_dag")
+        .when(~F.col("dag_id").isin(workflows), "unknown_dag")
         .when(F.bool_or("has_run") & ~was_triggered, "already_run")
         .otherwise(TRIGGERED)
     )

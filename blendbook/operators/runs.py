@@ -35,6 +35,20 @@ def _lacked_capacity() -> Column:
     return F.coalesce(_exhausted_zone(), _quota_zone()).isNotNull()
 
 
+def _is_unfinished() -> Column:
+    """Aggregate: whether a task is running or has yet to."""
+    return F.bool_or(F.coalesce("state", F.lit("running")) == "running")
+
+
+def progress(tasks: DataFrame) -> DataFrame:
+    """Whether each user's run has `finished`, be it by failing. Workflows that share a run id are billed as one."""
+    return tasks.groupBy("user_id", "run_id").agg((~_is_unfinished()).alias("finished"))
+
+
+def of_finished_runs(tasks: DataFrame, run_progress: DataFrame) -> DataFrame:
+    return tasks.join(run_progress.where("finished"), ["user_id", "run_id"], "semi")
+
+
 def start_times(tasks: DataFrame) -> DataFrame:
     """The runs that have started, with the time their first task did."""
     return tasks.where(none_null("start_date")).groupBy(*RUN_KEY).agg(F.min("start_date").alias("started_at"))
@@ -45,11 +59,10 @@ def outcomes(tasks: DataFrame, users: DataFrame) -> DataFrame:
 
     A run that lacked capacity is 'suppressed', because its retry will send the notice.
     """
-    state = F.col("state")
-    n_failed = F.count_if(state.isin("failed", "upstream_failed"))
+    n_failed = F.count_if(F.col("state").isin("failed", "upstream_failed"))
     outcome = (
         F.when(F.bool_or(_lacked_capacity()), "suppressed")
-        .when(F.bool_or(state.isNull() | (state == "running")), "unfinished")
+        .when(_is_unfinished(), "unfinished")
         .when(n_failed > 0, "user_job_failure")
         .otherwise("user_job_success")
     )
@@ -81,11 +94,23 @@ def capacity_failures(tasks: DataFrame, max_retries: int) -> DataFrame:
     )
 
 
-def retries(failed: DataFrame, prices: DataFrame, now: datetime) -> DataFrame:
+def _latest_ids(taken: DataFrame, now: datetime) -> DataFrame:
+    """Per user, the latest time after `now` that one of the `taken` run ids stands for."""
+    time = r"(?s)^.*-([0-8]\d{3})(\d\d)(\d\d)(\d\d)(\d\d)(\d\d)\z"
+    moment = F.regexp_replace("run_id", time, "$1-$2-$3 $4:$5:$6").try_cast("timestamp_ntz")
+    return (
+        taken.where(F.col("run_id").rlike(time) & (moment > timestamp(now)))
+        .groupBy(F.regexp_replace("run_id", r"-\d{14}\z", "").alias("user_id"))
+        .agg(F.max(moment).alias("latest"))
+    )
+
+
+def retries(failed: DataFrame, taken: DataFrame, prices: DataFrame, now: datetime) -> DataFrame:
     """A new run for each capacity failure.
 
     A run that hit a quota stays in its zone. Runs from an exhausted zone are spread over the other zones
-    by a hash of their id. A user's new run ids count up from `now`, second by second.
+    by a hash of their id. A user's new run ids count up second by second, from `now` or from the latest
+    of their ids that `taken` holds.
     """
     zones = prices.where((F.col("resource_id") == BASE_MACHINE) & (F.col("zone") != NO_ZONE)).agg(
         F.sort_array(F.collect_set("zone"))
@@ -94,8 +119,8 @@ def retries(failed: DataFrame, prices: DataFrame, now: datetime) -> DataFrame:
         "other_zones", F.array_remove(zones.scalar(), F.col("failed_zone"))
     )
     choice = F.pmod(F.hash(*RUN_KEY), F.greatest(F.size("other_zones"), F.lit(1)))
-    requested_at = timestamp(now) + F.make_dt_interval(secs=F.col("number"))
-    return numbered.select(
+    requested_at = F.coalesce("latest", timestamp(now)) + F.make_dt_interval(secs=F.col("number"))
+    return lookup(numbered, _latest_ids(taken, now), ["user_id"]).select(
         *RUN_KEY,
         F.when(F.col("exhausted"), "exhausted").otherwise("quota").alias("reason"),
         "failed_zone",

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from blendbook.functions import losses
 from blendbook.functions.logic import is_finite, none_null
 from blendbook.functions.losses import weighted_mean
-from blendbook.operators.joins import union_all
+from blendbook.operators.joins import lookup, union_all
 from blendbook.operators.ordered import running_totals, with_place
 from blendbook.operators.participants import ENTRY_KEY
+from blendbook.session import materialize
 
 TARGET_KEY = ("challenge", "obs_date", "ticker")
 CALIBRATION_BANDS = 10
+# A prediction is joined to at most this many different targets of its key.
+FEW_TARGETS = 8
 
 
 def binary(targets: DataFrame) -> DataFrame:
@@ -45,6 +48,41 @@ def binary_pairs(predictions: DataFrame, targets: DataFrame) -> DataFrame:
     return finite_pairs(predictions, binary(targets))
 
 
+def _harmonic_pairs(predictions: DataFrame, known: DataFrame) -> DataFrame:
+    """Per prediction and sign of the target, one pair for all targets below the prediction and one for all above.
+
+    On either side, the percentage errors add up to those of as many targets at the harmonic mean. The sums come
+    from one ordered pass over the distinct targets and predictions of each key.
+    """
+    target, copies, group = F.col("target_variable"), F.col("copies"), [*TARGET_KEY, "sign"]
+    levels = known.select(
+        *TARGET_KEY,
+        F.signum(target).cast("int").alias("sign"),
+        target.cast("double").alias("pred"),
+        copies,
+        F.zeroifnull(F.try_divide(copies, target)).alias("inverses"),
+    )
+    totals = levels.groupBy(*group).agg(F.sum(copies).alias("n_all"), F.sum("inverses").alias("inverses_all"))
+    asked = lookup(predictions.select(*TARGET_KEY, "pred").distinct(), totals, TARGET_KEY, "inner")
+    sums = {"n_below": copies, "inverses_below": F.col("inverses")}
+    sides = running_totals(union_all([levels, asked]), group, ["pred", "n_all"], sums).where(none_null("n_all"))
+    halves = F.expr("stack(2, n_below, inverses_below, n_all - n_below, inverses_all - inverses_below)")
+    mean = F.zeroifnull(F.try_divide(copies, F.col("inverses"))).alias("target_variable")
+    stand_ins = sides.select(*TARGET_KEY, "pred", halves.alias("copies", "inverses")).where(copies > 0)
+    return lookup(predictions, stand_ins.select(*TARGET_KEY, "pred", mean, copies), [*TARGET_KEY, "pred"], "inner")
+
+
+def percentage_pairs(predictions: DataFrame, targets: DataFrame) -> DataFrame:
+    """Pairs with the same counts and percentage errors as those of `pair_up`, but never many for one prediction."""
+    known = materialize(counted_targets(targets.where(none_null(*TARGET_KEY, "target_variable"))))
+    crowded = known.groupBy(*TARGET_KEY).count().where(F.col("count") > FEW_TARGETS).drop("count")
+    stated = predictions.where(none_null("pred"))
+    if crowded.isEmpty():
+        return stated.join(known, list(TARGET_KEY))
+    plain = stated.join(lookup(known, crowded, TARGET_KEY, "anti"), list(TARGET_KEY))
+    return plain.unionByName(_harmonic_pairs(*(lookup(rows, crowded, TARGET_KEY, "semi") for rows in (stated, known))))
+
+
 def pair_count(condition: Column) -> Column:
     """Aggregate: the number of pairs that meet the condition."""
     return F.zeroifnull(F.sum(F.when(condition, F.col("copies"))))
@@ -55,11 +93,12 @@ class Metric:
     """A way to score pairs.
 
     `evaluate(pairs, by)` gets rows with pred, target_variable and copies. It returns one row per group of
-    the `by` columns, with at least `n_matched` and `score`.
+    the `by` columns, with at least `n_matched` and `score`. `pairs(predictions, targets)` makes those rows.
     """
 
     name: str
     evaluate: Callable[[DataFrame, Sequence[str]], DataFrame]
+    pairs: Callable[[DataFrame, DataFrame], DataFrame] = pair_up
 
 
 def mean_of(loss: Callable[[Column, Column], Column]) -> Column:
@@ -98,7 +137,7 @@ def _roc_area(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 LOG_LOSS = mean_metric("log_loss", losses.log_loss)
-MAPE = mean_metric("MAPE", losses.percentage_error)
+MAPE = replace(mean_metric("MAPE", losses.percentage_error), pairs=percentage_pairs)
 AUC = Metric("auc", _roc_area)
 METRICS = {metric.name: metric for metric in (LOG_LOSS, MAPE, AUC)}
 
@@ -111,16 +150,22 @@ def metric_name(metrics: Mapping[str, Metric], default: Metric) -> Column:
     return name
 
 
-def evaluate(pairs: DataFrame, metrics: Mapping[str, Metric], default: Metric | None = None) -> DataFrame:
+def evaluate(
+    predictions: DataFrame, targets: DataFrame, metrics: Mapping[str, Metric], default: Metric | None = None
+) -> DataFrame:
     """Score every user with the metric of their challenge; other challenges get `default`, if any."""
     challenge = F.col("challenge")
+    metrics = {name: metric for name, metric in metrics.items() if metric != default}
     scopes = [
         (metric, challenge.isin([name for name in metrics if metrics[name] == metric]))
         for metric in dict.fromkeys(metrics.values())
     ]
     if default:
         scopes.append((default, ~challenge.isin(list(metrics))))
-    return union_all(metric.evaluate(pairs.where(scope), ENTRY_KEY) for metric, scope in scopes)
+    return union_all(
+        metric.evaluate(metric.pairs(predictions.where(scope), targets.where(scope)), ENTRY_KEY)
+        for metric, scope in scopes
+    )
 
 
 def score_everyone(predictions: DataFrame, targets: DataFrame, *aggregates: Column) -> DataFrame:

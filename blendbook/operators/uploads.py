@@ -1,9 +1,10 @@
 """Prediction files as users hand them in: reading them, and checking each file as a whole."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blendbook import settings
 from blendbook.functions.logic import none_null
 from blendbook.functions.parsing import parse_date, parse_number
 from blendbook.operators.participants import ENTRY_KEY
@@ -70,11 +71,11 @@ def folder_predictions(objects: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
-def file_verdicts(predictions: DataFrame) -> DataFrame:
+def file_verdicts(predictions: DataFrame, counting: Sequence[str]) -> DataFrame:
     """Per loaded file, its breaches of the not-null, key and range rules; `accepted` if there are none."""
     keyed = none_null("obs_date", "ticker")
     is_number = none_null("pred") & ~F.isnan("pred")
-    out_of_range = is_number & ~F.col("pred").between(0, 1) & (F.col("challenge") != settings.COUNT_CHALLENGE)
+    out_of_range = is_number & ~F.col("pred").between(0, 1) & ~F.col("challenge").isin(list(counting))
     per_key = predictions.groupBy(*FILE_KEY, "obs_date", "ticker").agg(
         F.count("*").alias("n_rows"),
         F.count_if(~(keyed & is_number)).alias("n_incomplete"),

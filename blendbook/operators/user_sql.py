@@ -1,15 +1,23 @@
 """Running a user's SQL against one layer of the feature panel, and against nothing else."""
 
 import json
+import re
+import uuid
 from collections.abc import Iterator
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
-
-from blendbook.session import literal_table
+from pyspark.sql import DataFrame, SparkSession
 
 # The name under which a script finds its layer.
 LAYER_TABLE = "features"
+# Scripts are standard SQL: an impossible cast is an error, double quotes make a name, a backslash is a character.
+STANDARD_SQL = {
+    "spark.sql.ansi.enabled": "true",
+    "spark.sql.ansi.doubleQuotedIdentifiers": "true",
+    "spark.sql.parser.escapedStringLiterals": "true",
+    "spark.sql.caseSensitive": "false",
+}
+QUOTED_OR_SEMICOLON = re.compile(r"""('[^']*'|"[^"]*"|`[^`]*`|--[^\r\n]*|/\*.*?\*/)|;""", re.DOTALL)
 
 # The parts of an analysed Spark plan that only reshape the rows they are given.
 ALLOWED_OPERATORS = {
@@ -51,31 +59,51 @@ def _is_allowed(node: dict) -> bool:
     return _kind(node) in ALLOWED_OPERATORS
 
 
-def _bound(query: str, layer: DataFrame) -> DataFrame:
-    escaped = query.replace("{", "{{").replace("}", "}}")
-    statement = f"WITH {LAYER_TABLE} AS (SELECT * FROM {{layer}}) SELECT * FROM (\n{escaped}\n)"
-    return layer.sparkSession.sql(statement, layer=layer)
+def _own_session(spark: SparkSession) -> SparkSession:
+    """A session with the caller's settings, but with none of their views and functions."""
+    session = spark.newSession()
+    for name, value in (spark.conf.getAll | STANDARD_SQL).items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    return session
 
 
-def run_script(script: str | None, layer: DataFrame) -> DataFrame:
-    """The output of a query that reads `layer` as the table "features"; without a script, the layer itself.
+class Sandbox:
+    """Runs any number of scripts on one layer, which they read under the name `table`.
 
-    Spark's own parser decides whether the script is a query. It is then analysed in a separate session
+    Spark's own parser decides whether a script is a single query. It is then analysed in a separate session
     against an empty stand-in for the layer, where any other table or file it names shows up in the plan.
     """
-    query = (script or "").strip().rstrip(";")
-    if not query:
-        return layer
-    if "${" in query:
-        raise ScriptRefused("A script may not substitute settings or environment variables.")
-    sandbox = layer.sparkSession.newSession()
-    try:
-        sandbox._jsparkSession.sessionState().sqlParser().parseQuery(query)
-        plan = _bound(query, literal_table(sandbox, [], layer.schema))._jdf.queryExecution().analyzed()
-    except AnalysisException as error:
-        reason = str(error).strip().splitlines()[0]
-        raise ScriptRefused(f"Not a query over the table {LAYER_TABLE!r}: {reason}") from error
-    refused = {_kind(node) for node in _nodes(json.loads(plan.toJSON())) if not _is_allowed(node)}
-    if refused:
-        raise ScriptRefused(f"The script reaches outside its layer through {', '.join(sorted(refused))}.")
-    return _bound(query, layer)
+
+    def __init__(self, layer: DataFrame, table: str):
+        spark, passage = layer.sparkSession, f"layer_{uuid.uuid4().hex}"
+        self._table, self._trial, self._real = table, _own_session(spark), _own_session(spark)
+        nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in layer.dtypes)
+        self._trial.sql(f"SELECT {nulls}").createTempView(table)
+        layer.createGlobalTempView(passage)
+        self._real.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{passage}").createTempView(table)
+        spark.catalog.dropGlobalTempView(passage)
+
+    def run(self, script: str | None) -> DataFrame:
+        """The script's output; without a script, the layer itself."""
+        if script is None:
+            return self._real.table(self._table)
+        if "${" in script:
+            raise ScriptRefused("A script may not substitute settings or environment variables.")
+        # Only a query parses after DESCRIBE QUERY or inside parentheses, so no command is ever carried out.
+        query = f"SELECT * FROM (\n{QUOTED_OR_SEMICOLON.sub(lambda match: match[1] or ' ', script)}\n)"
+        try:
+            self._trial.sql(f"DESCRIBE QUERY {script}")
+            plan = self._trial.sql(query)._jdf.queryExecution().analyzed()
+        except AnalysisException as error:
+            reason = str(error).strip().splitlines()[0]
+            raise ScriptRefused(f"Not a query over the table {self._table!r}: {reason}") from error
+        refused = {_kind(node) for node in _nodes(json.loads(plan.toJSON())) if not _is_allowed(node)}
+        if refused:
+            raise ScriptRefused(f"The script reaches outside its layer through {', '.join(sorted(refused))}.")
+        return self._real.sql(query)
+
+
+def run_script(script: str | None, layer: DataFrame) -> DataFrame:
+    """The output of a query that reads `layer` as the table "features"; without a script, the layer itself."""
+    return Sandbox(layer, LAYER_TABLE).run(script) if script and script.strip() else layer

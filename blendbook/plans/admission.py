@@ -1,9 +1,10 @@
 """Guarded appends: good rows go to their table, and bad ones to a quarantine table beside it.
 
-The table itself is always written last. If a job stops before that, a rerun meets the same rows again.
+The table itself is always written last. If a job stops before that, a rerun meets the same rows again. If another
+job has written to the table in the meantime, the rows are screened again, so overlapping runs add nothing twice.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -13,57 +14,79 @@ from blendbook.operators.charges import BOOKED, ledger_rows
 from blendbook.operators.guards import ACCEPTED, INCOMPLETE, KEY_CLASH, screen
 from blendbook.operators.joins import lookup
 from blendbook.operators.requests import as_objects
-from blendbook.session import concurrently
+from blendbook.session import concurrently, materialize
 from blendbook.sources.documents import write_requests
 from blendbook.sources.schemas import LEDGER, OBJECTS, Table
 from blendbook.sources.warehouse import Warehouse
 
 
-def _not_in(warehouse: Warehouse, table: Table | str, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """Leave out the rows that an earlier run wrote to the table."""
-    return lookup(rows, warehouse.table(table), identity, "anti") if warehouse.was_written(table) else rows
+def not_in(warehouse: Warehouse, table: Table | str, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """Leave out the rows that the table already has."""
+    return lookup(rows, warehouse.table(table), identity, "anti") if warehouse.exists(table) else rows
 
 
-def _append_new(warehouse: Warehouse, table: Table | str, rows: DataFrame, identity: Sequence[str] = ()) -> None:
-    warehouse.append(table, _not_in(warehouse, table, rows, identity or rows.columns))
+def append_new(warehouse: Warehouse, table: Table | str, rows: DataFrame, identity: Sequence[str] = ()) -> None:
+    """Append the rows that the table lacks, going by the `identity` columns or else by all."""
+    identity = identity or rows.columns
+    warehouse.atomically(table, lambda: warehouse.append(table, not_in(warehouse, table, rows, identity)))
 
 
 def accepted(screened: DataFrame) -> DataFrame:
     return screened.where(F.col("verdict") == ACCEPTED).drop("verdict")
 
 
-def admit(warehouse: Warehouse, table: Table, candidates: DataFrame, stamp: str | None = None) -> DataFrame:
+def admit(warehouse: Warehouse, table: Table, candidates: DataFrame, stamp: str | None = None, **notes) -> DataFrame:
     """Append the candidates that keep the table's rules, and return all of them with their verdict.
 
     Rows that break a rule go to `<table>_quarantine`, once. A `stamp` column holds the time of the job, and
     doesn't make a row a different one.
     """
     compared = [column for column in table.columns if column != stamp]
-    screened = screen(candidates, warehouse.table(table), table, compared)
-    rejected = screened.where(F.col("verdict").isin(INCOMPLETE, KEY_CLASH))
-    _append_new(warehouse, f"{table.name}_quarantine", rejected.select(*table.columns, "verdict"), compared)
-    warehouse.append(table, accepted(screened))
-    return screened
 
+    def screen_and_append() -> DataFrame:
+        screened = screen(candidates, warehouse.table(table), table, compared)
+        rejected = screened.where(F.col("verdict").isin(INCOMPLETE, KEY_CLASH))
+        append_new(warehouse, f"{table.name}_quarantine", rejected.select(*table.columns, "verdict"), compared)
+        warehouse.append(table, accepted(screened), **notes)
+        return screened
 
-def book(warehouse: Warehouse, name: str, entries: DataFrame, identity: Sequence[str], workflow_type: str) -> None:
-    """Append the entries whose status is 'booked' to the ledger, and the others to `<name>_quarantine`.
+    return warehouse.atomically(table, screen_and_append)
 
-    The ledger's key doesn't tell which entry a row came from, so `<name>_booked` keeps their `identity`.
-    That is how a rerun tells the entries it has booked itself from those that clash with another.
+
+def book(
+    warehouse: Warehouse,
+    name: str,
+    judge: Callable[[DataFrame], DataFrame],
+    identity: Sequence[str],
+    workflow_type: str,
+) -> DataFrame:
+    """Book the entries that `judge` gives the status 'booked' in view of the ledger, and return all entries.
+
+    The others go to `<name>_quarantine`. The ledger's key doesn't tell which entry a row came from, so
+    `<name>_booked` keeps their `identity`. That is how a rerun tells the entries it has booked itself from those
+    that clash with another.
     """
     is_booked = F.col("status") == BOOKED
-    rejected = _not_in(warehouse, f"{name}_booked", entries.where(~is_booked), identity)
-    concurrently(
-        warehouse.spark,
-        lambda: _append_new(warehouse, f"{name}_quarantine", rejected, identity),
-        lambda: _append_new(warehouse, f"{name}_booked", entries.where(is_booked).select(*identity)),
-    )
-    warehouse.append(LEDGER, ledger_rows(entries.where(is_booked), workflow_type))
+
+    def judge_and_append() -> DataFrame:
+        entries = materialize(judge(warehouse.table(LEDGER)))
+        rejected = not_in(warehouse, f"{name}_booked", entries.where(~is_booked), identity)
+        concurrently(
+            warehouse.spark,
+            lambda: append_new(warehouse, f"{name}_quarantine", rejected, identity),
+            lambda: append_new(warehouse, f"{name}_booked", entries.where(is_booked).select(*identity)),
+        )
+        warehouse.append(LEDGER, ledger_rows(entries.where(is_booked), workflow_type))
+        return entries
+
+    return warehouse.atomically(LEDGER, judge_and_append)
 
 
 def enqueue(warehouse: Warehouse, source: str, requests: DataFrame, now: datetime) -> None:
-    """Publish run requests as JSON files, and list each once in the queue that `request_queue_drain` follows."""
+    """Publish run requests as JSON files, and list each once in the queue that `request_queue_drain` follows.
+
+    A request is a dag_id, a run_id and the run's `configuration` as JSON.
+    """
     with warehouse.publish("user_requests", source, f"{now:%Y%m%d%H%M%S}") as folder:
         write_requests(requests, folder)
-    _append_new(warehouse, OBJECTS, as_objects(requests, now), OBJECTS.key)
+    append_new(warehouse, OBJECTS, as_objects(requests, now), OBJECTS.key)

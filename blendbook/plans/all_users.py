@@ -1,49 +1,44 @@
-"""Inference for everybody: run each active user's own SQL and saved model on the open round."""
+"""Everybody's submissions at once: each user's own SQL, and their saved model on its output."""
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
-from functools import partial
-from itertools import batched
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blendbook import settings
-from blendbook.functions.times import timestamp
-from blendbook.models.features import layer_rows
-from blendbook.operators import isolation, participants, user_sql
-from blendbook.operators.joins import lookup
-from blendbook.session import MAX_CONCURRENT_ACTIONS, concurrently, materialize, scratch_folder
-from blendbook.sources.schemas import OBJECTS, PANEL, PREDICTIONS, USERS
+from blendbook.operators import participants, scoring, user_models
+from blendbook.operators.isolation import OK, SQL_FAILED, run_scripts
+from blendbook.operators.participants import ENTRY_KEY
+from blendbook.plans import handover
+from blendbook.plans.selections import targets_of
+from blendbook.plans.uploads import publish_verdicts
+from blendbook.session import concurrently, materialize
+from blendbook.sources.documents import write_user_documents
+from blendbook.sources.schemas import FEATURES, MODELS, OBJECTS, PANEL, SCRIPTS, USERS
 from blendbook.sources.warehouse import Warehouse
 
 INFERENCE_OUTCOMES = "inference_outcomes"
 
 
-def _run_submissions(
-    submissions: DataFrame, round_rows: DataFrame, watchlists: DataFrame | None, limit: timedelta
-) -> DataFrame:
-    """Run each distinct script and the models of the users who share it, giving rows of `RESULTS`."""
-    spark = submissions.sparkSession
-    scratch = Warehouse(spark, None, scratch_folder(spark))
-
-    def prepare(script: str | None) -> Callable[[], None]:
-        models = submissions.where(F.col("script").eqNullSafe(script))
-        try:
-            with isolation.jobs_limited_to(spark, limit):
-                dataset = isolation.model_input(user_sql.run_script(script, round_rows))
-        except (PySparkException, Py4JJavaError, TimeoutError, ValueError) as error:
-            return partial(scratch.append, isolation.RESULTS, isolation.failure_of(models, error))
-        return lambda: scratch.append(
-            isolation.RESULTS, isolation.score_with_each_model(dataset, models, watchlists, limit)
-        )
-
-    for scripts in batched(submissions.select("script").distinct().toLocalIterator(), MAX_CONCURRENT_ACTIONS):
-        # Scripts run one at a time, so that none spends its time limit waiting for another's tasks.
-        concurrently(spark, *(prepare(row.script) for row in scripts))
-    return scratch.table(isolation.RESULTS)
+def panel_rows(warehouse: Warehouse, layer: str, obs_date: date | None = None) -> DataFrame:
+    """What a script gets to see: the keys and features of a layer or of one date in it, and never a label."""
+    rows = warehouse.table(PANEL).where(F.col("layer") == layer).select("obs_date", "ticker", *FEATURES)
+    return rows.where(F.col("obs_date") == obs_date) if obs_date else rows
+
+
+def submissions_of(warehouse: Warehouse, users: DataFrame) -> DataFrame:
+    """The script and the saved model of these pairs of challenge and user_id, null where there is none."""
+    key = list(ENTRY_KEY)
+    return materialize(
+        users.select(*key).join(warehouse.table(SCRIPTS), key, "left").join(warehouse.table(MODELS), key, "left")
+    )
+
+
+def run_submissions(submissions: DataFrame, panel: DataFrame, limit: timedelta) -> tuple[DataFrame, DataFrame]:
+    """Run scripts and models on panel rows. Returns how each run went, and the predictions of those that are OK."""
+    inputs = run_scripts(submissions, panel, limit)
+    return user_models.score_models(materialize(user_models.checked_models(submissions, inputs)), inputs, limit)
 
 
 def inference_all_users(
@@ -51,44 +46,92 @@ def inference_all_users(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    submissions: DataFrame,
-    watchlists: DataFrame | None = None,
-    challenge: str = settings.PANEL_CHALLENGE,
+    challenges: Sequence[str] | None = None,
     round_date: date = settings.OPEN_ROUND,
     time_limit: timedelta = settings.INFERENCE_TIME_LIMIT,
     now: datetime = settings.INFERENCE_TIME,
 ) -> DataFrame:
-    """Run every active user's submission on the round's data, and return how each run went.
+    """Run every active user's SQL and saved model on all of the round's rows, and return how each run went.
 
-    `submissions` has one row per user_id, with an optional SQL `script` and a `model`: a pickled function
-    from a pandas DataFrame of the script's output to one of obs_date, ticker and pred. With `watchlists`
-    (user_id, ticker) users get only their own tickers. Each distinct script runs once.
-
-    A script or a model that fails, crashes or overruns `time_limit` costs only its own user the round.
-    The others' output becomes the round's content in the predictions table, ready for `inference_round`.
-    Memory is not limited: a script that exhausts it takes executors down, or the whole of a local session.
+    The status is 'ok', 'sql_failed', 'model_failed' or 'timeout'; a failure costs only its own user the round.
+    `time_limit` holds for a user's script and model together. The predictions become the users' deliveries, where
+    `pending_inference_jobs` and `inference_round` find them. By default all challenges with rounds are run.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    active = participants.active_users(warehouse.table(USERS), warehouse.table(OBJECTS), [challenge])
-    entries = materialize(active.join(submissions, "user_id", "left"))
-    round_rows = layer_rows(warehouse.table(PANEL), "inference").where(F.col("obs_date") == round_date)
-    results = _run_submissions(entries.where(F.col("model").isNotNull()), round_rows, watchlists, time_limit)
-
-    this_round = {"challenge": challenge, "round_date": round_date}
-    round_columns = [F.lit(value).alias(name) for name, value in this_round.items()]
-    idle = F.when(F.col("model").isNull(), "no_model").otherwise("no_rows")
-    outcomes = materialize(
-        entries.join(isolation.user_outcomes(results, time_limit), "user_id", "left").select(
-            *round_columns,
-            "user_id",
-            F.coalesce("status", idle).alias("status"),
-            F.zeroifnull("n_predictions").alias("n_predictions"),
-            "error",
-        )
+    names = [warehouse.challenges.with_rounds(name).name for name in challenges or warehouse.challenges.binary]
+    active = participants.active_users(warehouse.table(USERS), warehouse.table(OBJECTS), names)
+    round_rows = panel_rows(warehouse, "inference", round_date)
+    outcomes, predictions = run_submissions(submissions_of(warehouse, active), round_rows, time_limit)
+
+    dated = F.lit(round_date).alias("round_date")
+    report = outcomes.select("challenge", dated, "user_id", "status", "n_predictions", "error")
+    handover.deliver(warehouse, report, predictions.select("*", dated), now)
+    for name in names:
+        own = report.where(F.col("challenge") == name)
+        warehouse.replace(INFERENCE_OUTCOMES, own, scope={"challenge": name, "round_date": round_date})
+    return report
+
+
+def _publish_reports(warehouse: Warehouse, results: DataFrame) -> None:
+    """Publish every user's metric, and their certificate or the list of their issues."""
+    is_ok = F.col("status") == OK
+    issues = F.array(
+        F.when(~is_ok, F.concat(F.lit("process."), "status")),
+        F.when(F.zeroifnull("n_predictions") == 0, "transform.artifact_count"),
+        F.when(F.col("n_unkeyed") > 0, "transform.column_not_null"),
+    )
+    metrics = F.create_map(F.lit(scoring.LOG_LOSS.name), "log_loss").alias("metrics")
+    with warehouse.publish("training") as folder:
+        write_user_documents(results.select(*ENTRY_KEY, "status", metrics), f"{folder}/metrics")
+        publish_verdicts(results.withColumn("failed", F.array_compact(issues)), folder)
+
+
+def train_all_users(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    training_limit: timedelta = settings.TRAINING_TIME_LIMIT,
+    scoring_limit: timedelta = settings.INFERENCE_TIME_LIMIT,
+    now: datetime = settings.NOW,
+) -> DataFrame:
+    """Refit every saved model on the output of its user's SQL, evaluate it on the holdout and publish it.
+
+    Training keeps a model's kind and terms and replaces its numbers. The status is the first that applies of
+    'sql_failed', 'model_failed', 'untrainable' (the training pairs lack a class), 'timeout' and 'ok'. Models that
+    are 'ok' are saved for inference and listed for eligibility, and their holdout predictions go to the mixture
+    fit. The other users' earlier listing and predictions are withdrawn.
+    """
+    warehouse, key, is_ok = Warehouse(spark, data_dir, output_dir), list(ENTRY_KEY), F.col("status") == OK
+    names = warehouse.challenges.binary
+    submitted = submissions_of(warehouse, warehouse.table(MODELS).where(F.col("challenge").isin(names)))
+    training, holdout = concurrently(
+        spark,
+        lambda: run_scripts(submitted, panel_rows(warehouse, "training"), training_limit),
+        lambda: run_scripts(submitted, panel_rows(warehouse, "evaluation"), scoring_limit),
+    )
+
+    broken = holdout.runs.where(F.col("status") == SQL_FAILED)
+    training = training._replace(runs=training.runs.join(broken, "script_id", "anti").unionByName(broken))
+    models = materialize(user_models.checked_models(submitted, training))
+    trained = materialize(user_models.train_models(models, training, targets_of(warehouse, names), training_limit))
+    warehouse.replace(MODELS, trained.where(is_ok), scope=trained.where(is_ok).select(*key))
+
+    saved = materialize(user_models.checked_models(submissions_of(warehouse, trained.where(is_ok)), holdout))
+    outcomes, predictions = user_models.score_models(saved, holdout, scoring_limit)
+    scores = scoring.LOG_LOSS.evaluate(scoring.binary_pairs(predictions, targets_of(warehouse, names)), key)
+    results = materialize(
+        trained.withColumnRenamed("status", "training_status")
+        .join(outcomes, key, "left")
+        .join(scores.withColumnRenamed("score", "log_loss"), key, "left")
+        .withColumn("status", F.coalesce("status", "training_status"))
+        .withColumns({name: F.when(is_ok, F.zeroifnull(name)) for name in ("n_train", "n_matched")})
+        .drop("terms")
+    )
+    concurrently(
+        spark,
+        lambda: handover.list_models(warehouse, results, results.where(is_ok), now),
+        lambda: handover.store_holdout(warehouse, results, predictions, now),
+        lambda: _publish_reports(warehouse, results),
     )
-    predictions = results.where("status IS NULL").select(*round_columns, "user_id", "obs_date", "ticker", "pred")
-    delivered = lookup(predictions, outcomes.where(F.col("status") == isolation.SUCCEEDED), ["user_id"], "semi")
-    delivered = delivered.withColumns({"stage": F.lit("inference"), "uploaded_at": timestamp(now)})
-    warehouse.replace(PREDICTIONS, delivered, scope=this_round | {"stage": "inference"})
-    warehouse.replace(INFERENCE_OUTCOMES, outcomes, scope=this_round)
-    return outcomes
+    return results.select(*key, "status", "n_train", "n_matched", "log_loss")

@@ -1,6 +1,7 @@
 """Billing: price usage, book it and payments into the ledger, and report on balances."""
 
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,16 +28,23 @@ def _priced_sandbox_usage(warehouse: Warehouse) -> DataFrame:
     return costing.price_sandbox_usage(warehouse.table(SANDBOX_USAGE), warehouse.table(PRICES))
 
 
-def _book_new_usage(warehouse: Warehouse) -> DataFrame:
-    booked_until = charges.watermarks(warehouse.table(LEDGER))
+def book_new_usage(warehouse: Warehouse) -> DataFrame:
+    """Screen and book the charges for usage after the watermarks. Each booking notes where those stood."""
+    noted = warehouse.note(LEDGER, "booked_until")
+    booked_until = charges.watermarks(warehouse.table(LEDGER), datetime.fromisoformat(noted) if noted else None)
     usage = _priced_usage(warehouse).where(F.col("registry_timestamp") > timestamp(booked_until.runs))
     sandbox = _priced_sandbox_usage(warehouse).where(F.col("start_timestamp") > timestamp(booked_until.sandbox))
     candidates = charges.run_charges(usage).unionByName(charges.sandbox_charges(sandbox, warehouse.table(USERS)))
-    return admit(warehouse, LEDGER, candidates)
+    return admit(warehouse, LEDGER, candidates, booked_until=min(booked_until))
 
 
-def _refresh_balances(warehouse: Warehouse) -> DataFrame:
-    return warehouse.replace(BALANCES, balances.current_balances(warehouse.table(USERS), warehouse.table(LEDGER)))
+def refresh_balances(warehouse: Warehouse) -> DataFrame:
+    """Rebuild the balances. Of two overlapping runs, the slower cannot put older ones in the place of newer."""
+
+    def rebuild() -> DataFrame:
+        return warehouse.replace(BALANCES, balances.current_balances(warehouse.table(USERS), warehouse.table(LEDGER)))
+
+    return warehouse.atomically(BALANCES, rebuild)
 
 
 def usage_costing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -59,7 +67,7 @@ def ledger_update(spark: SparkSession, data_dir: str, output_dir: str | None = N
     is quarantined and holds up no other. Usage that arrives after the ledger has moved past its time is
     left to `ledger_late_usage_merge`.
     """
-    screened = _book_new_usage(Warehouse(spark, data_dir, output_dir))
+    screened = book_new_usage(Warehouse(spark, data_dir, output_dir))
     verdict = F.col("verdict")
     status = F.when(verdict == ACCEPTED, charges.BOOKED).when(verdict == INCOMPLETE, INCOMPLETE).otherwise(KEY_CLASH)
     return screened.select(
@@ -84,25 +92,23 @@ def billing_cycle(
     if scheduled_at and now - scheduled_at > settings.BILLING_GRACE:
         booked = literal_table(spark, [], LEDGER.ddl)
     else:
-        booked = accepted(_book_new_usage(warehouse))
+        booked = accepted(book_new_usage(warehouse))
     per_user = booked.groupBy("user_id").agg(F.count("*").alias("n_booked"), F.sum("amount").alias("charged"))
-    return _refresh_balances(warehouse).join(per_user, "user_id", "left").select(
+    return refresh_balances(warehouse).join(per_user, "user_id", "left").select(
         "user_id", F.zeroifnull("n_booked").alias("n_booked"), money("charged").alias("charged"), "credits", "wallet"
     )
 
 
 def credits_wallet_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the table of every account's spendable credits and prize wallet from the ledger."""
-    return _refresh_balances(Warehouse(spark, data_dir, output_dir))
+    return refresh_balances(Warehouse(spark, data_dir, output_dir))
 
 
 def topup_booking(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Book each incoming payment once as a top-up, and quarantine invalid and repeated ones."""
     warehouse = Warehouse(spark, data_dir, output_dir)
     payment_files = under(warehouse.table(OBJECTS), "topups/", PLATFORM_BUCKET)
-    payments = materialize(charges.top_ups(payment_files, warehouse.table(LEDGER)))
-    book(warehouse, "payments", payments, ["object_name"], charges.TOP_UP)
-    return payments
+    return book(warehouse, "payments", partial(charges.top_ups, payment_files), ["object_name"], charges.TOP_UP)
 
 
 def ledger_late_usage_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -111,10 +117,14 @@ def ledger_late_usage_merge(spark: SparkSession, data_dir: str, output_dir: str
     Returns the changes. They are written in one step, and a second merge finds none.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    due = charges.whole_run_charges(_priced_usage(warehouse))
-    changes = materialize(charges.corrections(due, warehouse.table(LEDGER)))
-    warehouse.upsert(LEDGER, charges.ledger_rows(changes, charges.RUN), LEDGER.key)
-    return changes
+
+    def merge() -> DataFrame:
+        due = charges.whole_run_charges(_priced_usage(warehouse))
+        changes = materialize(charges.corrections(due, warehouse.table(LEDGER)))
+        warehouse.upsert(LEDGER, charges.ledger_rows(changes, charges.RUN), LEDGER.key)
+        return changes
+
+    return warehouse.atomically(LEDGER, merge)
 
 
 def ledger_reconciliation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

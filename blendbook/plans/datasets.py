@@ -30,6 +30,8 @@ NATURAL_KEYS = {
     TARGETS.name: ("challenge", "obs_date", "ticker"),
     PREDICTIONS.name: ("challenge", "stage", "user_id", "obs_date", "ticker"),
 }
+# Further parts of those keys that may be null: holdout predictions belong to no round.
+OPEN_KEYS = {PREDICTIONS.name: ("round_date",)}
 
 # The house's own script ranks each date's tickers by their four-week return. It ranks within narrow bands
 # of returns and adds the sizes of the bands above, so that no date has to fit into one task.
@@ -157,7 +159,9 @@ def key_violations(spark: SparkSession, data_dir: str, output_dir: str | None =
     warehouse = Warehouse(spark, data_dir, output_dir)
     return datasets.by_table(
         {
-            name: rule_violations(warehouse.table(table), table.key or NATURAL_KEYS[name], table.required)
+            name: rule_violations(
+                warehouse.table(table), table.key or NATURAL_KEYS[name], table.required, OPEN_KEYS.get(name, ())
+            )
             for name, table in INPUT_TABLES.items()
         }
     )

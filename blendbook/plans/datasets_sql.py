@@ -1,6 +1,6 @@
 """The results of the dataset jobs, restated in DuckDB SQL."""
 
-from blendbook.plans.datasets import NATURAL_KEYS
+from blendbook.plans.datasets import NATURAL_KEYS, OPEN_KEYS
 from blendbook.plans.uploads_sql import LINES, strict_date
 from blendbook.sources.schemas import FEATURES, INPUT_TABLES, PANEL, PREDICTIONS, TARGETS, Table
 
@@ -82,7 +82,7 @@ def _violations(table: Table) -> str:
     key = table.key or NATURAL_KEYS[table.name]
     repeats = f"""
         SELECT count(*) - 1 AS surplus FROM {table.name} WHERE {" AND ".join(f"{c} IS NOT NULL" for c in key)}
-        GROUP BY {", ".join(key)} HAVING count(*) > 1"""
+        GROUP BY {", ".join(key + OPEN_KEYS.get(table.name, ()))} HAVING count(*) > 1"""
     return f"""
 SELECT '{table.name}' AS table_name, count(*) AS n_rows,
        count(*) FILTER ({" OR ".join(f"{c} IS NULL" for c in (*key, *table.required))}) AS n_incomplete,

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blendbook.operators import blending, scoring
+from blendbook.operators.joins import lookup
 from blendbook.operators.mixture import MixtureProblem, NoTargetsError, expectation_maximisation
 from blendbook.operators.mixture_fit import fit_mixture
 from blendbook.plans.selections import holdout_predictions, live_predictions, targets_of
 from blendbook.session import concurrently, materialize
-from blendbook.settings import BINARY_CHALLENGES, PANEL_CHALLENGE
+from blendbook.settings import PANEL_CHALLENGE
 from blendbook.sources import documents
-from blendbook.sources.schemas import OBJECTS, SHARES
+from blendbook.sources.schemas import OBJECTS, SHARES, Table
 from blendbook.sources.shards import write_predictions
 from blendbook.sources.warehouse import Warehouse
 
@@ -22,6 +23,11 @@ logger = logging.getLogger(__name__)
 
 WEIGHTS = "metamodel_weights"
 UNREADABLE_MIXTURES = "unreadable_metamodels"
+# The weights that `inference_round` has fitted and published.
+ROUND_WEIGHTS = Table(
+    "round_weights",
+    {"challenge": "string", "round_date": "date", "user_id": "string", "weight": "double", "performance": "double"},
+)
 
 
 def _publish(warehouse: Warehouse, weights: DataFrame, challenge: str, *path: object) -> None:
@@ -39,15 +45,29 @@ def fit_and_publish(warehouse: Warehouse, predictions: DataFrame, challenge: str
     return weights
 
 
+def _round_weights(warehouse: Warehouse, mixtures: DataFrame) -> DataFrame:
+    """The weights in the object store's documents, and in their place those of the rounds that were fitted here."""
+    fitted = warehouse.table(ROUND_WEIGHTS)
+    refitted = fitted.select(*blending.ROUND_KEY).distinct()
+    return lookup(documents.saved_weights(mixtures), refitted, blending.ROUND_KEY, "anti").unionByName(fitted)
+
+
 def metamodel_fit(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, challenges: Sequence[str] = BINARY_CHALLENGES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    challenges: Sequence[str] | None = None,
+    guarded: bool = False,
 ) -> DataFrame:
     """Per challenge, the weights under which the users' holdout predictions have the least log-loss.
 
-    The weights are published as JSON. A challenge without targets is logged and gives no rows.
+    The weights are published as JSON. A challenge without targets is logged and gives no rows. By default all
+    binary challenges are fitted. If `guarded`, only the files that `prediction_key_guard` accepted take part.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    holdout, targets = holdout_predictions(warehouse, challenges), targets_of(warehouse, challenges)
+    challenges = challenges or warehouse.challenges.binary
+    holdout, targets = holdout_predictions(warehouse, challenges, guarded), targets_of(warehouse, challenges)
     weights = materialize(fit_mixture(MixtureProblem.of_predictions(holdout, targets)))
     fitted = {row.challenge for row in weights.select("challenge").distinct().collect()}
     for challenge in sorted(set(challenges) - fitted):
@@ -73,16 +93,17 @@ def metamodel_em_steps(
 def holdout_targets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The targets that a holdout fit is scored on: those within the dates that users predicted."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    spans = blending.predicted_spans(holdout_predictions(warehouse, BINARY_CHALLENGES).where(blending.is_usable()))
-    targets = scoring.binary(targets_of(warehouse, BINARY_CHALLENGES))
+    binary = warehouse.challenges.binary
+    spans = blending.predicted_spans(holdout_predictions(warehouse, binary).where(blending.is_usable()))
+    targets = scoring.binary(targets_of(warehouse, binary))
     return scoring.counted_targets(blending.in_span(targets, materialize(spans.drop("n_users"))))
 
 
 def prediction_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """For each holdout target, a summary of all users' predictions with the gaps filled by 0.5."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    holdout, targets = holdout_predictions(warehouse, BINARY_CHALLENGES), targets_of(warehouse, BINARY_CHALLENGES)
-    return blending.matrix_rows(holdout, targets)
+    binary = warehouse.challenges.binary
+    return blending.matrix_rows(holdout_predictions(warehouse, binary), targets_of(warehouse, binary))
 
 
 def metamodel_weights_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -91,7 +112,7 @@ def metamodel_weights_load(spark: SparkSession, data_dir: str, output_dir: str |
     mixtures = materialize(documents.saved_mixtures(warehouse.table(OBJECTS)))
     unreadable = mixtures.where(~F.col("readable")).select("challenge", "object_name")
     as_in_prize_tables = {"challenge": "problem_id", "round_date": "ref_date"}
-    weights = documents.saved_weights(mixtures).withColumnsRenamed(as_in_prize_tables)
+    weights = _round_weights(warehouse, mixtures).withColumnsRenamed(as_in_prize_tables)
     stored, _ = concurrently(
         spark, lambda: warehouse.replace(WEIGHTS, weights), lambda: warehouse.replace(UNREADABLE_MIXTURES, unreadable)
     )
@@ -101,7 +122,7 @@ def metamodel_weights_load(spark: SparkSession, data_dir: str, output_dir: str |
 def metamodel_score(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Blend each round's predictions with the weights saved for that round, and publish the blends as CSV."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    weights = documents.saved_weights(documents.saved_mixtures(warehouse.table(OBJECTS)))
+    weights = _round_weights(warehouse, documents.saved_mixtures(warehouse.table(OBJECTS)))
     blends = materialize(
         blending.published_blend(live_predictions(warehouse), materialize(weights), blending.ROUND_KEY)
     )

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blendbook.operators import similarity
 from blendbook.plans.selections import holdout_predictions, predictions_of
-from blendbook.settings import BINARY_CHALLENGES
 from blendbook.sources.warehouse import Warehouse
 
 
@@ -22,7 +21,8 @@ def correlated_submissions(
     min_shared: int = similarity.MIN_SHARED,
 ) -> DataFrame:
     """The pairs of users whose holdout predictions move together so closely that one adds little."""
-    holdout = holdout_predictions(Warehouse(spark, data_dir, output_dir), BINARY_CHALLENGES)
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    holdout = holdout_predictions(warehouse, warehouse.challenges.binary)
     return similarity.linked_users(similarity.similarity_graph(holdout, min_correlation, min_shared))
 
 
@@ -35,5 +35,6 @@ def copycat_clusters(
     min_shared: int = similarity.MIN_SHARED,
 ) -> DataFrame:
     """Groups of accounts whose holdout predictions are near copies, directly or through other accounts."""
-    holdout = holdout_predictions(Warehouse(spark, data_dir, output_dir), BINARY_CHALLENGES)
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    holdout = holdout_predictions(warehouse, warehouse.challenges.binary)
     return similarity.clusters(similarity.similarity_graph(holdout, min_correlation, min_shared))

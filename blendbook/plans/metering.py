@@ -7,12 +7,28 @@ from pyspark.sql import functions as F
 
 from blendbook import settings
 from blendbook.functions.times import timestamp
-from blendbook.operators import metering, sketches
-from blendbook.operators.runs import workflow_suffix
-from blendbook.plans.admission import accepted, admit
+from blendbook.operators import metering, runs, sketches
+from blendbook.plans.admission import accepted, admit, append_new, not_in
+from blendbook.session import materialize
 from blendbook.sources.schemas import PRICES, SANDBOX_USAGE, TASKS, USAGE, WAREHOUSE_JOBS
 from blendbook.sources.warehouse import Warehouse
 
+METERED_RUNS = "metered_runs"
+
+
+def _meter(warehouse: Warehouse, tasks: DataFrame, now: datetime) -> DataFrame:
+    usage = metering.run_usage(tasks, warehouse.table(WAREHOUSE_JOBS), warehouse.table(PRICES), now)
+    return accepted(admit(warehouse, USAGE, usage, stamp="registry_timestamp"))
+
+
+def meter_once(warehouse: Warehouse, ended: DataFrame, now: datetime) -> DataFrame:
+    """Meter the tasks of finished runs, but skip the runs that were metered before and have gained no task since."""
+    sizes = ended.groupBy(*runs.RUN_KEY).agg(F.count("*").alias("n_tasks"))
+    due = materialize(not_in(warehouse, METERED_RUNS, sizes, sizes.columns))
+    added = _meter(warehouse, materialize(ended.join(due, list(runs.RUN_KEY), "semi")), now)
+    append_new(warehouse, METERED_RUNS, due)
+    return added
+
 
 def resource_uptime(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, now: datetime = settings.NOW
@@ -39,21 +55,26 @@ def usage_metering(
     output_dir: str | None = None,
     *,
     mode: str | None = None,
+    finished_only: bool = False,
     now: datetime = settings.NOW,
 ) -> DataFrame:
     """Store the machines, disks, transfers and warehouse jobs of every run as usage rows.
 
     `mode` picks 'user' or 'inference' runs; by default both are metered. Returns the rows that were
     added, so nothing on a rerun. Incomplete rows and key clashes are quarantined.
+
+    A schedule should ask for `finished_only`. Otherwise a run in flight is stored as far as it has come, and
+    its true rows later clash with those.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     tasks = warehouse.table(TASKS)
+    if finished_only:
+        tasks = runs.of_finished_runs(tasks, materialize(runs.progress(tasks)))
     if mode is not None:
         if mode not in settings.JOB_MODES:
             raise ValueError(f"Unknown job mode {mode!r}; choose from {settings.JOB_MODES}.")
-        tasks = tasks.where(F.col("dag_id").endswith(workflow_suffix(mode)))
-    usage = metering.run_usage(tasks, warehouse.table(WAREHOUSE_JOBS), warehouse.table(PRICES), now)
-    return accepted(admit(warehouse, USAGE, usage, stamp="registry_timestamp"))
+        tasks = tasks.where(F.col("dag_id").endswith(runs.workflow_suffix(mode)))
+    return meter_once(warehouse, tasks, now) if finished_only else _meter(warehouse, tasks, now)
 
 
 def sandbox_metering(

@@ -5,8 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from blendbook import settings
-from blendbook.operators import resources, runs, sketches
-from blendbook.operators.requests import retried_runs
+from blendbook.operators import requests, resources, runs, sketches
 from blendbook.plans.admission import enqueue
 from blendbook.session import materialize
 from blendbook.sources.schemas import OBJECTS, PRICES, TASKS, USERS
@@ -19,6 +18,21 @@ def run_outcome_notices(spark: SparkSession, data_dir: str, output_dir: str | No
     return runs.outcomes(warehouse.table(TASKS), warehouse.table(USERS))
 
 
+def queue_retries(warehouse: Warehouse, failures: DataFrame, now: datetime) -> DataFrame:
+    """Queue a retry for each of these capacity failures that has none yet, and return the new ones."""
+
+    def queue() -> DataFrame:
+        objects = warehouse.table(OBJECTS)
+        queued = requests.read_requests(objects)
+        waiting = failures.join(requests.retried_runs(objects), ["dag_id", "run_id"], "anti")
+        taken = queued.select("run_id").union(warehouse.table(TASKS).select("run_id"))
+        retries = materialize(runs.retries(waiting, taken, warehouse.table(PRICES), now))
+        enqueue(warehouse, "retries", materialize(requests.retry_configurations(retries, queued)), now)
+        return retries
+
+    return warehouse.atomically(OBJECTS, queue)
+
+
 def retry_requests(
     spark: SparkSession,
     data_dir: str,
@@ -27,14 +41,12 @@ def retry_requests(
     now: datetime = settings.NOW,
     max_retries: int = settings.MAX_RETRIES,
 ) -> DataFrame:
-    """Queue one new request for each run that failed for lack of capacity or quota and has retries left."""
+    """Queue one new request for each run that failed for lack of capacity or quota and has retries left.
+
+    It gets an id that neither the queue nor the task log has, and the whole configuration of the failed run's request.
+    """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    failed = runs.capacity_failures(warehouse.table(TASKS), max_retries)
-    waiting = failed.join(retried_runs(warehouse.table(OBJECTS)), ["dag_id", "run_id"], "anti")
-    retries = materialize(runs.retries(waiting, warehouse.table(PRICES), now))
-    requests = retries.selectExpr("dag_id", "new_run_id run_id", "user_id", "zone", "dag_retries", "run_id retry_of")
-    enqueue(warehouse, "retries", requests, now)
-    return retries
+    return queue_retries(warehouse, runs.capacity_failures(warehouse.table(TASKS), max_retries), now)
 
 
 def leaked_resources(

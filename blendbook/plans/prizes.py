@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,14 +14,17 @@ from blendbook.functions.times import timestamp
 from blendbook.operators import prizes
 from blendbook.operators.blending import ROUND_KEY
 from blendbook.operators.charges import PRIZE
+from blendbook.operators.joins import lookup
 from blendbook.operators.mixture import MixtureProblem
 from blendbook.operators.mixture_fit import fit_mixture
-from blendbook.plans.admission import book
+from blendbook.operators.participants import ENTRY_KEY
+from blendbook.plans.admission import append_new, book
 from blendbook.plans.ensembles import fit_and_publish
+from blendbook.plans.rounds import round_members
 from blendbook.plans.selections import live_predictions, targets_of
-from blendbook.session import concurrently, literal_table, materialize
-from blendbook.sources.documents import write_mixtures
-from blendbook.sources.schemas import LEDGER, POOLS, SHARES, USERS, Table
+from blendbook.session import literal_table, materialize
+from blendbook.sources.documents import read_mixtures, write_mixtures
+from blendbook.sources.schemas import LEDGER, POOLS, SHARES, USERS
 from blendbook.sources.warehouse import Warehouse
 
 LEADERBOARD = "leaderboard"
@@ -35,9 +39,10 @@ def _recorded_prizes(warehouse: Warehouse, default_pool: Decimal) -> DataFrame:
 
 
 def _pay(warehouse: Warehouse, due: DataFrame, now: datetime) -> DataFrame:
-    payouts = materialize(prizes.payouts(due, warehouse.table(LEDGER)))
-    book(warehouse, "prizes", payouts.withColumn("transaction_timestamp", timestamp(now)), SHARES.key, PRIZE)
-    return payouts
+    def judge(ledger: DataFrame) -> DataFrame:
+        return prizes.payouts(due, ledger).withColumn("transaction_timestamp", timestamp(now))
+
+    return book(warehouse, "prizes", judge, SHARES.key, PRIZE).drop("transaction_timestamp")
 
 
 def _refresh_leaderboard(warehouse: Warehouse) -> DataFrame:
@@ -45,6 +50,40 @@ def _refresh_leaderboard(warehouse: Warehouse) -> DataFrame:
     return warehouse.replace(LEADERBOARD, board)
 
 
+def _is_round(challenge: str, round_date: date) -> Column:
+    return (F.col("ref_date") == round_date) & (F.col("problem_id") == challenge)
+
+
+def _record_once(warehouse: Warehouse, challenge: str, round_date: date, pool: Decimal, predictions: DataFrame) -> None:
+    """Fit and record a round's shares, unless it has some. They are written last, and so make it final."""
+    if warehouse.table(SHARES).where(_is_round(challenge, round_date)).isEmpty():
+        weights = fit_and_publish(warehouse, predictions, challenge, "prizes", round_date)
+        pools = literal_table(warehouse.spark, [(round_date, challenge, pool)], POOLS.ddl)
+        append_new(warehouse, POOLS, pools, POOLS.key)
+        labels = {"ref_date": F.lit(round_date), "problem_id": F.lit(challenge), "prize_percentage": F.col("weight")}
+        warehouse.append(SHARES, weights.withColumns(labels))
+
+
+def settle(
+    warehouse: Warehouse, challenge: str, round_date: date, pool: Decimal, now: datetime, users: DataFrame | None = None
+) -> DataFrame:
+    """Record and pay a round's prizes, among all users or the given ones. Returns the settlement as recorded."""
+    predictions = live_predictions(warehouse, [challenge]).where(F.col("round_date") == round_date)
+    if users is not None:
+        predictions = lookup(predictions, users, ENTRY_KEY, "semi")
+    warehouse.atomically(SHARES, partial(_record_once, warehouse, challenge, round_date, pool, predictions))
+    recorded = _recorded_prizes(warehouse, pool).where(_is_round(challenge, round_date))
+    _pay(warehouse, recorded, now)
+    _refresh_leaderboard(warehouse)
+
+    # Shares that another system recorded come without the unrounded weights and their loss.
+    if folder := warehouse.published(challenge, "prizes", round_date):
+        recorded = recorded.join(read_mixtures(warehouse.spark, folder), "user_id", "left")
+    else:
+        recorded = recorded.selectExpr("*", "double(prize_percentage) AS weight", "double(NULL) AS fit_loss")
+    return recorded.select("user_id", "weight", F.col("amount").alias("prize"), "fit_loss")
+
+
 def prize_round(
     spark: SparkSession,
     data_dir: str,
@@ -52,37 +91,25 @@ def prize_round(
     *,
     challenge: str = settings.PANEL_CHALLENGE,
     round_date: date = settings.FINISHED_ROUND,
-    pool: Decimal = settings.PRIZE_POOL,
+    pool: Decimal | None = None,
+    active_only: bool = False,
     now: datetime = settings.NOW,
 ) -> DataFrame:
     """Settle a finished round: fit weights on its realised targets, pay them out and refresh the leaderboard.
 
-    The pool and the shares are recorded once, and prizes are paid from that record. So a rerun after a
-    stop pays exactly what is still owed. Raises `NoTargetsError`, before any write, if the round's
-    outcome is not known yet.
+    The pool is the challenge's own unless one is given. With `active_only`, only the users that `inference_round`
+    published for this round take part. Raises `NoTargetsError`, before any write, if the outcome is not known yet.
+
+    The pool and the shares are recorded once, and prizes are paid from that record. So a rerun fits nothing, pays
+    exactly what is still owed and returns the same settlement, whatever files have arrived since. Refits belong to
+    `prize_backfill`.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    predictions = live_predictions(warehouse, [challenge]).where(F.col("round_date") == round_date)
-    weights = fit_and_publish(warehouse, predictions, challenge, "prizes", round_date)
-
-    this_round = (F.col("ref_date") == round_date) & (F.col("problem_id") == challenge)
-    shares = weights.withColumns(
-        {"ref_date": F.lit(round_date), "problem_id": F.lit(challenge), "prize_percentage": F.col("weight")}
-    )
-
-    def record_once(table: Table, rows: DataFrame) -> None:
-        if warehouse.table(table).where(this_round).isEmpty():
-            warehouse.append(table, rows)
-
-    concurrently(
-        spark,
-        lambda: record_once(POOLS, literal_table(spark, [(round_date, challenge, Decimal(pool))], POOLS.ddl)),
-        lambda: record_once(SHARES, shares),
-    )
-    _pay(warehouse, _recorded_prizes(warehouse, pool).where(this_round), now)
-    _refresh_leaderboard(warehouse)
-    return weights.join(warehouse.table(USERS), "user_id", "left").select(
-        "user_id", "username", "weight", _prize_of_weight(pool), "fit_loss"
+    configured = warehouse.challenges.with_rounds(challenge).pool
+    users = round_members(warehouse, challenge, round_date) if active_only else None
+    settled = settle(warehouse, challenge, round_date, Decimal(configured if pool is None else pool), now, users)
+    return settled.join(warehouse.table(USERS), "user_id", "left").select(
+        "user_id", "username", "weight", "prize", "fit_loss"
     )
 
 
@@ -94,8 +121,9 @@ def prize_backfill(
     The weights are published in place of those of an earlier backfill. Nothing is paid.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    predictions = live_predictions(warehouse, settings.BINARY_CHALLENGES).where(none_null("round_date"))
-    problem = MixtureProblem.of_predictions(predictions, targets_of(warehouse, settings.BINARY_CHALLENGES), ROUND_KEY)
+    binary = warehouse.challenges.binary
+    predictions = live_predictions(warehouse, binary).where(none_null("round_date"))
+    problem = MixtureProblem.of_predictions(predictions, targets_of(warehouse, binary), ROUND_KEY)
     weights = materialize(fit_mixture(problem.with_case_dated("round_date")))
     with warehouse.publish("prize_backfill") as folder:
         write_mixtures(weights, folder, by=ROUND_KEY)

@@ -13,16 +13,18 @@ from blendbook.operators import blending, participants
 from blendbook.operators.blending import ROUND_KEY
 from blendbook.operators.joins import lookup
 from blendbook.operators.participants import ENTRY_KEY
-from blendbook.plans.admission import enqueue
-from blendbook.plans.ensembles import fit_and_publish
+from blendbook.operators.requests import with_configuration
+from blendbook.plans.admission import enqueue, not_in
+from blendbook.plans.ensembles import ROUND_WEIGHTS, fit_and_publish
 from blendbook.plans.selections import holdout_predictions, live_predictions, predictions_of
 from blendbook.session import concurrently, materialize
-from blendbook.sources.documents import read_mixtures, write_user_lists
+from blendbook.sources.documents import read_mixtures, read_user_lists, write_user_lists
 from blendbook.sources.schemas import OBJECTS, SHARES, USERS
 from blendbook.sources.shards import write_predictions
 from blendbook.sources.warehouse import Warehouse
 
 ROUND_PREDICTIONS = "round_predictions"
+STORED_ROUNDS = "stored_rounds"
 
 
 def eligible_users(
@@ -39,7 +41,7 @@ def eligible_users(
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     owners = materialize(
-        participants.model_owners(warehouse.table(USERS), warehouse.table(OBJECTS), settings.CHALLENGES)
+        participants.model_owners(warehouse.table(USERS), warehouse.table(OBJECTS), warehouse.challenges.names)
         .withColumn("active", F.col("active") | F.lit(everyone_active))
         .withColumn("run_id", F.when(F.col("active"), run_id(F.col("user_id"), timestamp(now))))
     )
@@ -51,7 +53,7 @@ def eligible_users(
 def join_round_reminder(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The mailing list for the reminder: per challenge, the live users who have not joined the open round."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    return participants.reminder_list(warehouse.table(USERS), warehouse.table(OBJECTS), settings.CHALLENGES)
+    return participants.reminder_list(warehouse.table(USERS), warehouse.table(OBJECTS), warehouse.challenges.names)
 
 
 def pending_inference_jobs(
@@ -59,43 +61,36 @@ def pending_inference_jobs(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    challenges: Sequence[str] = settings.BINARY_CHALLENGES,
+    challenges: Sequence[str] | None = None,
     round_date: date = settings.OPEN_ROUND,
 ) -> DataFrame:
     """The active users who have not delivered predictions yet. No rows means the round is complete."""
     warehouse = Warehouse(spark, data_dir, output_dir)
+    challenges = challenges or warehouse.challenges.binary
     return participants.undelivered(warehouse.table(USERS), warehouse.table(OBJECTS), challenges, round_date)
 
 
-def inference_round(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    challenge: str = settings.PANEL_CHALLENGE,
-    round_date: date = settings.OPEN_ROUND,
-) -> DataFrame:
-    """Run the weekly round: weigh the active users by their holdout predictions and blend their live ones.
-
-    Withdraws this round's earlier output. Then publishes the weights, and the blend together with the lists
-    of active users and of members who delivered nothing. Raises `NoTargetsError` if there is nothing to fit on.
-    """
-    warehouse = Warehouse(spark, data_dir, output_dir)
+def blend_round(warehouse: Warehouse, challenge: str, round_date: date, active: DataFrame) -> DataFrame:
+    """Fit and publish the weights of the `active` users, and blend their deliveries with the saved weights."""
+    spark, this_round = warehouse.spark, {"challenge": challenge, "round_date": round_date}
     metamodel, outputs = (challenge, "metamodel", round_date), (challenge, "rounds", round_date)
+    if warehouse.published(*metamodel):
+        warehouse.replace(ROUND_WEIGHTS, warehouse.table(ROUND_WEIGHTS).limit(0), scope=this_round)
     for path in (outputs, metamodel):
         warehouse.withdraw(*path)
 
-    active = materialize(participants.active_users(warehouse.table(USERS), warehouse.table(OBJECTS), [challenge]))
     holdout = lookup(holdout_predictions(warehouse, [challenge]), active, ENTRY_KEY, "semi")
     fit_and_publish(warehouse, holdout, *metamodel)
-
     weights = read_mixtures(spark, warehouse.published(*metamodel))
+    labels = {name: F.lit(value) for name, value in this_round.items()} | {"performance": F.col("fit_loss")}
+
     live = live_predictions(warehouse, [challenge]).where((F.col("round_date") == round_date) & blending.is_usable())
     blend = materialize(blending.published_blend(live, weights).withColumn("fit_loss", F.lit(weights.first().fit_loss)))
     silent = active.join(weights, "user_id", "semi").join(live.select("user_id").distinct(), "user_id", "anti")
     with warehouse.publish(*outputs) as folder:
         concurrently(
             spark,
+            lambda: warehouse.replace(ROUND_WEIGHTS, weights.withColumns(labels), scope=this_round),
             lambda: write_user_lists(active, f"{folder}/active_users"),
             lambda: write_user_lists(silent, f"{folder}/undelivered"),
             lambda: write_predictions(blend, f"{folder}/blend"),
@@ -103,6 +98,33 @@ def inference_round(
     return blend
 
 
+def round_members(warehouse: Warehouse, challenge: str, round_date: date) -> DataFrame:
+    """The active users that were published with a round's blend."""
+    folder = warehouse.published(challenge, "rounds", round_date)
+    if not folder:
+        raise LookupError(f"The round {round_date} of {challenge} has not been run in {warehouse.output_dir}.")
+    return read_user_lists(warehouse.spark, f"{folder}/active_users")
+
+
+def inference_round(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    challenge: str = settings.PANEL_CHALLENGE,
+    round_date: date = settings.OPEN_ROUND,
+) -> DataFrame:
+    """Run the weekly round: weigh the active users by their holdout predictions and blend their live ones.
+
+    Withdraws this round's earlier output. Then publishes the weights, and the blend together with the lists
+    of active users and of members who delivered nothing. Raises `NoTargetsError` if there is nothing to fit on.
+    """
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    names = [warehouse.challenges.with_rounds(challenge).name]
+    active = materialize(participants.active_users(warehouse.table(USERS), warehouse.table(OBJECTS), names))
+    return blend_round(warehouse, challenge, round_date, active)
+
+
 def round_rerun_overwrite(
     spark: SparkSession,
     data_dir: str,
@@ -113,12 +135,15 @@ def round_rerun_overwrite(
 ) -> DataFrame:
     """Replace one round's stored predictions by those of the users who joined it; other rounds stay.
 
-    The store is filled with all rounds on first use. Returns its rows and users per round afterwards.
+    Rounds that the store has never held are added first. Returns its rows and users per round afterwards.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     predictions = live_predictions(warehouse).where(none_null("round_date"))
-    if not warehouse.was_written(ROUND_PREDICTIONS):
-        warehouse.replace(ROUND_PREDICTIONS, predictions, partition_by=ROUND_KEY)
+    unseen = materialize(not_in(warehouse, STORED_ROUNDS, predictions.select(*ROUND_KEY).distinct(), ROUND_KEY))
+    if not unseen.isEmpty():
+        arrived = lookup(predictions, unseen, ROUND_KEY, "semi")
+        warehouse.replace(ROUND_PREDICTIONS, arrived, scope=unseen, partition_by=ROUND_KEY)
+        warehouse.append(STORED_ROUNDS, unseen)
 
     joined = participants.joined_users(warehouse.table(USERS), warehouse.table(OBJECTS))
     this_round = predictions.where((F.col("challenge") == challenge) & (F.col("round_date") == round_date))
@@ -140,7 +165,7 @@ def bot_submission_requests(
     warehouse = Warehouse(spark, data_dir, output_dir)
     bots = participants.active_bots(warehouse.table(USERS), warehouse.table(OBJECTS)).drop("bucket_id")
     requests = materialize(participants.submission_requests(bots, now))
-    enqueue(warehouse, "bots", requests, now)
+    enqueue(warehouse, "bots", with_configuration(requests), now)
     return requests
 
 
@@ -150,11 +175,11 @@ def round_marker_changes(spark: SparkSession, data_dir: str, output_dir: str | N
     Users who took part have to join anew, while the house bots that are switched on always take part.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    return participants.marker_changes(warehouse.table(USERS), warehouse.table(OBJECTS), settings.CHALLENGES)
+    return participants.marker_changes(warehouse.table(USERS), warehouse.table(OBJECTS), warehouse.challenges.names)
 
 
 def submission_funnel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """How many of each month's sign-ups went on to upload code, train a model, go live and win a share."""
     warehouse = Warehouse(spark, data_dir, output_dir)
     users, objects, shares = warehouse.table(USERS), warehouse.table(OBJECTS), warehouse.table(SHARES)
-    return participants.funnel(users, objects, predictions_of(warehouse), shares, settings.CHALLENGES)
+    return participants.funnel(users, objects, predictions_of(warehouse), shares, warehouse.challenges.names)

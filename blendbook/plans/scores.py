@@ -6,26 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blendbook.functions import losses
-from blendbook.functions.logic import none_null
+from blendbook.functions.logic import is_finite
 from blendbook.models.features import layer_rows
 from blendbook.operators import participation, scoring, sketches
+from blendbook.operators.joins import union_all
 from blendbook.operators.participants import ENTRY_KEY
 from blendbook.plans.selections import holdout_predictions, live_predictions, predictions_of, targets_of
-from blendbook.settings import BINARY_CHALLENGES, COUNT_CHALLENGE
+from blendbook.settings import COUNT_CHALLENGE
 from blendbook.sources.schemas import PANEL
 from blendbook.sources.warehouse import Warehouse
 
 
 def _live_pairs(warehouse: Warehouse) -> DataFrame:
-    return scoring.binary_pairs(live_predictions(warehouse, BINARY_CHALLENGES), targets_of(warehouse))
+    return scoring.binary_pairs(live_predictions(warehouse, warehouse.challenges.binary), targets_of(warehouse))
 
 
 def eval_log_loss(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every user's holdout log-loss. Predictions outside [0, 1] are clipped, not dropped."""
     warehouse = Warehouse(spark, data_dir, output_dir)
     return scoring.score_everyone(
-        holdout_predictions(warehouse, BINARY_CHALLENGES),
-        scoring.binary(targets_of(warehouse, BINARY_CHALLENGES)),
+        holdout_predictions(warehouse, warehouse.challenges.binary),
+        scoring.binary(targets_of(warehouse, warehouse.challenges.binary)),
         scoring.mean_of(losses.log_loss).alias("log_loss"),
     )
 
@@ -35,12 +36,13 @@ def eval_mape(
 ) -> DataFrame:
     """Every user's mean absolute percentage error on the holdout, and the zero targets that inflate it."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    return scoring.score_everyone(
-        holdout_predictions(warehouse, [challenge]),
-        targets_of(warehouse, [challenge]),
-        scoring.pair_count(none_null("pred") & (F.col("target_variable") == 0)).alias("n_zero_targets"),
+    holdout = holdout_predictions(warehouse, [challenge])
+    pairs = scoring.percentage_pairs(holdout.where(is_finite("pred")), targets_of(warehouse, [challenge]))
+    return union_all([pairs, holdout.select("user_id")]).groupBy("user_id").agg(
+        F.zeroifnull(F.sum("copies")).alias("n_matched"),
+        scoring.pair_count(F.col("target_variable") == 0).alias("n_zero_targets"),
         scoring.mean_of(losses.percentage_error).alias("mape"),
-    ).drop("challenge")
+    )
 
 
 def plugin_metric_scores(
@@ -48,12 +50,13 @@ def plugin_metric_scores(
 ) -> DataFrame:
     """Score the holdout predictions of each challenge in `metrics` with the metric given for it."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    return scoring.evaluate(scoring.finite_pairs(holdout_predictions(warehouse), targets_of(warehouse)), metrics)
+    return scoring.evaluate(holdout_predictions(warehouse).where(is_finite("pred")), targets_of(warehouse), metrics)
 
 
 def plugin_metric_auc(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every user's exact area under the ROC curve on the holdout, plugged in as any owner's metric is."""
-    scores = plugin_metric_scores(spark, data_dir, output_dir, metrics=dict.fromkeys(BINARY_CHALLENGES, scoring.AUC))
+    metrics = dict.fromkeys(Warehouse(spark, data_dir, output_dir).challenges.binary, scoring.AUC)
+    scores = plugin_metric_scores(spark, data_dir, output_dir, metrics=metrics)
     return scores.select(*ENTRY_KEY, "n_positive", "n_negative", F.col("score").alias("auc"))
 
 
@@ -65,7 +68,7 @@ def round_scores(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def holdout_live_gap(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each user's holdout log-loss beside their live log-loss, to spot overfitted models."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    pairs = scoring.binary_pairs(predictions_of(warehouse, BINARY_CHALLENGES), targets_of(warehouse))
+    pairs = scoring.binary_pairs(predictions_of(warehouse, warehouse.challenges.binary), targets_of(warehouse))
     return scoring.holdout_against_live(pairs)
 
 
@@ -78,7 +81,7 @@ def prediction_coverage(spark: SparkSession, data_dir: str, output_dir: str | No
     """How much of each round's ticker list every user predicted, and how many of their rows lie outside it."""
     warehouse = Warehouse(spark, data_dir, output_dir)
     rounds = layer_rows(warehouse.table(PANEL), "inference")
-    return participation.coverage(live_predictions(warehouse, BINARY_CHALLENGES), rounds)
+    return participation.coverage(live_predictions(warehouse, warehouse.challenges.binary), rounds)
 
 
 def participation_streaks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

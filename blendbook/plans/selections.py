@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from blendbook.sources.schemas import PREDICTIONS, TARGETS
 from blendbook.sources.warehouse import Warehouse
 
+ACCEPTED_PREDICTIONS = "accepted_predictions"
+
 
 def _of(rows: DataFrame, challenges: Sequence[str] | None) -> DataFrame:
     return rows if challenges is None else rows.where(F.col("challenge").isin(*challenges))
@@ -17,8 +19,12 @@ def predictions_of(warehouse: Warehouse, challenges: Sequence[str] | None = None
     return _of(warehouse.table(PREDICTIONS), challenges)
 
 
-def holdout_predictions(warehouse: Warehouse, challenges: Sequence[str] | None = None) -> DataFrame:
-    return predictions_of(warehouse, challenges).where(F.col("stage") == "evaluation")
+def holdout_predictions(
+    warehouse: Warehouse, challenges: Sequence[str] | None = None, guarded: bool = False
+) -> DataFrame:
+    """If `guarded`, only the files that the last `prediction_key_guard` accepted."""
+    rows = warehouse.table(ACCEPTED_PREDICTIONS if guarded else PREDICTIONS)
+    return _of(rows, challenges).where(F.col("stage") == "evaluation")
 
 
 def live_predictions(warehouse: Warehouse, challenges: Sequence[str] | None = None) -> DataFrame:

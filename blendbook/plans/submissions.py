@@ -1,18 +1,20 @@
 """Submissions: take one user's model from training through evaluation to the live rounds."""
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blendbook import settings
-from blendbook.functions.logic import none_null
+from blendbook.functions.logic import is_finite, none_null
 from blendbook.models.base import Model
 from blendbook.models.features import labelled, layer_rows, layer_to_score
 from blendbook.models.gradient import LogisticModel
 from blendbook.models.plugins import MOMENTUM_MODEL
-from blendbook.operators import quality, scoring
+from blendbook.operators import quality
 from blendbook.operators.joins import union_all
+from blendbook.plans import handover
 from blendbook.plans.datasets import LAYER_TABLES, user_dataset
 from blendbook.plans.selections import targets_of
 from blendbook.plans.uploads import official_metrics, publish_verdicts
@@ -21,6 +23,7 @@ from blendbook.sources.objects import list_folder
 from blendbook.sources.schemas import PANEL
 from blendbook.sources.shards import (
     PREDICTION_HEADER,
+    PREDICTION_SCHEMA,
     export_tables,
     load_tables,
     read_fields,
@@ -51,17 +54,29 @@ def _train(warehouse: Warehouse, challenge: str, user_id: str, model: Model, tra
     return warehouse.published(challenge, "artifacts", user_id)
 
 
-def _evaluate(warehouse: Warehouse, challenge: str, user_id: str) -> tuple[int, int, float | None]:
-    """Load the user's written predictions and publish their score. Returns rows, pairs and that score."""
-    loaded = read_predictions(warehouse.spark, warehouse.published(challenge, "evaluation", user_id))
-    pairs = scoring.finite_pairs(loaded.withColumn("challenge", F.lit(challenge)), targets_of(warehouse, [challenge]))
-    metric = official_metrics().get(challenge, scoring.LOG_LOSS)
+def _owned(rows: DataFrame, challenge: str, user_id: str) -> DataFrame:
+    return rows.withColumns({"challenge": F.lit(challenge), "user_id": F.lit(user_id)})
+
+
+def _evaluate(warehouse: Warehouse, challenge: str, user_id: str, loaded: DataFrame) -> tuple[int, int, float | None]:
+    """Publish the score of the user's loaded predictions. Returns rows, pairs and that score."""
+    metric = official_metrics(warehouse)[challenge]
+    pairs = metric.pairs(loaded.where(is_finite("pred")), targets_of(warehouse, [challenge]))
     n_matched, score = metric.evaluate(pairs, ["challenge"]).select("n_matched", "score").first() or (0, None)
     with warehouse.publish(challenge, "metrics", user_id) as folder:
         warehouse.files.create_json(f"{folder}/metrics.json", {metric.name: score})
     return loaded.count(), n_matched, score
 
 
+def _withdraw(warehouse: Warehouse, challenge: str, user_id: str, entry: DataFrame, now: datetime) -> None:
+    if warehouse.published(challenge, "artifacts", user_id):
+        nothing = _owned(literal_table(warehouse.spark, [], PREDICTION_SCHEMA), challenge, user_id)
+        handover.list_models(warehouse, entry, nothing, now)
+        handover.store_holdout(warehouse, entry, nothing, now)
+    for output in ("quality", "metrics", "evaluation", "artifacts"):
+        warehouse.withdraw(challenge, output, user_id)
+
+
 def _certify(warehouse: Warehouse, challenge: str, user_id: str) -> bool:
     """Check the files that the run left, and publish a certificate or an issue report."""
     spark = warehouse.spark
@@ -69,8 +84,7 @@ def _certify(warehouse: Warehouse, challenge: str, user_id: str) -> bool:
     predictions = read_fields(spark, warehouse.published(challenge, "evaluation", user_id))
     outputs = {"process": models.select("object_name"), "transform": predictions}
     lines = union_all(rows.withColumn("kind", F.lit(kind)) for kind, rows in outputs.items())
-    owned = lines.withColumns({"challenge": F.lit(challenge), "user_id": F.lit(user_id)})
-    assessed = materialize(quality.assess(owned, OUTPUT_RULES))
+    assessed = materialize(quality.assess(_owned(lines, challenge, user_id), OUTPUT_RULES))
     with warehouse.publish(challenge, "quality", user_id) as folder:
         publish_verdicts(assessed, folder)
     return not quality.certificates(assessed).isEmpty()
@@ -85,15 +99,17 @@ def submission_job(
     user_id: str = settings.HOUSE_USER,
     model: Model = LogisticModel(),
     script: str | None = None,
+    now: datetime = settings.NOW,
 ) -> DataFrame:
     """Run one submission: export the data, train, score the holdout, evaluate the result and certify it.
 
     The user's `script`, if any, reshapes each layer first. Their earlier outputs are withdrawn at the
-    start, so a run that fails leaves no stale score or certificate behind. Returns one row of totals.
+    start, so a run that fails leaves no stale score or certificate behind. The new model makes the user eligible,
+    and its holdout predictions go to the mixture fits. Returns one row of totals.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    for output in ("quality", "metrics", "evaluation", "artifacts"):
-        warehouse.withdraw(challenge, output, user_id)
+    entry = literal_table(spark, [(warehouse.challenges[challenge].name, user_id)], "challenge string, user_id string")
+    _withdraw(warehouse, challenge, user_id, entry, now)
 
     layer = partial(user_dataset, warehouse, user_id, script=script)
     layers = {
@@ -105,11 +121,15 @@ def submission_job(
     with warehouse.publish(challenge, "evaluation", user_id) as folder:
         write_predictions(model.score(holdout, model_dir), folder)
 
-    n_train, evaluation, certified = concurrently(
+    written = read_predictions(spark, warehouse.published(challenge, "evaluation", user_id))
+    loaded = materialize(_owned(written, challenge, user_id))
+    n_train, evaluation, certified, *_ = concurrently(
         spark,
         labelled(layers["training"]).count,
-        partial(_evaluate, warehouse, challenge, user_id),
+        partial(_evaluate, warehouse, challenge, user_id, loaded),
         partial(_certify, warehouse, challenge, user_id),
+        partial(handover.list_models, warehouse, entry, entry, now),
+        partial(handover.store_holdout, warehouse, entry, loaded, now),
     )
     schema = "n_train bigint, n_scored bigint, n_matched bigint, log_loss double, certified boolean"
     return literal_table(spark, [(n_train, *evaluation, certified)], schema)
@@ -125,27 +145,35 @@ def inference_job(
     model: Model = LogisticModel(),
     model_dir: str | None = None,
     script: str | None = None,
+    now: datetime = settings.INFERENCE_TIME,
 ) -> DataFrame:
     """Score the live rounds with a user's saved model, and deliver the predictions in a folder per round.
 
-    The model is the one in `model_dir`, or else the one from the user's last submission. Only a user who
-    has neither gets it trained first. A rerun replaces the user's earlier delivery.
+    The model is the one in `model_dir`, or else the one from the user's last submission. A user who has
+    neither is a LookupError; only the house's own model is trained on demand. The completeness check and the blend
+    see the delivery, and a rerun replaces it.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     layer = partial(user_dataset, warehouse, user_id, script=script)
+    saved = model_dir or warehouse.published(challenge, "artifacts", user_id)
+    if not saved and user_id != settings.HOUSE_USER:
+        raise LookupError(f"{user_id} has no saved model for {challenge}.")
+    name = layer_to_score(warehouse.table(PANEL))
 
     def saved_model() -> str:
-        saved = model_dir or warehouse.published(challenge, "artifacts", user_id)
         return saved or _train(warehouse, challenge, user_id, model, layer("training"))
 
     def live_rows() -> DataFrame:
-        name = layer_to_score(warehouse.table(PANEL))
         return _handed_over(warehouse, (challenge, "inference_data", user_id), {name: layer(name)})[0]
 
     scored = model.score(*concurrently(spark, live_rows, saved_model))
     predictions = materialize(scored.select("obs_date", "ticker", "pred"))
+    by_round = _owned(predictions, challenge, user_id).withColumn("round_date", F.col("obs_date"))
     with warehouse.publish(challenge, "inference", user_id) as folder:
-        write_predictions(predictions.withColumn("round_date", F.col("obs_date")), folder, by=["round_date"])
+        write_predictions(by_round, folder, by=["round_date"])
+    if name == "inference":
+        dated = by_round.where(none_null("round_date"))
+        handover.deliver(warehouse, dated.select("challenge", "user_id", "round_date").distinct(), dated, now)
     return predictions
 
 

@@ -1,6 +1,7 @@
 """Uploads: load, check and evaluate the files that users hand in."""
 
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from blendbook.functions.logic import none_null
 from blendbook.operators import participants, quality, scoring, uploads
 from blendbook.operators.joins import lookup
 from blendbook.operators.participants import ENTRY_KEY
+from blendbook.plans import handover
+from blendbook.plans.selections import ACCEPTED_PREDICTIONS
 from blendbook.session import concurrently, materialize
 from blendbook.sources.documents import write_user_documents
 from blendbook.sources.schemas import OBJECTS, PREDICTIONS, TARGETS, USERS
@@ -17,13 +20,12 @@ from blendbook.sources.warehouse import Warehouse
 
 LOADED_PREDICTIONS = "eval_predictions"
 REJECTED_UPLOADS = "rejected_uploads"
-ACCEPTED_PREDICTIONS = "accepted_predictions"
 PREDICTION_QUARANTINE = "predictions_quarantine"
 
 
-def official_metrics() -> dict[str, scoring.Metric]:
-    """The metric of each challenge that is not scored by log-loss."""
-    return {challenge: scoring.METRICS[name] for challenge, name in settings.OFFICIAL_METRICS.items()}
+def official_metrics(warehouse: Warehouse) -> dict[str, scoring.Metric]:
+    """The metric that each challenge is configured with."""
+    return {name: scoring.METRICS[warehouse.challenges[name].metric] for name in warehouse.challenges.names}
 
 
 def publish_verdicts(assessed: DataFrame, folder: str) -> None:
@@ -35,16 +37,21 @@ def publish_verdicts(assessed: DataFrame, folder: str) -> None:
     )
 
 
-def typed_prediction_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def typed_prediction_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, now: datetime = settings.NOW
+) -> DataFrame:
     """Load the uploaded holdout files into a typed table, each file wholly or not at all.
 
-    A file with one bad line is listed in `rejected_uploads` and holds up no other file.
+    A file with one bad line is listed in `rejected_uploads` and holds up no other file. The loaded files
+    become their users' holdout predictions, which the fits read.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     lines = materialize(uploads.typed_lines(warehouse.table(OBJECTS)))
     rejected = warehouse.replace(REJECTED_UPLOADS, uploads.load_report(lines.where(~F.col("valid"))).drop("loaded"))
     loaded = lookup(lines.where(none_null("line_no")), rejected, ENTRY_KEY, "anti")
-    return warehouse.replace(LOADED_PREDICTIONS, loaded.drop("valid"))
+    stored = warehouse.replace(LOADED_PREDICTIONS, loaded.drop("valid"))
+    handover.store_holdout(warehouse, stored.select(*ENTRY_KEY).distinct(), stored, now)
+    return stored
 
 
 def prediction_folder_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -61,7 +68,7 @@ def prediction_key_guard(spark: SparkSession, data_dir: str, output_dir: str | N
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     predictions = warehouse.table(PREDICTIONS)
-    verdicts = materialize(uploads.file_verdicts(predictions))
+    verdicts = materialize(uploads.file_verdicts(predictions, warehouse.challenges.counting))
     clean_files = verdicts.where("accepted")
     concurrently(
         spark,
@@ -83,9 +90,9 @@ def submission_evaluation(
     `metrics` overrides the official metric of some challenges. A file that cannot be loaded gets no score.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    metrics = {**official_metrics(), **(metrics or {})}
+    metrics = {**official_metrics(warehouse), **(metrics or {})}
     lines = materialize(uploads.typed_lines(warehouse.table(OBJECTS)))
-    scores = scoring.evaluate(scoring.pair_up(lines, warehouse.table(TARGETS)), metrics, scoring.LOG_LOSS)
+    scores = scoring.evaluate(lines, warehouse.table(TARGETS), metrics, scoring.LOG_LOSS)
     results = materialize(
         uploads.load_report(lines)
         .join(scores, list(ENTRY_KEY), "left")

@@ -24,6 +24,8 @@ SESSION_CONFIG = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Users' scripts run side by side, each in a pool of its own.
+    "spark.scheduler.mode": "FAIR",
     # An executor is replaced if a task of a user's script ignores its cancellation.
     "spark.task.reaper.enabled": "true",
     "spark.task.reaper.killTimeout": "2m",
@@ -93,12 +95,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
     The block is handed a function that materialises a result outside the scope, so that it stays.
     """
     files, results = Files(spark), scratch_folder(spark)
-    with files.temporary_folder(files.application_folder(shared_folder(spark))) as folder:
-        outer = _scope.set(folder)
-        try:
-            yield lambda rows: materialize(rows, f"{results}/{uuid.uuid4().hex}")
-        finally:
-            _scope.reset(outer)
+    folder = files.new_folder(files.application_folder(shared_folder(spark)))
+    outer = _scope.set(folder)
+    try:
+        yield lambda rows: materialize(rows, f"{results}/{uuid.uuid4().hex}")
+    finally:
+        _scope.reset(outer)
+        files.discard(folder)
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
@@ -108,9 +111,9 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | S
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
+def concurrently(spark: SparkSession, *actions: Callable[[], object], at_once: int = MAX_CONCURRENT_ACTIONS) -> list:
     """Run independent actions side by side, so that one's last tasks don't leave the cluster idle."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(at_once, thread_name_prefix="blendbook") as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 

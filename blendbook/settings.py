@@ -4,15 +4,9 @@ import calendar
 from datetime import date, datetime, time, timedelta
 from decimal import Decimal
 
-CHALLENGES = ("stocks", "trial", "demand")
-# Challenges with weekly rounds and a target of 0 or 1.
-BINARY_CHALLENGES = ("stocks", "trial")
-# The challenge whose targets and predictions are counts, not probabilities.
-COUNT_CHALLENGE = "demand"
-# The challenge that the feature panel belongs to.
+# The challenges themselves are in challenges.toml. These two are what jobs for a single challenge default to.
 PANEL_CHALLENGE = "stocks"
-# Each challenge is scored by log-loss unless it names another metric here.
-OFFICIAL_METRICS = {"demand": "MAPE"}
+COUNT_CHALLENGE = "demand"
 
 # What a submission's files must look like. A kind's own rule overrides the common one of that name.
 QUALITY_RULES = {
@@ -37,6 +31,7 @@ DELIVERY_DAYS_AFTER_ROUND = 2
 DELIVERY_DEADLINE = time(19)
 
 CURRENCY = "USD"
+# The pool of past rounds for which none is recorded.
 PRIZE_POOL = Decimal(50)
 # The platform's own warehouse accounts, which are never billed.
 BACKEND_EMAILS = ("scheduler@backend.example", "operator@backend.example")

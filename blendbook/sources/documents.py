@@ -14,9 +14,9 @@ WEIGHTS_PER_DOCUMENT = 100_000
 
 
 def write_requests(requests: DataFrame, folder: str) -> None:
-    """One JSON file per request, in folders by dag_id and run_id. The other columns are its settings."""
+    """One JSON file per request, in folders by dag_id and run_id. It holds the `configuration`."""
     writers = requests.sparkSession.sparkContext.defaultParallelism
-    requests.repartition(writers, "dag_id", "run_id").write.partitionBy("dag_id", "run_id").json(folder)
+    requests.repartition(writers, "dag_id", "run_id").write.partitionBy("dag_id", "run_id").text(folder)
 
 
 def write_user_lists(users: DataFrame, folder: str) -> None:
@@ -37,14 +37,18 @@ def write_user_documents(documents: DataFrame, folder: str) -> None:
 def write_mixtures(weights: DataFrame, folder: str, by: Sequence[str] = ()) -> None:
     """Write each mixture as a JSON document of its `performance` and its `weights` by user id.
 
-    If the users are too many for one row, their weights are spread over several documents, one per line.
+    A mixture is always `n_pages` documents, one per line and numbered by `page` from 1, which each hold the
+    weights of up to about 100,000 users.
     """
-    page = F.pmod(F.xxhash64("user_id"), F.lit(weights.count() // WEIGHTS_PER_DOCUMENT + 1))
-    documents = weights.groupBy(*by, page.alias("page")).agg(
+    n_pages = F.ceil(F.count("*") / WEIGHTS_PER_DOCUMENT).alias("n_pages")
+    sizes = weights.groupBy(*by).agg(n_pages)
+    sized = weights.join(sizes, list(by)) if by else weights.withColumn("n_pages", F.lit(sizes.first().n_pages))
+    page = F.pmod(F.xxhash64("user_id"), "n_pages") + 1
+    documents = sized.groupBy(*by, page.alias("page"), "n_pages").agg(
         F.max("fit_loss").alias("performance"),
         F.map_from_entries(F.sort_array(F.collect_list(F.struct("user_id", "weight")))).alias("weights"),
     )
-    documents.drop("page").write.partitionBy(*by).json(folder)
+    documents.write.partitionBy(*by).json(folder)
 
 
 def read_mixtures(spark: SparkSession, folder: str) -> DataFrame:

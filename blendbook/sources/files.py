@@ -2,20 +2,28 @@
 
 import json
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 APPLICATION_FOLDER = f"blendbook-scratch-{uuid.uuid4().hex}"
 
 
+def arrow_location(location: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system and path of a `qualified` location. Tasks can be handed both."""
+    scheme, _, rest = location.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
+    return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else location)
+
+
 class Files:
     """The few file operations that DataFrame readers and writers don't offer."""
 
     def __init__(self, spark: SparkSession):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._config = spark._jsc.hadoopConfiguration()
+        self._own_folders: set[str] = set()
 
     def _open(self, location: str):
         path = self._path(location)
@@ -71,21 +79,29 @@ class Files:
             system.deleteOnExit(path)
         return f"{parent}/{APPLICATION_FOLDER}"
 
-    @contextmanager
-    def temporary_folder(self, parent: str) -> Iterator[str]:
-        """A new subfolder of `parent`, which is removed when the block ends."""
-        folder = f"{parent}/{uuid.uuid4().hex}"
+    def new_folder(self, parent: str, prefix: str = "") -> str:
+        """Make a subfolder of `parent` under a name that nobody has used."""
+        folder = f"{parent}/{prefix}{uuid.uuid4().hex}"
         system, path = self._open(folder)
         system.mkdirs(path)
-        try:
-            yield folder
-        finally:
-            system.delete(path, True)
+        self._own_folders.add(folder)
+        return folder
+
+    def discard(self, folder: str) -> None:
+        """Remove a folder that `new_folder` made. Any other is a KeyError."""
+        self._own_folders.remove(folder)
+        system, path = self._open(folder)
+        system.delete(path, True)
 
     def rename(self, source: str, target: str) -> None:
-        """Give a file or folder a name that is still free."""
+        """Give a file or folder a name that is still free. Of two folders that race for a name, one gets it."""
         system, path = self._open(target)
         if system.exists(path):
             raise FileExistsError(target)
-        if not system.rename(self._path(source), path):
+        origin = self._path(source)
+        if not system.rename(origin, path):
             raise OSError(f"Could not rename {source} to {target}.")
+        # If a folder has taken the name since the test above, Hadoop moves the source into that folder.
+        if system.exists(strayed := self._path(path, origin.getName())):
+            system.rename(strayed, origin)
+            raise FileExistsError(target)

@@ -1,10 +1,13 @@
 """The object store's listing, in which the segments of a name carry ids and dates."""
 
 import re
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blendbook.functions.times import timestamp
+
 PLATFORM_BUCKET = "platform"
 
 
@@ -34,6 +37,20 @@ def parent_folder() -> Column:
     return F.try_element_at(F.split("object_name", "/"), F.lit(-2))
 
 
+def listed(
+    rows: DataFrame, bucket: Column, name: Column, updated: datetime, content: Column | None = None
+) -> DataFrame:
+    """An entry of the listing for each row. One without content only tells that its file exists."""
+    content = F.lit(None).cast("string") if content is None else content
+    return rows.select(
+        name.alias("object_name"),
+        bucket.alias("bucket"),
+        F.zeroifnull(F.octet_length(content)).alias("size_bytes"),
+        timestamp(updated).alias("updated"),
+        content.alias("content"),
+    )
+
+
 def list_folder(spark: SparkSession, folder: str, bucket: str) -> DataFrame:
     """List real files in the layout of the objects table. They are opened only if `content` is used."""
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)

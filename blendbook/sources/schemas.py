@@ -214,11 +214,28 @@ PREDICTIONS = Table(
     optional=("round_date", "obs_date", "ticker", "pred"),
 )
 
+SCRIPTS = Table(
+    "user_scripts", {"user_id": "string", "challenge": "string", "script": "string"}, key=("user_id", "challenge")
+)
+
+MODELS = Table(
+    "saved_models",
+    {
+        "user_id": "string",
+        "challenge": "string",
+        "kind": "string",
+        "intercept": "double",
+        "terms": "array<struct<feature: string, split: double, weight: double>>",
+    },
+    key=("user_id", "challenge"),
+    optional=("terms",),
+)
+
 # The tables that other systems deliver to the data folder. All others start empty.
 INPUT_TABLES = {
     table.name: table
     for table in (
         USERS, PRICES, USAGE, SANDBOX_USAGE, LEDGER, SHARES,
-        TASKS, WAREHOUSE_JOBS, OBJECTS, PANEL, TARGETS, PREDICTIONS,
+        TASKS, WAREHOUSE_JOBS, OBJECTS, PANEL, TARGETS, PREDICTIONS, SCRIPTS, MODELS,
     )
 }

@@ -1,28 +1,44 @@
 """Numbered output folders, which let a job replace earlier output without deleting it."""
 
 import re
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
-from typing import NamedTuple
+from functools import cached_property
 
 from blendbook.sources.files import Files
 
 NOTES_FILE = "_notes.json"
-VERSION_NAME = re.compile(r"v(?P<number>\d{9})-\w+-(?P<kind>\w+)")
+VERSION_NAME = re.compile(r"v(\d{9})")
 
 
-class Version(NamedTuple):
-    folder: str
-    number: int
-    kind: str
+class Conflict(RuntimeError):
+    """Another job has written since this one read."""
+
+
+class Version:
+    """One finished write. Its files are in a subfolder that is named for its kind."""
+
+    def __init__(self, files: Files, root: str, number: int):
+        self._files = files
+        self.number = number
+        self.path = f"{root}/v{number:09d}"
+
+    @cached_property
+    def notes(self) -> dict:
+        return self._files.read_json(f"{self.path}/{NOTES_FILE}")
+
+    @property
+    def kind(self) -> str:
+        return self.notes["kind"]
+
+    @property
+    def folder(self) -> str:
+        return f"{self.path}/{self.kind}"
 
 
 class VersionedFolder:
-    """A folder with one subfolder per write, named by its number and its kind.
+    """A folder with one numbered subfolder per write.
 
-    A write is made in a draft folder and takes effect with one rename. A job that stops half way
-    therefore leaves nothing that a reader would pick up.
+    A write is made in a draft folder and takes effect with one rename. A job that stops half way therefore
+    leaves nothing that a reader would pick up, and of two jobs that want the same number only one gets it.
     """
 
     def __init__(self, files: Files, root: str):
@@ -32,18 +48,27 @@ class VersionedFolder:
     def versions(self) -> list[Version]:
         """The finished writes, oldest first."""
         matches = filter(None, map(VERSION_NAME.fullmatch, self._files.names(self._root)))
-        return [Version(f"{self._root}/{match[0]}", int(match["number"]), match["kind"]) for match in matches]
-
-    def pattern(self, kind: str) -> str:
-        """A path pattern for all present and future versions of one kind."""
-        return f"{self._root}/v*-{kind}"
-
-    @contextmanager
-    def new_version(self, kind: str, **notes) -> Iterator[str]:
-        """Yield a draft folder, which becomes the newest version if the block ends without an error."""
-        tag = uuid.uuid4().hex[:12]
-        draft = f"{self._root}/draft-{tag}"
-        yield draft
-        self._files.create_json(f"{draft}/{NOTES_FILE}", notes)
-        number = max((version.number for version in self.versions()), default=0) + 1
-        self._files.rename(draft, f"{self._root}/v{number:09d}-{tag}-{kind}")
+        return [Version(self._files, self._root, int(match[1])) for match in matches]
+
+    def newest(self) -> int:
+        return max((version.number for version in self.versions()), default=0)
+
+    def pattern(self, *subfolders: str) -> str:
+        """A path pattern for these subfolders of all present and future versions."""
+        return f"{self._root}/v*/{{{','.join(subfolders)}}}"
+
+    def new_draft(self) -> str:
+        return self._files.new_folder(self._root, "draft-")
+
+    def commit(self, draft: str, kind: str, after: int | None = None, **notes) -> int:
+        """Make a draft the newest version. Raises `Conflict` if it is to follow `after`, and another already does."""
+        self._files.create_json(f"{draft}/{NOTES_FILE}", {"kind": kind, **notes})
+        while True:
+            version = Version(self._files, self._root, (self.newest() if after is None else after) + 1)
+            try:
+                self._files.rename(draft, version.path)
+                return version.number
+            except FileExistsError:
+                if after is not None:
+                    self._files.discard(draft)
+                    raise Conflict(f"{version.path} was written by another job.") from None

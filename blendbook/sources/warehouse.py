@@ -2,26 +2,31 @@
 
 import re
 import uuid
-from collections.abc import Mapping, Sequence
-from contextlib import AbstractContextManager
-from functools import cached_property
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, suppress
+from functools import cached_property, partial
 from itertools import groupby
 from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from blendbook.challenges import CHALLENGES_FILE, Challenges
 from blendbook.functions.logic import all_of
 from blendbook.session import NO_SUCCESS_FILE, literal_table, shared_folder
 from blendbook.sources.files import Files
 from blendbook.sources.schemas import INPUT_TABLES, Table
-from blendbook.sources.versions import NOTES_FILE, Version, VersionedFolder
+from blendbook.sources.versions import Conflict, Version, VersionedFolder
 
 PLAIN_NAME = re.compile(r"[A-Za-z0-9][\w.-]*")
 # A stream works off a backlog in steps of this size, and a stop loses one step at most.
 FILES_PER_BATCH = 1000
 
+# Column values, or a table of them, that select the rows which a write replaces.
+Scope = Mapping[str, object] | DataFrame
+
 
 class Batch(NamedTuple):
     """A micro-batch of a stream. A table takes each one once, however often it is replayed."""
@@ -34,68 +39,118 @@ def _name(table: Table | str) -> str:
     return table.name if isinstance(table, Table) else table
 
 
+def _store(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    rows.write.options(**NO_SUCCESS_FILE).partitionBy(*partition_by).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 class Warehouse:
     """Input tables in `data_dir`, overlaid with what the jobs wrote to `output_dir`.
 
-    The inputs are never changed and never copied: booking ten rows into a huge ledger writes ten rows.
-    Every write is a new Parquet folder that takes effect at once when it is complete. Without an
-    `output_dir`, writes go to a fresh folder under the session's shared folder, which makes a dry run.
+    The inputs are never changed: booking ten rows into a huge ledger writes ten rows. Every write is a new
+    Parquet folder that takes effect at once when it is complete. Without an `output_dir`, writes go to a fresh
+    folder under the session's shared folder, which makes a dry run.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str | None, output_dir: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.output_dir = output_dir or f"{shared_folder(spark)}/blendbook-{uuid.uuid4().hex}"
+        self._seen: dict[str, int] = {}
 
     @cached_property
     def files(self) -> Files:
         return Files(self.spark)
 
+    @cached_property
+    def challenges(self) -> Challenges:
+        """Those of the data folder's `challenges.toml`, or else the standard ones."""
+        path = f"{self.data_dir}/{CHALLENGES_FILE}"
+        if self.data_dir and self.files.exists(path):
+            return Challenges.parse(self.files.read(path).decode())
+        return Challenges.standard()
+
     def table(self, table: Table | str) -> DataFrame:
         """The table as it is now. Later writes don't change the returned DataFrame."""
         versions = self._history(table).versions()
-        start = max((index + 1 for index, version in enumerate(versions) if version.kind == "whole"), default=0)
-        rows = self._scan([versions[start - 1]]) if start else self._initial(table, versions)
+        start = next((index + 1 for index in reversed(range(len(versions))) if versions[index].kind == "whole"), 0)
+        rows = self._whole(table, versions[start - 1]) if start else self._initial(table, versions)
         for is_part, run in groupby(versions[start:], key=lambda version: version.kind == "part"):
             rows = self._partly_replaced(rows, list(run)) if is_part else self._extended(rows, list(run))
         return rows
 
     def stream(self, table: Table) -> DataFrame:
-        """An input table as a stream of the files that arrive in it and the rows that jobs append to it."""
-        reader = self.spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", FILES_PER_BATCH)
-        # The braces make the path a pattern, which the file source accepts for a folder or a lone file.
-        arriving = reader.parquet(f"{self.data_dir}/{{{table.name}}}.parquet")
-        return arriving.unionByName(reader.parquet(self._history(table).pattern("append")))
-
-    def was_written(self, table: Table | str) -> bool:
-        return bool(self._history(table).versions())
-
-    def append(self, table: Table | str, rows: DataFrame, batch: Batch | None = None) -> None:
+        """An input table as a stream of the files that arrive in it and the rows that jobs add to it."""
+        return self._follow(table, "append", "part").drop("sign")
+
+    def changes(self, table: Table) -> DataFrame:
+        """Like `stream`, with upserts as well: `sign` is 1 for a row that comes and -1 for one that it replaces."""
+        return self._follow(table, "append", "upsert", "replaced")
+
+    def exists(self, table: Table | str) -> bool:
+        """Whether the table can be read: it has declared columns, or a job has written it."""
+        return isinstance(table, Table) or bool(self._history(table).versions())
+
+    def note(self, table: Table | str, name: str) -> object:
+        """What the latest write with a note of this name put there, or None."""
+        versions = reversed(self._history(table).versions())
+        return next((version.notes[name] for version in versions if name in version.notes), None)
+
+    def atomically[Result](self, table: Table | str, step: Callable[[], Result]) -> Result:
+        """Run a step that reads a table and writes to it, and run it again if another job wrote there meanwhile."""
+        if (name := _name(table)) in self._seen:
+            return step()
+        try:
+            while True:
+                self._seen[name] = self._history(table).newest()
+                with suppress(Conflict):
+                    return step()
+        finally:
+            self._seen.pop(name, None)
+
+    def append(self, table: Table | str, rows: DataFrame, batch: Batch | None = None, **notes) -> None:
         """Add rows."""
-        self._write(table, "append", rows, batch)
+        self._write(table, "append", rows, batch, **notes)
 
     def upsert(self, table: Table | str, rows: DataFrame, key: Sequence[str], batch: Batch | None = None) -> None:
         """Add rows, each in place of the row that had its key."""
-        self._write(table, "upsert", rows, batch, key=list(key))
+        self.atomically(table, partial(self._write, table, "upsert", rows, batch, key=list(key)))
 
     def replace(
-        self,
-        table: Table | str,
-        rows: DataFrame,
-        scope: Mapping[str, object] | None = None,
-        partition_by: Sequence[str] = (),
+        self, table: Table | str, rows: DataFrame, scope: Scope | None = None, partition_by: Sequence[str] = ()
     ) -> DataFrame:
-        """Put `rows` in place of the whole table, or of its rows with the column values in `scope`.
+        """Put `rows` in place of the whole table, or of its rows in `scope`.
 
         Unlike a dynamic partition overwrite, this clears the scope even if `rows` is empty. Returns the
         table as stored.
         """
-        self._write(table, "part" if scope else "whole", rows, None, partition_by, scope=scope)
+        partitions = {name: F.col(name) for name in partition_by}
+        self._write(table, "whole" if scope is None else "part", rows, partitions=partitions, scope=scope)
         return self.table(table)
 
-    def publish(self, *path: object) -> AbstractContextManager[str]:
+    def compact(self, table: Table | str, partitions: Mapping[str, Column] | None = None) -> None:
+        """Fold all writes into one, in folders by `partitions`, so that the table reads as a plain scan again.
+
+        Streams don't see this as a change, and input files that arrive later still count.
+        """
+
+        def fold() -> None:
+            rows, inputs = self.table(table), None
+            if self._is_input(table):
+                inputs = sorted({*rows.inputFiles()} & {*self._input(table).inputFiles()})
+            if partitions:
+                rows = rows.repartitionByRange(*partitions.values(), F.xxhash64(*rows.columns))
+            self._write(table, "whole", rows, partitions=partitions, inputs=inputs)
+
+        self.atomically(table, fold)
+
+    @contextmanager
+    def publish(self, *path: object) -> Iterator[str]:
         """Yield a draft folder whose files will supersede everything published under `path` before."""
-        return self._publications(path).new_version("published")
+        publications = self._publications(path)
+        draft = publications.new_draft()
+        yield f"{draft}/published"
+        publications.commit(draft, "published")
 
     def published(self, *path: object) -> str | None:
         """The folder with the files last published under `path`, unless they were withdrawn."""
@@ -105,8 +160,8 @@ class Warehouse:
     def withdraw(self, *path: object) -> None:
         """Leave nothing published under `path`."""
         if self.published(*path):
-            with self._publications(path).new_version("withdrawn"):
-                pass
+            publications = self._publications(path)
+            publications.commit(publications.new_draft(), "withdrawn")
 
     def location(self, *path: object) -> str:
         """A place under the output folder. Only plain names pass, so an id cannot lead out of it."""
@@ -121,11 +176,21 @@ class Warehouse:
     def _history(self, table: Table | str) -> VersionedFolder:
         return VersionedFolder(self.files, self.location("tables", _name(table)))
 
-    def _notes(self, version: Version) -> dict:
-        return self.files.read_json(f"{version.folder}/{NOTES_FILE}")
+    def _is_input(self, table: Table | str) -> bool:
+        return bool(self.data_dir) and _name(table) in INPUT_TABLES
+
+    def _input(self, table: Table | str) -> DataFrame:
+        return self.spark.read.schema(INPUT_TABLES[_name(table)].ddl).parquet(f"{self.data_dir}/{_name(table)}.parquet")
+
+    def _follow(self, table: Table, *subfolders: str) -> DataFrame:
+        reader = self.spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", FILES_PER_BATCH)
+        # The braces make the path a pattern, which the file source accepts for a folder or a lone file.
+        arriving = reader.parquet(f"{self.data_dir}/{{{table.name}}}.parquet").withColumn("sign", F.lit(1))
+        sign = F.when(F.col("_metadata.file_path").rlike("/replaced/[^/]+$"), -1).otherwise(1)
+        return arriving.unionByName(reader.parquet(self._history(table).pattern(*subfolders)).withColumn("sign", sign))
 
     def _has_taken(self, table: Table | str, batch: Batch) -> bool:
-        taken = (self._notes(version)["batch"] for version in reversed(self._history(table).versions()))
+        taken = (version.notes["batch"] for version in reversed(self._history(table).versions()))
         return next((number for stream, number in filter(None, taken) if stream == batch.stream), -1) >= batch.number
 
     def _write(
@@ -133,38 +198,57 @@ class Warehouse:
         table: Table | str,
         kind: str,
         rows: DataFrame,
-        batch: Batch | None,
-        partition_by: Sequence[str] = (),
+        batch: Batch | None = None,
+        partitions: Mapping[str, Column] | None = None,
+        scope: Scope | None = None,
         **notes,
     ) -> None:
         if batch and self._has_taken(table, batch):
             return
         if isinstance(table, Table):
             rows = rows.select(*table.typed_columns())
-        with self._history(table).new_version(kind, schema=rows.schema.jsonValue(), batch=batch, **notes) as folder:
-            rows.write.options(**NO_SUCCESS_FILE).partitionBy(*partition_by).parquet(folder)
+        name, history, partitions = _name(table), self._history(table), dict(partitions or {})
+        draft = history.new_draft()
+        stored = _store(rows.withColumns(partitions), f"{draft}/{kind}", list(partitions))
+        if kind in ("append", "upsert") and self.exists(table) and stored.isEmpty():
+            self.files.discard(draft)
+            return
+        if kind == "upsert" and self._is_input(table):
+            _store(self.table(table).join(stored, notes["key"], "semi"), f"{draft}/replaced")
+        if isinstance(scope, DataFrame):
+            notes["scope_schema"] = _store(scope, f"{draft}/scope").schema.jsonValue()
+        elif scope is not None:
+            notes["scope"] = scope
+        number = history.commit(draft, kind, self._seen.get(name), schema=rows.schema.jsonValue(), batch=batch, **notes)
+        if name in self._seen:
+            self._seen[name] = number
 
     def _initial(self, table: Table | str, versions: list[Version]) -> DataFrame:
-        name = _name(table)
-        if self.data_dir and name in INPUT_TABLES:
-            return self.spark.read.schema(INPUT_TABLES[name].ddl).parquet(f"{self.data_dir}/{name}.parquet")
+        if self._is_input(table):
+            return self._input(table)
         if isinstance(table, Table):
             return literal_table(self.spark, [], table.ddl)
         if versions:
             return self._scan(versions[:1]).limit(0)
-        raise LookupError(f"No job has written the table {name!r} to {self.output_dir}.")
+        raise LookupError(f"No job has written the table {table!r} to {self.output_dir}.")
 
     def _scan(self, versions: list[Version]) -> DataFrame:
-        schema = StructType.fromJson(self._notes(versions[-1])["schema"])
+        schema = StructType.fromJson(versions[-1].notes["schema"])
         return self.spark.read.schema(schema).parquet(*(version.folder for version in versions)).select(*schema.names)
 
+    def _whole(self, table: Table | str, version: Version) -> DataFrame:
+        """A replaced table, or a compacted one with the input files that have arrived since."""
+        rows, folded = self._scan([version]), version.notes.get("inputs")
+        late = {*self._input(table).inputFiles()} - {*folded} if folded is not None and self._is_input(table) else ()
+        return rows.unionByName(self.spark.read.schema(rows.schema).parquet(*map(unquote, late))) if late else rows
+
     def _extended(self, rows: DataFrame, versions: list[Version]) -> DataFrame:
         """Apply any number of appends and upserts in one step."""
         changes = self._scan(versions)
         upserts = [version for version in versions if version.kind == "upsert"]
         if not upserts:
             return rows.unionByName(changes)
-        key = self._notes(upserts[-1])["key"]
+        key = upserts[-1].notes["key"]
         untouched = rows.join(changes, key, "anti").select(*rows.columns)
         if len(versions) > 1:
             # Version folders sort by age, so the greatest file path holds a key's newest row.
@@ -174,7 +258,11 @@ class Warehouse:
 
     def _partly_replaced(self, rows: DataFrame, versions: list[Version]) -> DataFrame:
         for version in versions:
-            scope = self._notes(version)["scope"]
-            cleared = all_of(F.col(column).eqNullSafe(value) for column, value in scope.items())
-            rows = rows.where(~cleared).unionByName(self._scan([version]))
+            if values := version.notes.get("scope"):
+                rows = rows.where(~all_of(F.col(name).eqNullSafe(value) for name, value in values.items()))
+            else:
+                schema = StructType.fromJson(version.notes["scope_schema"])
+                scope = self.spark.read.schema(schema).parquet(f"{version.path}/scope")
+                rows = rows.join(scope, schema.names, "anti").select(*rows.columns)
+            rows = rows.unionByName(self._scan([version]))
         return rows

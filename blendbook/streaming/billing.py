@@ -1,5 +1,7 @@
 """Billing and metering as streams."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,8 +34,7 @@ def stream_ledger(
     totals = charges.whole_run_charges(priced)
     key = list(LEDGER.key)
 
-    def book(changed: DataFrame, batch: Batch) -> None:
-        changed = materialize(changed)
+    def claim_and_upsert(changed: DataFrame, batch: Batch) -> None:
         own = rows_with_keys(stored(warehouse, RUN_CHARGES, totals), changed, key)
         foreign = rows_with_keys(warehouse.table(LEDGER), changed, key).join(own, key, "anti")
         due = materialize(changed.join(foreign, key, "anti"))
@@ -41,6 +42,9 @@ def stream_ledger(
         keep_current(warehouse, RUN_CHARGES, due, key, batch)
         warehouse.upsert(LEDGER, charges.ledger_rows(due, charges.RUN), key, batch)
 
+    def book(changed: DataFrame, batch: Batch) -> None:
+        warehouse.atomically(LEDGER, partial(claim_and_upsert, materialize(changed), batch))
+
     def set_aside(unpriced: DataFrame, batch: Batch) -> None:
         warehouse.append(UNPRICED_USAGE, unpriced, batch)
 
@@ -54,14 +58,33 @@ def stream_ledger(
 def stream_balances(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, interval: str | None = None
 ) -> DataFrame:
-    """Keep every user's credits and wallet current as ledger rows arrive, instead of rebuilding them."""
+    """Keep every user's credits and wallet current as ledger rows arrive, instead of rebuilding them.
+
+    Where a row is replaced, as by `stream_ledger` or `ledger_late_usage_merge`, the old one is taken back.
+    """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    totals = warehouse.stream(LEDGER).groupBy("user_id").agg(
+    sign, position = F.col("sign"), F.struct("transaction_timestamp", "workflow_id")
+    latest, latest_replaced = (F.max(F.when(sign == value, position)) for value in (1, -1))
+    totals = warehouse.changes(LEDGER).withColumn("amount", F.col("amount") * sign).groupBy("user_id").agg(
         *balances.balance_totals(),
-        F.count("*").alias("n_transactions"),
-        F.max(F.struct("transaction_timestamp", "workflow_id"))["workflow_id"].alias("last_workflow_id"),
+        F.sum(sign).alias("n_transactions"),
+        # The state cannot tell which row is the latest once that one was replaced; the ledger is asked then.
+        F.when(~latest.eqNullSafe(latest_replaced), latest["workflow_id"]).alias("last_workflow_id"),
     )
-    return maintain(warehouse, LIVE_BALANCES, totals, ["user_id"], interval)
+
+    def update(changed: DataFrame, batch: Batch) -> None:
+        changed = materialize(changed)
+        in_doubt = changed.where(F.col("last_workflow_id").isNull())
+        if not in_doubt.isEmpty():
+            looked_up = rows_with_keys(warehouse.table(LEDGER), in_doubt, ["user_id"]).groupBy("user_id").agg(
+                F.max(position)["workflow_id"].alias("looked_up")
+            )
+            known = F.coalesce("last_workflow_id", "looked_up")
+            changed = changed.join(looked_up, "user_id", "left").withColumn("last_workflow_id", known).drop("looked_up")
+        keep_current(warehouse, LIVE_BALANCES, changed, ["user_id"], batch)
+
+    await_all(start(warehouse, LIVE_BALANCES, totals, update, interval))
+    return stored(warehouse, LIVE_BALANCES, totals)
 
 
 def stream_sandbox_daily(

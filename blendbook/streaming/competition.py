@@ -11,7 +11,6 @@ from blendbook.operators.participants import ENTRY_KEY
 from blendbook.operators.requests import REQUEST_KEY
 from blendbook.plans.selections import live_predictions
 from blendbook.session import concurrently, materialize
-from blendbook.settings import BINARY_CHALLENGES
 from blendbook.sources.schemas import OBJECTS, TARGETS, TASKS, Table
 from blendbook.sources.warehouse import Batch, Warehouse
 from blendbook.streaming.runner import await_all, keep_current, record, start, stored
@@ -59,7 +58,7 @@ def request_queue_drain(
     def drain(arrived: DataFrame, batch: Batch) -> None:
         arrived = materialize(arrived)
         earlier, tasks = warehouse.table(REQUEST_STATUSES), warehouse.table(TASKS)
-        statuses = materialize(requests.updated_statuses(arrived, earlier, tasks))
+        statuses = materialize(requests.updated_statuses(arrived, earlier, tasks, warehouse.challenges.names))
         starting = statuses.where("starts_now").select(*REQUEST_KEY, "user_id", "configuration")
         concurrently(
             spark,
@@ -108,8 +107,12 @@ def stream_live_scores(
     warehouse = Warehouse(spark, data_dir, output_dir)
 
     def rescore(targets: DataFrame, batch: Batch) -> None:
+        targets = scoring.binary(targets).where(F.col("challenge").isin(warehouse.challenges.binary))
+        # As plain values, the batch's challenges and dates let the scan skip all other predictions.
+        challenges, first, last = targets.agg(F.collect_set("challenge"), F.min("obs_date"), F.max("obs_date")).first()
+        predictions = live_predictions(warehouse, challenges).where(F.col("obs_date").between(first, last))
         fresh = materialize(
-            scoring.binary_pairs(live_predictions(warehouse, BINARY_CHALLENGES), targets)
+            scoring.binary_pairs(predictions, targets)
             .groupBy(*ENTRY_KEY)
             .agg(
                 F.sum("copies").alias("n_matched"),

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from blendbook.session import scratch_scope, literal_table
+from blendbook.session import literal_table, scratch_scope
 from blendbook.sources.schemas import Table
 from blendbook.sources.warehouse import Batch, Warehouse
 
@@ -47,14 +47,14 @@ def await_all(*queries: StreamingQuery) -> None:
 
 def stored(warehouse: Warehouse, name: str, like: DataFrame) -> DataFrame:
     """A table that a stream maintains. Before the first batch it is empty, with the columns of `like`."""
-    return warehouse.table(name) if warehouse.was_written(name) else literal_table(warehouse.spark, [], like.schema)
+    return warehouse.table(name) if warehouse.exists(name) else literal_table(warehouse.spark, [], like.schema)
 
 
 def keep_current(warehouse: Warehouse, table: Table | str, rows: DataFrame, key: Sequence[str], batch: Batch) -> None:
     """Upsert into a table that only this stream writes, and now and then fold its many small writes into one."""
     warehouse.upsert(table, rows, key, batch)
     if (batch.number + 1) % COMPACT_EVERY == 0:
-        warehouse.replace(table, warehouse.table(table))
+        warehouse.compact(table)
 
 
 def maintain(warehouse: Warehouse, name: str, stream: DataFrame, key: Sequence[str], interval: str | None) -> DataFrame:

@@ -12,6 +12,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -34,6 +35,8 @@ FILLERS = {
 
 
 def sample_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR doesn't name the folder of sample tables.")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -74,6 +77,15 @@ def stored_object(name: str, content: str | None = None, bucket: str = "stocks",
     return {"object_name": name, "bucket": bucket, "content": content} | columns
 
 
+def marker(user_id: str) -> dict:
+    return stored_object("stocks/active/active.txt", "", f"bucket-{user_id}")
+
+
+def add_active_users(data: DataFolder, users: Iterable[str]) -> None:
+    models = [stored_object(f"artifacts/{user}/model.pkl") for user in users]
+    data.add(user_registry=map(account, users), storage_objects=[*models, *map(marker, users)])
+
+
 def task(run_id: str, task_id: str, state: str | None = "success", **columns) -> dict:
     run = {"dag_id": "stocks_user_job", "run_id": run_id, "user_id": "ann"}
     return run | {"task_id": task_id, "state": state} | columns

@@ -69,7 +69,7 @@ def test_a_perfect_model_takes_all_the_weight(data, run, warehouse):
     add_matrix(data, np.array([[0.0, 1.0]] * 3), np.ones(3))
     assert tuples(run(ensembles.metamodel_fit)) == [("stocks", "u0", 0.0, 3, 0.0), ("stocks", "u1", 1.0, 3, 0.0)]
     assert json_documents(warehouse.published("stocks", "holdout_metamodel")) == [
-        {"performance": 0, "weights": {"u0": 0, "u1": 1}}
+        {"page": 1, "n_pages": 1, "performance": 0, "weights": {"u0": 0, "u1": 1}}
     ]
     assert tuples(run(ensembles.metamodel_em_steps, steps=1)) == [("u0", 0.0, 0.0), ("u1", 1.0, 0.0)]
 
@@ -112,7 +112,7 @@ def test_the_open_and_the_finished_round_of_the_sample_tables(spark, output):
     assert_same_rows(rows(blend.drop("fit_loss")), sql_rows(expected, data_dir))
 
 
-def test_certain_and_wrong_users_hopeless_cases_and_copies(data, run, no_broadcasts):
+def test_certain_and_wrong_users_hopeless_cases_and_copies(data, run, no_broadcasts, monkeypatch):
     random = np.random.default_rng(0)
     outcomes = random.integers(0, 2, 200)
     preds = np.where(random.random((200, 30)) < 0.8, outcomes[:, None], 1 - outcomes[:, None]).astype(float)
@@ -123,7 +123,16 @@ def test_certain_and_wrong_users_hopeless_cases_and_copies(data, run, no_broadca
     add_matrix(data, preds, outcomes)
     data.add(targets=[target("T7", int(1 - outcomes[7])), target(None, 1), target("unpredicted", 0), target("T8", 2)])
     assert_optimal(rows(run(ensembles.metamodel_fit)), likelihood_matrix(data.path, "stocks", "true"))
-    assert_same_rows(rows(run(ensembles.metamodel_em_steps)), sql_rows(ensembles_sql.METAMODEL_EM_STEPS, data.path))
+    for most_users in (30, 29):
+        monkeypatch.setattr("blendbook.operators.mixture.MAX_BROADCAST_USERS", most_users)
+        assert_same_rows(rows(run(ensembles.metamodel_em_steps)), sql_rows(ensembles_sql.METAMODEL_EM_STEPS, data.path))
+
+
+def test_a_fit_that_stops_improving_short_of_its_tolerance_is_an_error(data, warehouse, monkeypatch):
+    monkeypatch.setattr("blendbook.operators.mixture_fit.MAX_NEWTON_PASSES", 2)
+    add_matrix(data, np.array([[0.2, 0.9]]), np.ones(1))
+    with pytest.raises(ArithmeticError, match="stopped improving"):
+        fit_mixture(MixtureProblem.of_predictions(warehouse.table(PREDICTIONS), warehouse.table(TARGETS)), tolerance=-1)
 
 
 def test_likelihoods_around_the_clipping_floor_do_not_stall_the_fit(data, run):
@@ -174,7 +183,8 @@ def test_weights_of_many_users_are_spread_over_documents(spark, data, run, wareh
     add_matrix(data, np.random.default_rng(2).random((10, 30)), np.ones(10))
     fit = run(ensembles.metamodel_fit)
     folder = warehouse.published("stocks", "holdout_metamodel")
-    assert len(json_documents(folder)) > 3
+    pages = sorted((document["page"], document["n_pages"]) for document in json_documents(folder))
+    assert pages == [(page, 6) for page in range(1, 7)]
     assert tuples(read_mixtures(spark, folder), "user_id", "weight") == tuples(fit, "user_id", "weight")
 
 

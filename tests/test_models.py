@@ -1,6 +1,7 @@
 """Models, checked against the same training done in one piece with NumPy, and on held-out rows."""
 
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -138,16 +139,27 @@ def test_the_ensemble_is_the_best_mixture_of_the_published_predictions(spark, sa
     assert json_documents(warehouse.published("stocks", "bot_ensemble"))[0]["weights"] == result["weight"].to_dict()
 
 
-def test_many_trees_per_pass_give_nearly_the_trees_of_one_per_pass(spark, tmp_path):
-    training = layer_rows(Warehouse(spark, sample_dir("sf0.01")).table(PANEL), "training")
-    batched = BoostedTreesModel(n_trees=50)
-    preds = []
-    for model in (batched, replace(batched, trees_per_pass=1)):
-        folder = f"{tmp_path}/{model.trees_per_pass}"
-        model.train(training, folder)
-        assert len(model.load(spark, folder)["trees"]) == 50
-        preds.append(model.score(training, folder).toPandas()["pred"])
-    assert (preds[0] - preds[1]).abs().mean() < 0.1 * preds[1].std()
+def test_every_tree_follows_the_true_gradient_and_an_outlier_file_moves_no_split(data, warehouse):
+    random = np.random.default_rng(0)
+    values = random.normal(size=6000)
+    labels = (random.random(6000) < sigmoid(2.5 * values)).astype(int)
+    data.add(feature_panel=[panel_row("training", "A", value, label) for value, label in zip(values, labels)])
+    model = BoostedTreesModel(n_trees=8, feature_share=1)
+    in_one_file = model.fit(layer_rows(warehouse.table(PANEL), "training"))
+
+    data.add(feature_panel=[panel_row("training", "A", 1e5, 1)])
+    training = layer_rows(warehouse.table(PANEL), "training")
+    saved, values, labels = model.fit(training), np.append(values, 1e5), np.append(labels, 1)
+    scores = np.full(len(values), saved["base_score"])
+    for tree, twin in zip(saved["trees"], in_one_file["trees"], strict=True):
+        assert tree["feature"] == "ret_close_12w" and tree["threshold"] == pytest.approx(twin["threshold"], abs=0.02)
+        fitted, above = sigmoid(scores), values > tree["threshold"]
+        for leaf, value in (above, tree["above"]), (~above, tree["below"]):
+            assert value == pytest.approx(0.1 * (labels - fitted)[leaf].sum() / ((fitted - fitted**2)[leaf].sum() + 1))
+            scores[leaf] += value
+    scored = training.select("target_variable", model.probability(saved).alias("pred")).toPandas()
+    assert np.sort(scored["pred"]) == pytest.approx(np.sort(sigmoid(scores)))
+    assert roc_area(scored["target_variable"], scored["pred"]) > 0.82
 
 
 def test_momentum_steps_start_where_the_caller_says(spark):
@@ -174,7 +186,9 @@ def test_any_model_can_be_submitted_on_odd_rows(small_panel, run, model):
     assert totals == {"n_train": 202, "n_scored": 2, "n_matched": 2, "certified": True}
 
 
-@pytest.mark.parametrize("job", [bots.logistic_model, bots.softmax_net_model, bots.boosted_trees_model])
+@pytest.mark.parametrize(
+    "job", [bots.logistic_model, bots.softmax_net_model, partial(bots.boosted_trees_model, model=BoostedTreesModel(30))]
+)
 def test_a_single_class_is_no_error(data, run, job):
     data.add(feature_panel=[panel_row("training", "A", n, 1) for n in range(50)] + [panel_row("evaluation", "A", 1.0)])
     assert all(0.9 < row["pred"] <= 1 for row in rows(run(job)))
@@ -182,10 +196,29 @@ def test_a_single_class_is_no_error(data, run, job):
 
 def test_a_huge_outlier_on_the_right_side_does_not_freeze_its_feature(small_panel, data, run):
     before = tuples(run(bots.logistic_model), "pred")
-    data.add(feature_panel=[panel_row("training", "X", 1e10, 1)])
+    data.add(feature_panel=[panel_row("training", "X", value, 1) for value in (1e10, 1e200)])
     assert np.allclose(tuples(run(bots.logistic_model), "pred"), before, atol=1e-6)
 
 
+def test_a_column_of_huge_values_is_learned(data, run):
+    training = [panel_row("training", "A", sign * 1e200, int(sign * n > 0)) for sign in (1, -1) for n in (-1, 1, 2, 3)]
+    data.add(feature_panel=[*training, panel_row("evaluation", "A", 1e200)])
+    assert tuples(run(bots.logistic_model), "pred") == [(pytest.approx(0.75),)]
+
+
+def test_an_unconverged_regression_is_an_error(small_panel, run):
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        run(bots.logistic_model, model=LogisticModel(max_passes=2))
+
+
+def test_a_large_artifact_is_read_by_the_tasks(small_panel, run):
+    bulky = PandasModel(
+        lambda training: np.ones(70 << 20, np.uint8),
+        lambda saved, batch: batch[["obs_date", "ticker"]].assign(pred=len(saved) / (100 << 20)),
+    )
+    assert tuples(run(submissions.plugin_model_scoring, model=bulky), "pred") == [(0.7,)] * 4
+
+
 def test_inference_uses_the_saved_model_and_replaces_its_delivery(spark, small_panel, data, run, warehouse):
     run(submissions.submission_job, user_id="ann")
     on_holdout = tuples(run(submissions.inference_job, user_id="ann"), "ticker", "pred")

@@ -47,6 +47,14 @@ def test_a_round_is_paid_once_however_often_it_stops(finished_round, run, wareho
     ]
 
 
+def test_a_rerun_after_a_late_file_returns_the_recorded_settlement(finished_round, data, run, warehouse):
+    settled, document = tuples(run(prizes.prize_round)), warehouse.published("stocks", "prizes", ROUND)
+    data.add(predictions=[live_prediction("late", ticker, float(ticker != "D"), ROUND) for ticker in "ABCD"])
+    assert tuples(run(prizes.prize_round, pool=Decimal(99))) == settled
+    assert warehouse.published("stocks", "prizes", ROUND) == document
+    assert tuples(warehouse.table(LEDGER), "user_id", "amount") == [("ann", Decimal("37.5")), ("bob", Decimal("12.5"))]
+
+
 def test_a_second_prize_on_one_date_is_rejected_and_shows_in_the_audit(finished_round, run, warehouse):
     run(prizes.prize_round)
     run(prizes.prize_round, challenge="trial")

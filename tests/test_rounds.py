@@ -1,44 +1,13 @@
-"""Who takes part in a round, and running everybody's models. The broken models are made up for the tests."""
+"""Who takes part in a round, and what is stored of it."""
 
-import os
-import time
-from datetime import timedelta
 from pathlib import Path
 
-from pyspark import cloudpickle
-
-from blendbook.plans import all_users, rounds, scores
-from blendbook.session import literal_table
+from blendbook.plans import rounds, scores
 from blendbook.sources.documents import read_user_lists
-from blendbook.sources.schemas import PREDICTIONS
 from blendbook.streaming.competition import request_queue_drain
-from tests.support import account, day, live_prediction, stored_object, tuples
+from tests.support import account, add_active_users, day, live_prediction, marker, stored_object, tuples
 
 OPEN_ROUND, LAST_ROUND = day("2024-06-28"), day("2024-06-21")
-SUBMISSIONS = "user_id string, script string, model binary"
-
-
-def marker(user_id: str) -> dict:
-    return stored_object("stocks/active/active.txt", "", f"bucket-{user_id}")
-
-
-def add_active_users(data, users) -> None:
-    models = [stored_object(f"artifacts/{user}/model.pkl") for user in users]
-    data.add(user_registry=map(account, users), storage_objects=[*models, *map(marker, users)])
-
-
-def add_round_rows(data, count: int) -> None:
-    data.add(
-        feature_panel=[
-            {"layer": "inference", "obs_date": obs_date, "ticker": f"T{n}", "ret_open_1w": n / count}
-            for obs_date in (OPEN_ROUND, LAST_ROUND)
-            for n in range(count)
-        ]
-    )
-
-
-def echo(column: str) -> bytes:
-    return cloudpickle.dumps(lambda batch: batch[["obs_date", "ticker"]].assign(pred=batch[column]))
 
 
 def test_active_users_need_a_model_and_a_marker_and_are_pending_until_they_deliver(spark, data, run, warehouse):
@@ -78,6 +47,13 @@ def test_a_rerun_replaces_its_round_even_by_nothing(data, run, warehouse):
     assert len(list(Path(warehouse.output_dir).rglob(f"round_date={LAST_ROUND}"))) == 1
 
 
+def test_a_round_that_arrives_later_is_stored_too(data, run):
+    for date in (LAST_ROUND, day("2024-07-05")):
+        data.add(predictions=[live_prediction("ann", "A", 0.5, date)])
+        stored = tuples(run(rounds.round_rerun_overwrite), "round_date", "n_rows")
+    assert stored == [(LAST_ROUND, 1), (day("2024-07-05"), 1)]
+
+
 def test_only_bots_that_are_switched_on_and_live_submit(spark, data, run, warehouse):
     lines = ["bot,email,challenge,active", "one,a@example.org,stocks,True", "one,a@example.org,trial,true"]
     lines += ["two,gone@example.org,stocks,True", ",a@example.org,stocks,True", "one,a@example.org,stocks,True"]
@@ -102,63 +78,3 @@ def test_streaks_follow_the_order_of_rounds_not_the_calendar(data, run):
     assert tuples(run(scores.participation_streaks), "user_id", "n_rounds", "longest_streak", "current_streak") == [
         ("ann", 4, 3, 1), ("bob", 1, 1, 0),
     ]
-
-
-def test_no_failure_of_one_user_stops_another(spark, data, run, warehouse):
-    endless = """SELECT max(sha2(repeat(string(n), 1000000), 256)) AS ticker
-                 FROM (SELECT /*+ REPARTITION(1) */ explode(sequence(1, 500000)) AS n FROM features)"""
-    entries = {
-        "plain": (None, echo("ret_open_1w"), "succeeded"),
-        "scripted": ("SELECT obs_date, ticker, 1 - ret_open_1w AS x FROM features", echo("x"), "succeeded"),
-        "raises": (None, echo("unheard_of"), "failed"),
-        "not a pickle": (None, b"junk", "failed"),
-        "wrong columns": (None, cloudpickle.dumps(lambda batch: batch), "failed"),
-        "crashes": (None, cloudpickle.dumps(lambda batch: os._exit(1)), "crashed"),
-        "hangs": (None, cloudpickle.dumps(lambda batch: time.sleep(600)), "timed_out"),
-        "refused script": ("DROP TABLE features", echo("x"), "failed"),
-        "failing script": ("SELECT ticker, 1 / ret_open_1w AS x FROM features", echo("x"), "failed"),
-        "shapeless script": ("SELECT ticker, ticker, 1.5 FROM features", echo("x"), "failed"),
-        "endless script": (endless, echo("x"), "timed_out"),
-        "empty script": ("SELECT * FROM features WHERE false", echo("x"), "no_rows"),
-        "nothing saved": (None, None, "no_model"),
-    }
-    add_active_users(data, entries)
-    add_round_rows(data, 2)
-    data.add(predictions=[live_prediction("hangs", "T0", 0.1, date) for date in (OPEN_ROUND, LAST_ROUND)])
-    submitted = [(user, *entry[:2]) for user, entry in entries.items()] + [("inactive", None, echo("ret_open_1w"))]
-    outcomes = run(
-        all_users.inference_all_users,
-        submissions=literal_table(spark, submitted, SUBMISSIONS),
-        time_limit=timedelta(seconds=10),
-    )
-    assert dict(tuples(outcomes, "user_id", "status")) == {user: entry[2] for user, entry in entries.items()}
-    assert tuples(warehouse.table(PREDICTIONS), "user_id", "ticker", "pred") == [
-        ("hangs", "T0", 0.1),
-        ("plain", "T0", 0.0),
-        ("plain", "T1", 0.5),
-        ("scripted", "T0", 1.0),
-        ("scripted", "T1", 0.5),
-    ]
-
-
-def test_a_large_watchlist_is_scored_in_chunks_and_delivered_wholly_or_not_at_all(
-    spark, data, run, warehouse, monkeypatch
-):
-    monkeypatch.setattr("blendbook.operators.isolation.ROWS_PER_CHUNK", 10)
-    add_active_users(data, ["wide", "narrow", "fussy"])
-    add_round_rows(data, 60)
-    chunk_size = cloudpickle.dumps(lambda batch: batch[["obs_date", "ticker"]].assign(pred=float(len(batch))))
-    fussy = cloudpickle.dumps(
-        lambda batch: batch[["obs_date", "ticker"]].assign(pred=1 / ("T7" not in set(batch.ticker)))
-    )
-    watched = [(user, f"T{n}") for user in ("wide", "fussy") for n in range(60)] + [("narrow", "T1")] * 2
-    outcomes = run(
-        all_users.inference_all_users,
-        submissions=literal_table(
-            spark, [("wide", None, chunk_size), ("narrow", None, chunk_size), ("fussy", None, fussy)], SUBMISSIONS
-        ),
-        watchlists=literal_table(spark, watched, "user_id string, ticker string"),
-    )
-    assert tuples(outcomes, "user_id", "n_predictions") == [("fussy", 0), ("narrow", 1), ("wide", 60)]
-    delivered = tuples(warehouse.table(PREDICTIONS), "pred")
-    assert len(delivered) == 61 and max(delivered) < (30,)

@@ -2,8 +2,20 @@ import math
 
 import pytest
 
-from blendbook.plans import ensembles, scores
-from tests.support import day, holdout_prediction, live_prediction, share, target, tuples
+from blendbook.operators import scoring
+from blendbook.plans import ensembles, scores, scores_sql
+from blendbook.sources.schemas import PREDICTIONS, TARGETS
+from tests.support import (
+    assert_same_rows,
+    day,
+    holdout_prediction,
+    live_prediction,
+    rows,
+    share,
+    sql_rows,
+    target,
+    tuples,
+)
 
 ROUND = day("2024-06-14")
 WORST_LOSS = -math.log(1e-15)
@@ -29,6 +41,19 @@ def test_a_zero_target_makes_the_percentage_error_huge(data, run):
     assert tuples(run(scores.eval_mape)) == [("ann", 2, 1, 0.25), ("bob", 1, 1, 2.0**52)]
 
 
+def test_a_key_with_many_different_targets_is_not_multiplied_out(data, run, warehouse, many_partitions):
+    outcomes = [*(("hot", value) for value in [*range(-20, 300), 0, 7, 7, None]), ("calm", 4), ("calm", 5)]
+    forecasts = [(f"u{n % 50}", "hot", n * 1.5 - 30) for n in range(300)] + [("zero", "hot", 0.0), ("u1", "calm", 3.0)]
+    data.add(
+        targets=[target(*outcome, challenge="demand") for outcome in outcomes]
+        + [target("no zero", value, challenge="demand") for value in range(1, 40)],
+        predictions=[holdout_prediction(*line, challenge="demand") for line in forecasts]
+        + [holdout_prediction(f"v{n}", "no zero", n * 2.5 - 5, challenge="demand") for n in range(20)],
+    )
+    assert_same_rows(rows(run(scores.eval_mape)), sql_rows(scores_sql.EVAL_MAPE, data.path))
+    assert scoring.percentage_pairs(warehouse.table(PREDICTIONS), warehouse.table(TARGETS)).count() <= 4 * 322
+
+
 def test_the_roc_area_counts_ties_half_and_ignores_the_scale(data, run, many_partitions):
     files = {"ann": [0.9, 0.4, 0.4, 0.1], "scaled": [9.0, 0.0, -0.0, -7.0], "flat": [0.3] * 4, "one class": [0.1, 0.2]}
     data.add(

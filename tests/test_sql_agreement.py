@@ -1,8 +1,9 @@
 """Every job whose result is restated in SQL gives exactly that result."""
 
-import importlib
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 
 import numpy as np
@@ -17,11 +18,10 @@ from blendbook.sources.schemas import INPUT_TABLES, WAREHOUSE_JOBS
 from tests.support import DataFolder, assert_same_rows, rows, sample_dir, sql_rows
 
 JOBS = find_jobs()
-SQL = {
-    name: getattr(importlib.import_module(f"{job.__module__}_sql"), name.upper(), None) for name, job in JOBS.items()
-}
+RESTATED = {name: import_module(module) for name, job in JOBS.items() if find_spec(module := f"{job.__module__}_sql")}
+SQL = {name: getattr(RESTATED.get(name), name.upper(), None) for name in JOBS}
 JOBS_WITH_SQL = [name for name in JOBS if SQL[name]]
-JOBS_THAT_NEED_TARGETS = ("inference_round", "prize_round", "bot_ensemble")
+JOBS_THAT_NEED_TARGETS = ("inference_round", "prize_round", "bot_ensemble", "competition_cycle")
 
 
 @pytest.fixture(scope="module")

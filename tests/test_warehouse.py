@@ -4,7 +4,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from blendbook.session import scratch_scope, literal_table, materialize, shared_folder
+from blendbook.session import literal_table, materialize, scratch_scope, shared_folder
 from blendbook.sources.schemas import LEDGER, POOLS
 from blendbook.sources.warehouse import Batch, Warehouse
 from tests.support import booking, day, tuples
@@ -93,7 +93,26 @@ def test_a_batch_removes_its_own_intermediate_results_and_no_others(spark):
         return Path(urlparse(materialize(rows).inputFiles()[0]).path)
 
     lasting = stored_file(spark.range(1))
-    with scratch_scope(spark):
-        passing = stored_file(spark.range(1))
+    with scratch_scope(spark) as keep:
+        passing, result = stored_file(spark.range(1)), keep(spark.range(3))
         assert passing.exists()
     assert lasting.exists() and not passing.exists()
+    assert result.count() == 3
+
+
+def test_a_step_is_repeated_if_another_job_wrote_after_it_had_read(spark, warehouse, output, pairs):
+    warehouse.append("t", pairs(("start", 0)))
+
+    def count_rows() -> None:
+        count = warehouse.table("t").count()
+        if count == 1:
+            Warehouse(spark, None, output).append("t", pairs(("other", 0)))
+        warehouse.append("t", pairs(("counted", count)))
+
+    warehouse.atomically("t", count_rows)
+    assert tuples(warehouse.table("t")) == [("counted", 2), ("other", 0), ("start", 0)]
+
+
+def test_only_folders_of_ones_own_making_can_be_discarded(warehouse, tmp_path):
+    with pytest.raises(KeyError):
+        warehouse.files.discard(str(tmp_path))
