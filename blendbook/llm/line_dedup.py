@@ -49,10 +49,10 @@ def _dropped(occurrences: DataFrame, min_documents: int, keep_in_largest: bool)
         .agg(F.min("turn").alias("first_of_all"), F.count_distinct("turn").alias("documents_in_all"))
     )
     same_hash = Window.partitionBy("range", "hash")
-    stream = same_hash.orderBy("turn", "position")
+    by_document, stream = same_hash.orderBy("turn"), same_hash.orderBy("turn", "position")
     return (
         placed.repartitionById(ranges.count, "range")
-        .withColumns({"first": F.first("turn").over(stream), "documents": F.dense_rank().over(same_hash.orderBy("turn"))})
+        .withColumns({"first": F.first("turn").over(stream), "documents": F.dense_rank().over(by_document)})
         .withColumn("documents", F.max("documents").over(same_hash))
         .join(F.broadcast(spanning), "hash", "left")
         .where(F.coalesce("documents_in_all", "documents") >= min_documents)

@@ -164,7 +164,8 @@ def _links(tiles: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFra
     """Links (`one`, `other`) between the components of the similar pairs in these tiles."""
 
     def by_tile(rows: DataFrame, *fetched: str) -> DataFrame:
-        return rows.join(candidates.select("doc_id", *fetched), "doc_id").repartition("tile").sortWithinPartitions("tile")
+        complete = rows.join(candidates.select("doc_id", *fetched), "doc_id")
+        return complete.repartition("tile").sortWithinPartitions("tile")
 
     signed = by_tile(tiles, "n_shingles", "signature")
     promising = signed.mapInArrow(lambda batches: _rows_with_partners(batches, minhash), signed.schema)
@@ -176,7 +177,8 @@ def _links(tiles: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFra
 def _relabelled(rows: DataFrame, components: DataFrame) -> DataFrame:
     """Replace each row's `component` by the one that it has become a part of."""
     merged = components.select(F.col("node").alias("component"), F.col("component").alias("merged"))
-    return rows.join(merged, "component", "left").withColumn("component", F.coalesce("merged", "component")).drop("merged")
+    label = F.coalesce("merged", "component")
+    return rows.join(merged, "component", "left").withColumn("component", label).drop("merged")
 
 
 def find_near_copies(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:

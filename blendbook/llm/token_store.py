@@ -22,7 +22,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyarrow import fs
+from pyarrow.fs import FileSystem
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +31,7 @@ from blendbook.llm.arrays import SLICE_BYTES, offsets_of, run_starts, slices, to
 from blendbook.llm.tokens import ID_TYPE, LibraryEncoder, encodable
 from blendbook.operators.ordered import running_totals
 from blendbook.session import broadcast, materialize, shuffle_partitions
-from blendbook.sources.files import Files
+from blendbook.sources.files import Files, arrow_location
 
 SHARD_BYTES = 32 << 20
 DICTIONARY_BYTES = 110 << 10
@@ -42,13 +42,7 @@ INDEX = "doc_id long, shard string, byte_offset long, n_bytes long, token_offset
 SHARD_STARTS = "shard string, shard_start long"
 DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
 
-
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and path for a location as Spark names it."""
-    scheme, _, rest = path.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
-    return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else path)
+Location = tuple[FileSystem, str]
 
 
 def _serialised(encoder: LibraryEncoder, texts: pa.Array, manifest: dict) -> list[np.ndarray]:
@@ -59,7 +53,8 @@ def _serialised(encoder: LibraryEncoder, texts: pa.Array, manifest: dict) -> lis
 def _train_dictionary(texts: DataFrame, encoder: Broadcast, manifest: dict, n_documents: int) -> bytes:
     def serialise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            yield pa.record_batch({"ids": [ids.tobytes() for ids in _serialised(encoder.value, batch["text"], manifest)]})
+            arrays = _serialised(encoder.value, batch["text"], manifest)
+            yield pa.record_batch({"ids": [ids.tobytes() for ids in arrays]})
 
     drawn = texts.select(F.xxhash64("doc_id").alias("draw"), F.substring("text", 1, SAMPLE_CHARACTERS).alias("text"))
     # Twice the share that is needed is drawn first, so that few texts reach the sort.
@@ -90,10 +85,10 @@ def _frames(
 
 
 def _write_shards(
-    batches: Iterator[pa.RecordBatch], folder: str, encoder: Broadcast, manifest: dict, dictionary: bytes
+    batches: Iterator[pa.RecordBatch], shards: Location, encoder: Broadcast, manifest: dict, dictionary: bytes
 ) -> Iterator[pa.RecordBatch]:
     """Write a sorted partition and return its index. Another attempt puts the same bytes under the same names."""
-    system, root = _locate(f"{folder}/shards")
+    system, root = shards
     system.create_dir(root)
     compressor = zstandard.ZstdCompressor(
         manifest["level"], zstandard.ZstdCompressionDict(dictionary), write_checksum=True
@@ -147,9 +142,8 @@ def write_tokens(
     dictionary = _train_dictionary(texts, encoder, manifest, dictionary_documents)
     files.create(f"{folder}/dictionary", dictionary)
 
-    write = partial(
-        _write_shards, folder=files.qualified(folder), encoder=encoder, manifest=manifest, dictionary=dictionary
-    )
+    shards = arrow_location(files.qualified(f"{folder}/shards"))
+    write = partial(_write_shards, shards=shards, encoder=encoder, manifest=manifest, dictionary=dictionary)
     ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     index = materialize(ordered.mapInArrow(write, INDEX), f"{folder}/index")
     totals = index.groupBy("shard").agg(F.sum("n_tokens").alias("n_tokens"))
@@ -162,10 +156,10 @@ def write_tokens(
 
 
 def _read_frames(
-    batches: Iterator[pa.RecordBatch], folder: str, id_type: str, dictionary: bytes
+    batches: Iterator[pa.RecordBatch], shards: Location, id_type: str, dictionary: bytes
 ) -> Iterator[pa.RecordBatch]:
     """Fetch and decompress the frames of index rows. Frames that follow each other in a shard take one read."""
-    system, root = _locate(f"{folder}/shards")
+    system, root = shards
     decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary))
     for batch in filter(len, batches):
         shard = batch["shard"].dictionary_encode().indices.to_numpy()
@@ -198,7 +192,8 @@ def read_tokens(spark: SparkSession, folder: str, where: Column | None = None) -
     if hashlib.sha256(dictionary).hexdigest() != manifest["dictionary_sha256"]:
         raise ValueError(f"The dictionary in {folder} is not the one that its documents were compressed with.")
     index = spark.read.schema(INDEX).parquet(f"{folder}/index")
-    read = partial(_read_frames, folder=files.qualified(folder), id_type=manifest["id_type"], dictionary=dictionary)
+    shards = arrow_location(files.qualified(f"{folder}/shards"))
+    read = partial(_read_frames, shards=shards, id_type=manifest["id_type"], dictionary=dictionary)
     return (
         (index if where is None else index.where(where))
         .repartition(shuffle_partitions(spark), "shard")

@@ -72,7 +72,9 @@ class FragmentEncoder(ABC):
                     self._known[fragment] = ids[place]
         return pa.array(ids, pa.large_binary())
 
-    def encode(self, texts: pa.Array, begin: int | None = None, end: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    def encode(
+        self, texts: pa.Array, begin: int | None = None, end: int | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each between the `begin` and `end` id if given, and the offsets between."""
         data, offsets = to_bytes(texts)
         is_bound = np.zeros(len(data) + 1, bool)

@@ -59,7 +59,8 @@ def test_exact_dedup(result, docs):
 
 
 def test_line_dedup(result, docs):
-    assert result(jobs.line_dedup) == [(*row, sha256(kept.encode())) for *row, kept in test_line_dedup.by_dictionary(docs)]
+    expected = test_line_dedup.by_dictionary(docs)
+    assert result(jobs.line_dedup) == [(*row, sha256(kept.encode())) for *row, kept in expected]
 
 
 def test_suffix_array_dedup(result, docs):

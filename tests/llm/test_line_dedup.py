@@ -60,4 +60,5 @@ def test_the_cleaned_corpus_keeps_its_columns_and_nulls(spark):
     docs = corpus(spark, [(1, f"own\n{NOTICE}"), (2, NOTICE), (3, NOTICE), (4, None)])
     cleaned = without_shared_lines(docs)
     assert cleaned.dtypes == docs.dtypes
-    assert tuples(cleaned, "doc_id", "text", "row") == [(1, "own", "row"), (2, "", "row"), (3, NOTICE, "row"), (4, None, "row")]
+    expected = [(1, "own"), (2, ""), (3, NOTICE), (4, None)]
+    assert tuples(cleaned, "doc_id", "text", "row") == [(*row, "row") for row in expected]

@@ -25,7 +25,8 @@ def by_all_products(rows, query_ids, k: int) -> list[tuple]:
     }
     results = []
     for query_id in sorted(vectors.keys() & query_ids):
-        others = ((reduce(add, map(mul, vectors[query_id], vectors[other])), other) for other in vectors.keys() - {query_id})
+        query = vectors[query_id]
+        others = ((reduce(add, map(mul, query, vectors[other])), other) for other in vectors.keys() - {query_id})
         best = sorted(others, key=lambda match: (-match[0], match[1]))[:k]
         results += [(query_id, rank, other, score) for rank, (score, other) in enumerate(best, 1)]
     return results

@@ -76,4 +76,5 @@ def test_terms_do_not_reach_across_texts():
 
 def test_without_labels_every_score_is_one_half(spark):
     docs = corpus(spark, [(1, "some text"), (2, None)])
-    assert tuples(score_quality(docs, fit_quality_model(docs, literal_table(spark, [], LABELS)))) == [(1, 0.5), (2, 0.5)]
+    model = fit_quality_model(docs, literal_table(spark, [], LABELS))
+    assert tuples(score_quality(docs, model)) == [(1, 0.5), (2, 0.5)]

@@ -85,7 +85,7 @@ def test_a_group_lists_every_occurrence_of_its_repeat(spark):
     assert len(groups) > 100
     for (_, first, length), places in groups.items():
         repeat = texts[places[0][0]][places[0][1] :][:length]
-        assert places == [(doc_id, start) for doc_id, start in windows[repeat[:50]] if texts[doc_id].startswith(repeat, start)]
+        assert places == [(doc_id, at) for doc_id, at in windows[repeat[:50]] if texts[doc_id].startswith(repeat, at)]
         assert len(places) > 1 and first == places[0][0]
 
 
@@ -119,7 +119,8 @@ def test_the_interval_scan_finds_exactly_the_maximal_repeats(parts):
     expected = {
         (len(repeat), tuple(starts))
         for repeat, starts in places.items()
-        if len({text[:start][-1:] for start in starts}) > 1 and len({text[start + len(repeat) :][:1] for start in starts}) > 1
+        if len({text[:start][-1:] for start in starts}) > 1
+        and len({text[start + len(repeat) :][:1] for start in starts}) > 1
     }
 
     data, starts = np.frombuffer(text, np.uint8), np.arange(max(0, len(text) - shortest + 1))
