@@ -1,27 +1,14 @@
-import hashlib
 import random
-import re
-from collections import defaultdict
 
 from pyspark.sql import functions as F
 
 from blendbook.llm.exact_dedup import find_copies
 from blendbook.llm.ranges import Ranges, sortable
-from tests.llm.support import ODD_TEXTS, corpus, numbered, prose, taking_part, with_odd_rows
+from tests.llm import brute_force
+from tests.llm.support import ODD_TEXTS, corpus, numbered, prose, with_odd_rows
 from tests.support import tuples
 
 
-def by_dictionary(rows) -> list[tuple]:
-    groups = defaultdict(list)
-    for doc_id, text in taking_part(rows):
-        groups[re.sub(r"[\x20\x09-\x0D]", "", text)].append((-len(text), doc_id))
-    return sorted(
-        (doc_id, min(group)[1], len(group), doc_id == min(group)[1], hashlib.sha256(content.encode()).hexdigest())
-        for content, group in groups.items()
-        for _, doc_id in group
-    )
-
-
 def test_the_longest_copy_stays_and_then_the_smallest_id(spark):
     docs = corpus(spark, [(1, "ab"), (2, "a b"), (3, "ab\n"), (4, "AB"), (5, None), (6, "")])
     assert tuples(find_copies(docs), "doc_id", "keep_id", "group_size") == [
@@ -40,7 +27,7 @@ def test_groups_that_span_ranges_agree_with_a_dictionary(spark):
     crowds = [text + " " * draw.randrange(4) for text in (opening, opening + "!") for _ in range(150)]
     alike = [f"{opening} {number % 70}" for number in range(100)]
     rows = with_odd_rows(numbered([*ODD_TEXTS, *crowds, *alike, long, long + "x", "\t" + long, "a\x00"]))
-    assert tuples(find_copies(corpus(spark, rows))) == by_dictionary(rows)
+    assert tuples(find_copies(corpus(spark, rows))) == brute_force.copy_groups(rows)
 
 
 def test_callers_choose_what_is_equal_and_who_stays(spark):

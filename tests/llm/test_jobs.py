@@ -1,19 +1,19 @@
-"""The jobs and the pipeline on the sample tables, against the plain versions in the operators' tests."""
+"""The jobs and the pipeline on the sample tables, against SQL and brute force."""
 
 import hashlib
 import struct
 import zlib
 from pathlib import Path
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
-from blendbook.llm import jobs
+from blendbook.llm import jobs, jobs_sql
 from blendbook.llm.tokens import tokenizer_file
-from tests.llm import test_exact_dedup, test_line_dedup, test_near_dedup, test_neighbours, test_substring_dedup
-from tests.llm.test_token_store import by_the_library
+from tests.llm import brute_force
 from tests.support import sample_dir, tuples
 
 JOBS = [
@@ -36,6 +36,12 @@ def sample(name: str, *columns: str, scale: str = "sf0.001") -> list[tuple]:
     return [tuple(row.values()) for row in table.to_pylist()]
 
 
+def restated(sql: str) -> list[tuple]:
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{sample_dir('sf0.001')}/documents.parquet").create_view("documents")
+        return sorted(connection.execute(sql).fetchall())
+
+
 def sha256(data: bytes) -> str:
     return hashlib.sha256(data).hexdigest()
 
@@ -55,31 +61,33 @@ def result(spark):
 
 
 def test_exact_dedup(result, docs):
-    assert result(jobs.exact_dedup) == test_exact_dedup.by_dictionary(docs)
+    assert result(jobs.exact_dedup) == brute_force.copy_groups(docs) == restated(jobs_sql.EXACT_COPY_GROUPS)
 
 
 def test_line_dedup(result, docs):
-    expected = test_line_dedup.by_dictionary(docs)
-    assert result(jobs.line_dedup) == [(*row, sha256(kept.encode())) for *row, kept in expected]
+    expected = [(*row, sha256(kept.encode())) for *row, kept in brute_force.kept_lines(docs)]
+    assert result(jobs.line_dedup) == expected == restated(jobs_sql.KEPT_LINES)
 
 
 def test_suffix_array_dedup(result, docs):
     assert result(jobs.suffix_array_dedup) == [
         (doc_id, size, size - len(kept), len(spans), sha256(kept))
-        for doc_id, size, spans, kept in test_substring_dedup.by_every_window(docs)
+        for doc_id, size, spans, kept in brute_force.removed_windows(docs)
     ]
 
 
 def test_minhash_near_dedup(result, docs):
-    assert result(jobs.minhash_near_dedup) == test_near_dedup.by_all_pairs(docs, 4)
+    expected = brute_force.near_components(docs, 4)
+    assert result(jobs.minhash_near_dedup) == expected == restated(jobs_sql.NEAR_COPY_COMPONENTS)
 
 
 def test_token_binary_output(result, docs):
-    assert result(jobs.token_binary_output) == [(*row, zlib.crc32(id_bytes(ids))) for *row, ids in by_the_library(docs)]
+    expected = brute_force.stored_ids(docs)
+    assert result(jobs.token_binary_output) == [(*row, zlib.crc32(id_bytes(ids))) for *row, ids in expected]
 
 
 def test_best_fit_packing(result, docs):
-    ids = {doc_id: [*own[:-1], 0] for doc_id, *_, own in by_the_library(docs)}
+    ids = {doc_id: own for doc_id, *_, own in brute_force.stored_ids(docs, end_id=0)}
     pieces = result(jobs.best_fit_packing, "doc_id", "start", "length", "ids_crc32", "sequence_id")
     assert all(crc == zlib.crc32(id_bytes(ids[doc_id][start:][:length])) for doc_id, start, length, crc, _ in pieces)
     assert (total := sum(piece[2] for piece in pieces)) == sum(map(len, ids.values()))
@@ -95,7 +103,7 @@ def test_sentencepiece_round_trip(result, docs):
 
 
 def test_nearest_neighbours(result):
-    exact = test_neighbours.by_all_products(sample("embeddings", "vec_id", "embedding"), set(range(0, 10**4, 20)), 20)
+    exact = brute_force.nearest(sample("embeddings", "vec_id", "embedding"), set(range(0, 10**4, 20)), 20)
     found = set(result(jobs.nearest_neighbours, "query_id", "vec_id", "score"))
     assert len(found) == len(exact)
     assert sum((query_id, vec_id, score) in found for query_id, _, vec_id, score in exact) >= 0.9 * len(exact)

@@ -1,33 +1,16 @@
 import random
-from collections import defaultdict
 
 import pytest
 
 from blendbook.llm.line_dedup import apply_bitmaps, keep_bitmaps, without_shared_lines
-from tests.llm.support import ODD_TEXTS, ascii_lower, corpus, numbered, prose, taking_part, with_odd_rows
+from tests.llm import brute_force
+from tests.llm.support import ODD_TEXTS, corpus, numbered, prose, with_odd_rows
 from tests.support import rows as records
 from tests.support import tuples
 
 NOTICE = "all rights are reserved"
 
 
-def by_dictionary(rows, owner=max) -> list[tuple]:
-    def key(line):
-        return ascii_lower(line.strip(" \t\n\x0b\x0c\r"))
-
-    holders = defaultdict(set)
-    for doc_id, text in taking_part(rows):
-        for line in text.split("\n"):
-            holders[key(line)].add(doc_id)
-    owners = {line: owner(ids) for line, ids in holders.items() if len(line) >= 20 and len(ids) >= 3}
-    results = []
-    for doc_id, text in taking_part(rows):
-        lines = text.split("\n")
-        kept = [line for line in lines if owners.get(key(line), doc_id) == doc_id]
-        results.append((doc_id, len(lines), len(lines) - len(kept), "\n".join(kept)))
-    return sorted(results)
-
-
 @pytest.mark.parametrize("owner", [max, min])
 def test_frequent_lines_agree_with_a_dictionary(spark, owner):
     draw = random.Random(2)
@@ -42,7 +25,7 @@ def test_frequent_lines_agree_with_a_dictionary(spark, owner):
     rows.append((rows[20][0], f"another text under the same id\n{NOTICE}"))
     docs = corpus(spark, rows)
     found = apply_bitmaps(docs, keep_bitmaps(docs, keep_in_largest=owner is max))
-    assert tuples(found, "doc_id", "n_lines", "n_dropped", "kept") == by_dictionary(rows, owner)
+    assert tuples(found, "doc_id", "n_lines", "n_dropped", "kept") == brute_force.kept_lines(rows, owner)
 
 
 def test_documents_are_counted_rather_than_lines_or_rows(spark):

@@ -12,23 +12,11 @@ from blendbook.llm.arrays import to_bytes
 from blendbook.llm.minhash import MinHash
 from blendbook.llm.near_dedup import find_near_copies, without_near_copies
 from blendbook.session import literal_table
-from tests.llm.support import ODD_TEXTS, corpus, edited, numbered, prose, taking_part, with_odd_rows, words_of
+from tests.llm import brute_force
+from tests.llm.support import ODD_TEXTS, corpus, edited, numbered, prose, with_odd_rows
 from tests.support import tuples
 
 
-def by_all_pairs(rows, size: int) -> list[tuple]:
-    sets = []
-    for doc_id, text in taking_part(rows):
-        words = words_of(text)
-        sets.append((doc_id, {tuple(words[at : at + size]) for at in range(max(len(words) - size + 1, bool(words)))}))
-    component = {doc_id: doc_id for doc_id, _ in sets}
-    for (one, left), (other, right) in combinations(sets, 2):
-        if left and 9 * len(left & right) >= 4 * (len(left) + len(right)):
-            low, high = sorted([component[one], component[other]])
-            component = {doc_id: low if label == high else label for doc_id, label in component.items()}
-    return sorted((doc_id, len(own), component[doc_id], component[doc_id] == doc_id) for doc_id, own in sets)
-
-
 def numbers(start: int, stop: int) -> str:
     return " ".join(map(str, range(start, stop)))
 
@@ -54,7 +42,8 @@ def test_components_agree_with_comparing_all_pairs(spark, monkeypatch, slice_shi
         long[: len(long) * 3 // 4],
     ]
     rows = with_odd_rows(numbered(texts))
-    assert tuples(find_near_copies(corpus(spark, rows), MinHash(shingle_words=4))) == by_all_pairs(rows, 4)
+    found = find_near_copies(corpus(spark, rows), MinHash(shingle_words=4))
+    assert tuples(found) == brute_force.near_components(rows, 4)
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):

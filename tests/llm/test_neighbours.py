@@ -1,6 +1,4 @@
 import math
-from functools import reduce
-from operator import add, mul
 
 import numpy as np
 import pytest
@@ -9,6 +7,7 @@ from pyspark.sql import functions as F
 from blendbook.llm.neighbours import build_index, recall, search_index
 from blendbook.llm.vantage_tree import TreeSearch, build_tree
 from blendbook.session import literal_table
+from tests.llm import brute_force
 from tests.support import tuples
 
 
@@ -17,21 +16,6 @@ def vector_table(spark, rows):
     return table.withColumns({name: F.lit(name) for name in ("shard", "block", "score", "rank", "query_id")})
 
 
-def by_all_products(rows, query_ids, k: int) -> list[tuple]:
-    vectors = {
-        vec_id: vector
-        for vec_id, vector in rows
-        if vec_id is not None and vector and None not in vector and all(map(math.isfinite, vector)) and any(vector)
-    }
-    results = []
-    for query_id in sorted(vectors.keys() & query_ids):
-        query = vectors[query_id]
-        others = ((reduce(add, map(mul, query, vectors[other])), other) for other in vectors.keys() - {query_id})
-        best = sorted(others, key=lambda match: (-match[0], match[1]))[:k]
-        results += [(query_id, rank, other, score) for rank, (score, other) in enumerate(best, 1)]
-    return results
-
-
 def test_relaxation_one_is_exact_search(spark):
     draw = np.random.default_rng(1)
     vectors = (draw.normal(size=(700, 4)) * draw.lognormal(size=(700, 1))).tolist()
@@ -42,14 +26,14 @@ def test_relaxation_one_is_exact_search(spark):
     index = build_index(table, leaf_size=8, shard_values=1500)
     found = search_index(index, table.where(F.col("vec_id").isin(query_ids)), k=12, relaxation=1, block_values=200)
     assert index.count() == 3
-    assert tuples(found) == by_all_products(rows, query_ids, 12)
+    assert tuples(found) == brute_force.nearest(rows, query_ids, 12)
 
 
 @pytest.mark.parametrize("n_vectors", [0, 1, 3])
 def test_small_tables_give_all_the_candidates_that_they_have(spark, n_vectors):
     rows = [(vec_id, [1.0 - vec_id, 0.5]) for vec_id in range(n_vectors)]
     table = vector_table(spark, rows)
-    assert tuples(search_index(build_index(table), table, k=20)) == by_all_products(rows, {0, 1, 2}, 20)
+    assert tuples(search_index(build_index(table), table, k=20)) == brute_force.nearest(rows, {0, 1, 2}, 20)
 
 
 @pytest.mark.parametrize("length_spread", [0, 0.5])

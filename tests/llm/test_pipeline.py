@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from blendbook.llm.jobs import read_table
 from blendbook.session import materialize
-from tests.llm import test_line_dedup, test_near_dedup, test_substring_dedup
+from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, corpus
 from tests.support import sample_dir, tuples
 
@@ -23,11 +23,11 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark):
 
     assert set(good) <= set(accepted) < set(given) and (1000, None) in cleaned
     assert [(doc_id, text or "") for doc_id, text in trimmed] == [
-        (doc_id, kept) for doc_id, _, _, kept in test_line_dedup.by_dictionary(accepted)
+        (doc_id, kept) for doc_id, _, _, kept in brute_force.kept_lines(accepted)
     ]
-    staying = {doc_id for doc_id, _, _, kept in test_near_dedup.by_all_pairs(trimmed, 5) if kept}
+    staying = {doc_id for doc_id, _, _, kept in brute_force.near_components(trimmed, 5) if kept}
     assert distinct == [(doc_id, text) for doc_id, text in dict(trimmed).items() if doc_id in staying]
-    for (_, text), (_, _, spans, kept) in zip(cleaned, test_substring_dedup.by_every_window(distinct), strict=True):
+    for (_, text), (_, _, spans, kept) in zip(cleaned, brute_force.removed_windows(distinct), strict=True):
         assert 0 <= len((text or "").encode()) - len(kept) <= 6 * len(spans)
     assert results[-2].where(F.col("n_chars") != F.length("text")).isEmpty()
     assert tuples(results[-1].where("piece = 0"), "doc_id") == [(doc_id,) for doc_id, _ in cleaned]

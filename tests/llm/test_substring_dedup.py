@@ -9,25 +9,12 @@ from hypothesis import strategies as st
 from blendbook.llm import blocks, substring_dedup
 from blendbook.llm.substring_dedup import remove_repeats, repeat_groups, without_repeats
 from blendbook.llm.suffix_array import NO_BYTE, ByteText, maximal_repeats
-from tests.llm.support import ODD_TEXTS, corpus, edited, numbered, prose, taking_part, with_odd_rows
+from tests.llm import brute_force
+from tests.llm.support import ODD_TEXTS, corpus, edited, numbered, prose, with_odd_rows
 from tests.support import rows as records
 from tests.support import tuples
 
 
-def by_every_window(rows, length=50) -> list[tuple]:
-    texts, first = sorted((doc_id, text.encode()) for doc_id, text in taking_part(rows)), {}
-    results = []
-    for doc_id, text in texts:
-        covered = np.zeros(len(text), bool)
-        for start in range(len(text) - length + 1):
-            if first.setdefault(text[start : start + length], doc_id) < doc_id:
-                covered[start : start + length] = True
-        edges = np.flatnonzero(np.diff(covered, prepend=False, append=False)).tolist()
-        spans = [(start, stop - start) for start, stop in zip(edges[::2], edges[1::2])]
-        results.append((doc_id, len(text), spans, np.frombuffer(text, np.uint8)[~covered].tobytes()))
-    return sorted(results)
-
-
 def removals(found) -> list[tuple]:
     return sorted(
         (row["doc_id"], row["n_bytes"], [tuple(span.values()) for span in row["spans"]], row["kept"])
@@ -57,19 +44,19 @@ def test_removal_agrees_with_looking_up_every_window(spark, monkeypatch, length,
     monkeypatch.setattr(blocks, "MAX_FAN_OUT", fan_out)
     rows = with_odd_rows(numbered([*ODD_TEXTS, *repetitive_texts(random.Random(crowd))]))
     found = remove_repeats(corpus(spark, rows), length, block_bytes=2500)
-    assert removals(found) == by_every_window(rows, length)
+    assert removals(found) == brute_force.removed_windows(rows, length)
 
 
 def test_very_long_texts_are_searched_to_their_end(spark):
     draw = random.Random(3)
     long = prose(draw, 60_000)
     rows = [(1, long), (2, edited(draw, long, 3)), (3, prose(draw, 60_000) + long[-70:])]
-    assert removals(remove_repeats(corpus(spark, rows))) == by_every_window(rows)
+    assert removals(remove_repeats(corpus(spark, rows))) == brute_force.removed_windows(rows)
 
 
 def test_a_corpus_of_short_texts_loses_nothing(spark):
     rows = [(1, None), (2, ""), (3, "x" * 49), (4, "x" * 49)]
-    assert removals(remove_repeats(corpus(spark, rows))) == by_every_window(rows)
+    assert removals(remove_repeats(corpus(spark, rows))) == brute_force.removed_windows(rows)
 
 
 def test_a_group_lists_every_occurrence_of_its_repeat(spark):

@@ -5,26 +5,17 @@ import numpy as np
 import pytest
 import zstandard
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from blendbook.llm.jobs import BYTE_VOCABULARY
 from blendbook.llm.token_store import read_tokens, write_tokens
 from blendbook.llm.tokens import tokenizer_file
-from tests.llm.support import ODD_TEXTS, corpus, numbered, prose, taking_part, unpacked, with_odd_rows
+from tests.llm import brute_force
+from tests.llm.support import ODD_TEXTS, corpus, numbered, prose, unpacked, with_odd_rows
 from tests.support import tuples
 
 END_ID = 2
 
 
-def by_the_library(rows) -> list[tuple]:
-    library, start, results = Tokenizer.from_file(tokenizer_file(BYTE_VOCABULARY)), 0, []
-    for doc_id, text in sorted(taking_part(rows)):
-        ids = [*library.encode(text, add_special_tokens=False).ids, END_ID]
-        results.append((doc_id, start, len(ids), ids))
-        start += len(ids)
-    return results
-
-
 def stored(spark, folder, where=None) -> list[tuple]:
     return [(*row, unpacked(ids)) for *row, ids in tuples(read_tokens(spark, str(folder), where))]
 
@@ -34,7 +25,7 @@ def store(spark, tmp_path_factory) -> tuple[Path, list[tuple]]:
     draw, folder = random.Random(1), tmp_path_factory.mktemp("tokens") / "my store"
     rows = with_odd_rows(numbered([*ODD_TEXTS, *(prose(draw, 20) for _ in range(600)), prose(draw, 40_000)]))
     write_tokens(corpus(spark, rows), str(folder), tokenizer_file(BYTE_VOCABULARY), END_ID, shard_bytes=4000)
-    return folder, by_the_library(rows)
+    return folder, brute_force.stored_ids(rows)
 
 
 def test_every_document_comes_back_with_its_place(spark, store):
