@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
 from functools import cached_property, partial
-from itertools import groupby
+from itertools import groupby, takewhile
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -72,12 +72,7 @@ class Warehouse:
 
     def table(self, table: Table | str) -> DataFrame:
         """The table as it is now. Later writes don't change the returned DataFrame."""
-        versions = self._history(table).versions()
-        start = next((index + 1 for index in reversed(range(len(versions))) if versions[index].kind == "whole"), 0)
-        rows = self._whole(table, versions[start - 1]) if start else self._initial(table, versions)
-        for is_part, run in groupby(versions[start:], key=lambda version: version.kind == "part"):
-            rows = self._partly_replaced(rows, list(run)) if is_part else self._extended(rows, list(run))
-        return rows
+        return self._as_of(table, self._history(table).versions())
 
     def stream(self, table: Table) -> DataFrame:
         """An input table as a stream of the files that arrive in it and the rows that jobs add to it."""
@@ -131,18 +126,16 @@ class Warehouse:
     def compact(self, table: Table | str, partitions: Mapping[str, Column] | None = None) -> None:
         """Fold all writes into one, in folders by `partitions`, so that the table reads as a plain scan again.
 
-        Streams don't see this as a change, and input files that arrive later still count.
+        Streams don't see this as a change. Writes that happen meanwhile and input files that arrive later still count.
         """
-
-        def fold() -> None:
-            rows, inputs = self.table(table), None
-            if self._is_input(table):
-                inputs = sorted({*rows.inputFiles()} & {*self._input(table).inputFiles()})
-            if partitions:
-                rows = rows.repartitionByRange(*partitions.values(), F.xxhash64(*rows.columns))
-            self._write(table, "whole", rows, partitions=partitions, inputs=inputs)
-
-        self.atomically(table, fold)
+        versions = self._history(table).versions()
+        rows, notes = self._as_of(table, versions), {"through": versions[-1].number if versions else 0}
+        if self._is_input(table):
+            folded = {*rows.inputFiles(), *(self.note(table, "inputs") or ())}
+            notes["inputs"] = sorted(folded & self._input_files(table))
+        if partitions:
+            rows = rows.repartitionByRange(*partitions.values(), F.xxhash64(*rows.columns))
+        self._write(table, "whole", rows, partitions=partitions, **notes)
 
     @contextmanager
     def publish(self, *path: object) -> Iterator[str]:
@@ -182,6 +175,9 @@ class Warehouse:
     def _input(self, table: Table | str) -> DataFrame:
         return self.spark.read.schema(INPUT_TABLES[_name(table)].ddl).parquet(f"{self.data_dir}/{_name(table)}.parquet")
 
+    def _input_files(self, table: Table | str) -> set[str]:
+        return set(self._input(table).inputFiles())
+
     def _follow(self, table: Table, *subfolders: str) -> DataFrame:
         reader = self.spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", FILES_PER_BATCH)
         # The braces make the path a pattern, which the file source accepts for a folder or a lone file.
@@ -223,6 +219,18 @@ class Warehouse:
         if name in self._seen:
             self._seen[name] = number
 
+    def _as_of(self, table: Table | str, versions: list[Version]) -> DataFrame:
+        """Start from the whole copy that covers the most writes, and apply those that came after."""
+        base, covered = None, -1
+        for version in takewhile(lambda version: version.number > covered, reversed(versions)):
+            if version.kind == "whole" and (through := version.notes.get("through", version.number)) > covered:
+                base, covered = version, through
+        rows = self._whole(table, base) if base else self._initial(table, versions)
+        later = (version for version in versions if version.number > covered and version.kind != "whole")
+        for is_part, run in groupby(later, key=lambda version: version.kind == "part"):
+            rows = self._partly_replaced(rows, list(run)) if is_part else self._extended(rows, list(run))
+        return rows
+
     def _initial(self, table: Table | str, versions: list[Version]) -> DataFrame:
         if self._is_input(table):
             return self._input(table)
@@ -239,7 +247,7 @@ class Warehouse:
     def _whole(self, table: Table | str, version: Version) -> DataFrame:
         """A replaced table, or a compacted one with the input files that have arrived since."""
         rows, folded = self._scan([version]), version.notes.get("inputs")
-        late = {*self._input(table).inputFiles()} - {*folded} if folded is not None and self._is_input(table) else ()
+        late = self._input_files(table) - {*folded} if folded is not None and self._is_input(table) else ()
         return rows.unionByName(self.spark.read.schema(rows.schema).parquet(*map(unquote, late))) if late else rows
 
     def _extended(self, rows: DataFrame, versions: list[Version]) -> DataFrame:

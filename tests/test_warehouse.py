@@ -113,6 +113,24 @@ def test_a_step_is_repeated_if_another_job_wrote_after_it_had_read(spark, wareho
     assert tuples(warehouse.table("t")) == [("counted", 2), ("other", 0), ("start", 0)]
 
 
+def test_compaction_keeps_writes_that_overtake_it_and_counts_each_input_file_once(
+    spark, data, warehouse, output, monkeypatch
+):
+    write, other = warehouse._write, Warehouse(spark, data.path, output)
+
+    def overtaken_write(*arguments, **notes) -> None:
+        other.append(LEDGER, other.table(LEDGER).replace("first", "meanwhile"))
+        write(*arguments, **notes)
+
+    data.add(user_transactions=[booking("first", "1")])
+    monkeypatch.setattr(warehouse, "_write", overtaken_write)
+    warehouse.compact(LEDGER)
+    data.add(user_transactions=[booking("later", "1")])
+    for _ in range(2):
+        assert tuples(other.table(LEDGER), "workflow_id") == [("first",), ("later",), ("meanwhile",)]
+        other.compact(LEDGER)
+
+
 def test_only_folders_of_ones_own_making_can_be_discarded(warehouse, tmp_path):
     with pytest.raises(KeyError):
         warehouse.files.discard(str(tmp_path))
