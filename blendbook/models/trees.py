@@ -75,7 +75,7 @@ class BoostedTreesModel(ExpressionModel):
             residuals, _, counts = sides(ALL_FEATURES)
             # Under a score of 0, every row's residual is its label less one half.
             half, surplus = (counts[:, 0, 0].sum() + 1) / 2, residuals[:, 0, 0].sum()
-            effects[0] = base_score = np.log((half + surplus) / (half - surplus))
+            effects[0] = base_score = np.log((half + surplus) / (half - surplus)).item()
             allowed = counts.min(axis=0) >= self.min_leaf_rows
             for _ in range(self.n_trees):
                 offered = random.choice(ALL_FEATURES, n_offered, replace=False)
@@ -86,7 +86,7 @@ class BoostedTreesModel(ExpressionModel):
                     choice, split = divmod(int((values * residuals).sum(axis=0).argmax()), self.n_bins - 1)
                     feature, (below, above) = offered[choice], (self.learning_rate * values[:, choice, split]).tolist()
                 effects[feature] += np.where(np.arange(self.n_bins) > split, above, below)
-                threshold = thresholds[feature, split]
+                threshold = thresholds[feature, split].item()
                 trees.append({"feature": FEATURES[feature], "threshold": threshold, "below": below, "above": above})
         return {"base_score": base_score, "trees": trees}
 
