@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blendbook.operators.joins import lookup
-from blendbook.session import materialize
+from blendbook.session import materialize, scratch_scope
 
 
 def _lowest_parents(edges: DataFrame) -> DataFrame:
@@ -38,12 +38,13 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce
     and Beyond" (2014). A chain of n nodes takes about log n passes, and no neighbourhood is collected.
     """
-    edges = materialize(
-        links.where(F.col(one_end) != F.col(other_end))
-        .select(F.greatest(one_end, other_end).alias("child"), F.least(one_end, other_end).alias("parent"))
-        .distinct()
-    )
-    while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges).distinct()).distinct())
-    members = edges.select(F.explode(F.array("child", "parent")).alias("node"), F.col("parent").alias("component"))
-    return members.distinct()
+    with scratch_scope(links.sparkSession) as keep:
+        edges = materialize(
+            links.where(F.col(one_end) != F.col(other_end))
+            .select(F.greatest(one_end, other_end).alias("child"), F.least(one_end, other_end).alias("parent"))
+            .distinct()
+        )
+        while not _are_stars(edges):
+            edges = materialize(_small_star(_large_star(edges).distinct()).distinct())
+        members = edges.select(F.explode(F.array("child", "parent")).alias("node"), F.col("parent").alias("component"))
+        return keep(members.distinct())
