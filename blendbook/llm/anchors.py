@@ -12,7 +12,7 @@ import pyarrow as pa
 
 from blendbook.llm.arrays import Groups, mix, run_starts, spread, to_bytes
 from blendbook.llm.blocks import Tally
-from blendbook.llm.suffix_array import ByteText
+from blendbook.llm.suffix_array import NO_BYTE, ByteText
 
 # It occurs once, so none of its windows is repeated.
 UNIQUE = 0
@@ -36,21 +36,25 @@ def agreed(contexts: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.where(lowest == np.maximum.reduceat(contexts, starts), lowest, MIXED_CONTEXTS)
 
 
-def anchor_kinds(keys: np.ndarray, counts: np.ndarray, contexts: np.ndarray, crowd: int) -> np.ndarray:
-    """The more copies a long text has, the more of its anchors open a piece, which bounds what one shard gets."""
-    opens = (contexts == MIXED_CONTEXTS) | (mix(keys) % (ANCHORS_PER_FREQUENT_PIECE * crowd) < counts)
+def anchor_kinds(keys: np.ndarray, counts: np.ndarray, contexts: np.ndarray, crowd: int, in_parts: bool) -> np.ndarray:
+    opens = contexts == MIXED_CONTEXTS
+    if in_parts:
+        # The more copies a long text has, the more of its anchors open a piece, which bounds what one shard gets.
+        opens |= mix(keys) % (ANCHORS_PER_FREQUENT_PIECE * crowd) < counts
     return np.select([counts == 1, counts > crowd, opens], [UNIQUE, CROWDED, OPENING], INTERIOR)
 
 
 class Pieces(NamedTuple):
     """Stretches of a block that begin at `starts`, of which `copies` groups the equal ones.
 
-    The other fields have one value per distinct piece. Suffixes start at its first `n_suffixes` bytes.
+    The other fields have one value per distinct piece. Suffixes start at its first `n_suffixes` bytes, and
+    `preceding` is the byte before it, or `NO_BYTE` if no repeat can run into it from there.
     """
 
     starts: np.ndarray
     lengths: np.ndarray
     n_suffixes: np.ndarray
+    preceding: np.ndarray
     routes: np.ndarray
     copies: Groups
 
@@ -101,27 +105,36 @@ class AnchoredBlock:
         contexts[before < self.offsets[self.row_at(self._anchors)]] = MIXED_CONTEXTS
         return self._groups.keys, self._groups.sizes, self._groups.reduce(agreed, contexts)
 
-    def pieces(self, kinds: np.ndarray) -> Pieces:
+    def _stretches(self, kinds: np.ndarray, in_parts: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The first and the last segment of each piece that isn't crowded, and whether earlier pieces end there."""
+        after_crowd = np.roll(kinds == CROWDED, 1)
+        is_barrier = (kinds == UNIQUE) | (kinds == CROWDED) | after_crowd
+        is_barrier |= kinds == OPENING if in_parts else np.isin(self._firsts, self.offsets)
+        firsts = np.flatnonzero((kinds == OPENING) | ((kinds == INTERIOR) & after_crowd))
+        barriers = np.flatnonzero(np.append(is_barrier, True))
+        return firsts, barriers[np.searchsorted(barriers, firsts, "right")] - 1, is_barrier[firsts]
+
+    def pieces(self, kinds: np.ndarray, in_parts: bool) -> Pieces:
         """Cut out what may be repeated, given the kind of every anchor of the tally.
 
-        A piece is an opening segment with the interior ones that follow it, or one window of a crowded segment.
-        Kinds depend on content alone, so all occurrences of a string are cut at the same places.
+        A piece is one window of a crowded segment, or else starts with an opening segment. It goes on for as long
+        as the text may be repeated, or `in_parts` only up to the next opening. Kinds depend on content alone, so
+        all occurrences of a string are cut at the same places.
         """
         kinds = kinds[self._groups.index]
-        leads = kinds != INTERIOR
-        leads[1:] |= kinds[:-1] == CROWDED
-        firsts = np.flatnonzero(leads)
-        lasts = firsts + np.diff(firsts, append=len(kinds)) - 1
-        whole = np.isin(kinds[firsts], (INTERIOR, OPENING))
-        firsts, lasts = firsts[whole], lasts[whole]
+        firsts, lasts, at_barrier = self._stretches(kinds, in_parts)
         windows = spread(self._firsts[kinds == CROWDED], self._sizes[kinds == CROWDED])
-
         starts = np.concatenate([self._firsts[firsts], windows])
         lengths = np.concatenate([self._firsts[lasts] + self._sizes[lasts] - 1, windows]) + self._min_length - starts
-        copies = Groups(self.text.strings(starts, lengths).dictionary_encode().indices.to_numpy())
+        preceding = self.text.bytes[starts - 1].astype(np.int16)
+        preceding[np.flatnonzero(at_barrier)] = preceding[len(firsts) :] = NO_BYTE
+
+        contents = self.text.strings(starts, lengths).dictionary_encode().indices.to_numpy()
+        copies = Groups(contents.astype(np.int64) << 9 | preceding - NO_BYTE)
         sample = copies.order[copies.starts]
-        is_whole = sample < len(firsts)
+        is_stretch = sample < len(firsts)
+        leading = firsts[sample[is_stretch]]
         n_suffixes, routes = np.ones(len(sample), np.int32), self.text.hashes(starts[sample], self._min_length)
-        n_suffixes[is_whole] = self._sizes[firsts[sample[is_whole]]]
-        routes[is_whole] = mix(self._groups.keys[self._groups.index[firsts[sample[is_whole]]]] + np.uint64(1))
-        return Pieces(starts, lengths[sample], n_suffixes, routes, copies)
+        n_suffixes[is_stretch] = self._sizes[leading]
+        routes[is_stretch] = mix(self._groups.keys[self._groups.index[leading]] + np.uint64(1))
+        return Pieces(starts, lengths[sample], n_suffixes, preceding[sample], routes, copies)

@@ -23,13 +23,16 @@ from blendbook.llm.anchors import AnchoredBlock, Pieces, agreed, anchor_kinds
 from blendbook.llm.arrays import offsets_of, owners, spread, to_binary, to_bytes
 from blendbook.llm.blocks import corpus_answers, deal, read_answers, visit
 from blendbook.llm.corpus import documents, rewritten, wrapped
-from blendbook.llm.suffix_array import NO_BYTE, ByteText, maximal_repeats
+from blendbook.llm.suffix_array import ByteText, maximal_repeats
 
 BLOCK_BYTES = 4 << 20
 SHORTEST_REPEAT = 16
 SMALLEST_CROWD = 1000
 
-PIECES = "shard long, block long, piece int, content binary, n_suffixes int, n_copies int, first_id long, last_id long"
+PIECES = (
+    "shard long, block long, piece int, content binary, n_suffixes int, preceding short,"
+    " n_copies int, first_id long, last_id long"
+)
 MEMBERS = "block long, piece int, offset int, length long, group_id long, first_id long, last_id long"
 GROUPS = "group_id long, first_doc_id long, doc_id long, start long, length long"
 REMOVALS = "doc_id long, n_bytes long, spans array<struct<start: long, length: long>>, kept binary"
@@ -45,13 +48,13 @@ class _Occurrences(NamedTuple):
     first_ids: np.ndarray
 
 
-def _cut(block: AnchoredBlock, replies: pa.Table) -> Pieces:
+def _cut(block: AnchoredBlock, replies: pa.Table, in_parts: bool) -> Pieces:
     (kinds,) = read_answers(replies) or [np.zeros(0, np.int64)]
-    return block.pieces(kinds)
+    return block.pieces(kinds, in_parts)
 
 
-def _distinct_pieces(block: AnchoredBlock, replies: pa.Table, shards: int) -> pa.Table:
-    starts, lengths, n_suffixes, routes, copies = _cut(block, replies)
+def _distinct_pieces(block: AnchoredBlock, pieces: Pieces, shards: int) -> pa.Table:
+    starts, lengths, n_suffixes, preceding, routes, copies = pieces
     first, last = (copies.reduce(pick.reduceat, starts) for pick in (np.minimum, np.maximum))
     return pa.table(
         {
@@ -60,6 +63,7 @@ def _distinct_pieces(block: AnchoredBlock, replies: pa.Table, shards: int) -> pa
             "piece": np.arange(len(first), dtype=np.int32),
             "content": block.text.strings(first, lengths).cast(pa.binary()),
             "n_suffixes": n_suffixes,
+            "preceding": preceding,
             "n_copies": copies.sizes,
             "first_id": block.doc_ids[block.row_at(first)],
             "last_id": block.doc_ids[block.row_at(last)],
@@ -75,7 +79,7 @@ def _group_members(pieces: pa.Table, min_length: int) -> pa.Table:
     n_suffixes = pieces["n_suffixes"].to_numpy()[entries]
     entry, offset = owners(n_suffixes), spread(0, n_suffixes)
     starts = offsets[entries[entry]] + offset
-    preceding = np.where(offset > 0, data[starts - 1].astype(np.int16), NO_BYTE)
+    preceding = np.where(offset > 0, data[starts - 1], pieces["preceding"].to_numpy()[entries[entry]])
     lengths = offsets[entries[entry] + 1] - starts
     order, repeats = maximal_repeats(ByteText(data), starts, lengths, preceding, min_length)
 
@@ -98,10 +102,8 @@ def _group_members(pieces: pa.Table, min_length: int) -> pa.Table:
     )
 
 
-def _occurrences(block: AnchoredBlock, received: pa.Table) -> _Occurrences:
+def _occurrences(block: AnchoredBlock, pieces: Pieces, members: pa.Table) -> _Occurrences:
     """Give each repeat of a piece to all of the block's copies of that piece."""
-    pieces = _cut(block, received.filter(received["payload"].is_valid()))
-    members = received.filter(received["payload"].is_null())
     piece, offset, length, group_id, first_id = (
         members[name].to_numpy() for name in ("piece", "offset", "length", "group_id", "first_id")
     )
@@ -117,9 +119,10 @@ def _search(
     schema: StructType,
     min_length: int,
     block_bytes: int,
-    later_only: bool,
+    in_parts: bool = True,
+    later_only: bool = True,
 ) -> DataFrame:
-    """Find the repeats, and have every block `report` on its own."""
+    """Find the repeats, and have every block `report` on its own: all, or those that a smaller id has too."""
     if min_length < SHORTEST_REPEAT:
         raise ValueError(f"Repeats must be at least {SHORTEST_REPEAT} bytes long.")
     blocks = deal(rows, block_bytes)
@@ -129,11 +132,15 @@ def _search(
     # An anchor is crowded when its pieces alone would be about as large as a block.
     crowd = max(SMALLEST_CROWD, blocks.size // (4 * min_length))
 
-    kinds = corpus_answers(
-        blocks, lambda own: [anchored(own).tally()], [np.add.reduceat, agreed], partial(anchor_kinds, crowd=crowd)
-    )
+    classify = partial(anchor_kinds, crowd=crowd, in_parts=in_parts)
+    kinds = corpus_answers(blocks, lambda own: [anchored(own).tally()], [np.add.reduceat, agreed], classify)
+
+    def send_pieces(own: pa.Table, replies: pa.Table) -> pa.Table:
+        block = anchored(own)
+        return _distinct_pieces(block, _cut(block, replies, in_parts), shards)
+
     members = (
-        visit(blocks.rows, kinds, lambda own, replies: _distinct_pieces(anchored(own), replies, shards), PIECES)
+        visit(blocks.rows, kinds, send_pieces, PIECES)
         .groupBy("shard")
         .applyInArrow(lambda pieces: _group_members(pieces, min_length), MEMBERS)
     )
@@ -142,7 +149,9 @@ def _search(
 
     def finish(own: pa.Table, received: pa.Table) -> pa.Table:
         block = anchored(own)
-        return report(block, _occurrences(block, received)).cast(arrow_schema)
+        pieces = _cut(block, received.filter(received["payload"].is_valid()), in_parts)
+        found = _occurrences(block, pieces, received.filter(received["payload"].is_null()))
+        return report(block, found).cast(arrow_schema)
 
     return visit(blocks.rows, kinds.unionByName(members, allowMissingColumns=True), finish, schema)
 
@@ -159,17 +168,21 @@ def _list_groups(block: AnchoredBlock, found: _Occurrences) -> pa.Table:
     )
 
 
-def repeat_groups(docs: DataFrame, min_length: int = 50, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def repeat_groups(
+    docs: DataFrame, min_length: int = 50, in_parts: bool = False, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """All occurrences of the maximal repeats of `min_length` UTF-8 bytes or more, within and across documents.
 
     Returns `group_id`, the group's `first_doc_id`, and `doc_id`, `start` and `length` in bytes. No match crosses
     the end of a text, and shorter texts have none. The rows of a repeated document repeat each other.
 
-    A repeat is reported in overlapping parts where other repeats may start inside it, and where it is so frequent
-    that one shard couldn't hold it. Otherwise n near copies of a text would have some n ** 2 repeats of n
-    occurrences each. The parts cover exactly the repeated bytes, and each comes with all of its occurrences.
+    Text that is too frequent for one shard (a thousand times or more) is reported window by window. Beware that n
+    near copies of a text have some n ** 2 maximal repeats of n occurrences each. `in_parts` keeps the result linear,
+    by also cutting repeats where others may start inside them. The parts overlap, cover exactly the same bytes, and
+    each comes with all of its occurrences. Removal works from those parts.
     """
-    return _search(documents(docs), _list_groups, StructType.fromDDL(GROUPS), min_length, block_bytes, False)
+    schema = StructType.fromDDL(GROUPS)
+    return _search(documents(docs), _list_groups, schema, min_length, block_bytes, in_parts, later_only=False)
 
 
 def _later_spans(block: AnchoredBlock, found: _Occurrences) -> tuple[np.ndarray, np.ndarray]:
@@ -213,7 +226,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 50, block_bytes: int = BLO
     removed `spans` (`start`, `length`), and the `kept` bytes, which may end or start in the middle of a character.
     """
     report = partial(_remove, whole_characters=False)
-    return _search(documents(docs), report, StructType.fromDDL(REMOVALS), min_length, block_bytes, True)
+    return _search(documents(docs), report, StructType.fromDDL(REMOVALS), min_length, block_bytes)
 
 
 def without_repeats(docs: DataFrame, min_length: int = 50, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -227,4 +240,4 @@ def without_repeats(docs: DataFrame, min_length: int = 50, block_bytes: int = BL
 
     rows = wrapped(docs)
     schema = StructType.fromDDL(REMOVALS).add(rows.schema["row"])
-    return rewritten(_search(rows, report, schema, min_length, block_bytes, True), F.col("kept").cast("string"))
+    return rewritten(_search(rows, report, schema, min_length, block_bytes), F.col("kept").cast("string"))

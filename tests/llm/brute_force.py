@@ -7,6 +7,7 @@ from collections import defaultdict
 from functools import reduce
 from itertools import combinations
 from operator import add, mul
+from os.path import commonprefix
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -58,6 +59,22 @@ def removed_windows(rows, length=50) -> list[tuple]:
     return sorted(results)
 
 
+def maximal_repeats(rows, length=50) -> list[tuple]:
+    """Extend every two equal windows that differ to their left for as far as they agree to the right."""
+    windows, repeats = defaultdict(list), set()
+    for doc_id, text in sorted((doc_id, text.encode()) for doc_id, text in taking_part(rows)):
+        for start in range(len(text) - length + 1):
+            windows[text[start : start + length]].append((doc_id, start, text))
+    for places in windows.values():
+        for (_, i, one), (_, j, other) in combinations(places, 2):
+            if not (i and j) or one[i - 1] != other[j - 1]:
+                repeats.add(commonprefix([one[i:], other[j:]]))
+    return sorted(
+        (len(repeat), [(doc_id, at) for doc_id, at, text in windows[repeat[:length]] if text.startswith(repeat, at)])
+        for repeat in repeats
+    )
+
+
 def near_components(rows, size: int) -> list[tuple]:
     sets = []
     for doc_id, text in taking_part(rows):

@@ -59,10 +59,10 @@ def test_a_corpus_of_short_texts_loses_nothing(spark):
     assert removals(remove_repeats(corpus(spark, rows))) == brute_force.removed_windows(rows)
 
 
-def test_a_group_lists_every_occurrence_of_its_repeat(spark):
+def test_a_part_of_a_repeat_comes_with_every_occurrence(spark):
     rows = numbered(repetitive_texts(random.Random(4)))
     texts, groups = {doc_id: text.encode() for doc_id, text in rows}, defaultdict(list)
-    for group_id, first, doc_id, start, length in tuples(repeat_groups(corpus(spark, rows))):
+    for group_id, first, doc_id, start, length in tuples(repeat_groups(corpus(spark, rows), in_parts=True)):
         groups[group_id, first, length].append((doc_id, start))
     windows = defaultdict(list)
     for doc_id, text in sorted(texts.items()):
@@ -76,14 +76,13 @@ def test_a_group_lists_every_occurrence_of_its_repeat(spark):
         assert len(places) > 1 and first == places[0][0]
 
 
-def test_a_shared_passage_is_one_maximal_group(spark):
-    passage = prose(random.Random(5), 60, "ka lo mi su tr an or")
-    docs = corpus(spark, [(1, f"1{passage}1"), (2, f"22{passage}22"), (3, passage)])
-    assert tuples(repeat_groups(docs), "doc_id", "start", "length") == [
-        (1, 1, len(passage)),
-        (2, 2, len(passage)),
-        (3, 0, len(passage)),
-    ]
+def test_the_groups_are_exactly_the_maximal_repeats(spark):
+    draw = random.Random(5)
+    rows = with_odd_rows(numbered([*ODD_TEXTS, *(text for text in repetitive_texts(draw) if "aaaa" not in text)]))
+    groups = defaultdict(list)
+    for group_id, _, doc_id, start, length in tuples(repeat_groups(corpus(spark, rows))):
+        groups[group_id, length].append((doc_id, start))
+    assert sorted((length, places) for (_, length), places in groups.items()) == brute_force.maximal_repeats(rows)
 
 
 def test_the_cleaned_corpus_keeps_whole_characters_and_its_columns(spark):
