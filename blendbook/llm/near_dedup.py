@@ -205,17 +205,17 @@ def find_near_copies(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame
 
         members = materialize(_bucket_members(originals, minhash))
         involved = members.select(F.explode(F.array("doc_id", "leader")).alias("doc_id")).distinct()
-        candidates = materialize(originals.join(involved, "doc_id").join(texts, "doc_id"))
+        candidates = materialize(originals.join(involved, "doc_id").join(texts, "doc_id").distinct())
 
         first_links = _links(_leader_tiles(members), candidates, minhash).union(copies.select("doc_id", "first"))
-        coarse = materialize(connected_components(first_links, "one", "other"))
+        coarse = connected_components(first_links, "one", "other")
         labelled = materialize(_relabelled(members.withColumn("component", F.col("doc_id")), coarse))
         merged = connected_components(_links(_remaining_tiles(labelled), candidates, minhash), "one", "other")
 
         rows = sketches.select("doc_id", "n_shingles", F.col("doc_id").alias("component"))
         component = F.col("component")
         return keep(
-            _relabelled(_relabelled(rows, coarse), materialize(merged)).select(
+            _relabelled(_relabelled(rows, coarse), merged).select(
                 "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")
             )
         )
