@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 # The name under which a script finds its layer.
 LAYER_TABLE = "features"
-# Scripts are standard SQL: an impossible cast is an error, double quotes make a name, a backslash is a character.
+# Scripts are standard SQL: an impossible cast is an error, and double quotes make a name.
 STANDARD_SQL = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.ansi.doubleQuotedIdentifiers": "true",
-    "spark.sql.parser.escapedStringLiterals": "true",
+    "spark.sql.parser.escapedStringLiterals": "false",
     "spark.sql.caseSensitive": "false",
 }
 QUOTED_OR_SEMICOLON = re.compile(r"""('[^']*'|"[^"]*"|`[^`]*`|--[^\r\n]*|/\*.*?\*/)|;""", re.DOTALL)
@@ -24,7 +24,7 @@ ALLOWED_OPERATORS = {
     "Aggregate", "CTERelationDef", "CTERelationRef", "Distinct", "Except", "Expand", "Filter", "Generate",
     "GlobalLimit", "Intersect", "Join", "LateralJoin", "LocalLimit", "LocalRelation", "Offset", "OneRowRelation",
     "Project", "RebalancePartitions", "Repartition", "RepartitionByExpression", "ResolvedHint",
-    "ResolvedInlineTable", "Sample", "Sort", "SubqueryAlias", "Union", "Window", "WithCTE",
+    "ResolvedInlineTable", "Sample", "Sort", "SubqueryAlias", "Union", "UnionLoop", "UnionLoopRef", "Window", "WithCTE",
 }
 BUILT_IN_EXPRESSIONS = "org.apache.spark.sql.catalyst.expressions."
 # Built-in expressions that call code other than Spark's own.
@@ -59,6 +59,15 @@ def _is_allowed(node: dict) -> bool:
     return _kind(node) in ALLOWED_OPERATORS
 
 
+def _for_spark(script: str, semicolon: str) -> str:
+    """Replace the script's bare semicolons. Backslashes in its strings are doubled, or Spark would read escapes."""
+
+    def respelled(token: re.Match) -> str:
+        return token[0].replace("\\", "\\\\") if token[0].startswith("'") else token[1] or semicolon
+
+    return QUOTED_OR_SEMICOLON.sub(respelled, script)
+
+
 def _own_session(spark: SparkSession) -> SparkSession:
     """A session with the caller's settings, but with none of their views and functions."""
     session = spark.newSession()
@@ -91,9 +100,9 @@ class Sandbox:
         if "${" in script:
             raise ScriptRefused("A script may not substitute settings or environment variables.")
         # Only a query parses after DESCRIBE QUERY or inside parentheses, so no command is ever carried out.
-        query = f"SELECT * FROM (\n{QUOTED_OR_SEMICOLON.sub(lambda match: match[1] or ' ', script)}\n)"
+        query = f"SELECT * FROM (\n{_for_spark(script, ' ')}\n)"
         try:
-            self._trial.sql(f"DESCRIBE QUERY {script}")
+            self._trial.sql(f"DESCRIBE QUERY {_for_spark(script, ';')}")
             plan = self._trial.sql(query)._jdf.queryExecution().analyzed()
         except AnalysisException as error:
             reason = str(error).strip().splitlines()[0]

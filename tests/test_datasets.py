@@ -106,6 +106,8 @@ def test_without_a_script_the_default_table_is_handed_on_with_training_labels_on
         "SELECT rank() OVER (ORDER BY id) AS place, coalesce(nullif(id, 1), 0) AS other FROM features",
         "SELECT x FROM features LATERAL VIEW explode(transform(array(id), v -> v + 1)) t AS x UNION SELECT 1",
         "SELECT id, count(*) AS n FROM features GROUP BY ROLLUP (id)",
+        "WITH RECURSIVE t(n) AS (SELECT id FROM features UNION ALL SELECT n + 1 FROM t WHERE n < 1) SELECT * FROM t",
+        """/* a; b */ SELECT "ID" FROM features WHERE length('it''s;\\') = 6; -- done;""",
         "SELECT * FROM (SELECT id, id % 2 AS odd FROM features) PIVOT (sum(id) FOR odd IN (0, 1))",
     ],
 )
