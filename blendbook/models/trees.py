@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blendbook.models.base import ExpressionModel
-from blendbook.models.features import TrainingSet, filled_features, filled_sql, labelled, sigmoid, sum_sql
+from blendbook.models.features import TrainingSet, feature_vector, filled_sql, labelled, sigmoid, sum_sql
 from blendbook.models.gradient import probabilities
 from blendbook.session import ship_with_tasks
 from blendbook.sources.schemas import FEATURES
@@ -58,8 +58,9 @@ class BoostedTreesModel(ExpressionModel):
 
     def _thresholds(self, training: DataFrame) -> np.ndarray:
         levels = (np.arange(1, self.n_bins) / self.n_bins).tolist()
-        quantiles = labelled(training).selectExpr(*filled_features()).approxQuantile(list(FEATURES), levels, 0.001)
-        return np.array([own or [0.0] * len(levels) for own in quantiles])
+        values = labelled(training).select(F.posexplode(feature_vector()).alias("feature", "value"))
+        quantiles = dict(values.groupBy("feature").agg(F.percentile_approx("value", levels)).collect())
+        return np.array([quantiles.get(feature, [0.0] * len(levels)) for feature in ALL_FEATURES])
 
     def fit(self, training: DataFrame) -> dict:
         random, thresholds = np.random.default_rng(self.seed), self._thresholds(training)
