@@ -56,11 +56,11 @@ def admit(warehouse: Warehouse, table: Table, candidates: DataFrame, stamp: str
 def book(
     warehouse: Warehouse,
     name: str,
-    judge: Callable[[DataFrame], DataFrame],
+    decide: Callable[[DataFrame], DataFrame],
     identity: Sequence[str],
     workflow_type: str,
 ) -> DataFrame:
-    """Book the entries that `judge` gives the status 'booked' in view of the ledger, and return all entries.
+    """Book the entries that `decide` gives the status 'booked' in view of the ledger, and return all entries.
 
     The others go to `<name>_quarantine`. The ledger's key doesn't tell which entry a row came from, so
     `<name>_booked` keeps their `identity`. That is how a rerun tells the entries it has booked itself from those
@@ -68,8 +68,8 @@ def book(
     """
     is_booked = F.col("status") == BOOKED
 
-    def judge_and_append() -> DataFrame:
-        entries = materialize(judge(warehouse.table(LEDGER)))
+    def decide_and_append() -> DataFrame:
+        entries = materialize(decide(warehouse.table(LEDGER)))
         rejected = not_in(warehouse, f"{name}_booked", entries.where(~is_booked), identity)
         concurrently(
             warehouse.spark,
@@ -79,7 +79,7 @@ def book(
         warehouse.append(LEDGER, ledger_rows(entries.where(is_booked), workflow_type))
         return entries
 
-    return warehouse.atomically(LEDGER, judge_and_append)
+    return warehouse.atomically(LEDGER, decide_and_append)
 
 
 def enqueue(warehouse: Warehouse, source: str, requests: DataFrame, now: datetime) -> None:

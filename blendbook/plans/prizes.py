@@ -39,10 +39,10 @@ def _recorded_prizes(warehouse: Warehouse, default_pool: Decimal) -> DataFrame:
 
 
 def _pay(warehouse: Warehouse, due: DataFrame, now: datetime) -> DataFrame:
-    def judge(ledger: DataFrame) -> DataFrame:
+    def decide(ledger: DataFrame) -> DataFrame:
         return prizes.payouts(due, ledger).withColumn("transaction_timestamp", timestamp(now))
 
-    return book(warehouse, "prizes", judge, SHARES.key, PRIZE).drop("transaction_timestamp")
+    return book(warehouse, "prizes", decide, SHARES.key, PRIZE).drop("transaction_timestamp")
 
 
 def _refresh_leaderboard(warehouse: Warehouse) -> DataFrame:
