@@ -1,6 +1,7 @@
 """NumPy views of Arrow batches, for the work that operators do inside a task."""
 
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -58,21 +59,55 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changed)
 
 
+def stable_sort(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts non-negative integers stably, and the sorted values.
+
+    Sorting numbers is ten times faster than sorting positions, so each position rides in the low bits of its
+    value. Where that displaces bits which mattered, the almost sorted result is put right afterwards.
+    """
+    place_bits = len(values).bit_length()
+    displaced = max(int(values.max(initial=0)).bit_length() + place_bits - 64, 0)
+    packed = values.astype(np.uint64)
+    packed >>= displaced
+    packed <<= place_bits
+    packed |= np.arange(len(values), dtype=np.uint32)
+    packed.sort()
+    order = packed.astype(np.int32) & (1 << place_bits) - 1
+    ordered = values.take(order)
+    if (ordered[1:] < ordered[:-1]).any():
+        mended = np.argsort(ordered, kind="stable")
+        return order[mended], ordered[mended]
+    return order, ordered
+
+
 class Groups:
-    """Equal values of an array: the sorted distinct `keys`, and for each value the `index` of its key."""
+    """Equal values among non-negative integers: the sorted distinct `keys`, and where each has its run in `order`."""
 
     def __init__(self, values: np.ndarray):
-        self.order = np.argsort(values).astype(np.int32)
-        ordered = values[self.order]
+        self.order, ordered = stable_sort(values)
         self.starts = run_starts(ordered)
-        self.sizes = np.diff(self.starts, append=len(values)).astype(np.int32)
         self.keys = ordered[self.starts]
-        self.index = np.empty(len(values), np.int32)
-        self.index[self.order] = owners(self.sizes)
+
+    @cached_property
+    def sizes(self) -> np.ndarray:
+        return np.diff(self.starts, append=len(self.order)).astype(np.int32)
+
+    @cached_property
+    def index(self) -> np.ndarray:
+        """For each value, the place of its key."""
+        opens = np.zeros(len(self.order), np.int32)
+        opens[self.starts[1:]] = 1
+        return self.unsorted(np.cumsum(opens, out=opens))
+
+    def unsorted(self, column: np.ndarray) -> np.ndarray:
+        """Put a column that follows `order` back into the order of the values."""
+        restored = np.empty_like(column)
+        restored[self.order] = column
+        return restored
 
     def reduce(self, reduceat, column: np.ndarray) -> np.ndarray:
         """One value of `column` per key, by a function such as `np.add.reduceat`."""
-        return reduceat(column[self.order], self.starts)
+        return reduceat(column.take(self.order), self.starts)
 
 
 def to_bytes(strings: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

@@ -7,7 +7,7 @@ turn, and its tokens are predicted from the counts of all the others.
 """
 
 from collections.abc import Iterator, Sequence
-from functools import partial
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blendbook.llm.arrays import Groups, extend_hash, offsets_of, owners, split_words
+from blendbook.llm.arrays import Groups, extend_hash, offsets_of, owners, run_starts, split_words
 from blendbook.llm.blocks import Tally, corpus_answers, deal, read_answers, visit
 from blendbook.llm.corpus import documents
 
@@ -57,36 +57,41 @@ class _Block:
         shifted[self.starts] = at_start
         return shifted
 
+    @cached_property
+    def words(self) -> Groups:
+        return Groups(self.tokens)
+
     def _grams(self) -> Iterator[Groups]:
-        """The n-grams that end at each token, for n from 0. The count of the one 0-gram is that of all tokens."""
-        yield Groups(np.zeros_like(self.tokens))
-        yield Groups(hashes := self.tokens)
+        """The n-grams that end at each token, for n from 1."""
+        yield self.words
+        hashes = self.tokens
         for _ in range(1, self.order):
             hashes = extend_hash(self._previous(hashes, BEGIN), self.tokens)
             yield Groups(hashes >> self.spare_bits << self.spare_bits)
 
     def tallies(self) -> list[Tally]:
-        return [
-            (grams.keys, np.bincount(grams.index[self.training], minlength=len(grams.keys))) for grams in self._grams()
-        ]
+        """The training counts of each order from 0. The count of the one 0-gram is that of all tokens."""
+        counted = self.training.astype(np.int32)
+        everything = np.zeros(1, np.uint64), counted.sum(keepdims=True)
+        return [everything, *((grams.keys, grams.reduce(np.add.reduceat, counted)) for grams in self._grams())]
 
     def _in_own_document(self, grams: Groups) -> np.ndarray:
-        own = Groups(owners(self.lengths).astype(np.int64) << 32 | grams.index)
-        return own.sizes[own.index] * self.training
+        """How often each token's n-gram is in its document. Sorted stably, those occurrences are neighbours."""
+        opens = np.zeros(len(self.tokens) + 1, bool)
+        opens[run_starts(owners(self.lengths).take(grams.order))] = opens[grams.starts] = opens[-1] = True
+        sizes = np.diff(np.flatnonzero(opens)).astype(np.int32)
+        return grams.unsorted(sizes.take(np.cumsum(opens[:-1], dtype=np.int32) - 1))
 
     def counts(self, totals: Sequence[np.ndarray], deleted: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each order, how often every token's n-gram and its context occur in training.
 
         If `deleted`, a token's own document is left out of the counts.
         """
-        context = n_documents = None
-        for n, grams in enumerate(self._grams()):
-            count = totals[n][grams.index]
+        context = totals[0] - deleted * self.training * np.repeat(self.lengths, self.lengths)
+        for n, grams in enumerate(self._grams(), 1):
+            count = totals[n].take(grams.index)
             if deleted:
-                count -= self._in_own_document(grams)
-            if n == 0:
-                context = count
-                continue
+                count -= self.training * self._in_own_document(grams)
             yield count, context
             if n == 1:
                 n_documents = count[self.starts + self.lengths - 1]
@@ -109,8 +114,9 @@ def _held_out_events(rows: pa.Table, replies: pa.Table, order: int, key_bits: in
     for n, (count, context) in enumerate(block.counts(totals, deleted=True), 1):
         _rebucket(bucket, n, context)
         seen = (count > 0) & (count <= context)
-        cell[seen] |= (1 + np.rint(np.log2(context[seen] / count[seen])).astype(np.int64)) << LEVEL_BITS * (n - 1)
-    votes = block.training / np.maximum(totals[1], 1)[Groups(block.tokens).index]
+        level = np.frexp(np.sqrt(2) * context / np.maximum(count, 1))[1]
+        cell |= (seen * level).astype(np.int64) << LEVEL_BITS * (n - 1)
+    votes = block.training / np.maximum(totals[1], 1).take(block.words.index)
     cells = Groups(cell | bucket << LEVEL_BITS * order)
     return pa.table(
         {
