@@ -206,3 +206,11 @@ def test_a_machine_does_not_overlap_its_successor_and_a_leak_needs_six_hours(dat
     assert tuples(run(operations.leaked_resources), "run_id", "seconds_alive", "delete_state") == [
         ("leaked", 21601, "not_started")
     ]
+
+
+def test_a_schedule_meters_finished_runs_once_and_again_only_for_a_late_task(data, run):
+    data.add(task_instances=[task("done", "sync-code"), task("busy", "sync-code"), task("busy", "sync-logs", None)])
+    assert set(tuples(run(metering.usage_metering, finished_only=True), "workflow_id")) == {("done",)}
+    assert run(metering.usage_metering, finished_only=True).isEmpty()
+    data.add(task_instances=[task("done", "sync-logs")])
+    assert tuples(run(metering.usage_metering, finished_only=True), "task_id") == [("sync-logs",)]
