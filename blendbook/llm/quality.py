@@ -95,7 +95,7 @@ class QualityModel:
         return scores
 
 
-def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> pa.Table:
+def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """The term vectors of at most `max_examples` labelled documents, drawn by a hash of their ids."""
 
     def vectorise(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -116,11 +116,21 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> pa.Table
         .groupBy("doc_id", "label")
         .agg(F.min("text").alias("text"))
         .mapInArrow(lambda batches: map(vectorise, slices(batches)), "doc_id long, label double, terms binary")
-        .toArrow()
-        .sort_by("doc_id")
     )
 
 
+def _latent_space(examples: pa.Table, dimensions: int) -> pa.Table:
+    """One row with the arrays of a `QualityModel`."""
+    examples = examples.sort_by("doc_id")
+    terms = to_bytes(examples["terms"])[0].view(np.float32).reshape(-1, N_TERMS)
+    rarity = (1 + np.log((1 + len(terms)) / (1 + np.count_nonzero(terms, axis=0)))).astype(np.float32)
+    weighted = _unit(terms * rarity)
+    _, directions = np.linalg.eigh((weighted.T @ weighted).astype(np.float64))
+    projection = rarity[:, None] * directions[:, ::-1][:, : min(dimensions, len(terms))]
+    arrays = {"projection": projection, "vectors": _unit(terms @ projection), "labels": examples["label"].to_numpy()}
+    return pa.table({name: [array.tobytes()] for name, array in arrays.items()})
+
+
 def fit_quality_model(
     docs: DataFrame, labels: DataFrame, max_examples: int = 8192, dimensions: int = 48, neighbours: int = 15
 ) -> QualityModel:
@@ -130,13 +140,13 @@ def fit_quality_model(
     is bounded by the parameters: 3.6 MB with the defaults. Other labels, null ones and those of unknown documents
     are ignored. A document labelled several times has its mean label, and counts once.
     """
-    examples = _examples(docs, labels, max_examples)
-    terms = to_bytes(examples["terms"])[0].view(np.float32).reshape(-1, N_TERMS)
-    rarity = (1 + np.log((1 + len(terms)) / (1 + np.count_nonzero(terms, axis=0)))).astype(np.float32)
-    weighted = _unit(terms * rarity)
-    _, directions = np.linalg.eigh((weighted.T @ weighted).astype(np.float64))
-    projection = rarity[:, None] * directions[:, ::-1][:, : min(dimensions, len(terms))]
-    return QualityModel(projection, _unit(terms @ projection), examples["label"].to_numpy(), neighbours)
+    fitted = _examples(docs, labels, max_examples).groupBy().applyInArrow(
+        lambda examples: _latent_space(examples, dimensions), "projection binary, vectors binary, labels binary"
+    )
+    (packed,) = fitted.collect() or [(b"", b"", b"")]
+    projection, vectors, votes = map(np.frombuffer, packed)
+    width = len(projection) // N_TERMS
+    return QualityModel(projection.reshape(N_TERMS, width), vectors.reshape(len(votes), width), votes, neighbours)
 
 
 def _score(docs: DataFrame, model: QualityModel) -> Column:

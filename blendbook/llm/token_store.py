@@ -132,7 +132,7 @@ def write_tokens(
         raise FileExistsError(folder)
     tokenizer = LibraryEncoder(tokenizer_path)
     manifest = {
-        "id_type": "<u2" if max(tokenizer.largest_id, end_id) < 2**16 else "<u4",
+        "id_type": "<u2" if max(tokenizer.largest_id(), end_id) < 2**16 else "<u4",
         "end_id": end_id,
         "level": level,
         "shard_bytes": shard_bytes,

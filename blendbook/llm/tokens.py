@@ -112,9 +112,11 @@ class LibraryEncoder(FragmentEncoder):
             and not splitter["add_prefix_space"]
         )
         self._added = [token["content"] for token in parts["added_tokens"]]
-        self.largest_id = max(Tokenizer.from_str(self._definition).get_vocab().values())
         self.sha256 = hashlib.sha256(self._definition.encode()).hexdigest()
 
+    def largest_id(self) -> int:
+        return max(Tokenizer.from_str(self._definition).get_vocab().values())
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         # Spark already runs a task on every core.
