@@ -25,7 +25,7 @@ def test_relaxation_one_is_exact_search(spark):
     table, query_ids = vector_table(spark, rows), {*range(10), *range(0, 1100, 10)}
     index = build_index(table, leaf_size=8, shard_values=1500)
     found = search_index(index, table.where(F.col("vec_id").isin(query_ids)), k=12, relaxation=1, block_values=200)
-    assert index.count() == 3
+    assert index.select("shard").distinct().count() == 3
     assert tuples(found) == brute_force.nearest(rows, query_ids, 12)
 
 
