@@ -23,6 +23,8 @@ OPENING = 2
 # It is too frequent for one shard. Its windows are dealt one by one, each by its own hash.
 CROWDED = 3
 
+# Two different contexts share a hash of this size, and so hide the start of a repeat, once in 3e14 times.
+CONTEXT_BITS = 48
 MIXED_CONTEXTS = 0
 NO_ANCHOR = 2**32 - 1
 WINDOWS_AT_ONCE = 1 << 15
@@ -101,7 +103,7 @@ class AnchoredBlock:
     def tally(self) -> Tally:
         """Every distinct anchor with its count, and a hash of all the bytes that can precede one of its windows."""
         before = self._anchors - self._choices
-        contexts = self.text.hashes(np.maximum(before, 0), self._choices)
+        contexts = self.text.hashes(np.maximum(before, 0), self._choices) >> 64 - CONTEXT_BITS
         contexts[before < self.offsets[self.row_at(self._anchors)]] = MIXED_CONTEXTS
         return self._groups.keys, self._groups.sizes, self._groups.reduce(agreed, contexts)
 

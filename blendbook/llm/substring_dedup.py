@@ -28,6 +28,8 @@ from blendbook.llm.suffix_array import ByteText, maximal_repeats
 BLOCK_BYTES = 4 << 20
 SHORTEST_REPEAT = 16
 SMALLEST_CROWD = 1000
+# Shards reach their tasks by a hash, and many small ones even the tasks out.
+SHARDS_PER_BLOCK = 4
 
 PIECES = (
     "shard long, block long, piece int, content binary, n_suffixes int, preceding short,"
@@ -126,7 +128,7 @@ def _search(
     if min_length < SHORTEST_REPEAT:
         raise ValueError(f"Repeats must be at least {SHORTEST_REPEAT} bytes long.")
     blocks = deal(rows, block_bytes)
-    shards, arrow_schema = blocks.count, to_arrow_schema(schema)
+    shards, arrow_schema = SHARDS_PER_BLOCK * blocks.count, to_arrow_schema(schema)
     key_bits = min(64, (blocks.count * blocks.size).bit_length() + 6)
     anchored = partial(AnchoredBlock, min_length=min_length, key_bits=key_bits)
     # An anchor is crowded when its pieces alone would be about as large as a block.
@@ -153,7 +155,7 @@ def _search(
         found = _occurrences(block, pieces, received.filter(received["payload"].is_null()))
         return report(block, found).cast(arrow_schema)
 
-    return visit(blocks.rows, kinds.unionByName(members, allowMissingColumns=True), finish, schema)
+    return visit(blocks.rows, kinds.unionByName(members.drop("last_id"), allowMissingColumns=True), finish, schema)
 
 
 def _list_groups(block: AnchoredBlock, found: _Occurrences) -> pa.Table:
