@@ -11,6 +11,7 @@ Comparisons happen inside tiles of bounded size. A tile first prunes by signatur
 that still have a partner, and emits one link for each two components that it joins.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -31,8 +32,10 @@ SLICE_SHINGLES = 400_000
 ROW_SHINGLES = 500
 PAIRS_AT_ONCE = 1 << 16
 ANY_BAND = -1
+LINKS_PER_TASK = 1_000_000
 
 SKETCHES = "doc_id long, n_shingles long, digest binary, signature binary"
+LINKS = "one long, other long"
 
 
 def _bucket_members(originals: DataFrame, minhash: MinHash) -> DataFrame:
@@ -169,9 +172,26 @@ def _links(tiles: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFra
 
     signed = by_tile(tiles, "n_shingles", "signature")
     promising = signed.mapInArrow(lambda batches: _rows_with_partners(batches, minhash), signed.schema)
-    return by_tile(promising, "text").mapInArrow(
-        lambda batches: _confirmed_links(batches, minhash), "one long, other long"
-    )
+    return by_tile(promising, "text").mapInArrow(lambda batches: _confirmed_links(batches, minhash), LINKS)
+
+
+def _shortcuts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace a task's links by one from every node to the least node that those links lead to."""
+    ends = np.concatenate([np.zeros((0, 2), np.int64), *(np.column_stack(batch.columns) for batch in batches)])
+    nodes, ends = np.unique(ends, return_inverse=True)
+    root = np.arange(len(nodes))
+    while len(ends := ends[root[ends[:, 0]] != root[ends[:, 1]]]):
+        np.minimum.at(root, root[ends].max(axis=1), root[ends].min(axis=1))
+        while not np.array_equal(root, higher := root[root]):
+            root = higher
+    yield pa.record_batch({"one": nodes, "other": nodes[root]})
+
+
+def _components(links: DataFrame) -> DataFrame:
+    """Connected components. Tasks first shorten the paths among their own links, which saves passes over all."""
+    links = materialize(links)
+    n_tasks = max(math.ceil(links.count() / LINKS_PER_TASK), 1)
+    return connected_components(links.repartition(n_tasks).mapInArrow(_shortcuts, LINKS), "one", "other")
 
 
 def _relabelled(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -201,16 +221,16 @@ def find_near_copies(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame
             .where(F.col("doc_id") != F.col("first"))
             .drop("last")
         )
-        originals = worded.join(copies, ["doc_id", "digest"], "left_anti").dropDuplicates(["doc_id", "digest"])
+        originals = worded.join(copies, ["doc_id", "digest"], "left_anti")
 
         members = materialize(_bucket_members(originals, minhash))
         involved = members.select(F.explode(F.array("doc_id", "leader")).alias("doc_id")).distinct()
         candidates = materialize(originals.join(involved, "doc_id").join(texts, "doc_id").distinct())
 
         first_links = _links(_leader_tiles(members), candidates, minhash).union(copies.select("doc_id", "first"))
-        coarse = connected_components(first_links, "one", "other")
+        coarse = _components(first_links)
         labelled = materialize(_relabelled(members.withColumn("component", F.col("doc_id")), coarse))
-        merged = connected_components(_links(_remaining_tiles(labelled), candidates, minhash), "one", "other")
+        merged = _components(_links(_remaining_tiles(labelled), candidates, minhash))
 
         rows = sketches.select("doc_id", "n_shingles", F.col("doc_id").alias("component"))
         component = F.col("component")

@@ -21,8 +21,9 @@ def numbers(start: int, stop: int) -> str:
     return " ".join(map(str, range(start, stop)))
 
 
-@pytest.mark.parametrize("slice_shingles", [400_000, 6000])
-def test_components_agree_with_comparing_all_pairs(spark, monkeypatch, slice_shingles):
+@pytest.mark.parametrize(("slice_shingles", "links_per_task"), [(400_000, 1_000_000), (6000, 20)])
+def test_components_agree_with_comparing_all_pairs(spark, monkeypatch, slice_shingles, links_per_task):
+    monkeypatch.setattr(near_dedup, "LINKS_PER_TASK", links_per_task)
     monkeypatch.setattr(near_dedup, "SLICE_SHINGLES", slice_shingles)
     draw = random.Random(1)
     base, other, header, long = prose(draw, 120), prose(draw, 100), prose(draw, 60), prose(draw, 20_000)
