@@ -72,22 +72,23 @@ def checked_models(submissions: DataFrame, inputs: ModelInputs) -> DataFrame:
     )
 
 
+def _block_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    n_blocks = F.ceil(F.sum(F.size("values") + ROW_VALUES) / BLOCK_VALUES)
+    return rows.groupBy(*key).agg(F.count("*").alias("n_rows"), n_blocks.alias("n_blocks"))
+
+
 class _Tiling:
     """The blocks of the rows and the batches of the models that have each value of `key`."""
 
-    def __init__(self, rows: DataFrame, models: DataFrame, key: Sequence[str]):
-        n_blocks = F.ceil(F.sum(F.size("values") + ROW_VALUES) / BLOCK_VALUES)
+    def __init__(self, rows: DataFrame, block_counts: DataFrame, models: DataFrame, key: Sequence[str]):
         n_batches = F.ceil(F.sum(1 + F.pow(F.size("terms"), 2) / ENTRIES_PER_MODEL) / BATCH_MODELS)
+        batch_counts = models.groupBy(*key).agg(F.least(n_batches, F.count("*")).alias("n_batches"))
         self._rows, self._key = rows, list(key)
-        self.sizes = materialize(
-            rows.groupBy(*key)
-            .agg(F.count("*").alias("n_rows"), n_blocks.alias("n_blocks"))
-            .join(models.groupBy(*key).agg(F.least(n_batches, F.count("*")).alias("n_batches")), self._key)
-        )
+        self._sizes = materialize(block_counts.join(batch_counts, self._key))
 
     def _dealt(self, rows: DataFrame, own: str, place: Column, other: str, count: str) -> DataFrame:
         copies = F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-        sized = lookup(rows, self.sizes, self._key, "inner")
+        sized = lookup(rows, self._sizes, self._key, "inner")
         return sized.select(*rows.columns, F.col("n_rows").alias("n_rows"), place.alias(own), copies.alias(other))
 
     def apply(self, models: DataFrame, limit: timedelta, work: Callable, schema: pa.Schema) -> DataFrame:
@@ -105,8 +106,8 @@ def score_models(models: DataFrame, inputs: ModelInputs, limit: timedelta) -> tu
     Returns each model's `status`, `error`, `n_predictions` and `n_unkeyed` (those without date or ticker), and the
     predictions of the models that finished within `limit`, their script's time included.
     """
-    runnable = models.where(F.col("status") == OK)
-    tiling = _Tiling(inputs.rows, runnable, ["script_id"])
+    runnable, key = models.where(F.col("status") == OK), ["script_id"]
+    tiling = _Tiling(inputs.rows, _block_counts(inputs.rows, key), runnable, key)
     scores, z = materialize(tiling.apply(runnable, limit, terms.score_tile, terms.SCORES)), F.col("z")
     counts = scores.groupBy(*ENTRY_KEY).agg(
         F.bool_or(z.isNull()).alias("late"),
@@ -144,19 +145,26 @@ def _summed_over_blocks(sums: DataFrame, n_blocks: int, fan_in: int = 16) -> Dat
 
 
 def _fit(models: DataFrame, pairs: DataFrame, key: Sequence[str], limit: timedelta) -> DataFrame:
-    """Newton passes for all models at once. Returns the `fitted` parameters of those that converge in time."""
-    tiling, owner, state = _Tiling(pairs, models, key), list(ENTRY_KEY), from_arrow_schema(terms.SEARCHES)
-    n_blocks = tiling.sizes.agg(F.max("n_blocks")).first()[0] or 0
-    searching, finished = models.select(*owner, "seconds").to(state), []
-    while True:
+    """Newton passes for all models at once. Returns the `fitted` parameters of those that converge in time.
+
+    Whenever half of the models have finished, the others are batched anew. So the many late passes move only the
+    pairs that a few slow models read, and not all pairs once for every batch of the first pass.
+    """
+    owner, state = list(ENTRY_KEY), from_arrow_schema(terms.SEARCHES)
+    block_counts = materialize(_block_counts(pairs, key))
+    n_blocks = block_counts.agg(F.max("n_blocks")).first()[0] or 0
+    searching = models.select(*owner, "seconds").to(state)
+    finished, n_batched = [searching.limit(0)], math.inf
+    while n_searching := searching.count():
         trials = searching.join(models.drop("seconds"), owner)
+        if n_searching <= n_batched / 2:
+            tiling, n_batched = _Tiling(pairs, block_counts, trials, key), n_searching
         sums = _summed_over_blocks(tiling.apply(trials, limit, terms.training_sums, terms.SUMS), n_blocks)
         moved = materialize(sums.join(searching, owner).mapInArrow(terms.advance, state))
         in_time = moved.where(F.col("seconds") <= limit.total_seconds())
         finished.append(in_time.where("converged"))
         searching = in_time.where("NOT converged")
-        if searching.isEmpty():
-            return union_all(finished).select(*owner, F.zip_with("best", "step", lambda a, b: a + b).alias("fitted"))
+    return union_all(finished).select(*owner, F.zip_with("best", "step", lambda a, b: a + b).alias("fitted"))
 
 
 def train_models(models: DataFrame, inputs: ModelInputs, targets: DataFrame, limit: timedelta) -> DataFrame:
