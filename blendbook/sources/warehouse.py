@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
 from functools import cached_property, partial
@@ -18,7 +19,7 @@ from blendbook.functions.logic import all_of
 from blendbook.session import NO_SUCCESS_FILE, literal_table, shared_folder
 from blendbook.sources.files import Files
 from blendbook.sources.schemas import INPUT_TABLES, Table
-from blendbook.sources.versions import Conflict, Version, VersionedFolder
+from blendbook.sources.versions import VERSION_NAME, Conflict, Version, VersionedFolder
 
 PLAIN_NAME = re.compile(r"[A-Za-z0-9][\w.-]*")
 # A stream works off a backlog in steps of this size, and a stop loses one step at most.
@@ -44,6 +45,12 @@ def _store(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> Da
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def _with_version(scan: DataFrame) -> DataFrame:
+    """Add the number of the write that each row is read from."""
+    number = F.regexp_extract("_metadata.file_path", f"^.*/{VERSION_NAME.pattern}/", 1)
+    return scan.withColumn("_version", number.cast("int"))
+
+
 class Warehouse:
     """Input tables in `data_dir`, overlaid with what the jobs wrote to `output_dir`.
 
@@ -211,6 +218,8 @@ class Warehouse:
             return
         if kind == "upsert" and self._is_input(table):
             _store(self.table(table).join(stored, notes["key"], "semi"), f"{draft}/replaced")
+        if partitions:
+            notes["partitions"] = list(partitions)
         if isinstance(scope, DataFrame):
             notes["scope_schema"] = _store(scope, f"{draft}/scope").schema.jsonValue()
         elif scope is not None:
@@ -226,9 +235,16 @@ class Warehouse:
             if version.kind == "whole" and (through := version.notes.get("through", version.number)) > covered:
                 base, covered = version, through
         rows = self._whole(table, base) if base else self._initial(table, versions)
-        later = (version for version in versions if version.number > covered and version.kind != "whole")
-        for is_part, run in groupby(later, key=lambda version: version.kind == "part"):
-            rows = self._partly_replaced(rows, list(run)) if is_part else self._extended(rows, list(run))
+        later = [version for version in versions if version.number > covered and version.kind != "whole"]
+        has_scope_tables = any("scope_schema" in version.notes for version in later)
+
+        def step_for(version: Version) -> Callable[[DataFrame, list[Version]], DataFrame]:
+            if "scope" in version.notes:
+                return self._replaced_by_values
+            return self._replaced_by_keys if has_scope_tables and version.kind != "upsert" else self._extended
+
+        for step, run in groupby(later, key=step_for):
+            rows = step(rows, list(run))
         return rows
 
     def _initial(self, table: Table | str, versions: list[Version]) -> DataFrame:
@@ -264,13 +280,28 @@ class Warehouse:
             changes = changes.groupBy(*key).agg(newest).select("row.*")
         return untouched.unionByName(changes)
 
-    def _partly_replaced(self, rows: DataFrame, versions: list[Version]) -> DataFrame:
+    def _replaced_by_values(self, rows: DataFrame, versions: list[Version]) -> DataFrame:
         for version in versions:
-            if values := version.notes.get("scope"):
-                rows = rows.where(~all_of(F.col(name).eqNullSafe(value) for name, value in values.items()))
-            else:
-                schema = StructType.fromJson(version.notes["scope_schema"])
-                scope = self.spark.read.schema(schema).parquet(f"{version.path}/scope")
-                rows = rows.join(scope, schema.names, "anti").select(*rows.columns)
-            rows = rows.unionByName(self._scan([version]))
+            in_scope = all_of(F.col(name).eqNullSafe(value) for name, value in version.notes["scope"].items())
+            rows = rows.where(~in_scope).unionByName(self._scan([version]))
         return rows
+
+    def _replaced_by_keys(self, rows: DataFrame, versions: list[Version]) -> DataFrame:
+        """Apply any number of appends and replacements, with one join for each set of columns that scopes have.
+
+        Every submission is such a write. A row stays unless a later version has its key in scope.
+        """
+        scans, scope_folders = defaultdict(list), defaultdict(list)
+        for version in versions:
+            # Spark finds the partitions of one folder at a time; all other writes share a scan.
+            scans[version.number if "partitions" in version.notes else None].append(version)
+            if schema := version.notes.get("scope_schema"):
+                scope_folders[StructType.fromJson(schema).toNullable()].append(f"{version.path}/scope")
+        rows = rows.withColumn("_version", F.lit(0))
+        for together in scans.values():
+            rows = rows.unionByName(_with_version(self._scan(together)))
+        for schema, folders in scope_folders.items():
+            scopes = _with_version(self.spark.read.schema(schema).parquet(*folders))
+            same_key = [rows[name] == scopes[name] for name in schema.names]
+            rows = rows.join(scopes, [*same_key, rows["_version"] < scopes["_version"]], "anti")
+        return rows.drop("_version")

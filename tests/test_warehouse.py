@@ -1,3 +1,4 @@
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -42,6 +43,32 @@ def test_a_scope_is_cleared_even_if_nothing_takes_its_place(spark, warehouse):
     assert tuples(stored) == [(None, 3), (day("2024-01-12"), 2)]
 
 
+def test_any_number_of_replacements_costs_one_join_per_kind_of_scope(spark, tmp_path, pairs):
+    # A folder further up that is named like a version must not be taken for one.
+    warehouse = Warehouse(spark, None, str(tmp_path / "v000000099" / "output"))
+    expected = [(None, 0), ("a", 0), ("b", 0), ("kept", 9)]
+    warehouse.replace("t", pairs(*expected))
+    writes = [
+        ("key", "a", [("a", 1), ("a", 2)]),
+        (None, None, [("a", 3), ("b", 3)]),
+        ("value", 2, [("c", 2)]),
+        ("key", "b", []),
+        ("key", "c", [("c", 4)]),
+        (None, None, [("b", 2), ("c", 5)]),
+        ("key", "d", [("d", 6)]),
+    ]
+    for column, chosen, new in writes:
+        if column:
+            scope = literal_table(spark, [(chosen,)], pairs().select(column).schema)
+            warehouse.replace("t", pairs(*new), scope, partition_by=["value"] * (chosen == "c"))
+        else:
+            warehouse.append("t", pairs(*new))
+        expected = [row for row in expected if not (column and chosen in row)] + new
+    table = warehouse.table("t")
+    assert Counter(tuples(table)) == Counter(expected)
+    assert table._jdf.queryExecution().analyzed().toString().count("Join LeftAnti") == 2
+
+
 def test_a_write_that_stops_half_way_is_invisible(warehouse, pairs, stop_before_commit):
     warehouse.append("t", pairs(("a", 1)))
     with stop_before_commit("t"):
