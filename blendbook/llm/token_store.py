@@ -2,7 +2,7 @@
 
 A store is a folder with these entries:
 
-    dictionary      the dictionary; empty if the corpus was too small to train one
+    dictionary      the dictionary; empty if the corpus had too few short documents to train one
     shards/*.zst    one frame per document; by file name and position, the documents are in ascending order of id
     index/          Parquet: doc_id, shard, byte_offset, n_bytes, token_offset (within the shard), n_tokens
     shard_starts/   Parquet: shard, shard_start (the ids in all earlier shards)
@@ -35,8 +35,8 @@ from blendbook.sources.files import Files, arrow_location
 
 SHARD_BYTES = 32 << 20
 DICTIONARY_BYTES = 110 << 10
-# A dictionary helps most where a frame has no history yet, so it is trained on this much of each sampled document.
-SAMPLE_CHARACTERS = 2048
+# A dictionary helps where a frame has little history of its own, so it is trained on texts of up to this size.
+SHORT_TEXT_BYTES = 8 << 10
 
 INDEX = "doc_id long, shard string, byte_offset long, n_bytes long, token_offset long, n_tokens long"
 SHARD_STARTS = "shard string, shard_start long"
@@ -56,7 +56,7 @@ def _train_dictionary(texts: DataFrame, encoder: Broadcast, manifest: dict, n_do
             arrays = _serialised(encoder.value, batch["text"], manifest)
             yield pa.record_batch({"ids": [ids.tobytes() for ids in arrays]})
 
-    drawn = texts.select(F.xxhash64("doc_id").alias("draw"), F.substring("text", 1, SAMPLE_CHARACTERS).alias("text"))
+    drawn = texts.where(F.octet_length("text") <= SHORT_TEXT_BYTES).select(F.xxhash64("doc_id").alias("draw"), "text")
     # Twice the share that is needed is drawn first, so that few texts reach the sort.
     share = min(1.0, 2 * n_documents / max(texts.count(), 1))
     sample = drawn.where(F.col("draw") / 2.0**64 + 0.5 <= share).orderBy("draw", "text").limit(n_documents)
@@ -123,9 +123,10 @@ def write_tokens(
 ) -> None:
     """Encode every document, append `end_id`, and write a new store into a folder that doesn't exist yet.
 
-    The dictionary is trained on at most `dictionary_documents`, drawn by a hash of their ids; it changes the size
-    of the files, never their content. A null or empty text is stored as its end id. Rows that share an id are all
-    stored, in the order of their texts. Executors write the shards through Arrow's file systems.
+    The dictionary is trained on the whole id arrays of at most `dictionary_documents` short documents, drawn by a
+    hash of their ids; it changes the size of the files, never their content. A null or empty text is stored as its
+    end id. Rows that share an id are all stored, in the order of their texts. Executors write the shards through
+    Arrow's file systems.
     """
     spark, files = docs.sparkSession, Files(docs.sparkSession)
     if files.exists(folder):
