@@ -14,7 +14,7 @@ from blendbook.llm.line_dedup import apply_bitmaps, keep_bitmaps
 from blendbook.llm.minhash import MinHash
 from blendbook.llm.near_dedup import find_near_copies
 from blendbook.llm.neighbours import build_index, search_index
-from blendbook.llm.packing import cut_documents, pack_pieces
+from blendbook.llm.packing import assemble_sequences, cut_documents, pack_pieces
 from blendbook.llm.quality import QualityModel, fit_quality_model, score_quality
 from blendbook.llm.sentence_pieces import decode_pieces, encode_pieces
 from blendbook.llm.substring_dedup import remove_repeats
@@ -39,10 +39,19 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_copies(read_table(spark, data_dir, "documents"))
 
 
+def _pieces(docs: DataFrame) -> DataFrame:
+    return cut_documents(docs, tokenizer_file(BYTE_VOCABULARY), SEQUENCE_TOKENS, end_id=0)
+
+
 def packing_plan(docs: DataFrame) -> DataFrame:
     """The place of every piece of these documents in sequences of 2048 tokens, with a checksum of its ids."""
-    pieces = cut_documents(docs, tokenizer_file(BYTE_VOCABULARY), SEQUENCE_TOKENS, end_id=0)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pack_pieces(_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def planned_sequences(docs: DataFrame, plan: DataFrame) -> DataFrame:
+    """The token sequences that the `packing_plan` of these documents describes. No `doc_id` may occur twice."""
+    places = plan.select("doc_id", "piece", "sequence_id", "offset")
+    return assemble_sequences(_pieces(docs).join(places, ["doc_id", "piece"]))
 
 
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
