@@ -4,18 +4,25 @@ Every stage takes (spark, docs, sf_dir) and works on all that the stage before i
 columns that they were given, whatever those are called. Rows without `doc_id` go. A null text counts as empty and
 stays null. The stages that shorten texts keep every document and bring `n_chars` up to date. Repeated rows become
 one with the near copies. An empty table passes through as an empty table.
+
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
 
+from argparse import ArgumentParser
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blendbook.llm.jobs import packing_plan, quality_model, read_table
+from blendbook.llm.jobs import packing_plan, planned_sequences, quality_model, read_table
 from blendbook.llm.line_dedup import without_shared_lines
 from blendbook.llm.minhash import MinHash
 from blendbook.llm.near_dedup import without_near_copies
 from blendbook.llm.quality import without_poor_quality
 from blendbook.llm.substring_dedup import without_repeats
-from blendbook.session import materialize, scratch_scope
+from blendbook.session import build_session, materialize, scratch_scope
+from blendbook.sources.files import Files
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
@@ -66,3 +73,38 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in cleaning:
             docs = materialize(stage(spark, docs, sf_dir))
         return keep(last(spark, docs, sf_dir))
+
+
+def _written_once(spark: SparkSession, output_dir: str, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The table `name`, which is computed unless it is there. It gets that name only when it is complete."""
+    files, table = Files(spark), f"{output_dir}/{name}.parquet"
+    if not files.exists(table):
+        draft = files.new_folder(output_dir, "_draft-")
+        try:
+            with scratch_scope(spark):
+                compute().write.parquet(f"{draft}/{name}")
+            files.rename(f"{draft}/{name}", table)
+        finally:
+            files.discard(draft)
+    return spark.read.parquet(table)
+
+
+def write_sequences(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
+    """Apply the stages as `run` does, keep each result in `output_dir`, and add the token ids as `sequences`.
+
+    Returns that table: per `sequence_id` its `ids`, and the `doc_ids` and `lengths` of its pieces. A call that was
+    cut short goes on after its last complete stage, so every corpus needs an output folder of its own.
+    """
+    results = [read_table(spark, sf_dir, "documents")]
+    for name, stage in STAGES:
+        results.append(_written_once(spark, output_dir, name, partial(stage, spark, results[-1], sf_dir)))
+    cleaned, plan = results[-2:]
+    return _written_once(spark, output_dir, "sequences", partial(planned_sequences, cleaned, plan))
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="where each stage's result and the sequences go")
+    arguments = parser.parse_args()
+    write_sequences(build_session(), arguments.data_dir, arguments.output_dir)
