@@ -1,10 +1,11 @@
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from blendbook.llm.jobs import read_table
 from blendbook.session import materialize
 from tests.llm import brute_force
-from tests.llm.support import ODD_TEXTS, corpus
+from tests.llm.support import ODD_TEXTS, corpus, unpacked
 from tests.support import sample_dir, tuples
 
 
@@ -37,3 +38,29 @@ def test_a_run_returns_packed_pieces(spark):
     packed = corpus_pipeline.run(spark, sample_dir("sf0.001"))
     assert packed.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
     assert 100 < packed.where("piece = 0").count() < 200
+
+
+def test_a_stopped_run_goes_on_and_its_sequences_hold_the_cleaned_texts(spark, tmp_path, monkeypatch):
+    def stop(*arguments):
+        raise OSError("simulated stop")
+
+    def write_without(stopped: str):
+        with monkeypatch.context() as patch:
+            stages = [(name, stop if name == stopped else stage) for name, stage in corpus_pipeline.STAGES]
+            patch.setattr(corpus_pipeline, "STAGES", stages)
+            return corpus_pipeline.write_sequences(spark, sample_dir("sf0.001"), str(tmp_path))
+
+    with pytest.raises(OSError, match="simulated stop"):
+        write_without("line_dedup")
+    assert [path.name for path in tmp_path.iterdir()] == ["quality_classifier.parquet"]
+    written = tuples(write_without("quality_classifier"), "sequence_id", "ids")
+    sequences = {sequence_id: unpacked(ids) for sequence_id, ids in written}
+    assert max(map(len, sequences.values())) <= 2048
+
+    cleaned, plan = (read_table(spark, str(tmp_path), name) for name, _ in corpus_pipeline.STAGES[-2:])
+    expected = {doc_id: ids for doc_id, *_, ids in brute_force.stored_ids(tuples(cleaned, "doc_id", "text"), end_id=0)}
+    rebuilt = {doc_id: [] for doc_id in expected}
+    for doc_id, _, sequence_id, offset, length in tuples(plan, "doc_id", "piece", "sequence_id", "offset", "length"):
+        rebuilt[doc_id] += sequences[sequence_id][offset : offset + length]
+    assert rebuilt == expected
+    assert sum(map(len, sequences.values())) == sum(map(len, expected.values()))
