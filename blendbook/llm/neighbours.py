@@ -81,7 +81,7 @@ def _search_tile(trees: pa.Table, block: pa.Table, k: int, relaxation: float) ->
 
 
 def search_index(
-    index: DataFrame, queries: DataFrame, k: int, relaxation: float = 2.0, block_values: int = BLOCK_VALUES
+    index: DataFrame, queries: DataFrame, k: int, relaxation: float = 1.0, block_values: int = BLOCK_VALUES
 ) -> DataFrame:
     """Each query's `k` largest inner products that were found: `query_id`, `rank` (from 1), `vec_id` and `score`.
 

@@ -82,12 +82,14 @@ def build_trees(ids: np.ndarray, vectors: np.ndarray, leaf_size: int) -> list[Va
 class TreeSearch:
     """The `k` best `ids` and `scores` for each query; `found` is false where the tree had fewer.
 
-    A subtree is skipped if `relaxation` times its distance by the triangle inequality exceeds the distance of the
-    query's k-th best so far. `compared` counts the pairs of a query and a vector that weren't skipped.
+    A subtree is skipped if its distance by the triangle inequality exceeds the distance of the query's k-th best so
+    far. The lift keeps a shorter vector at an offset from every query, and only the distance beyond that offset counts
+    `relaxation` times. `compared` counts the pairs of a query and a vector that weren't skipped.
     """
 
     def __init__(self, tree: VantageTree, query_ids: np.ndarray, queries: np.ndarray, k: int, relaxation: float):
         self._tree, self._points = tree, _lifted(tree.vectors)
+        self._offsets = _distance(np.linalg.norm(self._points[:, :-1], axis=1))
         self._query_ids, self._queries, self._relaxation = query_ids, queries, relaxation
         self._directions = np.column_stack([_scaled(queries)[0], np.zeros(len(queries))])
         self.ids = np.full((len(queries), k), NO_ID)
@@ -117,7 +119,9 @@ class TreeSearch:
             self._descend(2 * node + 1, (start + stop) // 2, stop, queries[to_near > to_far])
 
     def _backtrack(self, node: int, start: int, stop: int, queries: np.ndarray, bounds: np.ndarray) -> None:
-        hopeful = self._relaxation * (bounds - DISTANCE_SLACK) <= _distance(self._cosines[queries, -1])
+        least = bounds - DISTANCE_SLACK
+        beyond = np.maximum(least - self._offsets[start:stop].max(initial=0), 0)
+        hopeful = least + (self._relaxation - 1) * beyond <= _distance(self._cosines[queries, -1])
         queries, bounds = queries[hopeful], bounds[hopeful]
         if node >= len(self._tree.vantages):
             self._scan(start, stop, queries[self._homes[queries] != node])

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from blendbook.llm import jobs
 from blendbook.llm.neighbours import build_index, recall, search_index
 from blendbook.llm.vantage_tree import TreeSearch, build_tree
 from blendbook.session import literal_table
@@ -37,7 +38,7 @@ def test_small_tables_give_all_the_candidates_that_they_have(spark, n_vectors):
 
 
 @pytest.mark.parametrize("length_spread", [0, 0.5])
-def test_the_default_relaxation_finds_nine_in_ten(spark, length_spread):
+def test_relaxation_two_finds_nine_in_ten(spark, length_spread):
     draw = np.random.default_rng(2)
     vectors = draw.normal(size=(30, 64))[draw.integers(0, 30, 6000)] + draw.normal(size=(6000, 64))
     vectors *= draw.lognormal(sigma=length_spread, size=(6000, 1))
@@ -45,10 +46,37 @@ def test_the_default_relaxation_finds_nine_in_ten(spark, length_spread):
     products[np.arange(300), np.arange(0, 6000, 20)] = -np.inf
     exact = [(20 * row, int(other)) for row, best in enumerate(np.argsort(-products)[:, :20]) for other in best]
     table = vector_table(spark, enumerate(vectors.tolist()))
-    found = search_index(build_index(table), table.where("vec_id % 20 = 0"), k=20)
+    found = search_index(build_index(table), table.where("vec_id % 20 = 0"), k=20, relaxation=2)
     assert recall(found, literal_table(spark, exact, "query_id long, vec_id long")) >= 0.9
 
 
+def crowded_vectors(longest: float) -> tuple[np.ndarray, np.ndarray]:
+    """Unit vectors, a third of them near copies, with one longer vector; and the neighbours of every twentieth."""
+    draw = np.random.default_rng(4)
+    vectors = draw.normal(size=(3000, 64))
+    vectors[:1000] = draw.normal(size=64) + 0.1 * draw.normal(size=(1000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[-1] *= longest
+    products = vectors[::20] @ vectors.T
+    products[np.arange(150), np.arange(0, 3000, 20)] = -np.inf
+    return vectors, np.argsort(-products)[:, :20]
+
+
+def test_the_job_finds_every_neighbour_among_near_copies_that_are_not_the_longest(spark, tmp_path):
+    vectors, best = crowded_vectors(longest=1.1)
+    vector_table(spark, enumerate(vectors.tolist())).write.parquet(str(tmp_path / "embeddings.parquet"))
+    exact = {(20 * row, place + 1, int(other)) for (row, place), other in np.ndenumerate(best)}
+    assert set(tuples(jobs.nearest_neighbours(spark, str(tmp_path)), "query_id", "rank", "vec_id")) == exact
+
+
+@pytest.mark.parametrize("longest", [1.02, 1.1, 1.4])
+def test_a_longer_vector_does_not_hide_near_copies_from_a_relaxed_search(longest):
+    vectors, best = crowded_vectors(longest)
+    ids = np.arange(len(vectors))
+    found = TreeSearch(build_tree(ids, vectors, leaf_size=128), ids[::20], vectors[::20], 20, relaxation=2).ids
+    assert np.mean([np.isin(exact, own) for exact, own in zip(best, found)]) >= 0.95
+
+
 def test_the_triangle_inequality_prunes_and_more_so_when_relaxed():
     points = np.random.default_rng(3).normal(size=(4000, 5))
     points /= np.linalg.norm(points, axis=1, keepdims=True)
