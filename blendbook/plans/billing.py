@@ -121,7 +121,8 @@ def ledger_late_usage_merge(spark: SparkSession, data_dir: str, output_dir: str
     def merge() -> DataFrame:
         due = charges.whole_run_charges(_priced_usage(warehouse))
         changes = materialize(charges.corrections(due, warehouse.table(LEDGER)))
-        warehouse.upsert(LEDGER, charges.ledger_rows(changes, charges.RUN), LEDGER.key)
+        # A run that the ledger holds twice has two changes, but only one charge.
+        warehouse.upsert(LEDGER, charges.ledger_rows(changes, charges.RUN).distinct(), LEDGER.key)
         return changes
 
     return warehouse.atomically(LEDGER, merge)

@@ -51,6 +51,10 @@ def _with_version(scan: DataFrame) -> DataFrame:
     return scan.withColumn("_version", number.cast("int"))
 
 
+def _same_key(left: DataFrame, right: DataFrame, key: Sequence[str], nulls_match: bool) -> list[Column]:
+    return [left[name].eqNullSafe(right[name]) if nulls_match else left[name] == right[name] for name in key]
+
+
 class Warehouse:
     """Input tables in `data_dir`, overlaid with what the jobs wrote to `output_dir`.
 
@@ -115,7 +119,7 @@ class Warehouse:
         self._write(table, "append", rows, batch, **notes)
 
     def upsert(self, table: Table | str, rows: DataFrame, key: Sequence[str], batch: Batch | None = None) -> None:
-        """Add rows, each in place of the row that had its key."""
+        """Add rows in place of the earlier rows that had their keys. Null is a key like any other."""
         self.atomically(table, partial(self._write, table, "upsert", rows, batch, key=list(key)))
 
     def replace(
@@ -217,7 +221,9 @@ class Warehouse:
             self.files.discard(draft)
             return
         if kind == "upsert" and self._is_input(table):
-            _store(self.table(table).join(stored, notes["key"], "semi"), f"{draft}/replaced")
+            old = self.table(table)
+            same_key = _same_key(old, stored, notes["key"], nulls_match=True)
+            _store(old.join(stored, same_key, "semi"), f"{draft}/replaced")
         if partitions:
             notes["partitions"] = list(partitions)
         if isinstance(scope, DataFrame):
@@ -236,12 +242,9 @@ class Warehouse:
                 base, covered = version, through
         rows = self._whole(table, base) if base else self._initial(table, versions)
         later = [version for version in versions if version.number > covered and version.kind != "whole"]
-        has_scope_tables = any("scope_schema" in version.notes for version in later)
 
         def step_for(version: Version) -> Callable[[DataFrame, list[Version]], DataFrame]:
-            if "scope" in version.notes:
-                return self._replaced_by_values
-            return self._replaced_by_keys if has_scope_tables and version.kind != "upsert" else self._extended
+            return self._replaced_by_values if "scope" in version.notes else self._replaced_by_keys
 
         for step, run in groupby(later, key=step_for):
             rows = step(rows, list(run))
@@ -266,20 +269,6 @@ class Warehouse:
         late = self._input_files(table) - {*folded} if folded is not None and self._is_input(table) else ()
         return rows.unionByName(self.spark.read.schema(rows.schema).parquet(*map(unquote, late))) if late else rows
 
-    def _extended(self, rows: DataFrame, versions: list[Version]) -> DataFrame:
-        """Apply any number of appends and upserts in one step."""
-        changes = self._scan(versions)
-        upserts = [version for version in versions if version.kind == "upsert"]
-        if not upserts:
-            return rows.unionByName(changes)
-        key = upserts[-1].notes["key"]
-        untouched = rows.join(changes, key, "anti").select(*rows.columns)
-        if len(versions) > 1:
-            # Version folders sort by age, so the greatest file path holds a key's newest row.
-            newest = F.max_by(F.struct(*changes.columns), "_metadata.file_path").alias("row")
-            changes = changes.groupBy(*key).agg(newest).select("row.*")
-        return untouched.unionByName(changes)
-
     def _replaced_by_values(self, rows: DataFrame, versions: list[Version]) -> DataFrame:
         for version in versions:
             in_scope = all_of(F.col(name).eqNullSafe(value) for name, value in version.notes["scope"].items())
@@ -287,21 +276,28 @@ class Warehouse:
         return rows
 
     def _replaced_by_keys(self, rows: DataFrame, versions: list[Version]) -> DataFrame:
-        """Apply any number of appends and replacements, with one join for each set of columns that scopes have.
+        """Apply any number of appends, upserts and replacements, with one join for each kind of scope.
 
-        Every submission is such a write. A row stays unless a later version has its key in scope.
+        Every submission is such a write. A row stays unless a later version has its key in scope. The scope of an
+        upsert is the keys of its own rows, and an append has none.
         """
         scans, scope_folders = defaultdict(list), defaultdict(list)
         for version in versions:
             # Spark finds the partitions of one folder at a time; all other writes share a scan.
             scans[version.number if "partitions" in version.notes else None].append(version)
             if schema := version.notes.get("scope_schema"):
-                scope_folders[StructType.fromJson(schema).toNullable()].append(f"{version.path}/scope")
+                scope_folders[version.kind, StructType.fromJson(schema).toNullable()].append(f"{version.path}/scope")
+            elif version.kind == "upsert":
+                columns = StructType.fromJson(version.notes["schema"]).toNullable()
+                key = StructType([columns[name] for name in version.notes["key"]])
+                scope_folders[version.kind, key].append(version.folder)
+        if not scope_folders:
+            return rows.unionByName(self._scan(versions))
         rows = rows.withColumn("_version", F.lit(0))
         for together in scans.values():
             rows = rows.unionByName(_with_version(self._scan(together)))
-        for schema, folders in scope_folders.items():
+        for (kind, schema), folders in scope_folders.items():
             scopes = _with_version(self.spark.read.schema(schema).parquet(*folders))
-            same_key = [rows[name] == scopes[name] for name in schema.names]
+            same_key = _same_key(rows, scopes, schema.names, nulls_match=kind == "upsert")
             rows = rows.join(scopes, [*same_key, rows["_version"] < scopes["_version"]], "anti")
         return rows.drop("_version")

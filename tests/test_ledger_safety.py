@@ -70,6 +70,12 @@ def test_streamed_balances_follow_upserts_and_ignore_compaction(data, run, wareh
     assert_balances(3, 4, "paid again")
 
 
+def test_a_merge_charges_a_doubly_booked_run_once(data, run, warehouse):
+    data.add(user_transactions=[booking("run", "7"), booking("run", "8")])
+    run(billing.ledger_late_usage_merge)
+    assert tuples(warehouse.table(LEDGER), "workflow_id", "amount") == [("paid", 5), ("run", 2)]
+
+
 def test_a_later_update_starts_its_search_for_the_watermarks_where_they_stood(data, run, warehouse):
     data.add(user_transactions=[booking("old", "1"), booking("day", "1", "bq-sandbox", "2024-05-02")])
     run(billing.ledger_update)

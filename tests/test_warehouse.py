@@ -27,6 +27,32 @@ def test_writes_apply_in_order(warehouse, pairs):
     assert tuples(warehouse.table("t")) == [("z", 0)]
 
 
+def test_an_upsert_replaces_only_earlier_rows_with_its_own_keys(warehouse, pairs):
+    warehouse.replace("t", pairs(("a", 0), ("b", 0)))
+    warehouse.append("t", pairs(("a", 1), ("a", 2), (None, 3), (None, 4)))
+    warehouse.upsert("t", pairs(("b", 5)), ["key"])
+    warehouse.append("t", pairs(("b", 6)))
+    expected = Counter([("a", 0), ("a", 1), ("a", 2), (None, 3), (None, 4), ("b", 5), ("b", 6)])
+    assert Counter(tuples(warehouse.table("t"))) == expected
+    warehouse.compact("t")
+    assert Counter(tuples(warehouse.table("t"))) == expected
+
+
+def test_each_upsert_goes_by_its_own_key_columns(warehouse, pairs):
+    warehouse.replace("t", pairs(("a", 0), ("b", 1), ("c", 2)))
+    warehouse.upsert("t", pairs(("a", 1)), ["key"])
+    warehouse.upsert("t", pairs(("d", 2)), ["value"])
+    assert tuples(warehouse.table("t")) == [("a", 1), ("b", 1), ("d", 2)]
+
+
+def test_a_null_key_is_upserted_alike_before_and_after_compaction(warehouse, pairs):
+    for value in range(3):
+        warehouse.upsert("t", pairs((None, value)), ["key"])
+        assert tuples(warehouse.table("t")) == [(None, value)]
+        if value == 1:
+            warehouse.compact("t")
+
+
 def test_input_tables_are_overlaid_and_stay_untouched(spark, data, warehouse):
     data.add(user_transactions=[booking("old", "1")])
     before = sorted(Path(data.path).rglob("*"))
