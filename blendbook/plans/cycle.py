@@ -33,7 +33,7 @@ def _play(
     entrants = submissions_of(warehouse, joined.join(warehouse.table(MODELS), key, "semi"))
 
     def predict(panel: DataFrame) -> DataFrame:
-        return materialize(usable_predictions(run_submissions(entrants, panel, limit)[1]))
+        return materialize(usable_predictions(run_submissions(entrants, panel, limit).predictions()))
 
     holdout, live = concurrently(
         spark,
