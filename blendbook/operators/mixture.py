@@ -3,22 +3,27 @@
 Call the probability that a user gave to the true class of a case their likelihood. The best mixture
 maximises the mean logarithm of the weighted sum of likelihoods, over weights that are non-negative and
 sum to 1. Users and cases both grow without bound, so the problem is kept as sparse tables.
+
+Most predictions come from the few users who cover much of the market. Theirs are shuffled once, into a list beside
+each case, so that a pass only scans them. Everybody else's are rows that a pass joins to the cases.
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property, partial
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blendbook.functions.losses import MIN_PROBABILITY, likelihood, surprise, weighted_mean
-from blendbook.operators.blending import fill_value, in_span, usable_predictions
+from blendbook.operators.blending import fill_value, in_span, is_usable, usable_predictions
+from blendbook.operators.case_lists import case_lists
 from blendbook.operators.joins import lookup, union_all
+from blendbook.operators.participants import ENTRY_KEY
 from blendbook.operators.scoring import binary
 from blendbook.operators.vector_sums import VectorSums
 from blendbook.session import literal_table, materialize, scratch_scope, ship_with_tasks
@@ -31,6 +36,10 @@ CASE_KEY = ("key_high", "key_low")
 NEAR_CERTAIN = 1e-3
 # The weights of this many users are a vector of 8 MB, which can be sent to every task.
 MAX_BROADCAST_USERS = 1_000_000
+# Of a fit's users with this many predictions, those with the most are listed. That bounds a case's list.
+MIN_LISTED_PREDICTIONS = 2000
+MAX_LISTED_USERS = 512
+LISTED_USERS = "fit bigint, user_id string, place int"
 
 
 class NoTargetsError(ValueError):
@@ -46,6 +55,20 @@ def gain(pred: Column, floor: float) -> Column:
     return F.greatest(likelihood(F.col("target_variable"), pred), F.lit(floor)) - F.col("fill")
 
 
+def _listed_users(users: DataFrame) -> dict[int, list[str]]:
+    rank = F.row_number().over(Window.partitionBy("fit").orderBy(F.desc("n"), "user_id")).alias("rank")
+    ranked = users.where(F.col("n") >= MIN_LISTED_PREDICTIONS).select("fit", rank, "user_id")
+    listed = {}
+    for fit, _, user in sorted(ranked.where(F.col("rank") <= MAX_LISTED_USERS).collect()):
+        listed.setdefault(fit, []).append(user)
+    return listed
+
+
+def _places(spark: SparkSession, listed: dict[int, list[str]]) -> DataFrame:
+    places = ((fit, user, place) for fit, users in listed.items() for place, user in enumerate(users))
+    return F.broadcast(literal_table(spark, places, LISTED_USERS))
+
+
 @dataclass
 class MixtureProblem:
     """Any number of independent mixtures, told apart by the id `fit`, that are solved in the same passes.
@@ -53,25 +76,43 @@ class MixtureProblem:
     users: fit, user_id and the columns that name the fit.
     cases: fit, the case key, target_variable, copies (how often the case counts) and fill.
     cells: fit, the case key, user_id and pred.
+    listed: per fit, the users who have no cells. If there are any, the cases have the `places` in that list of
+        those who predicted them, and their `preds`.
     """
 
     users: DataFrame
     cases: DataFrame
     cells: DataFrame
+    listed: dict[int, list[str]] = field(default_factory=dict)
 
     @classmethod
-    def of_predictions(cls, predictions: DataFrame, targets: DataFrame, by: Sequence[str] = ("challenge",)) -> Self:
-        """One mixture per group of `by`, over the challenge's targets in the dates that the group predicted."""
-        usable = usable_predictions(predictions, by).withColumn("fit", F.xxhash64(*by))
-        usable = materialize(usable.select("fit", *by, *_case_key(), "user_id", "obs_date", "pred"))
-        users = materialize(
-            usable.groupBy("fit", *by, "user_id").agg(F.min("obs_date").alias("first"), F.max("obs_date").alias("last"))
-        )
+    def of_predictions(
+        cls,
+        predictions: DataFrame,
+        targets: DataFrame,
+        by: Sequence[str] = ("challenge",),
+        among: DataFrame | None = None,
+    ) -> Self:
+        """One mixture per group of `by`, over the challenge's targets in the dates that the group predicted.
+
+        With `among`, only its pairs of challenge and user_id take part.
+        """
+
+        def admitted(rows: DataFrame) -> DataFrame:
+            return rows if among is None else lookup(rows, among, ENTRY_KEY, "semi")
+
+        stated = predictions.where(is_usable()).withColumn("fit", F.xxhash64(*by))
+        extent = F.min("obs_date").alias("first"), F.max("obs_date").alias("last"), F.count("*").alias("n")
+        users = materialize(admitted(stated.groupBy("fit", *by, "user_id").agg(*extent)))
+        listed = _listed_users(users)
+        places = _places(users.sparkSession, listed)
+        others = admitted(stated.join(places, ["fit", "user_id"], "anti"))
+        cells = materialize(usable_predictions(others, ["fit"]).select("fit", *_case_key(), "user_id", "pred"))
         spans = users.groupBy("fit", "challenge").agg(
             F.count("*").alias("n_users"), F.min("first").alias("first_date"), F.max("last").alias("last_date")
         )
         outcomes = in_span(binary(targets), materialize(spans))
-        certain = usable.where(~F.col("pred").between(NEAR_CERTAIN, 1 - NEAR_CERTAIN)).select("fit", *CASE_KEY, "pred")
+        certain = cells.where(~F.col("pred").between(NEAR_CERTAIN, 1 - NEAR_CERTAIN)).select("fit", *CASE_KEY, "pred")
         per_key = (
             union_all([outcomes.select("fit", *_case_key(), "obs_date", "target_variable", "n_users"), certain])
             .groupBy(*CASE_KEY, "fit")
@@ -82,9 +123,14 @@ class MixtureProblem:
                 F.count("pred").alias("n_present"),
             )
         )
-        classes = F.posexplode("counts").alias("target_variable", "copies")
-        cases = per_key.select("fit", *CASE_KEY, "obs_date", fill_value().alias("fill"), classes).where("copies > 0")
-        return cls(users.drop("first", "last"), materialize(cases), usable.select("fit", *CASE_KEY, "user_id", "pred"))
+        kept = ["fit", *CASE_KEY, "obs_date", fill_value().alias("fill")]
+        if listed:
+            placed = stated.join(places, ["fit", "user_id"]).select(*_case_key(), "place", "pred")
+            per_key = per_key.join(case_lists(placed, CASE_KEY, NEAR_CERTAIN), list(CASE_KEY), "left")
+            per_key = per_key.withColumn("n_present", F.col("n_present") + F.zeroifnull("n_certain"))
+            kept += ["places", "preds"]
+        cases = per_key.select(*kept, F.posexplode("counts").alias("target_variable", "copies")).where("copies > 0")
+        return cls(users.select("fit", *by, "user_id"), materialize(cases), cells, listed)
 
     @classmethod
     def of_columns(cls, pairs: DataFrame, models: Sequence[str]) -> Self:
@@ -99,7 +145,19 @@ class MixtureProblem:
         own_dates = self.users.select("fit", F.col(date_column).alias("obs_date"))
         fits = own_dates.distinct().intersect(self.cases.select("fit", "obs_date").distinct())
         kept = F.col("fit").isin([row.fit for row in fits.collect()])
-        return type(self)(self.users.where(kept), self.cases.where(kept), self.cells.where(kept))
+        return type(self)(self.users.where(kept), self.cases.where(kept), self.cells.where(kept), self.listed)
+
+    def named(self, rows: DataFrame) -> DataFrame:
+        """Put the user_id of a listed user for the `place` of each row."""
+        return rows.join(_places(rows.sparkSession, self.listed), ["fit", "place"]).drop("place")
+
+    def unlisted(self) -> Self:
+        """The same problem with a cell for every prediction of a case."""
+        if not self.listed:
+            return self
+        entries = F.inline(F.arrays_zip("places", "preds")).alias("place", "pred")
+        cells = self.named(self.cases.dropDuplicates(list(CASE_KEY)).select("fit", *CASE_KEY, entries))
+        return type(self)(self.users, self.cases.drop("places", "preds"), self.cells.unionByName(materialize(cells)))
 
     @cached_property
     def case_counts(self) -> dict[int, int]:
@@ -107,7 +165,7 @@ class MixtureProblem:
         return dict(self.cases.groupBy("fit").agg(F.sum("copies")).collect())
 
     def pulled_gains(self, cases: DataFrame, floor: float = 0.0) -> DataFrame:
-        """Each prediction's gain times the `pull` of its case, as fit, user_id and `own`."""
+        """Each cell's gain times the `pull` of its case, as fit, user_id and `own`."""
         pulls = cases.select(*CASE_KEY, "target_variable", "fill", "pull")
         own = gain(F.col("pred"), floor) * F.col("pull")
         return lookup(self.cells, pulls, CASE_KEY, "inner").select("fit", "user_id", own.alias("own"))
@@ -186,5 +244,5 @@ def expectation_maximisation(problem: MixtureProblem, steps: int) -> DataFrame:
     if not problem.case_counts:
         return weights.withColumn("fit_loss", F.lit(None).cast("double")).limit(0)
     if n_users <= MAX_BROADCAST_USERS:
-        return _steps_on_a_vector(problem, steps)
-    return _steps_on_a_table(problem, weights, steps)
+        return _steps_on_a_vector(problem.unlisted(), steps)
+    return _steps_on_a_table(problem.unlisted(), weights, steps)

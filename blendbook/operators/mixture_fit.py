@@ -13,9 +13,8 @@ Log-loss clips a blend at 1e-15, which leaves flat spots. To stay convex, the fi
 instead. That moves no blend by more than 1e-15.
 """
 
-import json
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import partial
 from itertools import batched
@@ -26,8 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blendbook.functions.logic import mapped
-from blendbook.functions.losses import MIN_PROBABILITY, clipped
+from blendbook.functions.losses import MIN_PROBABILITY
 from blendbook.operators.joins import union_all
 from blendbook.operators.mixture import CASE_KEY, MixtureProblem, gain
 from blendbook.operators.vector_sums import VectorSums
@@ -47,6 +45,10 @@ MAX_NEWTON_PASSES = 30
 STEP_LENGTHS = np.array([1, 0.999, 0.99, 0.9, 0.7, 0.5, 0.25, 0.1, 0.03, 1e-2, 1e-3, 1e-4, 1e-6, 1e-8, 1e-10, 0])
 # Above this mean likelihood ratio, some blend is so near zero that a quadratic model is useless.
 STEEP_RATIO = 2.0
+CASES_AT_ONCE = 2000
+# Up to this many cells are sent to every task, so that the cases and their listed predictions need not move.
+MAX_BROADCAST_CELLS = 300_000
+PULLED = ["fit", *CASE_KEY, "target_variable", "fill"]
 
 
 def simplex_step(weights: np.ndarray, ratios: np.ndarray, curvature: np.ndarray) -> np.ndarray:
@@ -97,6 +99,11 @@ class WorkingSet:
     def user_weights(self) -> dict[str, float]:
         return _mixed(self.columns, self.weights)
 
+    def shares_of(self, users: list[str]) -> np.ndarray:
+        """A row per user, with their share of each column."""
+        shares = [[column.get(user, 0.0) for column in self.columns] for user in users]
+        return np.reshape(shares, (len(users), len(self.columns)))
+
     def admit(self, users: list[str], max_columns: int) -> None:
         """Drop unused columns and add `users`. If room is short, the lightest columns merge into one."""
         order = [index for index in np.argsort(-self.weights) if self.weights[index] > 0]
@@ -151,26 +158,77 @@ def _step_sums(
     return np.concatenate([-copies @ np.log(blends), pulls @ fill, pulls @ likelihoods, scaled.T @ scaled], None)
 
 
+def _by_fit(fits: Iterable[int], batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
+    present = pc.unique(batch["fit"]).to_pylist()
+    for fit in {*fits} & {*present}:
+        cases = batch.filter(pc.equal(batch["fit"], fit)) if len(present) > 1 else batch
+        for start in range(0, len(cases), CASES_AT_ONCE):
+            yield fit, cases.slice(start, CASES_AT_ONCE)
+
+
+def _listed_gains(cases: pa.RecordBatch, n_listed: int) -> np.ndarray:
+    """The `gain` of each listed user in each case."""
+    gains = np.zeros((len(cases), n_listed))
+    if n_listed:
+        case, preds = _owners(cases["preds"]), cases["preds"].flatten().to_numpy()
+        chances = np.where(cases["target_variable"].to_numpy()[case] == 1, preds, 1 - preds).clip(MIN_PROBABILITY)
+        gains[case, cases["places"].flatten().to_numpy()] = chances - cases["fill"].to_numpy()[case]
+    return gains
+
+
+def _owners(lists: pa.Array) -> np.ndarray:
+    return np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy())
+
+
+def _likelihoods(cases: pa.RecordBatch, listed_gains: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """The likelihood of each column of the working set in each case."""
+    likelihoods, cells = listed_gains @ shares + cases["fill"].to_numpy()[:, None], cases["cells"].flatten()
+    np.add.at(likelihoods, (_owners(cases["cells"]), cells.field("column").to_numpy()), cells.field("gain").to_numpy())
+    return likelihoods
+
+
 def _newton_sums(
-    trials: Mapping[int, tuple[np.ndarray, np.ndarray]], batch: pa.RecordBatch
+    trials: Mapping[int, tuple[np.ndarray, np.ndarray, np.ndarray]], batch: pa.RecordBatch
 ) -> Iterator[tuple[int, np.ndarray]]:
     """What a batch of cases adds to the sums of each fit's step."""
-    for fit in trials.keys() & pc.unique(batch["fit"]).to_pylist():
-        weights, step = trials[fit]
-        cases = batch.filter(pc.equal(batch["fit"], fit))
-        copies, fill, cells = cases["copies"].to_numpy(), cases["fill"].to_numpy(), cases["cells"].flatten()
-        likelihoods = np.repeat(fill[:, None], len(weights), axis=1)
-        places = pc.list_parent_indices(cases["cells"]).to_numpy(), cells.field("column").to_numpy()
-        np.add.at(likelihoods, places, cells.field("gain").to_numpy())
-        yield fit, _step_sums(likelihoods, copies, fill, weights, step)
+    for fit, cases in _by_fit(trials, batch):
+        shares, weights, step = trials[fit]
+        likelihoods = _likelihoods(cases, _listed_gains(cases, len(shares)), shares)
+        yield fit, _step_sums(likelihoods, cases["copies"].to_numpy(), cases["fill"].to_numpy(), weights, step)
+
+
+def _with_pulls(
+    blends: Mapping[int, tuple[np.ndarray, np.ndarray]], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for fit, cases in _by_fit(blends, batch):
+            shares, weights = blends[fit]
+            gains, pulls = _listed_gains(cases, len(shares)), cases["copies"].to_numpy().astype(float)
+            if len(weights):
+                pulls /= (_likelihoods(cases, gains, shares) @ weights).clip(MIN_PROBABILITY, 1)
+            own = pa.array([pulls @ gains, *[None] * (len(cases) - 1)], pa.list_(pa.float64()))
+            yield cases.select(PULLED).append_column("pull", pa.array(pulls)).append_column("listed_own", own)
+
+
+def _pulls(problem: MixtureProblem, cases: DataFrame, working: Mapping[int, WorkingSet]) -> DataFrame:
+    """Each case's copies over its blended likelihood: how much it stands to gain from a better user.
+
+    With an empty working set, every case pulls alike. The same scan sums the pulled gains of the listed users, which
+    the first of each run of cases has as `listed_own`.
+    """
+    blends = {fit: (state.shares_of(problem.listed.get(fit, [])), state.weights) for fit, state in working.items()}
+    schema = f"{cases.select(PULLED).schema.toDDL()}, pull double, listed_own array<double>"
+    pulls = cases.mapInArrow(partial(_with_pulls, blends), schema)
+    return materialize(pulls) if problem.listed else pulls
 
 
 def _best_users(problem: MixtureProblem, pulls: DataFrame, fits: list[int], count: int) -> dict[int, dict[str, float]]:
     """Per fit, the `count` users with the greatest sums of pulled gains. Every task keeps only its best."""
     rank = F.row_number().over(Window.partitionBy("fit").orderBy(F.col("own").desc(), "user_id"))
     everyone = problem.users.select("fit", "user_id", F.lit(0.0).alias("own"))
+    listed = problem.named(pulls.select("fit", F.posexplode("listed_own").alias("place", "own")))
     best = (
-        union_all([problem.pulled_gains(pulls, MIN_PROBABILITY), everyone])
+        union_all([problem.pulled_gains(pulls, MIN_PROBABILITY), listed, everyone])
         .where(F.col("fit").isin(fits))
         .groupBy("fit", "user_id")
         .agg(F.sum("own").alias("own"))
@@ -200,6 +258,10 @@ def _working_cases(problem: MixtureProblem, working: Mapping[int, WorkingSet]) -
         .groupBy(*CASE_KEY)
         .agg(F.collect_list(F.struct("column", "share", "pred")).alias("cells"))
     )
+    if problem.listed:
+        lists = materialize(lists)
+        if (lists.agg(F.sum(F.size("cells"))).first()[0] or 0) <= MAX_BROADCAST_CELLS:
+            lists = F.broadcast(lists)
 
     def with_gain(cell: Column) -> Column:
         shared_gain = cell["share"] * gain(cell["pred"], MIN_PROBABILITY)
@@ -208,36 +270,32 @@ def _working_cases(problem: MixtureProblem, working: Mapping[int, WorkingSet]) -
     return materialize(
         problem.cases.where(F.col("fit").isin(*working))
         .join(lists, list(CASE_KEY), "left")
-        .select("fit", *CASE_KEY, "target_variable", "copies", "fill", F.transform("cells", with_gain).alias("cells"))
+        .withColumn("cells", F.transform("cells", with_gain))
+        .select(*PULLED, "copies", "cells", *(("places", "preds") if problem.listed else ()))
     )
 
 
-def _optimise(cases: DataFrame, working: Mapping[int, WorkingSet], tolerance: float) -> set[int]:
+def _optimise(
+    problem: MixtureProblem, cases: DataFrame, working: Mapping[int, WorkingSet], tolerance: float
+) -> set[int]:
     """Run Newton passes, and return the fits whose weights became the best within their working set."""
-    passes, moving = VectorSums(cases.select("fit", "copies", "fill", "cells")), dict(working)
+    passes, moving = VectorSums(cases.drop(*CASE_KEY)), dict(working)
+    shares = {fit: state.shares_of(problem.listed.get(fit, [])) for fit, state in working.items()}
     for _ in range(MAX_NEWTON_PASSES):
-        sums = passes.of(partial(_newton_sums, {fit: (state.weights, state.step) for fit, state in moving.items()}))
+        trials = {fit: (shares[fit], state.weights, state.step) for fit, state in moving.items()}
+        sums = passes.of(partial(_newton_sums, trials))
         moving = {fit: state for fit, state in moving.items() if not state.advance(sums[fit], tolerance)}
         if not moving:
             break
     return working.keys() - moving.keys()
 
 
-def _pulls(cases: DataFrame, working: Mapping[int, WorkingSet]) -> DataFrame:
-    """Each case's copies over its blended likelihood: how much it stands to gain from a better user."""
-    # As JSON a vector reaches the plan in one call, not in one per number.
-    vectors = {fit: F.lit(json.dumps(state.weights.tolist())) for fit, state in working.items()}
-    weights = mapped(F.col("fit"), {fit: F.from_json(text, "array<double>") for fit, text in vectors.items()})
-    blend = F.aggregate("cells", "fill", lambda total, cell: total + weights[cell["column"]] * cell["gain"])
-    return cases.withColumn("pull", F.col("copies") / clipped(F.coalesce(blend, "fill")))
-
-
 def _solve(
     problem: MixtureProblem, working: dict[int, WorkingSet], tolerance: float, entrants: int, max_columns: int
 ) -> None:
     """Improve the working sets until no user of any of them has a slope above the tolerance."""
-    # The first ranking is that against a blend of 0.5, where every case pulls alike.
-    pulls = problem.cases.withColumn("pull", F.col("copies").cast("double"))
+    # The first ranking is that against a blend of 0.5.
+    pulls = _pulls(problem, problem.cases, working)
     ranking, settled, losses = _best_users(problem, pulls, list(working), entrants), set(), defaultdict(list)
     while True:
         for fit, users in ranking.items():
@@ -253,8 +311,8 @@ def _solve(
             return
         with scratch_scope(problem.cases.sparkSession):
             cases = _working_cases(problem, working)
-            settled = _optimise(cases, working, tolerance / 2)
-            ranking = _best_users(problem, _pulls(cases, working), list(working), entrants)
+            settled = _optimise(problem, cases, working, tolerance / 2)
+            ranking = _best_users(problem, _pulls(problem, cases, working), list(working), entrants)
 
 
 def fit_mixture(

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from blendbook import settings
 from blendbook.functions.money import money
 from blendbook.operators import participants
-from blendbook.operators.blending import usable_predictions
 from blendbook.operators.joins import lookup
 from blendbook.operators.participants import ENTRY_KEY
 from blendbook.plans import handover
@@ -33,23 +32,18 @@ def _play(
     entrants = submissions_of(warehouse, joined.join(warehouse.table(MODELS), key, "semi"))
 
     def predict(panel: DataFrame) -> DataFrame:
-        return materialize(usable_predictions(run_submissions(entrants, panel, limit).predictions()))
+        return run_submissions(entrants, panel, limit).usable_predictions()
 
-    holdout, live = concurrently(
+    _, live = concurrently(
         spark,
-        lambda: predict(panel_rows(warehouse, "evaluation")),
-        lambda: predict(panel_rows(warehouse, "inference", round_date)),
-    )
-    concurrently(
-        spark,
-        lambda: handover.list_models(warehouse, entrants, holdout.select(*key).distinct(), now),
-        lambda: handover.store_holdout(warehouse, entrants, holdout, now),
-    )
-    members = materialize(
-        participants.active_users(users, warehouse.table(OBJECTS), [challenge])
-        .join(entrants, key, "semi")
-        .join(holdout_predictions(warehouse, [challenge]).select(*key).distinct(), key, "semi")
+        lambda: handover.store_holdout(warehouse, entrants, predict(panel_rows(warehouse, "evaluation")), now),
+        lambda: materialize(predict(panel_rows(warehouse, "inference", round_date))),
     )
+    counts = holdout_predictions(warehouse, [challenge]).groupBy(*key).agg(F.count("*").alias("n_holdout"))
+    evaluated = materialize(counts.join(entrants, key, "semi"))
+    handover.list_models(warehouse, entrants, evaluated, now)
+    active = participants.active_users(users, warehouse.table(OBJECTS), [challenge])
+    members = materialize(active.join(evaluated, key, "semi"))
     dated = F.lit(round_date).alias("round_date")
     deliveries = lookup(live, members, key, "semi").select("*", dated)
     handover.deliver(warehouse, entrants.select(*key, dated), deliveries, now)
@@ -58,7 +52,7 @@ def _play(
 
     weights = read_mixtures(spark, warehouse.published(challenge, "metamodel", round_date))
     return (
-        weights.join(holdout.groupBy("user_id").agg(F.count("*").alias("n_holdout")), "user_id")
+        weights.join(evaluated.select("user_id", "n_holdout"), "user_id")
         .join(live.groupBy("user_id").agg(F.count("*").alias("n_delivered")), "user_id", "left")
         .join(prizes.select("user_id", F.col("weight").alias("prize_weight"), "prize"), "user_id", "left")
         .select(

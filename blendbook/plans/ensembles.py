@@ -35,9 +35,11 @@ def _publish(warehouse: Warehouse, weights: DataFrame, challenge: str, *path: ob
         documents.write_mixtures(weights.where(F.col("challenge") == challenge), folder)
 
 
-def fit_and_publish(warehouse: Warehouse, predictions: DataFrame, challenge: str, *path: object) -> DataFrame:
-    """Fit the mixture of a challenge's predictions, publish it under the challenge's `path` and return it."""
-    problem = MixtureProblem.of_predictions(predictions, targets_of(warehouse, [challenge]))
+def fit_and_publish(
+    warehouse: Warehouse, predictions: DataFrame, challenge: str, *path: object, among: DataFrame | None = None
+) -> DataFrame:
+    """Fit the mixture of all users or of those `among`, publish it under the challenge's `path` and return it."""
+    problem = MixtureProblem.of_predictions(predictions, targets_of(warehouse, [challenge]), among=among)
     if not problem.case_counts:
         raise NoTargetsError(f"No target of {challenge} lies in the dates that were predicted.")
     weights = materialize(fit_mixture(problem))

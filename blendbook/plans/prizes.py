@@ -14,10 +14,8 @@ from blendbook.functions.times import timestamp
 from blendbook.operators import prizes
 from blendbook.operators.blending import ROUND_KEY
 from blendbook.operators.charges import PRIZE
-from blendbook.operators.joins import lookup
 from blendbook.operators.mixture import MixtureProblem
 from blendbook.operators.mixture_fit import fit_mixture
-from blendbook.operators.participants import ENTRY_KEY
 from blendbook.plans.admission import append_new, book
 from blendbook.plans.ensembles import fit_and_publish
 from blendbook.plans.rounds import round_members
@@ -54,10 +52,13 @@ def _is_round(challenge: str, round_date: date) -> Column:
     return (F.col("ref_date") == round_date) & (F.col("problem_id") == challenge)
 
 
-def _record_once(warehouse: Warehouse, challenge: str, round_date: date, pool: Decimal, predictions: DataFrame) -> None:
+def _record_once(
+    warehouse: Warehouse, challenge: str, round_date: date, pool: Decimal, users: DataFrame | None
+) -> None:
     """Fit and record a round's shares, unless it has some. They are written last, and so make it final."""
     if warehouse.table(SHARES).where(_is_round(challenge, round_date)).isEmpty():
-        weights = fit_and_publish(warehouse, predictions, challenge, "prizes", round_date)
+        predictions = live_predictions(warehouse, [challenge]).where(F.col("round_date") == round_date)
+        weights = fit_and_publish(warehouse, predictions, challenge, "prizes", round_date, among=users)
         pools = literal_table(warehouse.spark, [(round_date, challenge, pool)], POOLS.ddl)
         append_new(warehouse, POOLS, pools, POOLS.key)
         labels = {"ref_date": F.lit(round_date), "problem_id": F.lit(challenge), "prize_percentage": F.col("weight")}
@@ -68,10 +69,7 @@ def settle(
     warehouse: Warehouse, challenge: str, round_date: date, pool: Decimal, now: datetime, users: DataFrame | None = None
 ) -> DataFrame:
     """Record and pay a round's prizes, among all users or the given ones. Returns the settlement as recorded."""
-    predictions = live_predictions(warehouse, [challenge]).where(F.col("round_date") == round_date)
-    if users is not None:
-        predictions = lookup(predictions, users, ENTRY_KEY, "semi")
-    warehouse.atomically(SHARES, partial(_record_once, warehouse, challenge, round_date, pool, predictions))
+    warehouse.atomically(SHARES, partial(_record_once, warehouse, challenge, round_date, pool, users))
     recorded = _recorded_prizes(warehouse, pool).where(_is_round(challenge, round_date))
     _pay(warehouse, recorded, now)
     _refresh_leaderboard(warehouse)

@@ -79,8 +79,7 @@ def blend_round(warehouse: Warehouse, challenge: str, round_date: date, active:
     for path in (outputs, metamodel):
         warehouse.withdraw(*path)
 
-    holdout = lookup(holdout_predictions(warehouse, [challenge]), active, ENTRY_KEY, "semi")
-    fit_and_publish(warehouse, holdout, *metamodel)
+    fit_and_publish(warehouse, holdout_predictions(warehouse, [challenge]), *metamodel, among=active)
     weights = read_mixtures(spark, warehouse.published(*metamodel))
     labels = {name: F.lit(value) for name, value in this_round.items()} | {"performance": F.col("fit_loss")}
 
